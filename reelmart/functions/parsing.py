@@ -12,11 +12,12 @@ _SPELLINGS = {
 
 # One CSV field: quoted with its inner quotes doubled, or plain and not opening with a quote, or empty.
 # The quantifiers are possessive, so that a line of any length is matched in one pass.
-_CSV_FIELD = r'"(?:[^"]++|"")*+"|[^",][^,]*+|'
+_OPENED_FIELD = r'"(?:[^"]++|"")*+'
+_CSV_FIELD = rf'{_OPENED_FIELD}"|[^",][^,]*+|'
 
 
 def parse_as(text: Column, data_type: DataType) -> Column:
-    """The value that text spells, or null if it is misspelt or does not fit. Decimals round half up."""
+    """The value that text spells, or null if it is misspelt or does not fit. Decimals are rounded half up."""
     if isinstance(data_type, StringType):
         return text
     return F.when(text.rlike(_SPELLINGS[type(data_type)]), text.try_cast(data_type))
@@ -29,6 +30,11 @@ def split_csv_line(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, fields)
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line breaks off within a quoted field, so that its record goes on in the next line."""
+    return line.contains('"') & line.rlike(rf"\A(?:(?:{_CSV_FIELD}),)*+{_OPENED_FIELD}\z")
+
+
 def unquote(field: Column) -> Column:
     """The text of a CSV field. An empty field is null, whereas a pair of quotes is empty text."""
     inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))

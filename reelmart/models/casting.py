@@ -24,8 +24,9 @@ _PAIR = ["director_id", "performer_id"]
 def _past_pairs(catalogue: Catalogue, holdout_year: int) -> DataFrame:
     """Who directed whom before `holdout_year`, in how many `films`."""
     past = facts.films(catalogue.movies).where(F.col("year") < holdout_year)
-    directed = skew_join(facts.credits(catalogue.directing), past, "movie_id", "left_semi").toDF("movie_id", "director_id")
-    meetings = skew_join(facts.credits(catalogue.cast).toDF("movie_id", "performer_id"), directed, "movie_id")
+    directed = skew_join(facts.credits(catalogue.directing), past, "movie_id", "left_semi")
+    performed = facts.credits(catalogue.cast).toDF("movie_id", "performer_id")
+    meetings = skew_join(performed, directed.toDF("movie_id", "director_id"), "movie_id")
     return meetings.where(F.col("director_id") != F.col("performer_id")).groupBy(_PAIR).agg(F.count("*").alias("films"))
 
 
@@ -64,7 +65,8 @@ def recommended_performers(catalogue: Catalogue, k: int = 10, holdout_year: int
 
     # One ranked list per circle, and one under the null circle for the performers that a circle has not met.
     fame = F.col("directors") * (POPULARITY_WEIGHT / max(stored.row_count, 1))
-    local = skew_join(pairs, directors, "director_id").groupBy("circle", "performer_id").agg(F.sum("films").alias("films"))
+    in_circles = skew_join(pairs, directors, "director_id")
+    local = in_circles.groupBy("circle", "performer_id").agg(F.sum("films").alias("films"))
     entries = skew_join(local, popularity, "performer_id").unionByName(popularity, allowMissingColumns=True)
     scored = entries.select("circle", "performer_id", (F.zeroifnull("films") + fame).alias("score"))
     lists = number_rows(scored, ["circle", F.desc("score"), "performer_id"], "entry")

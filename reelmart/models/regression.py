@@ -98,7 +98,7 @@ def predicted_ratings(catalogue: Catalogue, holdout_year: int = HOLDOUT_YEAR) ->
 
 
 def estimated_takings(catalogue: Catalogue, holdout_year: int = HOLDOUT_YEAR) -> DataFrame:
-    """Estimated dollar takings of every film but those learnt from: the ones before `holdout_year` that state theirs."""
+    """Estimated takings of every film but those learnt from: the ones before `holdout_year` that state dollars."""
     revenue = F.when(F.col("revenue") > 0, F.col("revenue"))
     films = _described_films(catalogue, F.when(F.col("year") < holdout_year, F.log(revenue)))
     numbers = {"log_votes": F.log("total_votes"), "log_minutes": F.log("duration"), "acclaim": F.col("rating")}

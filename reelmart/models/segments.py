@@ -37,5 +37,5 @@ def segmented_directors(catalogue: Catalogue, segments: int = 5, seed: int = 7)
         for measure, (mean, spread) in zip(measures, moments)
     ]
     points = directors.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=segments, seed=seed, tol=0.02).fit(points)
+    model = KMeans(k=segments, seed=seed, tol=0.02, solver="row").fit(points)
     return model.transform(points).select(*directors.columns, F.col("prediction").cast("long").alias("segment"))

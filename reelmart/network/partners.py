@@ -38,7 +38,8 @@ def _meetings(people: DataFrame, partners: DataFrame, held_back: DataFrame) -> D
     incomplete = skew_join(offered, key_set(held, "partner_id"), "partner_id", "left_semi")
     open_pairs = skew_join(people, incomplete, "movie_id").select("name_id", "partner_id").distinct()
     in_held_films = skew_join(people, key_set(held, "movie_id"), "movie_id", "left_semi")
-    looked_up = skew_join(skew_join(open_pairs, held, "partner_id"), in_held_films, ["movie_id", "name_id"], "left_semi")
+    questions = skew_join(open_pairs, held, "partner_id")
+    looked_up = skew_join(questions, in_held_films, ["movie_id", "name_id"], "left_semi")
     return skew_join(people, offered, "movie_id").unionByName(looked_up).where(different)
 
 
@@ -76,7 +77,8 @@ def partnerships(catalogue: Catalogue, min_films: int = 3, crowd: int = CROWD) -
     directed = facts.credits(catalogue.directing).toDF(*_CREDIT)
     careers = directed.groupBy("partner_id").agg(F.count("*").alias("career")).where(F.col("career") >= min_films)
     ratings = facts.film_ratings(catalogue.ratings).select("movie_id", "rating")
-    partners = materialize(skew_join(skew_join(directed, careers, "partner_id"), ratings, "movie_id", "left"), "directed")
+    experienced = skew_join(directed, careers, "partner_id")
+    partners = materialize(skew_join(experienced, ratings, "movie_id", "left"), "directed")
     most_crowded = top_per_group(
         _in_crowded_films(partners, crowd), ["partner_id"], [F.desc("size"), "movie_id"], min_films - 1
     )

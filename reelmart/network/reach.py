@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmart.analytics import facts
 from reelmart.operators import graph
-from reelmart.operators.joins import key_set, skew_join
+from reelmart.operators.joins import skew_join
 from reelmart.sources.catalogue import Catalogue
 from reelmart.storage.scratch import materialize
 
@@ -30,9 +30,7 @@ def degrees_of_separation(catalogue: Catalogue) -> DataFrame:
     """Each person's distance in shared films from the director with the most films; null if no chain leads there."""
     output = facts.credits(catalogue.directing).groupBy(F.col("name_id").alias("member")).count()
     start = output.orderBy(F.desc("count"), "member").limit(1)
-    memberships = materialize(_memberships(catalogue), "memberships")
-    people = key_set(memberships, "member").join(graph.distances(memberships, start), "member", "left")
-    return people.toDF("name_id", "distance")
+    return graph.distances(_memberships(catalogue), start).toDF("name_id", "distance")
 
 
 def influence(catalogue: Catalogue, iterations: int = INFLUENCE_ITERATIONS) -> DataFrame:

@@ -1,94 +1,136 @@
-"""Iterative algorithms on a graph given as distinct `member` and `group` pairs.
+"""Iterative algorithms on a graph given as distinct `group` and `member` pairs.
 
 Members of one group are neighbours, but those pairs are never formed: values travel from members to groups
-and back, so each step costs one row per membership however large a group is. Every step is written to the
-shared scratch folder, so a lost executor costs only the tasks that it was running.
+and back, so each step costs one row per membership however large a group is. Progress is written to the
+shared scratch folder, so a lost executor costs only the steps since the last write.
 """
 
-from itertools import count
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import key_set, skew_join
+from reelmart.operators.joins import skew_join
+from reelmart.session import task_count
+from reelmart.storage.parquet import Snapshot, counting
 from reelmart.storage.scratch import materialize, spill
 
-# Steps of PageRank in one query. Within a query the edges are shuffled once and that shuffle is reused.
-STEPS_PER_CHECKPOINT = 5
+# Once this few rows are left, no key among them can be too large for a window.
+FEW_ROWS = 100_000
+# Hops in one query once few rows are left, when starting queries is the main cost.
+HOPS_AT_ONCE = 4
 
+# Steps of PageRank between two writes of the scores.
+STEPS_AT_ONCE = 4
+# About the most neighbours in one row of PageRank's adjacency lists. A busier node is salted over several.
+LIST_LENGTH = 1_000
 
-def _relabel(edges: DataFrame, parents: DataFrame, end: str) -> DataFrame:
-    return skew_join(edges, parents.toDF(end, "parent"), end).drop(end).withColumnRenamed("parent", end)
 
+def _with_least(rows: DataFrame, name: str, value: Column, per: str, few_rows: bool) -> DataFrame:
+    """Set a column to the least value among the rows of the same group, or of the same member."""
+    if few_rows:
+        return rows.withColumn(name, F.min(value).over(Window.partitionBy(per)))
+    least = rows.where(value.isNotNull()).groupBy(per).agg(F.min(value).alias(name))
+    return skew_join(rows.drop(name), least, per, "left")
 
-def _simple_edges(edges: DataFrame) -> DataFrame:
-    ends = edges.where(F.col("a") != F.col("b"))
-    return ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
-
-def connected_components(memberships: DataFrame) -> DataFrame:
+def connected_components(memberships: DataFrame, few_rows: int = FEW_ROWS) -> DataFrame:
     """Each `member` with a `component` label that it shares with exactly the members that it is connected to.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour with the
-    least hash, which shrinks even a long chain by a constant factor per pass.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): in each pass every member and group merges into
+    the first member near it under a new random order, which shrinks even a long chain by a constant factor.
     """
-    leads = memberships.groupBy("group").agg(F.min("member").alias("b"))
-    edges = spill(_simple_edges(skew_join(memberships.withColumnRenamed("member", "a"), leads, "group")), "edges")
+    spark = memberships.sparkSession
+    graph = spill(memberships, "graph")
     merges = []
-    while edges.row_count:
-        rows = edges.read(memberships.sparkSession)
-        salt = F.lit(len(merges))
-        lesser_end = F.least(*[F.struct(F.xxhash64(salt, end).alias("hash"), F.col(end).alias("node")) for end in "ab"])
-        offers = rows.select(F.explode(F.array("a", "b")).alias("node"), lesser_end.alias("offer"))
-        parents = materialize(offers.groupBy("node").agg(F.min("offer")["node"].alias("parent")), "parents")
-        merges.append(parents)
-        edges = spill(_simple_edges(_relabel(_relabel(rows, parents, "a"), parents, "b")), "edges")
+    while graph.row_count or not merges:
+        few = graph.row_count <= few_rows
+        rows = graph.read(spark).withColumn("parent", F.struct(F.xxhash64(F.lit(str(len(merges))), "member"), "member"))
+        for _ in range(HOPS_AT_ONCE if few else 1):
+            rows = _with_least(rows, "group_parent", F.col("parent"), "group", few)
+            rows = _with_least(rows, "parent", F.col("group_parent"), "member", few)
+        named = rows.select("member", "parent.member", "group_parent.member").toDF("member", "parent", "group_parent")
+        merged = materialize(named.distinct(), "merges")
+        merges.append(merged.where(F.col("parent") == F.col("group_parent")).select("member", "parent"))
+        # Where a member and its group went to different parents, those two are still to be joined.
+        ends = F.explode(F.array("parent", "group_parent"))
+        apart = merged.where(F.col("parent") != F.col("group_parent")).select("parent", ends)
+        graph = spill(apart.toDF("group", "member").distinct(), "graph")
 
     # Merges are followed from the last and smallest table back to the first, so each is read only once.
-    members = key_set(memberships, "member", "node").withColumn("parent", F.col("node"))
-    roots, *earlier = reversed([members, *merges])
+    roots, *earlier = reversed(merges)
     for parents in earlier:
         followed = skew_join(parents, roots.toDF("parent", "root"), "parent", "left")
-        roots = followed.select("node", F.coalesce("root", "parent").alias("parent"))
+        roots = followed.select("member", F.coalesce("root", "parent").alias("parent"))
     return roots.toDF("member", "component")
 
 
-def distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
-    """The least number of shared groups that lead from `sources` to each `member` that can be reached at all.
+def distances(memberships: DataFrame, sources: DataFrame, few_rows: int = FEW_ROWS) -> DataFrame:
+    """Each `member` with the least number of shared groups that lead to it from `sources`; null if none do.
 
-    A breadth-first search. Whoever has been reached is taken out of the graph, so the long thin chains that
-    need the most steps are followed on a nearly empty table.
+    A breadth-first search. A group is taken out once it has been `entered`, so the long thin chains that need
+    the most hops are followed on a nearly empty table.
     """
     spark = memberships.sparkSession
-    frontier = reached = spill(sources.select("member", F.lit(0).cast("long").alias("distance")), "frontier")
-    remaining = memberships
-    for distance in count(1):
-        if not frontier.row_count:
-            return reached.read(spark)
-        current = frontier.read(spark)
-        groups = key_set(skew_join(remaining, current, "member", "left_semi"), "group")
-        remaining = materialize(skew_join(remaining, current, "member", "left_anti"), "remaining")
-        neighbours = key_set(skew_join(remaining, groups, "group", "left_semi"), "member")
-        frontier = spill(neighbours.withColumn("distance", F.lit(distance).cast("long")), "frontier")
-        reached = reached.plus(frontier)
-
-
-def pagerank(memberships: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
+    unvisited = F.col("entered").isNull()
+    start = skew_join(memberships, sources.select("member", F.lit(0).cast("long").alias("distance")), "member", "left")
+    rows = start.withColumn("entered", F.lit(None).cast("long"))
+    steps: list[Snapshot] = []
+    while True:
+        rows, left_over = counting(rows.select("group", "member", "distance", "entered"), unvisited)
+        rows, frontier = counting(rows, unvisited & F.col("distance").isNotNull())
+        steps.append(spill(rows, "search"))
+        if not frontier():
+            break
+        few = left_over() <= few_rows
+        rows = steps[-1].read(spark).where(unvisited)
+        for _ in range(HOPS_AT_ONCE if few else 1):
+            rows = _with_least(rows, "entered", F.col("distance"), "group", few)
+            rows = _with_least(rows, "arrival", F.col("entered") + 1, "member", few)
+            rows = rows.withColumn("distance", F.coalesce("distance", "arrival"))
+    searched = reduce(Snapshot.plus, steps).read(spark).where(~unvisited).unionByName(steps[-1].read(spark))
+    return searched.groupBy("member").agg(F.min("distance").alias("distance"))
+
+
+def pagerank(
+    memberships: DataFrame, iterations: int, damping: float = 0.85, list_length: int = LIST_LENGTH
+) -> DataFrame:
     """Each `member` with its `degree` and its `score` after some iterations; members and groups together score 1.
 
     Members hear only from groups and groups only from members. The members' last scores therefore depend
-    on just one side per iteration, and the other half of the work is left out.
+    on just one side per iteration, and the other half of the work is left out. The adjacency lists are
+    partitioned once and stay where they are; only scores are shuffled.
     """
-    edges = materialize(memberships, "edges")
-    degrees = {side: spill(edges.groupBy(side).agg(F.count("*").alias("degree")), side) for side in ("member", "group")}
+    spark = memberships.sparkSession
+    edges = materialize(memberships, "graph")
+    other = {"member": "group", "group": "member"}
+    degrees = {side: spill(edges.groupBy(side).agg(F.count("*").alias("degree")), "degrees") for side in other}
     nodes = max(sum(side.row_count for side in degrees.values()), 1)
-    sender, receiver = ("group", "member") if iterations % 2 else ("member", "group")
-    scores = degrees[sender].read(edges.sparkSession).withColumn("score", F.lit(1 / nodes))
-    for step in range(1, iterations + 1):
-        shares = scores.select(sender, (F.col("score") / F.col("degree")).alias("share"))
-        score = (1 - damping) / nodes + damping * F.sum("share")
-        scores = skew_join(edges, shares, sender).groupBy(receiver).agg(F.count("*").alias("degree"), score.alias("score"))
-        if step % STEPS_PER_CHECKPOINT == 0:
-            scores = materialize(scores, "scores")
-        sender, receiver = receiver, sender
+    salts = F.ceil(F.col("degree") / list_length)
+    lists = {
+        side: skew_join(edges, degrees[side].read(spark), side)
+        .withColumn("salt", F.pmod(F.xxhash64(other[side]), salts))
+        .repartition(task_count(spark), side, "salt")
+        .groupBy(side, "salt")
+        .agg(F.collect_list(other[side]).alias("neighbours"))
+        .persist()
+        for side in other
+    }
+
+    side = "group" if iterations % 2 else "member"
+    scores = degrees[side].read(spark).withColumn("score", F.lit(1 / nodes))
+    try:
+        for step in range(1, iterations + 1):
+            salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
+            shares = scores.select(side, salt, (F.col("score") / F.col("degree")).alias("share"))
+            sent = lists[side].join(shares.hint("shuffle_hash"), [side, "salt"])
+            side = other[side]
+            score = (1 - damping) / nodes + damping * F.sum("share")
+            received = sent.select(F.explode("neighbours").alias(side), "share").groupBy(side)
+            scores = received.agg(F.count("*").alias("degree"), score.alias("score"))
+            if step % STEPS_AT_ONCE == 0 or step == iterations:
+                scores = materialize(scores, "scores")
+    finally:
+        for adjacency in lists.values():
+            adjacency.unpersist()
     return scores

@@ -1,24 +1,17 @@
 """Joins that stay parallel when one key holds a large share of the rows."""
 
-import math
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of one key that one task takes before the key is salted.
-SHARD_ROWS = 5_000
-# At most this many keys are salted, each over at most this many tasks. A key that misses the list is
-# still joined in full, and holds less than this fraction of its table.
-MAX_SHARDS = 1_024
-
 _ANY_PARTITION_COUNT = 2**31 - 1
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda first, second: first.unionByName(second), tables)
+    """All rows of some tables, matched by column name; a column that a table lacks is null."""
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), tables)
 
 
 def skew_join(left: DataFrame, right: DataFrame, on, how: str = "inner") -> DataFrame:
@@ -49,50 +42,3 @@ def flag_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Add a never-null `flag` that says whether a row is among the distinct `keys`, matched on their columns."""
     marked = skew_join(rows, keys.withColumn(flag, F.lit(True)), keys.columns, "left")
     return marked.withColumn(flag, F.col(flag).isNotNull())
-
-
-def hot_key_shards(rows: DataFrame, key: str, shard_rows: int = SHARD_ROWS) -> dict[object, int]:
-    """The keys that are too heavy for one task, each with the number of tasks to spread it over."""
-    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > shard_rows)
-    heaviest = counts.orderBy(F.desc("count"), key).take(MAX_SHARDS)
-    return {value: min(math.ceil(count / shard_rows), MAX_SHARDS) for value, count in heaviest}
-
-
-@dataclass(frozen=True)
-class Branch:
-    """A one-to-many side of `fan_out`. Every key in `shards` must have rows in it."""
-
-    rows: DataFrame
-    shards: Mapping[object, int]
-
-    def shard_count(self, key: str) -> Column:
-        counts = F.map_from_arrays(F.lit(list(self.shards)), F.lit(list(self.shards.values())))
-        return F.coalesce(F.try_element_at(counts, F.col(key)), F.lit(1))
-
-
-def fan_out(base: DataFrame, key: str, branches: Sequence[Branch]) -> DataFrame:
-    """Left-join several one-to-many branches on one key, giving every combination of their rows.
-
-    All inputs are shuffled once, on the same columns, so the multiplied rows never cross the network.
-    A hot key is spread over a grid with one axis for each branch in which it is hot: that branch is hashed
-    along its axis and the other inputs are repeated along it, so each combination meets in exactly one cell
-    (Afrati and Ullman, "Optimizing Joins in a Map-Reduce Environment", 2010).
-    """
-    axes = {f"_shard_{index}": branch for index, branch in enumerate(branches) if branch.shards}
-
-    def on_grid(rows: DataFrame, own: Branch | None = None) -> DataFrame:
-        row_hash = F.xxhash64(*rows.columns)
-        for axis, branch in axes.items():
-            count = branch.shard_count(key)
-            shard = F.pmod(row_hash, count).cast("int") if branch is own else F.explode(F.sequence(F.lit(0), count - 1))
-            rows = rows.withColumn(axis, shard)
-        return rows
-
-    combined = on_grid(base)
-    for branch in branches:
-        combined = combined.join(on_grid(branch.rows, branch).withColumn("_found", F.lit(True)), [key, *axes], "left")
-        if branch.shards:
-            # An empty shard of a salted key must not pass for a key without rows.
-            combined = combined.where(F.col("_found") | (branch.shard_count(key) == 1))
-        combined = combined.drop("_found")
-    return combined.drop(*axes)

@@ -2,16 +2,17 @@
 
 Rows are cut into consecutive ranges of their sort order, called slices. Each slice is worked on by itself
 and then corrected by what came before it, which takes one value per slice. Range bounds are sampled, so the
-sliced rows are written down before anything is derived from them.
+sliced rows are checkpointed before anything is derived from them.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.storage.scratch import materialize
+from reelmart.session import task_count
+from reelmart.storage.scratch import checkpoint
 
 Order = Sequence[Column | str]
 
@@ -24,28 +25,47 @@ def ascending(*columns: str) -> list[Column]:
     return [F.asc_nulls_last(column) for column in columns]
 
 
-def _slice_offset(sliced: DataFrame, size: Column, start: int) -> Column:
-    """`start` plus the size of all slices before a row's own."""
-    sizes = dict(sliced.groupBy("_slice").agg(size).collect())
-    offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
-    return F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})")[F.col("_slice")]
+def in_order(rows: DataFrame, order_by: Order) -> DataFrame:
+    """The rows as sorted slices, which stay the same however often they are read or a task is retried."""
+    return checkpoint(rows.orderBy(*order_by))
 
 
-def number_rows(rows: DataFrame, order_by: Order, name: str, after: int = 0) -> DataFrame:
-    """Put a gap-free 64-bit row number in front of the columns, counting on from `after`."""
-    ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+def _slice_offsets(ordered: DataFrame, length: Column, start: int) -> Column:
+    """An array that holds, for each slice, `start` plus the length of all slices before it."""
+    lengths = dict(ordered.groupBy(F.spark_partition_id()).agg(F.sum(length)).collect())
+    offsets = accumulate((lengths.get(index, 0) for index in range(max(lengths, default=0))), initial=start)
+    return F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})")
+
+
+def number_in_order(
+    ordered: DataFrame,
+    name: str,
+    after: int = 0,
+    expand: Callable[[DataFrame], DataFrame] | None = None,
+    length: Column | None = None,
+) -> DataFrame:
+    """Number the result of `in_order`, or a filtered part of it, as `number_rows` does.
+
+    With `expand`, which turns each row into `length` rows without moving them, those rows are numbered instead.
+    """
+    offsets = _slice_offsets(ordered, F.lit(1) if length is None else length, after + 1)
     # The low 33 bits of this id count the rows of one partition.
     position = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    sliced = materialize(ordered.withColumns({"_slice": F.spark_partition_id(), "_position": position}), "numbering")
-    number = _slice_offset(sliced, F.count("*"), after + 1) + F.col("_position")
-    return sliced.select(number.alias(name), *rows.columns)
+    rows = expand(ordered) if expand else ordered
+    return rows.select((offsets[F.spark_partition_id()] + position).alias(name), "*")
+
+
+def number_rows(rows: DataFrame, order_by: Order, name: str, after: int = 0) -> DataFrame:
+    """Put a gap-free 64-bit row number in front of the columns, counting on from `after`."""
+    return number_in_order(in_order(rows, order_by), name, after)
 
 
 def number_ranges(rows: DataFrame, order_by: Order, length: Column, first: str, last: str) -> DataFrame:
     """Give each row `length` consecutive numbers, from `first` to `last`, so that together they count from 1."""
-    sliced = materialize(rows.repartitionByRange(*order_by).withColumn("_slice", F.spark_partition_id()), "ranges")
+    sliced = checkpoint(rows.repartitionByRange(*order_by))
     so_far = Window.partitionBy("_slice").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    ended = sliced.withColumn(last, _slice_offset(sliced, F.sum(length), 0) + F.sum(length).over(so_far))
+    end = _slice_offsets(sliced, length, 0)[F.col("_slice")] + F.sum(length).over(so_far)
+    ended = sliced.withColumn("_slice", F.spark_partition_id()).withColumn(last, end)
     return ended.select((F.col(last) - length + 1).alias(first), last, *rows.columns)
 
 
@@ -54,10 +74,10 @@ def explode_ranges(rows: DataFrame, first: str, last: str, name: str, piece_leng
 
     Ranges are cut into pieces and the pieces dealt out to all tasks, so the repeated rows are never shuffled.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = rows.withColumn("_start", F.explode(F.sequence(first, last, F.lit(piece_length).cast("long"))))
     numbers = F.sequence("_start", F.least(F.col("_start") + piece_length - 1, last))
-    return pieces.repartition(tasks, *pieces.columns).withColumn(name, F.explode(numbers)).drop("_start")
+    dealt = pieces.repartition(task_count(rows.sparkSession), *pieces.columns)
+    return dealt.withColumn(name, F.explode(numbers)).drop("_start")
 
 
 def with_preceding(
@@ -74,8 +94,7 @@ def with_preceding(
     maxima = maxima or {}
     totals = [(name, F.sum, value) for name, value in sums.items()]
     totals += [(name, F.max, value) for name, value in maxima.items()]
-    ranged = rows.repartitionByRange(group, *order_by)
-    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()), "preceding")
+    sliced = checkpoint(rows.repartitionByRange(group, *order_by).withColumn("_slice", F.spark_partition_id()))
 
     slices = Window.partitionBy(group).orderBy("_slice")
     earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.session import side_by_side
 from reelmart.sources.catalogue import Catalogue
 from reelmart.sources.csv_source import CsvSource
-from reelmart.sources.loading import OnBadLine, write_uploads
+from reelmart.sources.loading import OnBadLine, upload_formats, write_uploads
 from reelmart.sources.schemas import CAST, DIRECTING, GENRES, NAMES, RATINGS, STAGING_TABLES
 from reelmart.star import dimensions
 from reelmart.star.dimensions import Grain
@@ -21,7 +21,7 @@ from reelmart.star.fact import ratings_fact
 from reelmart.star.literal_fact import expand_runs, fact_runs
 from reelmart.storage.parquet import Snapshot
 from reelmart.storage.scratch import scratch_scope
-from reelmart.storage.warehouse import TableExistsError, Warehouse
+from reelmart.storage.warehouse import TableExistsError, Warehouse, WarehouseError
 
 DIMENSIONS = ("dim_movies", "dim_directors", "dim_genres", "dim_roles", "dim_date")
 FACT = "fact_ratings"
@@ -130,13 +130,13 @@ def build_star(
     its first missing table, and one that finished is left as it is.
     """
     if refreshable and grain == Grain.LITERAL:
-        raise ValueError("A literal-grain fact has no unique rows to match, so it cannot be refreshed.")
+        raise WarehouseError("A literal-grain fact has no unique rows to match, so it cannot be refreshed.")
     state = BuildState.of(warehouse)
     if resume and state and state.finished and not overwrite:
         return warehouse
     if resume and state and not state.finished:
         if (state.grain, state.refreshable) != (grain, refreshable):
-            raise ValueError("The stopped build had other options; repeat them, or start afresh with overwrite.")
+            raise WarehouseError("The stopped build had other options; repeat them, or start afresh with overwrite.")
         state.run += 1
         warehouse.publish({}, notes=state.as_notes())
     else:
@@ -163,8 +163,10 @@ def build_from_csv(
     location: str | None = None,
     *,
     on_bad_line: OnBadLine = OnBadLine.QUARANTINE,
+    multiline: bool = False,
     **options,
 ) -> Warehouse:
     """The whole job, from a folder of CSV uploads to a star in `database`, with the options of `build_star`."""
-    stage = partial(write_uploads, CsvSource(spark, source_folder), on_bad_line=on_bad_line)
+    formats = upload_formats(multiline=multiline)
+    stage = partial(write_uploads, CsvSource(spark, source_folder), formats=formats, on_bad_line=on_bad_line)
     return build_star(Warehouse(spark, database, location), stage, **options)

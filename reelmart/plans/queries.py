@@ -1,23 +1,27 @@
 """Run a whole job on a folder of tables, in a temporary database, and return what it stored or a report on it."""
 
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.analytics.genres import star_by_genre_and_year
-from reelmart.operators.joins import union_all
+from reelmart.operators.joins import key_set, union_all
+from reelmart.operators.merging import new_members
 from reelmart.plans.build import FACT, REFRESH_INPUTS, STAR_TABLES, BuildState, build_from_csv, build_from_tables
 from reelmart.plans.dashboard import publish_dashboard
 from reelmart.plans.refresh import refresh_star
 from reelmart.quality.checks import fact_key_coverage
 from reelmart.quality.rules import profile_columns
+from reelmart.session import side_by_side
 from reelmart.sources.catalogue import Catalogue, Deliveries
 from reelmart.sources.queries import restored_source
 from reelmart.sources.schemas import CAST, DIRECTING, GENRES, NAMES, RATINGS, TableSpec
 from reelmart.star import changes, dimensions
+from reelmart.star.fact import ratings_fact
 from reelmart.storage.files import unique_name
-from reelmart.storage.scratch import scratch_folder
+from reelmart.storage.scratch import materialize, scratch_folder
 from reelmart.storage.warehouse import Warehouse
 
 
@@ -85,11 +89,22 @@ def star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_fact_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the star, apply the deliveries and return the fact, in which unchanged rows keep their keys."""
-    warehouse = stored_star(spark, data_dir, refreshable=True)
+    """Store the fact and bring it up to date with the deliveries; unchanged rows keep their keys."""
+    catalogue, deliveries = Catalogue.read(spark, data_dir), Deliveries.read(spark, data_dir)
+    warehouse = Warehouse.temporary(spark)
+    genres = dimensions.genre_lookup(catalogue.genres)
+    prepared = side_by_side(
+        spark,
+        {
+            FACT: lambda: warehouse.save(FACT, ratings_fact(catalogue, genres, with_source=True)),
+            "genres": lambda: materialize(genres.union(changes.new_genres(genres, deliveries.links(GENRES))), "genres"),
+            "touched": lambda: materialize(changes.touched_films(catalogue, deliveries), "touched"),
+        },
+    )
     last_old_key = warehouse.tables[FACT].row_count
-    refresh_star(warehouse, Deliveries.read(spark, data_dir))
-    return warehouse.read(FACT).withColumn("is_new", F.col("rating_id") > last_old_key)
+    current = changes.after_deliveries(catalogue, deliveries)
+    fact = changes.refreshed_fact(prepared[FACT], current, prepared["genres"], prepared["touched"])
+    return warehouse.save(FACT, fact, overwrite=True).withColumn("is_new", F.col("rating_id") > last_old_key)
 
 
 def _insert_members(name: str, dimension: DataFrame, new_rows, delivered: DataFrame) -> DataFrame:
@@ -125,11 +140,8 @@ def _overwrite_people(
     catalogue, deliveries = Catalogue.read(spark, data_dir), Deliveries.read(spark, data_dir)
     warehouse = Warehouse.temporary(spark)
     before = warehouse.save(name, build(catalogue.names, catalogue[credits]))
-    current = {
-        NAMES: changes.with_latest_changes(changes.unversioned(catalogue.names), deliveries.names, "id"),
-        credits: catalogue[credits].unionByName(deliveries.links(credits)),
-    }
-    rows = refreshed(before, Catalogue(current.__getitem__), deliveries.names, deliveries.links(credits))
+    current = changes.after_deliveries(catalogue, deliveries)
+    rows = refreshed(before, current, deliveries.names, deliveries.links(credits))
     return changes.with_change_type(warehouse.save(name, rows, overwrite=True), before, keys)
 
 
@@ -151,3 +163,19 @@ def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = warehouse.save(name, changes.unversioned(Catalogue.read(spark, data_dir).ratings.distinct()))
     merged = changes.with_latest_changes(stored, Deliveries.read(spark, data_dir).ratings, "movie_id")
     return warehouse.save(name, merged, overwrite=True).drop("changed_at")
+
+
+def refresh_studios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the list of production companies and add the delivered ones that it lacks."""
+    stored = key_set(Catalogue.read(spark, data_dir).movies, "production_company")
+    delivered = key_set(Deliveries.read(spark, data_dir).movies, "production_company")
+    return _insert_members("studios", stored, partial(new_members, key="production_company"), delivered)
+
+
+def refresh_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all people, credited or not, and overwrite each with their newest delivered change."""
+    warehouse, name = Warehouse.temporary(spark), REFRESH_INPUTS[NAMES]
+    people = Catalogue.read(spark, data_dir).names.select("id", *dimensions.PERSON_ATTRIBUTES).distinct()
+    stored = warehouse.save(name, changes.unversioned(people))
+    merged = changes.with_latest_changes(stored, Deliveries.read(spark, data_dir).names, "id")
+    return warehouse.save(name, merged, overwrite=True).drop("changed_at")

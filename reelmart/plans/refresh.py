@@ -10,15 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import null_safe_join, union_all
-from reelmart.plans.build import FACT, REFRESH_INPUTS, STAR_TABLES, BuildState
+from reelmart.plans.build import DIMENSIONS, FACT, REFRESH_INPUTS, STAR_TABLES, BuildState
 from reelmart.session import side_by_side
 from reelmart.sources.catalogue import BRIDGES, Catalogue, Deliveries
 from reelmart.sources.schemas import CAST, DIRECTING, GENRES, MOVIES, NAMES, RATINGS, TableSpec
 from reelmart.star import changes
-from reelmart.star.fact import SOURCE_MOVIE
 from reelmart.storage.parquet import Snapshot
 from reelmart.storage.scratch import materialize, scratch_scope
-from reelmart.storage.warehouse import Warehouse
+from reelmart.storage.warehouse import Warehouse, WarehouseError
 
 
 def _catalogue(warehouse: Warehouse, tables: dict[str, Snapshot]) -> Catalogue:
@@ -96,6 +95,18 @@ def _row_changes(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
     return copies.select(F.lit(name).alias("table_name"), *sums)
 
 
+def _fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """A fact row keeps its key exactly as long as it is unchanged, so the keys alone tell what happened."""
+    rows_before = before.agg(F.count("*")).scalar()
+    is_new = F.col("rating_id") > before.agg(F.zeroifnull(F.max("rating_id"))).scalar()
+    flags = after.select(is_new.alias("is_new"))
+    counts = flags.agg(F.count("*").alias("rows_after"), F.count_if("is_new").alias("rows_added"))
+    removed = rows_before + F.col("rows_added") - F.col("rows_after")
+    return counts.select(
+        F.lit(FACT).alias("table_name"), rows_before.alias("rows_before"), "*", removed.alias("rows_removed")
+    )
+
+
 def refresh_star(warehouse: Warehouse, deliveries: Deliveries) -> DataFrame:
     """Apply deliveries to a star that was built as `refreshable`.
 
@@ -103,9 +114,10 @@ def refresh_star(warehouse: Warehouse, deliveries: Deliveries) -> DataFrame:
     """
     state = BuildState.of(warehouse)
     if not (state and state.finished and state.refreshable):
-        raise ValueError(f"Database {warehouse.database} holds no finished star that was built as refreshable.")
-    before = {name: warehouse.read(name).drop(SOURCE_MOVIE) for name in STAR_TABLES}
+        raise WarehouseError(f"Database {warehouse.database} holds no finished star that was built as refreshable.")
+    before = {name: warehouse.read(name) for name in STAR_TABLES}
     with scratch_scope():
         absorbed = _absorb(warehouse, deliveries)
         warehouse.publish(absorbed | _derive(warehouse, deliveries, absorbed))
-    return union_all(_row_changes(name, before[name], warehouse.read(name).drop(SOURCE_MOVIE)) for name in STAR_TABLES)
+    compared = [_row_changes(name, before[name], warehouse.read(name)) for name in DIMENSIONS]
+    return union_all([*compared, _fact_changes(before[FACT], warehouse.read(FACT))])

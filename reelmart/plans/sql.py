@@ -1,6 +1,7 @@
 """The results of the build, refresh and dashboard jobs in plain DuckDB SQL. The tests hold the jobs to these."""
 
-from reelmart.sources.sql import UPLOADS_AS_STAGING
+from reelmart.sources.schemas import STAGING_TABLES
+from reelmart.sources.sql import LOAD_QUARANTINE, UPLOADS_AS_STAGING
 from reelmart.star import sql as star
 
 _STAR_COLUMNS = {
@@ -100,10 +101,10 @@ FROM (
 WHERE date_id IS NOT NULL GROUP BY date_id
 """
 
-CURRENT_PEOPLE = """
+REFRESH_PEOPLE = """
 SELECT DISTINCT id, name, date_of_birth, height, NULL AS update_id FROM names_staging ANTI JOIN name_updates USING (id)
 UNION ALL
-SELECT id, name, date_of_birth, height, update_id FROM name_updates
+SELECT id, name, date_of_birth, height, update_id FROM name_updates WHERE id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY changed_at DESC, update_id DESC) = 1
 """
 
@@ -118,7 +119,7 @@ QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY changed_at DESC, updat
 def _after_deliveries(query: str) -> str:
     """A query over the staging tables, run on the catalogue as it stands after all deliveries."""
     return f"""
-    WITH genre_keys AS ({REFRESH_DIM_GENRES}), films AS ({REFRESH_DIM_MOVIES}), people AS ({CURRENT_PEOPLE}),
+    WITH genre_keys AS ({REFRESH_DIM_GENRES}), films AS ({REFRESH_DIM_MOVIES}), people AS ({REFRESH_PEOPLE}),
     ratings AS ({UPSERT_RATINGS}),
     genre_links AS (FROM genres_staging UNION SELECT movie_id, genre FROM mapping_updates WHERE bridge = 'genre'),
     director_links AS (
@@ -184,3 +185,30 @@ STAR_REFRESH = " UNION ALL ".join(
         ("fact_ratings", star.FACT_RATINGS, REFRESH_FACT_RATINGS),
     ]
 )
+
+REFRESH_STUDIOS = """
+SELECT production_company, bool_and(update_id IS NOT NULL) AS is_new
+FROM (FROM movies_staging UNION ALL BY NAME FROM movie_updates) WHERE production_company IS NOT NULL GROUP BY 1
+"""
+
+
+def _inventory(tables) -> str:
+    return " UNION ALL ".join(f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in tables)
+
+
+TABLES_AFTER_STAGING = _inventory(table.name for table in STAGING_TABLES)
+
+TABLES_AFTER_DROPPING_STAGING = f"WITH dim_date AS ({star.DIM_DATE}) {_inventory(['dim_date'])}"
+
+TABLES_AFTER_CSV_BUILD = f"""
+{UPLOADS_AS_STAGING}, quarantine AS ({LOAD_QUARANTINE}) FROM ({WITH_STAR} {_inventory([*_STAR_COLUMNS, "quarantine"])})
+"""
+
+RESTAGED_RATINGS = "SELECT DISTINCT * FROM ratings_staging"
+
+FILMS_THROUGH_CATALOG = "FROM movies_staging"
+
+STORED_FILM_RATINGS = """
+SELECT movie_id, max(avg_rating) FILTER (avg_rating BETWEEN 1 AND 10) AS rating, max(total_votes) AS total_votes
+FROM ratings_staging WHERE movie_id IS NOT NULL GROUP BY 1
+"""

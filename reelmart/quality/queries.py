@@ -1,10 +1,11 @@
 """Run one check over a folder of staging tables or its line archive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmart.quality import checks, rules
 from reelmart.sources.catalogue import Catalogue, read_table
-from reelmart.sources.schemas import STAGING_TABLES
+from reelmart.sources.schemas import CAST, HIGHEST_RATING, LOWEST_RATING, MOVIES, STAGING_TABLES
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +47,30 @@ def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each staging column: nulls, distinct values, surviving null tokens and the longest text."""
     catalogue = Catalogue.read(spark, data_dir)
     return rules.profile_columns({table.name: catalogue[table] for table in STAGING_TABLES})
+
+
+def repeated_film_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the film ids that are null or come more than once."""
+    return rules.key_violations(Catalogue.read(spark, data_dir).movies, MOVIES.key)
+
+
+def incomplete_cast_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the cast credits that lack their film, person or category."""
+    return rules.missing_values(Catalogue.read(spark, data_dir).cast, CAST.key)
+
+
+def unknown_rated_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the films that have a rating but no row, and so get a null film key in the fact."""
+    catalogue = Catalogue.read(spark, data_dir)
+    return rules.orphans(catalogue.ratings, "movie_id", catalogue.movies, "id")
+
+
+def median_ratings_off_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ratings whose median vote is outside the scale of 1 to 10."""
+    return rules.out_of_range(Catalogue.read(spark, data_dir).ratings, "median_rating", LOWEST_RATING, HIGHEST_RATING)
+
+
+def csv_field_problem_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the failing fields per file, column and problem, to show which declaration the uploads break most."""
+    failing = check_csv_fields(spark, data_dir)
+    return failing.groupBy("file_name", "column_name", "problem").agg(F.count("*").alias("field_count"))

@@ -56,18 +56,19 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     columns = [(table, name, kind == "string") for table, rows in tables.items() for name, kind in rows.dtypes]
 
     def cells(table: str) -> DataFrame:
-        pairs = [
-            F.struct(F.lit(position).alias("position"), F.col(name).cast("string").alias("value"))
+        texts = [
+            F.col(name).cast("string").alias(str(position))
             for position, (owner, name, _) in enumerate(columns)
             if owner == table
         ]
-        return tables[table].select(F.inline(F.array(*pairs)))
+        long_form = tables[table].select(texts).unpivot([], None, "position", "value")
+        return long_form.withColumn("position", F.col("position").cast("int"))
 
     def described(part: int) -> Column:
         return F.lit([column[part] for column in columns])[F.col("position")]
 
     values = union_all(map(cells, tables)).groupBy("position", "value").agg(F.count("*").alias("cells"))
-    positions = values.sparkSession.range(len(columns), numPartitions=1).select(F.col("id").cast("int").alias("position"))
+    positions = values.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id) AS position")
     value = F.col("value")
 
     def cells_where(condition: Column) -> Column:

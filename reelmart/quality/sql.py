@@ -1,6 +1,7 @@
 """The checks in plain DuckDB SQL over the staging tables. The tests hold the jobs to these."""
 
 from reelmart.sources.schemas import STAGING_TABLES
+from reelmart.sources.sql import FAILING_CSV_FIELDS
 from reelmart.star.sql import USD_AMOUNT
 
 _FOREIGN_KEYS = [
@@ -83,3 +84,22 @@ STAGING_PROFILE = " UNION ALL ".join(
     for table in STAGING_TABLES
     for field in table.fields
 )
+
+CHECK_CSV_FIELDS = FAILING_CSV_FIELDS
+
+CSV_FIELD_PROBLEM_COUNTS = f"""
+SELECT file_name, column_name, problem, count(*) AS field_count FROM ({FAILING_CSV_FIELDS}) GROUP BY ALL
+"""
+
+REPEATED_FILM_IDS = f"""
+SELECT key_1 AS id, row_count, version_count, has_null FROM ({CHECK_PRIMARY_KEYS}) WHERE table_name = 'movies_staging'
+"""
+
+INCOMPLETE_CAST_CREDITS = "FROM role_mapping_staging WHERE movie_id || name_id || category IS NULL"
+
+UNKNOWN_RATED_FILMS = f"SELECT missing_key, row_count FROM ({CHECK_FOREIGN_KEYS}) WHERE table_name = 'ratings_staging'"
+
+MEDIAN_RATINGS_OFF_SCALE = """
+SELECT *, if(median_rating < 1, 'too_low', 'too_high') AS problem FROM ratings_staging
+WHERE median_rating < 1 OR median_rating > 10
+"""

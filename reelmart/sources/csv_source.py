@@ -5,7 +5,6 @@ for the header. Files are therefore read as text, which splits across tasks, and
 """
 
 import re
-import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -13,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.parsing import null_if_token, parse_as, split_csv_line, unquote
+from reelmart.sources.multiline import whole_records
 from reelmart.sources.schemas import NULL_TOKENS, STAGING_TABLES, Field, TableSpec
 from reelmart.storage import files
 
@@ -30,8 +30,7 @@ class CsvFormat:
     skip_header: bool = False
     null_tokens: tuple[str, ...] = ()
     check_lengths: bool = True
-    # Allows line breaks inside quotes, at a price: each file is then read by one task, and broken quoting
-    # is noticed only where it changes the number of fields.
+    # Allows line breaks inside quotes. An unclosed quote then takes the following lines into its record.
     multiline: bool = False
 
     @classmethod
@@ -59,20 +58,18 @@ class CsvSource:
     def read(self, table: TableSpec, csv_format: CsvFormat | None = None) -> DataFrame:
         """Every line of a table's files: its typed columns, `path`, `line_text`, `is_data` and `reason`.
 
-        `is_data` is false for headers and empty lines. `reason` says why a line is rejected, and is null if it is not.
+        `is_data` is false for headers and empty lines. A rejected line has a `reason` and no values.
         """
         csv_format = csv_format or self.default_format
         pattern = self.pattern([table])
         reader = self.spark.read.option("recursiveFileLookup", True)
         if not files.count_matches(self.spark, pattern):
-            no_text = F.lit(None).cast("string")
-            no_lines = self.spark.range(0).select(no_text.alias("path"), no_text.alias("line_text"))
-            fields = split_fields(mark_data_lines(no_lines, skip_header=False), table)
+            lines = self.spark.sql("SELECT '' AS path, '' AS line_text, false AS is_first LIMIT 0")
         elif csv_format.multiline:
-            fields = _read_multiline(reader, pattern, table, csv_format.skip_header)
+            lines = whole_records(located(reader.text(pattern, lineSep="\n")))
         else:
-            fields = split_fields(mark_data_lines(located(reader.text(pattern)), csv_format.skip_header), table)
-        return judge_lines(fields, table, csv_format)
+            lines = mark_first_lines(located(reader.text(pattern)))
+        return parse_lines(lines, table, csv_format)
 
 
 def located(text: DataFrame) -> DataFrame:
@@ -90,17 +87,15 @@ def origin() -> list[Column]:
     return [F.url_decode(upload).alias("upload"), F.regexp_extract("path", _ORIGIN, 2).alias("file_name")]
 
 
-def mark_data_lines(lines: DataFrame, skip_header: bool) -> DataFrame:
-    """Add `is_data`. The header is a file's first line, whatever it holds.
+def mark_first_lines(lines: DataFrame) -> DataFrame:
+    """Say of each `located` line whether it `is_first` in its file.
 
-    It is found within the file's first split, so a window never holds more than one split, however large the file.
+    The window never holds more than one split, however large the file, and is optimised away if no header is skipped.
     """
-    is_data = F.col("line_text") != ""
-    if skip_header:
-        lines = lines.withColumn("_read_order", F.monotonically_increasing_id())
-        place = F.row_number().over(Window.partitionBy("split_start", "path").orderBy("_read_order"))
-        is_data &= (F.col("split_start") > 0) | (place > 1)
-    return lines.select("path", "line_text", is_data.alias("is_data"))
+    place = F.row_number().over(Window.partitionBy("split_start", "path").orderBy("position"))
+    is_first = (F.col("split_start") == 0) & (place == 1)
+    ordered = lines.withColumn("position", F.monotonically_increasing_id())
+    return ordered.select("path", "line_text", is_first.alias("is_first"))
 
 
 def split_fields(lines: DataFrame, table: TableSpec) -> DataFrame:
@@ -112,27 +107,6 @@ def split_fields(lines: DataFrame, table: TableSpec) -> DataFrame:
     return split.select(*lines.columns, *texts, reason.alias("reason"))
 
 
-def _read_multiline(reader, pattern: str, table: TableSpec, skip_header: bool) -> DataFrame:
-    records = reader.csv(
-        pattern,
-        schema=", ".join(f"{name} string" for name in [*table.columns, "_malformed"]),
-        header=skip_header,
-        multiLine=True,
-        escape='"',
-        # With a null marker that no file holds, only an unquoted empty field is read as null.
-        nullValue=uuid.uuid4().hex,
-        columnNameOfCorruptRecord="_malformed",
-    )
-    requoted = [F.concat(F.lit('"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"')) for name in table.columns]
-    return records.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.coalesce("_malformed", F.array_join(F.array(*requoted), ",", "")).alias("line_text"),
-        F.lit(True).alias("is_data"),
-        *table.columns,
-        F.when(F.col("_malformed").isNotNull(), "field_count").alias("reason"),
-    )
-
-
 def _problem(field: Field, csv_format: CsvFormat) -> Column:
     text = F.col(field.name)
     problem = F.when(text.isNull(), F.lit("missing" if field.required else None).cast("string"))
@@ -150,13 +124,17 @@ def _with_values(fields: DataFrame, table: TableSpec, csv_format: CsvFormat) ->
     )
 
 
-def judge_lines(fields: DataFrame, table: TableSpec, csv_format: CsvFormat) -> DataFrame:
-    """Turn the text columns of `split_fields` into typed ones, and extend `reason` to the rules of each field."""
+def parse_lines(lines: DataFrame, table: TableSpec, csv_format: CsvFormat) -> DataFrame:
+    """Turn marked lines into the rows that `CsvSource.read` describes. The first line is a header whatever it holds."""
+    is_data = F.col("line_text") != ""
+    if csv_format.skip_header:
+        is_data &= ~F.col("is_first")
+    fields = split_fields(lines.select("path", "line_text", is_data.alias("is_data")), table)
     problems = F.array(*[_problem(field, csv_format) for field in table.fields])
     reason = F.coalesce("reason", *[F.when(F.array_contains("_problems", name), name) for name in FIELD_PROBLEMS])
-    judged = _with_values(fields, table, csv_format).withColumn("_problems", problems)
-    values = {name: F.col(f"_{name}_value") for name in table.columns}
-    return judged.withColumns({**values, "reason": reason}).select(fields.columns)
+    checked = _with_values(fields, table, csv_format).withColumn("_problems", problems).withColumn("reason", reason)
+    values = {name: F.when(F.col("reason").isNull(), F.col(f"_{name}_value")) for name in table.columns}
+    return checked.withColumns(values).select(fields.columns)
 
 
 def failing_fields(fields: DataFrame, table: TableSpec, csv_format: CsvFormat, keep: list[str]) -> DataFrame:
@@ -169,5 +147,5 @@ def failing_fields(fields: DataFrame, table: TableSpec, csv_format: CsvFormat, k
         )
         for field in table.fields
     ]
-    judged = _with_values(fields, table, csv_format).select(*keep, F.inline(F.array(*findings)))
-    return judged.where(F.col("problem").isNotNull())
+    checked = _with_values(fields, table, csv_format).select(*keep, F.inline(F.array(*findings)))
+    return checked.where(F.col("problem").isNotNull())

@@ -1,6 +1,7 @@
 """Loading CSV uploads into staging tables, with a choice of what a bad line takes down with it."""
 
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
 from enum import Enum
 from functools import partial
 
@@ -15,7 +16,7 @@ from reelmart.sources.schemas import STAGING_TABLES, TableSpec
 from reelmart.storage import files
 from reelmart.storage.parquet import Snapshot, counting
 from reelmart.storage.scratch import materialize, scratch_scope
-from reelmart.storage.warehouse import Warehouse
+from reelmart.storage.warehouse import Warehouse, WarehouseError
 
 QUARANTINE = "quarantine"
 LOAD_REPORT = "load_report"
@@ -31,12 +32,12 @@ class OnBadLine(str, Enum):
     FAIL = "fail"
 
 
-class BadLineError(ValueError):
+class BadLineError(WarehouseError):
     """A strict load met a line that it cannot accept, and has published nothing."""
 
 
-def upload_formats(tables: Iterable[TableSpec] = STAGING_TABLES) -> dict[TableSpec, CsvFormat]:
-    return {table: CsvFormat.of_upload(table) for table in tables}
+def upload_formats(tables: Iterable[TableSpec] = STAGING_TABLES, multiline: bool = False) -> dict[TableSpec, CsvFormat]:
+    return {table: replace(CsvFormat.of_upload(table), multiline=multiline) for table in tables}
 
 
 def _sort_lines(warehouse: Warehouse, table: TableSpec, lines: DataFrame) -> tuple[Snapshot, str]:
@@ -109,6 +110,8 @@ def write_uploads(
     on_bad_line: OnBadLine = OnBadLine.QUARANTINE,
 ) -> dict[str, Snapshot]:
     """The tables that `load_uploads` would publish, for a job that commits them together with its own state."""
+    if not files.count_matches(warehouse.spark, source.folder):
+        raise WarehouseError(f"The source folder {source.folder} does not exist.")
     formats = formats or upload_formats()
     lines = {table: source.read(table, csv_format) for table, csv_format in formats.items()}
     if on_bad_line == OnBadLine.REFUSE_FILE:

@@ -10,8 +10,10 @@ FROM (VALUES
      ['id', 'title', 'year', 'date_published', 'duration', 'country', 'worldwide_gross_income', 'languages',
       'production_company'],
      ['10', '200', 'integer', 'date', 'integer', '250', '30', '200', '200']),
-    ('names.csv', ['id', 'name', 'height', 'date_of_birth', 'known_for_movies'], ['10', '100', 'integer', 'date', '100']),
-    ('ratings.csv', ['movie_id', 'avg_rating', 'total_votes', 'median_rating'], ['10', 'decimal', 'integer', 'integer']),
+    ('names.csv', ['id', 'name', 'height', 'date_of_birth', 'known_for_movies'],
+     ['10', '100', 'integer', 'date', '100']),
+    ('ratings.csv', ['movie_id', 'avg_rating', 'total_votes', 'median_rating'],
+     ['10', 'decimal', 'integer', 'integer']),
     ('genre.csv', ['movie_id', 'genre'], ['10', '50']),
     ('director_mapping.csv', ['movie_id', 'name_id'], ['10', '10']),
     ('role_mapping.csv', ['movie_id', 'name_id', 'category'], ['10', '10', '10'])
@@ -19,7 +21,7 @@ FROM (VALUES
 """
 
 
-def _judged(is_header: str = "line_no = 1", has_tokens: str = "file_name = 'names.csv'") -> str:
+def _checked(is_header: str = "line_no = 1", has_tokens: str = "file_name = 'names.csv'") -> str:
     """A WITH clause that gives each field's `problem` as `findings` and each line's `reason` as `verdicts`."""
     return f"""
     WITH declared AS ({_DECLARED}),
@@ -60,8 +62,8 @@ def _judged(is_header: str = "line_no = 1", has_tokens: str = "file_name = 'name
     """
 
 
-def _accepted(file_name: str, columns: str, judged: str = _judged()) -> str:
-    return f"{judged} SELECT {columns} FROM verdicts WHERE file_name = '{file_name}' AND reason IS NULL"
+def _accepted(file_name: str, columns: str, checked: str = _checked()) -> str:
+    return f"{checked} SELECT {columns} FROM verdicts WHERE file_name = '{file_name}' AND reason IS NULL"
 
 
 _FILM_COLUMNS = """
@@ -72,7 +74,7 @@ f[9] AS production_company
 
 LOAD_MOVIES = _accepted("movie.csv", _FILM_COLUMNS)
 
-LOAD_MOVIES_DEFAULT_FORMAT = _accepted("movie.csv", _FILM_COLUMNS, _judged(is_header="false", has_tokens="true"))
+LOAD_MOVIES_DEFAULT_FORMAT = _accepted("movie.csv", _FILM_COLUMNS, _checked(is_header="false", has_tokens="true"))
 
 LOAD_NAMES = _accepted(
     "names.csv",
@@ -80,11 +82,12 @@ LOAD_NAMES = _accepted(
     f[5] AS known_for_movies""",
 )
 
-LOAD_RATINGS = _accepted(
-    "ratings.csv",
-    """f[1] AS movie_id, try_cast(f[2] AS DECIMAL(3, 1)) AS avg_rating, try_cast(f[3] AS BIGINT) AS total_votes,
-    try_cast(f[4] AS BIGINT) AS median_rating""",
-)
+_RATING_COLUMNS = """
+f[1] AS movie_id, try_cast(f[2] AS DECIMAL(3, 1)) AS avg_rating, try_cast(f[3] AS BIGINT) AS total_votes,
+try_cast(f[4] AS BIGINT) AS median_rating
+"""
+
+LOAD_RATINGS = _accepted("ratings.csv", _RATING_COLUMNS)
 
 LOAD_GENRES = _accepted("genre.csv", "f[1] AS movie_id, f[2] AS genre")
 
@@ -92,17 +95,17 @@ LOAD_DIRECTOR_MAPPING = _accepted("director_mapping.csv", "f[1] AS movie_id, f[2
 
 LOAD_ROLE_MAPPING = _accepted("role_mapping.csv", "f[1] AS movie_id, f[2] AS name_id, f[3] AS category")
 
-LOAD_QUARANTINE = f"{_judged()} SELECT upload_id, file_name, line_text, reason FROM verdicts WHERE reason IS NOT NULL"
+LOAD_QUARANTINE = f"{_checked()} SELECT upload_id, file_name, line_text, reason FROM verdicts WHERE reason IS NOT NULL"
 
 LOAD_STRICT_FILES = f"""
-{_judged()}
+{_checked()}
 SELECT csv_lines.upload_id, csv_lines.file_name, if(count(reason) = 0, 'loaded', 'refused') AS status,
     count(verdicts.line_id) AS data_lines, count(reason) AS bad_lines, if(bad_lines = 0, data_lines, 0) AS rows_loaded
-FROM csv_lines LEFT JOIN verdicts USING (line_id) GROUP BY 1, 2
+FROM csv_lines SEMI JOIN declared USING (file_name) LEFT JOIN verdicts USING (line_id) GROUP BY 1, 2
 """
 
 FAILING_CSV_FIELDS = f"""
-{_judged()} SELECT line_id, file_name, column_name, problem, field_text FROM findings WHERE problem IS NOT NULL
+{_checked()} SELECT line_id, file_name, column_name, problem, field_text FROM findings WHERE problem IS NOT NULL
 """
 
 # A WITH clause under which SQL over the staging tables runs on the loaded uploads instead.
@@ -112,3 +115,31 @@ ratings_staging AS MATERIALIZED ({LOAD_RATINGS}), genres_staging AS MATERIALIZED
 director_mapping_staging AS MATERIALIZED ({LOAD_DIRECTOR_MAPPING}),
 role_mapping_staging AS MATERIALIZED ({LOAD_ROLE_MAPPING})
 """
+
+
+def _lines(file_name: str, columns: str, checked: str = _checked()) -> str:
+    return f"""
+    {checked} SELECT line_text, reason, {columns}
+    FROM (SELECT * REPLACE (if(reason IS NULL, f, NULL) AS f) FROM verdicts) WHERE file_name = '{file_name}'
+    """
+
+
+RATING_LINES = _lines("ratings.csv", _RATING_COLUMNS)
+
+PEOPLE_LINES_IN_DEFAULT_FORMAT = _lines("names.csv", "", _checked(is_header="false"))
+
+FILM_LINES_WITH_NULL_TOKENS = _lines(
+    "movie.csv", "f[5]::BIGINT AS duration, f[7] AS worldwide_gross_income", _checked(has_tokens="true")
+)
+
+FILM_TITLES_AS_READ = _lines("movie.csv", "f[2] AS title, f[8] AS languages")
+
+BLANK_STUDIO_COUNTS = f"""
+SELECT count(*) - count(production_company) AS null_count, count(*) FILTER (production_company = '') AS empty_count
+FROM ({LOAD_MOVIES})
+"""
+
+UPLOAD_HEADERS = f"""
+SELECT upload_id::VARCHAR AS upload, file_name, line_text
+FROM csv_lines SEMI JOIN ({_DECLARED}) USING (file_name) WHERE line_no = 1 AND line_text <> ''
+"""

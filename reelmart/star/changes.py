@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.joins import key_set, null_safe_join, skew_join, union_all
 from reelmart.operators.merging import first_per_key, new_members, overwrite_members, upsert_latest
-from reelmart.operators.numbering import ascending, number_rows
+from reelmart.operators.numbering import ascending, in_order, number_in_order, number_rows
 from reelmart.sources.catalogue import BRIDGES, Catalogue, Deliveries
 from reelmart.sources.schemas import MOVIES, NAMES, TableSpec
 from reelmart.star.dimensions import FILM_ATTRIBUTES, date_dimension, director_dimension, role_dimension
@@ -52,6 +52,21 @@ def new_dates(dim_date: DataFrame, movie_updates: DataFrame) -> DataFrame:
     return new_members(dim_date, date_dimension(movie_updates), "date_id")
 
 
+def after_deliveries(staged: Catalogue, deliveries: Deliveries) -> Catalogue:
+    """A staged catalogue as it stands after the deliveries, without storing anything."""
+
+    def open_table(table: TableSpec) -> DataFrame:
+        if table == MOVIES:
+            added = new_movies(staged.movies.withColumnRenamed("id", "movie_id"), deliveries.movies)
+            return staged.movies.unionByName(added.withColumnRenamed("movie_id", "id"))
+        if table in BRIDGES:
+            return staged[table].unionByName(deliveries.links(table))
+        updates = deliveries.names if table == NAMES else deliveries.ratings
+        return with_latest_changes(unversioned(staged[table]), updates, table.key[0])
+
+    return Catalogue(open_table)
+
+
 def _affected_people(people: DataFrame, name_updates: DataFrame, new_credits: DataFrame) -> DataFrame:
     affected = name_updates.select("id").union(new_credits.select("name_id"))
     return skew_join(people, key_set(affected, "id"), "id", "left_semi")
@@ -106,12 +121,20 @@ def refreshed_fact(fact: DataFrame, current: Catalogue, dim_genres: DataFrame, t
         return current[table] if table == NAMES else skew_join(current[table], touched.toDF(film), film, "left_semi")
 
     sources = touched.toDF(SOURCE_MOVIE)
-    fresh = fact_rows(Catalogue(of_touched_films), dim_genres)
-    matched = null_safe_join(fresh, skew_join(fact, sources, SOURCE_MOVIE, "left_semi"), FACT_IDENTITY, "left")
-    new_rows_first = [F.asc_nulls_first("rating_id"), *ascending(*FACT_IDENTITY)]
-    numbered = number_rows(matched, new_rows_first, "_next_id", after=highest_key(fact, "rating_id"))
-    derived = numbered.withColumn("rating_id", F.coalesce("rating_id", "_next_id")).select(fact.columns)
-    return derived.unionByName(skew_join(fact, sources, SOURCE_MOVIE, "left_anti"))
+    order = ascending(*FACT_IDENTITY)
+    stored = skew_join(fact, sources, SOURCE_MOVIE, "left_semi")
+    both = union_all([stored, fact_rows(Catalogue(of_touched_films), dim_genres)])
+    # Partitioning by range lets one shuffle both match stored with derived rows and put the new ones in order.
+    matched = (
+        both.repartitionByRange(*order)
+        .groupBy(FACT_IDENTITY)
+        .agg(F.max("rating_id").alias("rating_id"), F.bool_or(F.col("rating_id").isNull()).alias("arises"))
+    )
+    derived = in_order(matched.where("arises").drop("arises"), order)
+    is_new = F.col("rating_id").isNull()
+    new_rows = number_in_order(derived.where(is_new).drop("rating_id"), "rating_id", highest_key(fact, "rating_id"))
+    untouched = skew_join(fact, sources, SOURCE_MOVIE, "left_anti")
+    return union_all([untouched, derived.where(~is_new), new_rows]).select(fact.columns)
 
 
 def discarded_film_changes(movies: DataFrame, movie_updates: DataFrame) -> DataFrame:

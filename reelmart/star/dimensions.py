@@ -9,6 +9,7 @@ from reelmart.functions.measures import calendar_parts
 from reelmart.operators.joins import key_set, skew_join
 from reelmart.operators.numbering import ascending, number_rows
 from reelmart.sources.schemas import MOVIES
+from reelmart.storage.scratch import materialize
 
 FILM_ATTRIBUTES = MOVIES.columns[1:]
 PERSON_ATTRIBUTES = ["name", "date_of_birth", "height"]
@@ -41,6 +42,11 @@ def genre_dimension(genres: DataFrame, grain: Grain = Grain.CONFORMED) -> DataFr
     return number_rows(members.distinct() if grain == Grain.CONFORMED else members, ascending("genre"), "genre_id")
 
 
+def genre_lookup(genres: DataFrame) -> DataFrame:
+    """The genre dimension as a scratch table, whose known size lets Spark broadcast it as long as it is small."""
+    return materialize(genre_dimension(genres), "dim_genres")
+
+
 def role_dimension(names: DataFrame, cast: DataFrame) -> DataFrame:
     """Every version of each performer, once per category. `role_id` is the person's id, so it repeats."""
     roles = cast.select(F.col("name_id").alias("role_id"), F.col("category").alias("role_name")).distinct()

@@ -1,15 +1,11 @@
 """The ratings fact: each rating spread over its film's genres, release dates, directors and cast."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import SHARD_ROWS, Branch, fan_out, hot_key_shards, key_set, skew_join
-from reelmart.operators.numbering import ascending, number_rows
-from reelmart.session import side_by_side
+from reelmart.operators.joins import key_set, skew_join
+from reelmart.operators.products import combinations, numbered_combinations
 from reelmart.sources.catalogue import Catalogue
-from reelmart.sources.schemas import CAST, DIRECTING, GENRES
 
 GENRE_KEY = "dim_genres_genre_id"
 MOVIE_KEY = "dim_movies_movie_id"
@@ -33,37 +29,30 @@ SOURCE_MOVIE = "source_movie_id"
 FACT_IDENTITY = [SOURCE_MOVIE, "rating", *FOREIGN_KEYS]
 
 
-def _resolved(links: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """Each film's distinct dimension keys. Links that the dimension lacks collapse into one null."""
-    return skew_join(links.select("movie_id", on), keys, on, "left").drop(on).distinct()
-
-
-def fact_rows(catalogue: Catalogue, dim_genres: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """The distinct rows of the fact, not yet numbered. Films without a rating row are absent.
+def _axes(catalogue: Catalogue, dim_genres: DataFrame) -> list[DataFrame]:
+    """Each film's values for each column of the fact. A link that its dimension lacks gives a null.
 
-    Each link table is resolved and freed of repeats by itself, so the much larger product needs neither.
     Date and person keys are the natural values, so their dimensions need not be read: a credited person
     is in the dimension exactly if the catalogue knows them.
     """
-    people = key_set(catalogue.names, "id", "name_id")
-    links = {
-        GENRES: _resolved(catalogue.genres, dim_genres.select("genre", F.col("genre_id").alias(GENRE_KEY)), "genre"),
-        DIRECTING: _resolved(catalogue.directing, people.withColumn(DIRECTOR_KEY, F.col("name_id")), "name_id"),
-        CAST: _resolved(catalogue.cast, people.withColumn(ROLE_KEY, F.col("name_id")), "name_id"),
+    people = key_set(catalogue.names, "id", "name_id").withColumn("known_id", F.col("name_id"))
+    axes = {
+        "rating": catalogue.ratings.select("movie_id", "avg_rating"),
+        GENRE_KEY: skew_join(catalogue.genres, dim_genres, "genre", "left").select("movie_id", "genre_id"),
+        MOVIE_KEY: catalogue.movies.select("id", "id"),
+        DATE_KEY: catalogue.movies.select("id", "date_published"),
+        DIRECTOR_KEY: skew_join(catalogue.directing, people, "name_id", "left").select("movie_id", "known_id"),
+        ROLE_KEY: skew_join(catalogue.cast, people, "name_id", "left").select("movie_id", "known_id"),
     }
-    hot_films = side_by_side(
-        dim_genres.sparkSession,
-        {table: partial(hot_key_shards, catalogue[table], "movie_id", shard_rows) for table in links},
-    )
-    # A film's distinct ratings and dates are bounded by the rating scale and the calendar, so they need no salt.
-    ratings = catalogue.ratings.select("movie_id", F.col("avg_rating").alias("rating")).distinct()
-    releases = catalogue.movies.select(F.col("id").alias("movie_id"), F.col("date_published").alias(DATE_KEY))
-    branches = [Branch(releases.distinct().withColumn(MOVIE_KEY, F.col("movie_id")), shards={})]
-    branches += [Branch(rows, hot_films[table]) for table, rows in links.items()]
-    return fan_out(ratings, "movie_id", branches).withColumnRenamed("movie_id", SOURCE_MOVIE).select(FACT_IDENTITY)
+    return [rows.toDF(SOURCE_MOVIE, name) for name, rows in axes.items()]
+
+
+def fact_rows(catalogue: Catalogue, dim_genres: DataFrame) -> DataFrame:
+    """The distinct rows of the fact, not yet numbered. Films without a rating row are absent."""
+    return combinations(SOURCE_MOVIE, _axes(catalogue, dim_genres))
 
 
 def ratings_fact(catalogue: Catalogue, dim_genres: DataFrame, with_source: bool = False) -> DataFrame:
     """The fact with its gap-free `rating_id`. A fact that will be refreshed needs `with_source`."""
-    numbered = number_rows(fact_rows(catalogue, dim_genres), ascending(*FACT_IDENTITY), "rating_id")
+    numbered = numbered_combinations(SOURCE_MOVIE, _axes(catalogue, dim_genres), "rating_id")
     return numbered.select(*FACT_COLUMNS, *([SOURCE_MOVIE] if with_source else []))

@@ -6,16 +6,15 @@ is built as *runs*, each standing for a range of genre keys times a number of co
 grow only in step with the catalogue; `expand_runs` spells them out.
 """
 
-from functools import partial
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import Branch, fan_out, hot_key_shards, skew_join
+from reelmart.operators.joins import skew_join
 from reelmart.operators.numbering import ascending, explode_ranges, number_ranges
-from reelmart.session import side_by_side
+from reelmart.operators.products import combinations
 from reelmart.sources.catalogue import Catalogue
-from reelmart.sources.schemas import CAST, DIRECTING, GENRES
 from reelmart.star.dimensions import PERSON_ATTRIBUTES
 from reelmart.star.fact import DATE_KEY, DIRECTOR_KEY, FACT_COLUMNS, GENRE_KEY, MOVIE_KEY, ROLE_KEY
 
@@ -60,9 +59,11 @@ def forecast_rows(catalogue: Catalogue) -> DataFrame:
     return films.withColumn("literal_rows", product)
 
 
-def _person_copies(credits: DataFrame, key: str, copies: str) -> DataFrame:
-    person = F.when(F.col("matches").isNotNull(), F.col("name_id")).alias(key)
-    return credits.groupBy("movie_id", person).agg(F.sum(_at_least_one("matches")).alias(copies))
+def _counted(rows: DataFrame, name: str, *values: Column | str) -> DataFrame:
+    """Each film's distinct values as a struct, with the number of `copies` that they stand for."""
+    copies = F.sum(_at_least_one("matches")) if "matches" in rows.columns else F.count("*")
+    counted = rows.groupBy("movie_id", *values).agg(copies.alias("copies"))
+    return counted.select("movie_id", F.struct(*counted.columns[1:]).alias(name))
 
 
 def fact_runs(catalogue: Catalogue) -> DataFrame:
@@ -75,29 +76,20 @@ def fact_runs(catalogue: Catalogue) -> DataFrame:
         catalogue.genres.groupBy("genre").count(), ascending("genre"), F.col("count"), "first_genre_id", "last_genre_id"
     )
     directing, cast = _credits_with_matches(catalogue)
-    links = {
-        GENRES: skew_join(catalogue.genres, genre_keys, "genre", "left")
-        .groupBy("movie_id", "first_genre_id", "last_genre_id")
-        .agg(F.count("*").alias("genre_copies")),
-        DIRECTING: _person_copies(directing, DIRECTOR_KEY, "director_copies"),
-        CAST: _person_copies(cast, ROLE_KEY, "cast_copies"),
-    }
-    hot_films = side_by_side(
-        genre_keys.sparkSession, {table: partial(hot_key_shards, catalogue[table], "movie_id") for table in links}
-    )
-    ratings = catalogue.ratings.groupBy("movie_id", F.col("avg_rating").alias("rating")).count()
-    releases = (
-        catalogue.movies.groupBy(F.col("id").alias("movie_id"), F.col("date_published").alias(DATE_KEY))
-        .agg(F.count("*").alias("film_copies"))
-        .withColumn(MOVIE_KEY, F.col("movie_id"))
-    )
-    branches = [Branch(releases, shards={}), *[Branch(rows, hot_films[table]) for table, rows in links.items()]]
-
-    copies = F.col("count")
-    for factor in ("film_copies", "genre_copies", "director_copies", "cast_copies"):
-        copies *= _at_least_one(factor)
-    identity = ["movie_id", "rating", "first_genre_id", "last_genre_id", MOVIE_KEY, DATE_KEY, DIRECTOR_KEY, ROLE_KEY]
-    runs = fan_out(ratings, "movie_id", branches).select(*identity, copies.alias("copies"))
+    person = F.when(F.col("matches").isNotNull(), F.col("name_id"))
+    films = catalogue.movies.withColumn("movie_id", F.col("id"))
+    axes = [
+        _counted(catalogue.ratings, "ratings", F.col("avg_rating").alias("rating")),
+        _counted(skew_join(catalogue.genres, genre_keys, "genre", "left"), "genres", "first_genre_id", "last_genre_id"),
+        _counted(films, "releases", F.col("id").alias(MOVIE_KEY), F.col("date_published").alias(DATE_KEY)),
+        _counted(directing, "directors", person.alias(DIRECTOR_KEY)),
+        _counted(cast, "roles", person.alias(ROLE_KEY)),
+    ]
+    parts = [axis.schema[1] for axis in axes]
+    values = [f"{part.name}.{field}" for part in parts for field in part.dataType.names if field != "copies"]
+    copies = math.prod(_at_least_one(f"{part.name}.copies") for part in parts)
+    runs = combinations("movie_id", axes).select("movie_id", *values, copies.alias("copies"))
+    identity = runs.columns[:-1]
     length = F.col("copies") * F.coalesce(F.col("last_genre_id") - F.col("first_genre_id") + 1, F.lit(1))
     return number_ranges(runs, ascending(*identity), length, "first_rating_id", "last_rating_id").drop("movie_id")
 

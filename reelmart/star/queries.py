@@ -52,7 +52,7 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ratings fact."""
     catalogue = Catalogue.read(spark, data_dir)
-    fact = ratings_fact(catalogue, dimensions.genre_dimension(catalogue.genres))
+    fact = ratings_fact(catalogue, dimensions.genre_lookup(catalogue.genres))
     return Warehouse.temporary(spark).save("fact_ratings", fact)
 
 

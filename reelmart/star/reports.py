@@ -8,32 +8,37 @@ from reelmart.operators.joins import skew_join
 from reelmart.star.fact import DIRECTOR_KEY, MOVIE_KEY
 
 
-def _leaders(rows: DataFrame, label: str, amount: str, k: int) -> DataFrame:
+def leaders(rows: DataFrame, label: str, amount: str, k: int) -> DataFrame:
+    """The `k` greatest amounts. Each task keeps its own `k`, so nothing is sorted as a whole."""
     ranked = rows.select(label, amount).where(F.col(amount).isNotNull())
     return ranked.orderBy(F.desc(amount), F.asc_nulls_last(label)).limit(k)
 
 
+def country_counts(dim_movies: DataFrame) -> DataFrame:
+    """Films per country. The whole text is the group, so `USA, UK` and null each have their own."""
+    return dim_movies.groupBy("country").agg(F.count("*").alias("movie_count"))
+
+
 def countries_by_films(dim_movies: DataFrame, k: int = 5) -> DataFrame:
-    """Countries with the most films. The whole text is the group, so `USA, UK` and null each have their own."""
-    counts = dim_movies.groupBy("country").agg(F.count("*").alias("movie_count"))
-    return _leaders(counts, "country", "movie_count", k)
+    """The countries with the most films."""
+    return leaders(country_counts(dim_movies), "country", "movie_count", k)
 
 
 def films_by_duration(dim_movies: DataFrame, k: int = 5) -> DataFrame:
     """The longest films."""
-    return _leaders(dim_movies, "title", "duration", k)
+    return leaders(dim_movies, "title", "duration", k)
 
 
 def films_by_revenue(dim_movies: DataFrame, k: int = 10, strict: bool = False) -> DataFrame:
     """The highest takings stated in dollars. An unreadable amount is dropped, or fails the report if `strict`."""
     takings = F.col("worldwide_gross_income")
     in_dollars = dim_movies.where(states_dollars(takings)).withColumn("revenue", usd_amount(takings, strict))
-    return _leaders(in_dollars, "title", "revenue", k)
+    return leaders(in_dollars, "title", "revenue", k)
 
 
 def directors_by_height(dim_directors: DataFrame, k: int = 10) -> DataFrame:
     """The tallest directors. Namesakes of equal height appear once."""
-    return _leaders(dim_directors.select("name", "height").distinct(), "name", "height", k)
+    return leaders(dim_directors.select("name", "height").distinct(), "name", "height", k)
 
 
 def directors_by_films(dim_directors: DataFrame, fact: DataFrame, k: int = 5) -> DataFrame:
@@ -41,7 +46,7 @@ def directors_by_films(dim_directors: DataFrame, fact: DataFrame, k: int = 5) ->
     directed = fact.select(F.col(DIRECTOR_KEY).alias("director_id"), MOVIE_KEY).distinct()
     named = skew_join(directed, dim_directors.select("director_id", "name").distinct(), "director_id")
     counts = named.groupBy("name").agg(F.count_distinct(MOVIE_KEY).alias("movie_count"))
-    return _leaders(counts, "name", "movie_count", k)
+    return leaders(counts, "name", "movie_count", k)
 
 
 def contenders(rows: DataFrame, amount: Column, k: int) -> DataFrame:

@@ -61,3 +61,12 @@ def spill(rows: DataFrame, label: str) -> Snapshot:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once and read them back: the lineage is cut and the planner learns their true size."""
     return spill(rows, label).read(rows.sparkSession)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """A reliable checkpoint. Unlike a written table, it keeps the partitions and the order of rows within them."""
+    spark = rows.sparkSession
+    shared = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared)
+    return rows.checkpoint()

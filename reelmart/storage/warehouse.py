@@ -11,6 +11,7 @@ import re
 from collections.abc import Iterable, Mapping
 from dataclasses import replace
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,13 +24,17 @@ from reelmart.storage.scratch import scratch_folder
 MAX_FOLDERS = 32
 
 
-class TableExistsError(RuntimeError):
+class WarehouseError(RuntimeError):
+    """A job refused to go on, and left the published tables as they were."""
+
+
+class TableExistsError(WarehouseError):
     """A job would replace a table without having been asked to."""
 
 
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
-        raise ValueError(f"A database or table name takes letters, digits and underscores: {name!r}")
+        raise WarehouseError(f"A database or table name takes letters, digits and underscores: {name!r}")
     return name
 
 
@@ -45,9 +50,9 @@ class Warehouse:
         self.database = _identifier(database)
         wanted = location and files.qualified(spark, location)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}" + (f" LOCATION {_literal(wanted)}" if wanted else ""))
-        self.location = spark.catalog.getDatabase(database).locationUri
+        self.location = unquote(spark.catalog.getDatabase(database).locationUri)
         if wanted and wanted != self.location:
-            raise ValueError(f"Database {database} already lies at {self.location}, not at {wanted}.")
+            raise WarehouseError(f"Database {database} already lies at {self.location}, not at {wanted}.")
 
         self.tables: dict[str, Snapshot] = {}
         self.notes: dict[str, object] = {}
@@ -68,7 +73,7 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """A table as it is published now; the DataFrame is not affected by later publications."""
         if name not in self.tables:
-            raise LookupError(f"Database {self.database} has no published table {name}.")
+            raise WarehouseError(f"Database {self.database} has no published table {name}.")
         return self.tables[name].read(self.spark)
 
     def write(self, name: str, rows: DataFrame) -> Snapshot:
@@ -99,6 +104,9 @@ class Warehouse:
         notes: Mapping[str, object] | None = None,
     ) -> None:
         """Create or replace `tables`, drop others if they exist and record a job's `notes`, as one commit."""
+        manifest_path = self._manifest_path(self._version + 1)
+        if files.count_matches(self.spark, manifest_path):
+            raise WarehouseError(f"Database {self.database} was changed by another job since this one opened it.")
         for name in tables.keys() - self.tables.keys():
             if self.spark.catalog.tableExists(self._qualified(name)):
                 raise TableExistsError(f"{self._qualified(name)} belongs to something else and is left alone.")
@@ -111,7 +119,7 @@ class Warehouse:
         }
         for name in dropped:
             self._unregister(name)
-        files.create_text(self.spark, self._manifest_path(self._version + 1), json.dumps(manifest))
+        files.create_text(self.spark, manifest_path, json.dumps(manifest))
         self._version += 1
         self.tables, self.notes = published, manifest["notes"]
         for name, snapshot in changed.items():

@@ -104,7 +104,7 @@ def follow_ratings(warehouse: Warehouse, folder: str, pace: Pace = Pace()) -> St
         F.min(change).alias("first"), F.max(change).alias("last"), F.count("*").alias("update_count")
     )
     vote_gain = (F.col("last.total_votes") - F.col("first.total_votes")).alias("vote_gain")
-    films = spans.select("movie_id", "last.changed_at", "last.avg_rating", "last.total_votes", vote_gain, "update_count")
+    films = spans.select("movie_id", "last.*", vote_gain, "update_count").drop("update_id")
 
     def write_batch(changed: DataFrame) -> dict[str, Snapshot]:
         if LIVE_RATINGS in warehouse.tables:

@@ -1,6 +1,6 @@
 """What each stream must end with, in plain DuckDB SQL over the whole history. The tests hold the streams to these."""
 
-from reelmart.plans.sql import CURRENT_PEOPLE, REFRESH_DIM_MOVIES
+from reelmart.plans.sql import REFRESH_DIM_MOVIES, REFRESH_PEOPLE
 from reelmart.sources.schemas import STAGING_TABLES
 from reelmart.sources.sql import LOAD_STRICT_FILES, UPLOADS_AS_STAGING
 
@@ -27,7 +27,7 @@ FROM ({REFRESH_DIM_MOVIES}) GROUP BY country
 
 STREAM_DIM_DIRECTORS = f"""
 SELECT id AS director_id, name, date_of_birth, height, update_id
-FROM ({CURRENT_PEOPLE}) WHERE id IN (SELECT name_id FROM director_mapping_staging)
+FROM ({REFRESH_PEOPLE}) WHERE id IN (SELECT name_id FROM director_mapping_staging)
 """
 
 STREAM_CURRENT_RATINGS = """

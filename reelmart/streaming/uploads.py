@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.operators.joins import union_all
-from reelmart.sources.csv_source import CsvFormat, CsvSource, judge_lines, located, mark_data_lines, origin, split_fields
+from reelmart.sources.csv_source import CsvFormat, CsvSource, located, mark_first_lines, origin, parse_lines
 from reelmart.sources.loading import QUARANTINE, write_accepted_lines
 from reelmart.sources.schemas import STAGING_TABLES, TableSpec
 from reelmart.storage.parquet import Snapshot
@@ -21,13 +21,12 @@ def follow_uploads(warehouse: Warehouse, source_folder: str, pace: Pace = Pace()
     spark = warehouse.spark
 
     def write_batch(batch: DataFrame) -> dict[str, Snapshot]:
-        lines = materialize(mark_data_lines(batch, skip_header=True).select("*", *origin()), "lines")
+        lines = materialize(mark_first_lines(batch).select("*", *origin()), "lines")
 
-        def judged(table: TableSpec) -> DataFrame:
-            fields = split_fields(lines.where(F.col("file_name") == table.file_name), table)
-            return judge_lines(fields, table, CsvFormat.of_upload(table))
+        def parsed(table: TableSpec) -> DataFrame:
+            return parse_lines(lines.where(F.col("file_name") == table.file_name), table, CsvFormat.of_upload(table))
 
-        added = write_accepted_lines(warehouse, {table: judged(table) for table in STAGING_TABLES})
+        added = write_accepted_lines(warehouse, {table: parsed(table) for table in STAGING_TABLES})
         added[LOADED_FILES] = warehouse.write(LOADED_FILES, lines.select("upload", "file_name", "path").distinct())
         return {name: warehouse.appended(name, snapshot) for name, snapshot in added.items()}
 
@@ -37,6 +36,9 @@ def follow_uploads(warehouse: Warehouse, source_folder: str, pace: Pace = Pace()
 
 def upload_totals(warehouse: Warehouse) -> DataFrame:
     """Files, loaded rows, distinct rows and rejected lines so far, per kind of file that has arrived."""
+    if LOADED_FILES not in warehouse.tables:
+        counts = "file_count long, rows_loaded long, distinct_rows long, rows_rejected long"
+        return warehouse.spark.createDataFrame([], f"file_name string, {counts}")
 
     def staged(table: TableSpec) -> DataFrame:
         copies = warehouse.read(table.name).groupBy(table.columns).count()

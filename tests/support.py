@@ -28,11 +28,17 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[tuple]]) -> str:
     return str(folder)
 
 
+def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """An in-memory DuckDB connection with a data folder's tables as views."""
+    connection = duckdb.connect()
+    for name in SCHEMAS:
+        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{data_dir}/{name}.parquet')")
+    return connection
+
+
 def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's names for their types, and the rows of a DuckDB query over a data folder."""
-    with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{data_dir}/{name}.parquet')")
+    with connect(data_dir) as connection:
         result = connection.sql(sql)
         types = [str(kind).lower() for kind in result.types]
         return list(zip(result.columns, [_SPARK_TYPE_NAMES.get(kind, kind) for kind in types])), result.fetchall()
@@ -72,7 +78,6 @@ def assert_matches_sql(table: DataFrame, data_dir: str, sql: str) -> None:
     assert_rows(table, expected)
 
 
-def executed_plan(table: DataFrame) -> str:
-    """The physical plan as adaptive execution left it."""
-    table.collect()
+def planned(table: DataFrame) -> str:
+    """The physical plan; once the table has been collected, as adaptive execution left it."""
     return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
