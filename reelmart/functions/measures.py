@@ -15,6 +15,11 @@ def exact_mean(value: Column | str) -> Column:
     return ratio(F.sum(value), F.count(value))
 
 
+def millionths(weight: Column) -> Column:
+    """A weight as a whole number, so that its sums, and ties between them, do not depend on the order of rows."""
+    return F.floor(weight * 1_000_000)
+
+
 def calendar_parts(date: Column | str, prefix: str = "") -> list[Column]:
     """A date's day of the month, month and year, as columns named after them."""
     parts = {"day": F.dayofmonth, "month": F.month, "year": F.year}

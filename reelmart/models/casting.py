@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.analytics import facts
+from reelmart.functions.measures import millionths
 from reelmart.models.traits import HOLDOUT_YEAR
 from reelmart.operators.joins import null_safe_join, skew_join
 from reelmart.operators.numbering import explode_ranges, number_rows, top_per_group
@@ -44,7 +45,7 @@ def _circles(pairs: DataFrame, troupes: DataFrame, popularity: DataFrame) -> Dat
         F.min_by("director_id", "place").alias("home"), F.max_by("director_id", "place").alias("second_home")
     )
     other = F.when(F.col("home") == F.col("director_id"), F.col("second_home")).otherwise(F.col("home"))
-    vote = F.when(other != F.col("director_id"), F.col("films") / F.sqrt("directors")).cast("decimal(18,6)")
+    vote = F.when(other != F.col("director_id"), millionths(F.col("films") / F.sqrt("directors")))
     votes = (
         skew_join(pairs, homes.join(popularity, "performer_id"), "performer_id")
         .groupBy("director_id", other.alias("peer"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.analytics import facts
+from reelmart.functions.measures import millionths
 from reelmart.models.traits import HOLDOUT_YEAR, title_traits, trait
 from reelmart.operators.joins import flag_matches, key_set, skew_join
 from reelmart.sources.catalogue import Catalogue
@@ -33,15 +34,14 @@ def suggested_genres(catalogue: Catalogue, holdout_year: int = HOLDOUT_YEAR) ->
     traits = title_traits(films).unionByName(trait(facts.credits(catalogue.directing), "director", "name_id"))
     seen = skew_join(traits, labels, "movie_id").groupBy("kind", "value", "genre").count()
     weight = F.log1p(F.col("count") / (PRIOR_FILMS * F.col("genre_films") / label_count))
-    # Decimal weights add up to the same score in any order, so equal genres stay tied.
-    model = skew_join(seen, priors, "genre").withColumn("weight", weight.cast("decimal(8,5)"))
+    model = skew_join(seen, priors, "genre").withColumn("weight", millionths(weight))
 
     evidence = skew_join(skew_join(traits, targets, "movie_id"), model, ["kind", "value"])
     fallback = targets.withColumns({"genre": F.lit(commonest[1]), "genre_films": F.lit(-commonest[0])})
     scores = (
         evidence.unionByName(fallback, allowMissingColumns=True)
         .groupBy("movie_id", "has_genre", "genre")
-        .agg((F.log(F.max("genre_films")) + F.zeroifnull(F.sum("weight"))).alias("score"))
+        .agg((millionths(F.log(F.max("genre_films"))) + F.zeroifnull(F.sum("weight"))).alias("score"))
     )
     best = F.min(F.struct(-F.col("score"), "genre"))["genre"]
     return scores.groupBy("movie_id", "has_genre").agg(best.alias("suggested_genre"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from reelmart.operators.joins import null_safe_join, union_all
 from reelmart.operators.numbering import ascending, in_order, number_in_order
 from reelmart.session import task_count
-from reelmart.storage.scratch import materialize, spill
+from reelmart.storage.scratch import checkpoint, materialize, spill
 
 # About the most values that one block holds.
 BLOCK_VALUES = 1_000
@@ -69,9 +69,7 @@ def _grid_blocks(entries: DataFrame, key: str, values: list[str], block_values:
     return _outer(blocks, key, values)
 
 
-def _blocks(
-    key: str, axes: Sequence[DataFrame], block_values: int, by_range: bool
-) -> tuple[DataFrame, DataFrame | None]:
+def _blocks(key: str, axes: Sequence[DataFrame], block_values: int) -> tuple[DataFrame, DataFrame | None]:
     """One block for each ordinary key, and the grid blocks of the crowded keys if there are any."""
     values = [axis.drop(key).columns[0] for axis in axes]
     entries, grid = _entries(key, axes), None
@@ -80,8 +78,7 @@ def _blocks(
         keys = crowded.read(entries.sparkSession)
         grid = _grid_blocks(null_safe_join(entries, keys, [key], "left_semi"), key, values, block_values)
         entries = null_safe_join(entries, keys, [key], "left_anti")
-    entries = entries.repartitionByRange(*ascending(key)) if by_range else entries.repartition(key)
-    return _outer(_gather(entries, [key], values), key, values), grid
+    return _outer(_gather(entries.repartition(key), [key], values), key, values), grid
 
 
 def _multiply_out(blocks: DataFrame, values: Sequence[str]) -> DataFrame:
@@ -92,7 +89,7 @@ def _multiply_out(blocks: DataFrame, values: Sequence[str]) -> DataFrame:
 
 def combinations(key: str, axes: Sequence[DataFrame], block_values: int = BLOCK_VALUES) -> DataFrame:
     """The distinct rows of the first axis left-joined to all the others."""
-    ordinary, grid = _blocks(key, axes, block_values, by_range=False)
+    ordinary, grid = _blocks(key, axes, block_values)
     return _multiply_out(ordinary if grid is None else ordinary.unionByName(grid), ordinary.columns[1:])
 
 
@@ -100,7 +97,7 @@ def numbered_combinations(
     key: str, axes: Sequence[DataFrame], name: str, block_values: int = BLOCK_VALUES
 ) -> DataFrame:
     """The `combinations`, numbered from 1 without gaps by key and then by each axis in turn, nulls last."""
-    blocks, grid = _blocks(key, axes, block_values, by_range=True)
+    blocks, grid = _blocks(key, axes, block_values)
     values = blocks.columns[1:]
     order = ascending(key)
     if grid is not None:
@@ -109,4 +106,6 @@ def numbered_combinations(
         blocks = blocks.unionByName(single_rows)
         order += [F.col(value)[0].asc_nulls_last() for value in values]
     length = math.prod(F.size(value).cast("long") for value in values)
-    return number_in_order(in_order(blocks, order), name, expand=partial(_multiply_out, values=values), length=length)
+    # A sort reads its input twice, first to sample it, and gathering the blocks is the expensive step.
+    ordered = in_order(checkpoint(blocks), order)
+    return number_in_order(ordered, name, expand=partial(_multiply_out, values=values), length=length)
