@@ -16,6 +16,8 @@ QUANTILE_ACCURACY = 5_000
 
 # A person stands out with one in this many credits.
 OUTSIZED_ONE_IN = 1_000
+# The sketches of all scan tasks are merged down to this many before one task sees them.
+MERGE_TASKS = 512
 
 
 def cast_reach(catalogue: Catalogue) -> DataFrame:
@@ -52,7 +54,13 @@ def outsized_performers(cast: DataFrame, one_in: int = OUTSIZED_ONE_IN) -> DataF
     A frequent-items sketch with ten counters per possible answer never counts too few, and at most
     0.3 of the threshold too many.
     """
-    frequent = F.expr(f"approx_top_k(name_id, {2 * one_in}, {10 * one_in})")
-    summary = cast.where(F.col("name_id").isNotNull()).agg(frequent.alias("top"), F.count("*").alias("total_credits"))
+    counters = 10 * one_in
+    sketches = (
+        cast.where(F.col("name_id").isNotNull())
+        .groupBy(F.spark_partition_id() % MERGE_TASKS)
+        .agg(F.expr(f"approx_top_k_accumulate(name_id, {counters})").alias("sketch"), F.count("*").alias("credits"))
+    )
+    frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {2 * one_in})")
+    summary = sketches.groupBy(F.lit(True)).agg(frequent.alias("top"), F.sum("credits").alias("total_credits"))
     people = summary.select(F.inline("top").alias("name_id", "credit_count"), "total_credits")
     return people.where(F.col("credit_count") * one_in >= F.col("total_credits"))

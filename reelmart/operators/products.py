@@ -78,7 +78,8 @@ def _blocks(key: str, axes: Sequence[DataFrame], block_values: int) -> tuple[Dat
         keys = crowded.read(entries.sparkSession)
         grid = _grid_blocks(null_safe_join(entries, keys, [key], "left_semi"), key, values, block_values)
         entries = null_safe_join(entries, keys, [key], "left_anti")
-    return _outer(_gather(entries.repartition(key), [key], values), key, values), grid
+    # Gathering is the expensive step, and whoever sorts the result reads it twice, first to sample it.
+    return checkpoint(_outer(_gather(entries.repartition(key), [key], values), key, values)), grid
 
 
 def _multiply_out(blocks: DataFrame, values: Sequence[str]) -> DataFrame:
@@ -106,6 +107,4 @@ def numbered_combinations(
         blocks = blocks.unionByName(single_rows)
         order += [F.col(value)[0].asc_nulls_last() for value in values]
     length = math.prod(F.size(value).cast("long") for value in values)
-    # A sort reads its input twice, first to sample it, and gathering the blocks is the expensive step.
-    ordered = in_order(checkpoint(blocks), order)
-    return number_in_order(ordered, name, expand=partial(_multiply_out, values=values), length=length)
+    return number_in_order(in_order(blocks, order), name, expand=partial(_multiply_out, values=values), length=length)
