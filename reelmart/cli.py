@@ -6,9 +6,10 @@ import sys
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.plans.build import build_from_csv, build_from_tables
+from reelmart.plans.build import build_from_csv, build_from_tables, build_star
 from reelmart.plans.dashboard import publish_dashboard
 from reelmart.plans.refresh import refresh_star
 from reelmart.session import build_session
@@ -69,13 +70,15 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Build the star from CSV uploads or from typed tables."""
+    """Build the star from CSV uploads, from typed tables, or else from what `load` has staged."""
     options = dict(grain=Grain(args.grain), refreshable=args.refreshable, overwrite=args.overwrite, resume=args.resume)
     if args.csv:
         options |= dict(on_bad_line=OnBadLine(args.on_bad_line), multiline=args.multiline)
         _print_tables(build_from_csv(spark, args.csv, args.database, args.location, **options))
-    else:
+    elif args.data:
         _print_tables(build_from_tables(Catalogue.read(spark, args.data), _warehouse(spark, args), **options))
+    else:
+        _print_tables(build_star(_warehouse(spark, args), **options))
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -105,6 +108,20 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_tables(warehouse)
 
 
+def _tables(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List a database's tables, and the folders that none of them uses any more."""
+    warehouse = _warehouse(spark, args)
+    _print_tables(warehouse)
+    for folder in warehouse.unused_folders():
+        print(f"unused: {folder}")
+
+
+def _query_name(name: str) -> str:
+    if name not in named_queries():
+        raise argparse.ArgumentTypeError(f"there is no query {name!r}; `reelmart list` shows them all")
+    return name
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a folder of Parquet tables."""
     result = named_queries()[args.name](spark, args.data)
@@ -129,7 +146,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load, build = command("load", _load), command("build", _build)
     load.add_argument("--csv", required=True, help="folder of CSV uploads")
-    source = build.add_mutually_exclusive_group(required=True)
+    source = build.add_mutually_exclusive_group()
     source.add_argument("--csv", help="folder of CSV uploads")
     source.add_argument("--data", help="folder of the six staging tables as Parquet")
     for options in (load, build):
@@ -140,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--overwrite", action="store_true", help="replace an existing star")
     build.add_argument("--resume", action="store_true", help="go on with a build that stopped")
 
+    command("tables", _tables)
     command("refresh", _refresh).add_argument("--data", required=True, help="folder of the four update tables")
     command("dashboard", _dashboard).add_argument("--strict", action="store_true", help="fail on unreadable takings")
 
@@ -151,7 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
 
     query = command("query", _query, on_database=False)
-    query.add_argument("name", choices=named_queries(), metavar="NAME")
+    query.add_argument("name", type=_query_name)
     query.add_argument("--data", required=True, help="folder of Parquet tables")
     query.add_argument("--output", help="new folder for the whole result, instead of printing its first rows")
     return parser
@@ -165,7 +183,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
-    except WarehouseError as refusal:
+    except (WarehouseError, AnalysisException) as refusal:
         print(f"reelmart: {refusal}", file=sys.stderr)
         return 1
     return 0

@@ -68,6 +68,10 @@ def write_staging(catalogue: Catalogue, warehouse: Warehouse) -> dict[str, Snaps
     return warehouse.write_all({table.name: catalogue[table].to(table.schema) for table in STAGING_TABLES})
 
 
+def _already_staged(warehouse: Warehouse) -> dict[str, Snapshot]:
+    return {table.name: warehouse.snapshot(table.name) for table in STAGING_TABLES}
+
+
 def _builders(warehouse: Warehouse, state: BuildState) -> dict[str, Callable[[], DataFrame]]:
     staged = Catalogue(lambda table: warehouse.read(table.name))
 
@@ -116,7 +120,7 @@ def _finish(warehouse: Warehouse, state: BuildState) -> None:
 
 def build_star(
     warehouse: Warehouse,
-    stage: Callable[[Warehouse], Mapping[str, Snapshot]],
+    stage: Callable[[Warehouse], Mapping[str, Snapshot]] = _already_staged,
     *,
     grain: Grain = Grain.CONFORMED,
     refreshable: bool = False,
@@ -124,7 +128,7 @@ def build_star(
     resume: bool = False,
     audit: Audit | None = None,
 ) -> Warehouse:
-    """Build the star from the six tables that `stage` writes.
+    """Build the star from the six tables that `stage` writes, by default those that an earlier load has staged.
 
     Existing star tables are replaced only with `overwrite`. With `resume`, a build that stopped goes on from
     its first missing table, and one that finished is left as it is.

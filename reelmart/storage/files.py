@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on any file system that the cluster can reach."""
 
+import re
 import uuid
 from collections.abc import Iterable
 
@@ -15,6 +16,10 @@ def unique_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:16]}"
 
 
+def has_unique_name(path: str) -> bool:
+    return re.search(r"_[0-9a-f]{16}$", path) is not None
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     system, target = _locate(spark, path)
@@ -33,6 +38,15 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return 0 if matches is None else len(matches)
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    system, target = _locate(spark, path)
+    return sorted(entry.getPath().toString() for entry in system.listStatus(target))
+
+
+def holds_any(folder: str, paths: Iterable[str]) -> bool:
+    return any(f"{path}/".startswith(f"{folder}/") for path in paths)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, target = _locate(spark, path)
     stream = system.open(target)
@@ -62,9 +76,6 @@ class OwnFolder:
         self._spark = spark
         self.path = f"{parent.rstrip('/')}/{unique_name(label)}"
 
-    def holds_any(self, paths: Iterable[str]) -> bool:
-        return any(f"{path}/".startswith(f"{self.path}/") for path in paths)
-
     def remove(self) -> None:
         system, target = _locate(self._spark, self.path)
         system.delete(target, True)

@@ -70,11 +70,14 @@ class Warehouse:
         """A new database in the shared scratch folder, for a run whose tables need not outlive it."""
         return cls(spark, files.unique_name("reelmart"), scratch_folder(spark, "warehouse"))
 
-    def read(self, name: str) -> DataFrame:
-        """A table as it is published now; the DataFrame is not affected by later publications."""
+    def snapshot(self, name: str) -> Snapshot:
         if name not in self.tables:
             raise WarehouseError(f"Database {self.database} has no published table {name}.")
-        return self.tables[name].read(self.spark)
+        return self.tables[name]
+
+    def read(self, name: str) -> DataFrame:
+        """A table as it is published now; the DataFrame is not affected when the table is replaced."""
+        return self.snapshot(name).read(self.spark)
 
     def write(self, name: str, rows: DataFrame) -> Snapshot:
         """Store rows for a table without showing them to readers yet."""
@@ -139,12 +142,19 @@ class Warehouse:
     def release(self, snapshots: Iterable[Snapshot]) -> None:
         """Free the files of unpublished snapshots, if this run wrote them. Those of earlier runs stay."""
         unwanted = [path for snapshot in snapshots for path in snapshot.folders]
-        in_use = [path for snapshot in self.tables.values() for path in snapshot.folders]
         for folder in list(self._written):
-            if folder.holds_any(unwanted) and not folder.holds_any(in_use):
+            if files.holds_any(folder.path, unwanted) and not self._in_use(folder.path):
                 folder.remove()
                 self._written.remove(folder)
 
+    def unused_folders(self) -> list[str]:
+        """Replaced versions and the leavings of stopped runs, which can go once nothing reads or writes them."""
+        folders = files.list_folder(self.spark, self.location)
+        return [path for path in folders if files.has_unique_name(path) and not self._in_use(path)]
+
+    def _in_use(self, folder: str) -> bool:
+        return any(files.holds_any(folder, snapshot.folders) for snapshot in self.tables.values())
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.location}/_manifests/{version:010d}.json"
 

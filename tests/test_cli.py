@@ -2,9 +2,10 @@ from reelmart.cli import main
 from tests.support import sample_folder
 
 
-def test_build_then_dashboard(spark, small_uploads, tmp_path, capsys):
+def test_load_then_build_then_dashboard(spark, small_uploads, tmp_path, capsys):
     database = ["--database", "from_the_command_line", "--location", str(tmp_path)]
-    assert main(["build", "--csv", small_uploads, *database]) == 0
+    assert main(["load", "--csv", small_uploads, *database]) == 0
+    assert main(["build", *database]) == 0
     assert "from_the_command_line.fact_ratings: 13 rows" in capsys.readouterr().out
     assert main(["build", "--csv", small_uploads, *database]) == 1
     assert "overwrite" in capsys.readouterr().err

@@ -71,6 +71,7 @@ def test_dropping_frees_only_the_files_of_this_run(spark, warehouse):
     later_run.drop(["earlier", "own", "never_made"])
     assert not spark.catalog.listTables(warehouse.database)
     assert on_disk(snapshots["earlier"]) and not on_disk(snapshots["own"])
+    assert later_run.unused_folders() == list(snapshots["earlier"].folders)
 
 
 def test_a_foreign_table_is_neither_replaced_nor_dropped(spark, warehouse):
