@@ -23,11 +23,19 @@ def parse_as(text: Column, data_type: DataType) -> Column:
     return F.when(text.rlike(_SPELLINGS[type(data_type)]), text.try_cast(data_type))
 
 
+def _unquote(field: Column) -> Column:
+    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).when(field != "", field)
+
+
 def split_csv_line(line: Column) -> Column:
-    """The fields of a line, still in their quotes; null if a quote is unclosed or has text after it."""
+    """The texts of a line's fields, or null if a quote is unclosed or has text after it.
+
+    An empty field is null, whereas a pair of quotes is empty text.
+    """
     well_quoted = line.rlike(rf"\A(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*+\z")
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, fields)
+    return F.transform(F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, fields), _unquote)
 
 
 def ends_inside_quotes(line: Column) -> Column:
@@ -35,12 +43,6 @@ def ends_inside_quotes(line: Column) -> Column:
     return line.contains('"') & line.rlike(rf"\A(?:(?:{_CSV_FIELD}),)*+{_OPENED_FIELD}\z")
 
 
-def unquote(field: Column) -> Column:
-    """The text of a CSV field. An empty field is null, whereas a pair of quotes is empty text."""
-    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inside).when(field != "", field)
-
-
 def null_if_token(text: Column, tokens: tuple[str, ...]) -> Column:
     return F.when(~text.isin(*tokens), text) if tokens else text
 

@@ -56,7 +56,10 @@ def number_in_order(
 
 
 def number_rows(rows: DataFrame, order_by: Order, name: str, after: int = 0) -> DataFrame:
-    """Put a gap-free 64-bit row number in front of the columns, counting on from `after`."""
+    """Put a gap-free 64-bit row number in front of the columns, counting on from `after`.
+
+    Rows that tie fall into one slice, so a table that may be full of copies needs `number_copies`.
+    """
     return number_in_order(in_order(rows, order_by), name, after)
 
 
@@ -80,6 +83,13 @@ def explode_ranges(rows: DataFrame, first: str, last: str, name: str, piece_leng
     return dealt.withColumn(name, F.explode(numbers)).drop("_start")
 
 
+def number_copies(rows: DataFrame, name: str) -> DataFrame:
+    """Number rows from 1 in ascending order of all their columns. Copies are counted, not shuffled."""
+    counted = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
+    ranges = number_ranges(counted, ascending(*rows.columns), F.col("_copies"), "_first", "_last")
+    return explode_ranges(ranges, "_first", "_last", name).select(name, *rows.columns)
+
+
 def with_preceding(
     rows: DataFrame,
     group: str,

@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import null_safe_join, union_all
+from reelmart.operators.joins import null_safe_join, skew_join, union_all
 from reelmart.operators.numbering import ascending, in_order, number_in_order
 from reelmart.session import task_count
 from reelmart.storage.scratch import checkpoint, materialize, spill
@@ -73,11 +73,14 @@ def _blocks(key: str, axes: Sequence[DataFrame], block_values: int) -> tuple[Dat
     """One block for each ordinary key, and the grid blocks of the crowded keys if there are any."""
     values = [axis.drop(key).columns[0] for axis in axes]
     entries, grid = _entries(key, axes), None
-    crowded = spill(entries.groupBy(key).count().where(F.col("count") > block_values).select(key), "crowded_keys")
+    # Keys are counted by hash, which is faster; a collision merely sends an ordinary key the long way.
+    key_hash = F.xxhash64(key)
+    counts = entries.groupBy(key_hash.alias("_hash")).count()
+    crowded = spill(counts.where(F.col("count") > block_values), "crowded_keys")
     if crowded.row_count:
-        keys = crowded.read(entries.sparkSession)
-        grid = _grid_blocks(null_safe_join(entries, keys, [key], "left_semi"), key, values, block_values)
-        entries = null_safe_join(entries, keys, [key], "left_anti")
+        hashes, is_crowded = crowded.read(entries.sparkSession), key_hash == F.col("_hash")
+        grid = _grid_blocks(skew_join(entries, hashes, is_crowded, "left_semi"), key, values, block_values)
+        entries = skew_join(entries, hashes, is_crowded, "left_anti")
     # Gathering is the expensive step, and whoever sorts the result reads it twice, first to sample it.
     return checkpoint(_outer(_gather(entries.repartition(key), [key], values), key, values)), grid
 

@@ -72,39 +72,46 @@ def _already_staged(warehouse: Warehouse) -> dict[str, Snapshot]:
     return {table.name: warehouse.snapshot(table.name) for table in STAGING_TABLES}
 
 
-def _builders(warehouse: Warehouse, state: BuildState) -> dict[str, Callable[[], DataFrame]]:
-    staged = Catalogue(lambda table: warehouse.read(table.name))
+def _commit(warehouse: Warehouse, state: BuildState, name: str, written: Snapshot, audit: Audit | None) -> None:
+    if audit:
+        audit(name, written.read(warehouse.spark))
+    state.written_in_run[name] = state.run
+    warehouse.publish({state.working_name(name): written}, notes=state.as_notes())
 
-    def fact() -> DataFrame:
-        if state.grain == Grain.LITERAL:
-            return expand_runs(fact_runs(staged))
-        return ratings_fact(staged, warehouse.read(state.working_name("dim_genres")), with_source=state.refreshable)
 
-    return {
+def _complete_dimensions(warehouse: Warehouse, state: BuildState, staged: Catalogue, audit: Audit | None) -> None:
+    """Write the dimensions that are still missing side by side, then commit them in order."""
+    derive = {
         "dim_movies": lambda: dimensions.movie_dimension(staged.movies),
         "dim_directors": lambda: dimensions.director_dimension(staged.names, staged.directing),
         "dim_genres": lambda: dimensions.genre_dimension(staged.genres, Grain(state.grain)),
         "dim_roles": lambda: dimensions.role_dimension(staged.names, staged.cast),
         "dim_date": lambda: dimensions.date_dimension(staged.movies),
-        FACT: fact,
     }
 
+    def write(name: str) -> Snapshot:
+        return warehouse.write(name, derive[name]())
+
+    missing = {name: partial(write, name) for name in DIMENSIONS if name not in state.written_in_run}
+    for name, written in side_by_side(warehouse.spark, missing).items():
+        _commit(warehouse, state, name, written, audit)
 
-def _complete(warehouse: Warehouse, state: BuildState, tables: tuple[str, ...], audit: Audit | None) -> None:
-    """Write those of `tables` that are still missing side by side, then audit and commit them in order."""
-    builders = _builders(warehouse, state)
 
-    def write(name: str) -> Snapshot:
-        return warehouse.write(name, builders[name]())
+def _fact(staged: Catalogue, state: BuildState) -> DataFrame:
+    if state.grain == Grain.LITERAL:
+        return expand_runs(fact_runs(staged))
+    return ratings_fact(staged, dimensions.genre_lookup(staged.genres), with_source=state.refreshable)
 
-    missing = [name for name in tables if name not in state.written_in_run]
-    with scratch_scope():
-        written = side_by_side(warehouse.spark, {name: partial(write, name) for name in missing})
-    for name, snapshot in written.items():
-        if audit:
-            audit(name, snapshot.read(warehouse.spark))
-        state.written_in_run = {**state.written_in_run, name: state.run}
-        warehouse.publish({state.working_name(name): snapshot}, notes=state.as_notes())
+
+def _complete_tables(warehouse: Warehouse, state: BuildState, audit: Audit | None) -> None:
+    """Dimensions first, then the fact. Its rows are prepared meanwhile, unless an audit may still call it off."""
+    staged = Catalogue(lambda table: warehouse.read(table.name))
+    steps = {
+        "dimensions": partial(_complete_dimensions, warehouse, state, staged, audit),
+        FACT: partial(_fact, staged, state),
+    }
+    done = {name: step() for name, step in steps.items()} if audit else side_by_side(warehouse.spark, steps)
+    _commit(warehouse, state, FACT, warehouse.write(FACT, done[FACT]), audit)
 
 
 def _finish(warehouse: Warehouse, state: BuildState) -> None:
@@ -149,8 +156,9 @@ def build_star(
             raise TableExistsError(f"Database {warehouse.database} holds star tables; ask for overwrite or resume.")
         state = BuildState(Grain(grain).value, refreshable, replacing)
         warehouse.publish(stage(warehouse), notes=state.as_notes())
-    _complete(warehouse, state, DIMENSIONS, audit)
-    _complete(warehouse, state, (FACT,), audit)
+    if FACT not in state.written_in_run:
+        with scratch_scope():
+            _complete_tables(warehouse, state, audit)
     _finish(warehouse, state)
     return warehouse
 

@@ -17,7 +17,7 @@ from reelmart.quality.rules import profile_columns
 from reelmart.session import side_by_side
 from reelmart.sources.catalogue import Catalogue, Deliveries
 from reelmart.sources.queries import restored_source
-from reelmart.sources.schemas import CAST, DIRECTING, GENRES, NAMES, RATINGS, TableSpec
+from reelmart.sources.schemas import GENRES, NAMES, RATINGS, TableSpec
 from reelmart.star import changes, dimensions
 from reelmart.star.fact import ratings_fact
 from reelmart.storage.files import unique_name
@@ -98,7 +98,7 @@ def refresh_fact_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
         {
             FACT: lambda: warehouse.save(FACT, ratings_fact(catalogue, genres, with_source=True)),
             "genres": lambda: materialize(genres.union(changes.new_genres(genres, deliveries.links(GENRES))), "genres"),
-            "touched": lambda: materialize(changes.touched_films(catalogue, deliveries), "touched"),
+            "touched": lambda: changes.touched_films(catalogue, deliveries),
         },
     )
     last_old_key = warehouse.tables[FACT].row_count
@@ -107,7 +107,8 @@ def refresh_fact_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.save(FACT, fact, overwrite=True).withColumn("is_new", F.col("rating_id") > last_old_key)
 
 
-def _insert_members(name: str, dimension: DataFrame, new_rows, delivered: DataFrame) -> DataFrame:
+def _insert_members(name: str, dimension: DataFrame, new_rows: changes.NewRows, delivered: DataFrame) -> DataFrame:
+    """Store a dimension, append its new members, and read the published table's old and new files."""
     warehouse = Warehouse.temporary(dimension.sparkSession)
     stored = warehouse.save(name, dimension)
     added = warehouse.write(name, new_rows(stored, delivered))
@@ -134,35 +135,34 @@ def refresh_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return _insert_members("dim_date", dimension, changes.new_dates, Deliveries.read(spark, data_dir).movies)
 
 
-def _overwrite_people(
-    spark: SparkSession, data_dir: str, name: str, credits: TableSpec, build, refreshed, keys: list[str]
-) -> DataFrame:
+def _overwrite_people(spark: SparkSession, data_dir: str, dimension: changes.PersonDimension) -> DataFrame:
     catalogue, deliveries = Catalogue.read(spark, data_dir), Deliveries.read(spark, data_dir)
     warehouse = Warehouse.temporary(spark)
-    before = warehouse.save(name, build(catalogue.names, catalogue[credits]))
-    current = changes.after_deliveries(catalogue, deliveries)
-    rows = refreshed(before, current, deliveries.names, deliveries.links(credits))
-    return changes.with_change_type(warehouse.save(name, rows, overwrite=True), before, keys)
+    before = warehouse.save(dimension.name, dimension.build(catalogue.names, catalogue[dimension.credits]))
+    refreshed = dimension.refreshed(before, changes.after_deliveries(catalogue, deliveries), deliveries)
+    return dimension.with_change_type(warehouse.save(dimension.name, refreshed, overwrite=True), before)
 
 
 def refresh_dim_directors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the director dimension, overwrite it with the delivered changes and say what happened to each row."""
-    build, refreshed = dimensions.director_dimension, changes.refreshed_directors
-    return _overwrite_people(spark, data_dir, "dim_directors", DIRECTING, build, refreshed, ["director_id"])
+    return _overwrite_people(spark, data_dir, changes.DIRECTORS)
 
 
 def refresh_dim_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the role dimension, overwrite it with the delivered changes and say what happened to each row."""
-    build, refreshed = dimensions.role_dimension, changes.refreshed_roles
-    return _overwrite_people(spark, data_dir, "dim_roles", CAST, build, refreshed, ["role_id", "role_name"])
+    return _overwrite_people(spark, data_dir, changes.ROLES)
+
+
+def _upsert(table: TableSpec, staged: DataFrame, updates: DataFrame) -> DataFrame:
+    warehouse, name = Warehouse.temporary(staged.sparkSession), REFRESH_INPUTS[table]
+    stored = warehouse.save(name, changes.unversioned(staged.distinct()))
+    merged = changes.with_latest_changes(stored, updates, table.key[0])
+    return warehouse.save(name, merged, overwrite=True).drop("changed_at")
 
 
 def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ratings and merge the delivered totals into them; each film's newest change wins."""
-    warehouse, name = Warehouse.temporary(spark), REFRESH_INPUTS[RATINGS]
-    stored = warehouse.save(name, changes.unversioned(Catalogue.read(spark, data_dir).ratings.distinct()))
-    merged = changes.with_latest_changes(stored, Deliveries.read(spark, data_dir).ratings, "movie_id")
-    return warehouse.save(name, merged, overwrite=True).drop("changed_at")
+    return _upsert(RATINGS, Catalogue.read(spark, data_dir).ratings, Deliveries.read(spark, data_dir).ratings)
 
 
 def refresh_studios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,8 +174,5 @@ def refresh_studios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all people, credited or not, and overwrite each with their newest delivered change."""
-    warehouse, name = Warehouse.temporary(spark), REFRESH_INPUTS[NAMES]
-    people = Catalogue.read(spark, data_dir).names.select("id", *dimensions.PERSON_ATTRIBUTES).distinct()
-    stored = warehouse.save(name, changes.unversioned(people))
-    merged = changes.with_latest_changes(stored, Deliveries.read(spark, data_dir).names, "id")
-    return warehouse.save(name, merged, overwrite=True).drop("changed_at")
+    people = Catalogue.read(spark, data_dir).names.select("id", *dimensions.PERSON_ATTRIBUTES)
+    return _upsert(NAMES, people, Deliveries.read(spark, data_dir).names)

@@ -9,14 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import null_safe_join, union_all
+from reelmart.operators.joins import union_all
 from reelmart.plans.build import DIMENSIONS, FACT, REFRESH_INPUTS, STAR_TABLES, BuildState
 from reelmart.session import side_by_side
 from reelmart.sources.catalogue import BRIDGES, Catalogue, Deliveries
-from reelmart.sources.schemas import CAST, DIRECTING, GENRES, MOVIES, NAMES, RATINGS, TableSpec
+from reelmart.sources.schemas import GENRES, MOVIES, NAMES, RATINGS, TableSpec
 from reelmart.star import changes
 from reelmart.storage.parquet import Snapshot
-from reelmart.storage.scratch import materialize, scratch_scope
+from reelmart.storage.scratch import scratch_scope
 from reelmart.storage.warehouse import Warehouse, WarehouseError
 
 
@@ -34,19 +34,17 @@ def _catalogue(warehouse: Warehouse, tables: dict[str, Snapshot]) -> Catalogue:
 def _absorb(warehouse: Warehouse, deliveries: Deliveries) -> dict[str, Snapshot]:
     """Write the tables that depend on nothing but themselves and the deliveries."""
 
-    def insert(name: str, new_rows, delivered: DataFrame) -> Snapshot:
-        return warehouse.appended(name, warehouse.write(name, new_rows(warehouse.read(name), delivered)))
+    def append(name: str, rows: DataFrame) -> Snapshot:
+        return warehouse.appended(name, warehouse.write(name, rows))
+
+    def insert(name: str, new_rows: changes.NewRows, delivered: DataFrame) -> Snapshot:
+        return append(name, new_rows(warehouse.read(name), delivered))
 
     def upsert(table: TableSpec, updates: DataFrame) -> Snapshot:
         stored = warehouse.read(REFRESH_INPUTS[table])
         versioned = stored if "update_id" in stored.columns else changes.unversioned(stored)
         return warehouse.write(REFRESH_INPUTS[table], changes.with_latest_changes(versioned, updates, table.key[0]))
 
-    def new_links(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-        links = delivered.distinct()
-        known = null_safe_join(stored, links, links.columns, "left_semi").distinct()
-        return null_safe_join(links, known, links.columns, "left_anti")
-
     writes = {
         "dim_movies": partial(insert, "dim_movies", changes.new_movies, deliveries.movies),
         "dim_genres": partial(insert, "dim_genres", changes.new_genres, deliveries.links(GENRES)),
@@ -54,30 +52,27 @@ def _absorb(warehouse: Warehouse, deliveries: Deliveries) -> dict[str, Snapshot]
         REFRESH_INPUTS[NAMES]: partial(upsert, NAMES, deliveries.names),
         REFRESH_INPUTS[RATINGS]: partial(upsert, RATINGS, deliveries.ratings),
     }
+    # A repeated link changes nothing in the star, so the large link tables are not searched for repeats.
     for table in BRIDGES:
-        writes[REFRESH_INPUTS[table]] = partial(insert, REFRESH_INPUTS[table], new_links, deliveries.links(table))
+        writes[REFRESH_INPUTS[table]] = partial(append, REFRESH_INPUTS[table], deliveries.links(table))
     return side_by_side(warehouse.spark, writes)
 
 
-def _derive(warehouse: Warehouse, deliveries: Deliveries, absorbed: dict[str, Snapshot]) -> dict[str, Snapshot]:
+def _derive(
+    warehouse: Warehouse, deliveries: Deliveries, absorbed: dict[str, Snapshot], touched: DataFrame
+) -> dict[str, Snapshot]:
     """Write the person dimensions and the fact, redoing only the people and films that the deliveries touch."""
     current = _catalogue(warehouse, absorbed)
 
-    def people(name: str, refreshed, credits: TableSpec) -> Snapshot:
-        rows = refreshed(warehouse.read(name), current, deliveries.names, deliveries.links(credits))
-        return warehouse.write(name, rows)
+    def people(dimension: changes.PersonDimension) -> Snapshot:
+        return warehouse.write(dimension.name, dimension.refreshed(warehouse.read(dimension.name), current, deliveries))
 
     def fact() -> Snapshot:
-        touched = materialize(changes.touched_films(_catalogue(warehouse, warehouse.tables), deliveries), "touched")
         dim_genres = absorbed["dim_genres"].read(warehouse.spark)
         return warehouse.write(FACT, changes.refreshed_fact(warehouse.read(FACT), current, dim_genres, touched))
 
-    writes = {
-        "dim_directors": partial(people, "dim_directors", changes.refreshed_directors, DIRECTING),
-        "dim_roles": partial(people, "dim_roles", changes.refreshed_roles, CAST),
-        FACT: fact,
-    }
-    return side_by_side(warehouse.spark, writes)
+    writes = {dimension.name: partial(people, dimension) for dimension in (changes.DIRECTORS, changes.ROLES)}
+    return side_by_side(warehouse.spark, {**writes, FACT: fact})
 
 
 def _row_changes(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
@@ -117,7 +112,11 @@ def refresh_star(warehouse: Warehouse, deliveries: Deliveries) -> DataFrame:
         raise WarehouseError(f"Database {warehouse.database} holds no finished star that was built as refreshable.")
     before = {name: warehouse.read(name) for name in STAR_TABLES}
     with scratch_scope():
-        absorbed = _absorb(warehouse, deliveries)
-        warehouse.publish(absorbed | _derive(warehouse, deliveries, absorbed))
+        first_steps = {
+            "absorbed": partial(_absorb, warehouse, deliveries),
+            "touched": partial(changes.touched_films, _catalogue(warehouse, warehouse.tables), deliveries),
+        }
+        absorbed, touched = side_by_side(warehouse.spark, first_steps).values()
+        warehouse.publish(absorbed | _derive(warehouse, deliveries, absorbed, touched))
     compared = [_row_changes(name, before[name], warehouse.read(name)) for name in DIMENSIONS]
     return union_all([*compared, _fact_changes(before[FACT], warehouse.read(FACT))])

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmart.functions.parsing import null_if_token, parse_as, split_csv_line, unquote
+from reelmart.functions.parsing import null_if_token, parse_as, split_csv_line
 from reelmart.sources.multiline import whole_records
 from reelmart.sources.schemas import NULL_TOKENS, STAGING_TABLES, Field, TableSpec
 from reelmart.storage import files
@@ -20,7 +20,7 @@ from reelmart.storage import files
 FIELD_PROBLEMS = ("missing", "bad_type", "too_long")
 
 _FILE_NAMES = "|".join(re.escape(table.file_name) for table in STAGING_TABLES)
-_ORIGIN = rf"\A.*/(?:upload_id=)?([^/]+)/(?:file_name=)?({_FILE_NAMES})(?:/|\z)"
+_UPLOAD = rf"/(?:upload_id=)?([^/]+)/(?:file_name=)?(?:{_FILE_NAMES})(?:/|\z)"
 
 
 @dataclass(frozen=True)
@@ -81,10 +81,17 @@ def located(text: DataFrame) -> DataFrame:
     )
 
 
+def file_name() -> Column:
+    """Which of the six files a line's path names. It avoids patterns, since a stream asks this of every line."""
+    folders = F.concat(F.replace("path", F.lit("/file_name="), F.lit("/")), F.lit("/"))
+    names = [F.when(folders.contains(f"/{table.file_name}/"), table.file_name) for table in STAGING_TABLES]
+    return F.coalesce(*names).alias("file_name")
+
+
 def origin() -> list[Column]:
     """The `upload`, which is the name of the folder that holds the file, and the `file_name` of a line's path."""
-    upload = F.replace(F.regexp_extract("path", _ORIGIN, 1), F.lit("+"), F.lit("%2B"))
-    return [F.url_decode(upload).alias("upload"), F.regexp_extract("path", _ORIGIN, 2).alias("file_name")]
+    upload = F.replace(F.regexp_extract("path", _UPLOAD, 1), F.lit("+"), F.lit("%2B"))
+    return [F.url_decode(upload).alias("upload"), file_name()]
 
 
 def mark_first_lines(lines: DataFrame) -> DataFrame:
@@ -102,7 +109,7 @@ def split_fields(lines: DataFrame, table: TableSpec) -> DataFrame:
     """Add a table's columns as text, taken by position from `line_text`, and the `reason` if that is impossible."""
     fields = F.col("_fields")
     reason = F.when(fields.isNull(), "quoting").when(F.size(fields) != len(table.fields), "field_count")
-    texts = [unquote(F.get(fields, position)).alias(name) for position, name in enumerate(table.columns)]
+    texts = [F.get(fields, position).alias(name) for position, name in enumerate(table.columns)]
     split = lines.withColumn("_fields", split_csv_line(F.col("line_text")))
     return split.select(*lines.columns, *texts, reason.alias("reason"))
 
@@ -133,7 +140,8 @@ def parse_lines(lines: DataFrame, table: TableSpec, csv_format: CsvFormat) -> Da
     problems = F.array(*[_problem(field, csv_format) for field in table.fields])
     reason = F.coalesce("reason", *[F.when(F.array_contains("_problems", name), name) for name in FIELD_PROBLEMS])
     checked = _with_values(fields, table, csv_format).withColumn("_problems", problems).withColumn("reason", reason)
-    values = {name: F.when(F.col("reason").isNull(), F.col(f"_{name}_value")) for name in table.columns}
+    accepted = F.col("reason").isNull()
+    values = {name: F.when(accepted, F.col(f"_{name}_value")) for name in table.columns}
     return checked.withColumns(values).select(fields.columns)
 
 

@@ -5,6 +5,9 @@ members. People and ratings are overwritten without history (type 1), and the ne
 whatever order changes arrive.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,14 +15,18 @@ from reelmart.operators.joins import key_set, null_safe_join, skew_join, union_a
 from reelmart.operators.merging import first_per_key, new_members, overwrite_members, upsert_latest
 from reelmart.operators.numbering import ascending, in_order, number_in_order, number_rows
 from reelmart.sources.catalogue import BRIDGES, Catalogue, Deliveries
-from reelmart.sources.schemas import MOVIES, NAMES, TableSpec
+from reelmart.sources.schemas import CAST, DIRECTING, MOVIES, NAMES, TableSpec
 from reelmart.star.dimensions import FILM_ATTRIBUTES, date_dimension, director_dimension, role_dimension
 from reelmart.star.fact import FACT_IDENTITY, SOURCE_MOVIE, fact_rows
+from reelmart.storage.scratch import materialize
 
 # The order in which the source made its changes, and the order in which they reached us.
 CHANGE_ORDER = ["changed_at", "update_id"]
 DELIVERY_ORDER = ["delivered_on", "update_id"]
 
+# Gives the members that a stored insert-only dimension gains from delivered rows.
+NewRows = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def unversioned(rows: DataFrame) -> DataFrame:
     """Staged rows with empty version columns, which makes them older than any delivered change."""
@@ -67,33 +74,33 @@ def after_deliveries(staged: Catalogue, deliveries: Deliveries) -> Catalogue:
     return Catalogue(open_table)
 
 
-def _affected_people(people: DataFrame, name_updates: DataFrame, new_credits: DataFrame) -> DataFrame:
-    affected = name_updates.select("id").union(new_credits.select("name_id"))
-    return skew_join(people, key_set(affected, "id"), "id", "left_semi")
-
+@dataclass(frozen=True)
+class PersonDimension:
+    """An overwritten dimension: the credits that make someone a member, and the columns that identify one."""
 
-def refreshed_directors(
-    dim_directors: DataFrame, current: Catalogue, name_updates: DataFrame, new_credits: DataFrame
-) -> DataFrame:
-    """The director dimension with changed and newly credited people taken afresh from the `current` catalogue."""
-    people = _affected_people(current.names, name_updates, new_credits)
-    return overwrite_members(dim_directors, director_dimension(people, current.directing), ["director_id"])
+    name: str
+    credits: TableSpec
+    build: Callable[[DataFrame, DataFrame], DataFrame]
+    keys: tuple[str, ...]
 
+    def refreshed(self, stored: DataFrame, current: Catalogue, deliveries: Deliveries) -> DataFrame:
+        """The dimension with changed and newly credited people taken afresh from the `current` catalogue."""
+        affected = deliveries.names.select("id").union(deliveries.links(self.credits).select("name_id"))
+        people = skew_join(current.names, key_set(affected, "id"), "id", "left_semi")
+        credits = skew_join(current[self.credits], key_set(affected, "id", "name_id"), "name_id", "left_semi")
+        return overwrite_members(stored, materialize(self.build(people, credits), "members"), self.keys)
 
-def refreshed_roles(
-    dim_roles: DataFrame, current: Catalogue, name_updates: DataFrame, new_credits: DataFrame
-) -> DataFrame:
-    """The role dimension with changed and newly credited people taken afresh from the `current` catalogue."""
-    people = _affected_people(current.names, name_updates, new_credits)
-    return overwrite_members(dim_roles, role_dimension(people, current.cast), ["role_id", "role_name"])
+    def with_change_type(self, after: DataFrame, before: DataFrame) -> DataFrame:
+        """Say of each row of the refreshed dimension whether it was `inserted`, `updated` or left `unchanged`."""
+        old_members = before.select(*self.keys).distinct().withColumn("_known", F.lit(True))
+        compared = null_safe_join(after, before.withColumn("_same", F.lit(True)), after.columns, "left")
+        compared = null_safe_join(compared, old_members, self.keys, "left")
+        change = F.when(F.col("_same"), "unchanged").when(F.col("_known"), "updated").otherwise("inserted")
+        return compared.select(*after.columns, change.alias("change_type"))
 
 
-def with_change_type(after: DataFrame, before: DataFrame, keys: list[str]) -> DataFrame:
-    """Say of each row of a refreshed dimension whether it was `inserted`, `updated` or left `unchanged`."""
-    old_members = before.select(keys).distinct().withColumn("_known", F.lit(True))
-    compared = null_safe_join(after, before.withColumn("_same", F.lit(True)), after.columns, "left")
-    change = F.when(F.col("_same"), "unchanged").when(F.col("_known"), "updated").otherwise("inserted")
-    return null_safe_join(compared, old_members, keys, "left").select(*after.columns, change.alias("change_type"))
+DIRECTORS = PersonDimension("dim_directors", DIRECTING, director_dimension, ("director_id",))
+ROLES = PersonDimension("dim_roles", CAST, role_dimension, ("role_id", "role_name"))
 
 
 def touched_films(before: Catalogue, deliveries: Deliveries) -> DataFrame:
@@ -106,7 +113,7 @@ def touched_films(before: Catalogue, deliveries: Deliveries) -> DataFrame:
         *[deliveries.links(table) for table in BRIDGES],
         skew_join(credits, late_people, "name_id", "left_semi"),
     ]
-    return key_set(union_all(rows.select("movie_id") for rows in mentions), "movie_id")
+    return materialize(key_set(union_all(rows.select("movie_id") for rows in mentions), "movie_id"), "touched")
 
 
 def refreshed_fact(fact: DataFrame, current: Catalogue, dim_genres: DataFrame, touched: DataFrame) -> DataFrame:

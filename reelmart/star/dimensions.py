@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.measures import calendar_parts
 from reelmart.operators.joins import key_set, skew_join
-from reelmart.operators.numbering import ascending, number_rows
+from reelmart.operators.numbering import ascending, number_copies, number_rows
 from reelmart.sources.schemas import MOVIES
 from reelmart.storage.scratch import materialize
 
@@ -38,8 +38,9 @@ def director_dimension(names: DataFrame, directing: DataFrame) -> DataFrame:
 
 def genre_dimension(genres: DataFrame, grain: Grain = Grain.CONFORMED) -> DataFrame:
     """Genres numbered from 1 in alphabetical order, a null genre last."""
-    members = genres.select("genre")
-    return number_rows(members.distinct() if grain == Grain.CONFORMED else members, ascending("genre"), "genre_id")
+    if grain == Grain.LITERAL:
+        return number_copies(genres.select("genre"), "genre_id")
+    return number_rows(genres.select("genre").distinct(), ascending("genre"), "genre_id")
 
 
 def genre_lookup(genres: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from reelmart.functions.measures import calendar_parts
 from reelmart.functions.money import states_dollars, usd_amount, without_dollar_sign
 from reelmart.functions.parsing import parse_as
 from reelmart.operators.joins import key_set, skew_join
-from reelmart.operators.numbering import ascending, number_rows
+from reelmart.operators.numbering import ascending, number_copies, number_rows
 from reelmart.operators.products import combinations
 from reelmart.sources.catalogue import Catalogue, Deliveries
 from reelmart.star import dimensions, reports
@@ -144,8 +144,7 @@ def distinct_cast_credits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numbered_cast_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cast credit with a gap-free number, by which even exact copies can be told apart."""
-    cast = Catalogue.read(spark, data_dir).cast
-    return number_rows(cast, ascending(*cast.columns), "credit_id")
+    return number_copies(Catalogue.read(spark, data_dir).cast, "credit_id")
 
 
 def named_cast_credits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -17,8 +18,11 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -86,5 +90,5 @@ def publish_batches(
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(apply)
     writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
     partitions = {"spark.sql.shuffle.partitions": str(pace.state_partitions)} if pace.state_partitions else {}
-    with _settings(warehouse.spark, STATE_SETTINGS | partitions):
+    with _starting, _settings(warehouse.spark, STATE_SETTINGS | partitions):
         return writer.start(checkpointLocation=f"{warehouse.location}/_streams/{name}")

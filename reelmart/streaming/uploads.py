@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.operators.joins import union_all
-from reelmart.sources.csv_source import CsvFormat, CsvSource, located, mark_first_lines, origin, parse_lines
+from reelmart.sources.csv_source import CsvFormat, CsvSource, file_name, located, mark_first_lines, origin, parse_lines
 from reelmart.sources.loading import QUARANTINE, write_accepted_lines
 from reelmart.sources.schemas import STAGING_TABLES, TableSpec
 from reelmart.storage.parquet import Snapshot
@@ -21,13 +21,13 @@ def follow_uploads(warehouse: Warehouse, source_folder: str, pace: Pace = Pace()
     spark = warehouse.spark
 
     def write_batch(batch: DataFrame) -> dict[str, Snapshot]:
-        lines = materialize(mark_first_lines(batch).select("*", *origin()), "lines")
+        lines = materialize(mark_first_lines(batch).select("*", file_name()), "lines")
 
         def parsed(table: TableSpec) -> DataFrame:
             return parse_lines(lines.where(F.col("file_name") == table.file_name), table, CsvFormat.of_upload(table))
 
         added = write_accepted_lines(warehouse, {table: parsed(table) for table in STAGING_TABLES})
-        added[LOADED_FILES] = warehouse.write(LOADED_FILES, lines.select("upload", "file_name", "path").distinct())
+        added[LOADED_FILES] = warehouse.write(LOADED_FILES, lines.where("is_first").select(*origin(), "path"))
         return {name: warehouse.appended(name, snapshot) for name, snapshot in added.items()}
 
     text = pace.reader(spark).text(CsvSource(spark, source_folder).pattern(STAGING_TABLES))

@@ -1,5 +1,7 @@
 """Every query whose result can be stated in SQL returns exactly that, with the same columns and types."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -29,9 +31,22 @@ def sql_of(name: str) -> str:
     return getattr(extracts_sql, name.upper(), None) or getattr(import_module(f"{package}.sql"), name.upper())
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SQL])
-def test_query_matches_its_sql(spark, rough_data, name):
-    result = QUERIES[name](spark, rough_data)
-    assert_matches_sql(result, rough_data, sql_of(name))
+def compare(spark, data_dir: str, name: str) -> None:
+    result = QUERIES[name](spark, data_dir)
+    assert_matches_sql(result, data_dir, sql_of(name))
     for slow_path in ("Python", "CartesianProduct", "NestedLoopJoin"):
         assert slow_path not in planned(result)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, rough_data) -> Iterator[dict[str, Future]]:
+    """Queries on such small tables mostly wait for their plans, so the selected ones run a few at a time."""
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(compare, spark, rough_data, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SQL])
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()

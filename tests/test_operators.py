@@ -9,6 +9,7 @@ from reelmart.operators.merging import new_members, overwrite_members, upsert_la
 from reelmart.operators.numbering import (
     ascending,
     explode_ranges,
+    number_copies,
     number_ranges,
     number_rows,
     top_per_group,
@@ -45,6 +46,22 @@ def test_numbers_survive_filters_unions_and_joins_downstream(spark):
     assert number_rows(spark.range(0), ["id"], "number").isEmpty()
 
 
+def test_numbers_do_not_depend_on_what_executors_held(spark):
+    numbered = number_rows(spark.range(1_000).selectExpr("uuid() AS text"), ["text"], "id")
+    before = rows_of(numbered.select("*"))
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_rows(numbered.select("*"), before)
+
+
+def test_the_copies_of_one_row_are_numbered_by_many_tasks(spark):
+    rows = spark.range(3_000_000).selectExpr("CASE id WHEN 0 THEN NULL WHEN 1 THEN 'a' ELSE 'hot' END AS text")
+    numbered = number_copies(rows, "id")
+    spans = numbered.groupBy("text").agg(F.min("id"), F.max("id"), F.sum("id"))
+    assert_rows(spans, [("a", 1, 1, 1), ("hot", 2, 2_999_999, sum(range(2, 3_000_000))), (None, *[3_000_000] * 3)])
+    assert largest_partition(numbered) < 1_000_000
+
+
 def test_ranges_tile_the_numbers_and_explode_in_pieces(spark):
     lengths = [1, 700, 2, 1, 30, 5, 1, 1, 9, 250]
     rows = spark.createDataFrame(list(enumerate(lengths)), "id long, length long")
