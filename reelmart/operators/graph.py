@@ -5,13 +5,13 @@ and back, so each step costs one row per membership however large a group is. Pr
 shared scratch folder, so a lost executor costs only the steps since the last write.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import skew_join
-from reelmart.session import task_count
+from reelmart.session import side_by_side, task_count
 from reelmart.storage.parquet import Snapshot, counting
 from reelmart.storage.scratch import materialize, spill
 
@@ -45,7 +45,9 @@ def connected_components(memberships: DataFrame, few_rows: int = FEW_ROWS) -> Da
     merges = []
     while graph.row_count or not merges:
         few = graph.row_count <= few_rows
-        rows = graph.read(spark).withColumn("parent", F.struct(F.xxhash64(F.lit(str(len(merges))), "member"), "member"))
+        # The first pass goes by id: early ids tend to be the well-connected ones, which absorb the most.
+        lot = F.xxhash64(F.lit(str(len(merges))), "member") if merges else F.lit(0)
+        rows = graph.read(spark).withColumn("parent", F.struct(lot, "member"))
         for _ in range(HOPS_AT_ONCE if few else 1):
             rows = _with_least(rows, "group_parent", F.col("parent"), "group", few)
             rows = _with_least(rows, "parent", F.col("group_parent"), "member", few)
@@ -102,15 +104,17 @@ def pagerank(
     partitioned once and stay where they are; only scores are shuffled.
     """
     spark = memberships.sparkSession
-    edges = materialize(memberships, "graph")
+    graph = spill(memberships, "graph")
+    edges = graph.read(spark)
     other = {"member": "group", "group": "member"}
-    degrees = {side: spill(edges.groupBy(side).agg(F.count("*").alias("degree")), "degrees") for side in other}
+    counts = {side: edges.groupBy(side).agg(F.count("*").alias("degree")) for side in other}
+    degrees = side_by_side(spark, {side: partial(spill, rows, "degrees") for side, rows in counts.items()})
     nodes = max(sum(side.row_count for side in degrees.values()), 1)
     salts = F.ceil(F.col("degree") / list_length)
     lists = {
         side: skew_join(edges, degrees[side].read(spark), side)
         .withColumn("salt", F.pmod(F.xxhash64(other[side]), salts))
-        .repartition(task_count(spark), side, "salt")
+        .repartition(task_count(spark, graph.row_count), side, "salt")
         .groupBy(side, "salt")
         .agg(F.collect_list(other[side]).alias("neighbours"))
         .persist()

@@ -50,6 +50,7 @@ def _outer(blocks: DataFrame, key: str, values: list[str]) -> DataFrame:
 
 
 def _grid_blocks(entries: DataFrame, key: str, values: list[str], block_values: int) -> DataFrame:
+    """The blocks of crowded keys. A side of a key's grid has one cell per `block_values` distinct values."""
     entries = materialize(entries.distinct(), "crowded_entries")
     sides = [f"_side_{index}" for index in range(len(values))]
     cells = [f"_cell_{index}" for index in range(len(values))]

@@ -9,7 +9,7 @@ from reelmart.functions.measures import release_year
 from reelmart.functions.money import takings_status, usd_amount
 from reelmart.operators.joins import key_set, union_all
 from reelmart.quality import rules
-from reelmart.sources.catalogue import Catalogue
+from reelmart.sources.catalogue import DELIVERY_TABLES, Catalogue, Deliveries
 from reelmart.sources.csv_source import CsvFormat, failing_fields, split_fields
 from reelmart.sources.schemas import HIGHEST_RATING, LOWEST_RATING, MOVIES, NAMES, RATINGS, STAGING_TABLES, TableSpec
 from reelmart.star.fact import FOREIGN_KEYS
@@ -122,6 +122,19 @@ def takings_readings(movies: DataFrame) -> DataFrame:
     return stated.withColumns({"status": takings_status(takings), "revenue": usd_amount(takings)})
 
 
+def delays(deliveries: Deliveries) -> DataFrame:
+    """Per delivery table and days of delay, the number of changes and of extra copies of them."""
+    delay = F.datediff("delivered_on", F.to_date("changed_at")).cast("long").alias("delay_days")
+    arrivals = union_all(
+        deliveries.open_table(name).select(F.lit(name).alias("table_name"), delay, "update_id")
+        for name in DELIVERY_TABLES
+    )
+    changes = F.count_distinct("update_id")
+    return arrivals.groupBy("table_name", "delay_days").agg(
+        changes.alias("change_count"), (F.count("*") - changes).alias("redelivered_count")
+    )
+
+
 def fact_key_coverage(fact: DataFrame, dimension: Callable[[str], DataFrame]) -> DataFrame:
     """Per foreign key of the fact: its null and dangling rows, and the dimension members that are used and unused."""
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.quality import checks, rules
-from reelmart.sources.catalogue import Catalogue, read_table
+from reelmart.quality import checks, repairs, rules
+from reelmart.sources.catalogue import Catalogue, Deliveries, read_table
 from reelmart.sources.schemas import CAST, HIGHEST_RATING, LOWEST_RATING, MOVIES, STAGING_TABLES
 
 
@@ -49,6 +49,21 @@ def staging_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.profile_columns({table.name: catalogue[table] for table in STAGING_TABLES})
 
 
+def orphan_key_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest the film or person that a missing key was meant to name."""
+    return repairs.key_repairs(Catalogue.read(spark, data_dir))
+
+
+def label_spelling_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest the usual spelling for stray variants of a genre or credit category."""
+    return repairs.spelling_repairs(Catalogue.read(spark, data_dir))
+
+
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how late changes arrive and how often they come twice, and so how long a day's figures keep moving."""
+    return checks.delays(Deliveries.read(spark, data_dir))
+
+
 def repeated_film_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the film ids that are null or come more than once."""
     return rules.key_violations(Catalogue.read(spark, data_dir).movies, MOVIES.key)

@@ -1,5 +1,6 @@
 """The checks in plain DuckDB SQL over the staging tables. The tests hold the jobs to these."""
 
+from reelmart.sources.catalogue import DELIVERY_TABLES
 from reelmart.sources.schemas import STAGING_TABLES
 from reelmart.sources.sql import FAILING_CSV_FIELDS
 from reelmart.star.sql import USD_AMOUNT
@@ -103,3 +104,31 @@ MEDIAN_RATINGS_OFF_SCALE = """
 SELECT *, if(median_rating < 1, 'too_low', 'too_high') AS problem FROM ratings_staging
 WHERE median_rating < 1 OR median_rating > 10
 """
+
+ORPHAN_KEY_REPAIRS = f"""
+SELECT table_name, column_name, missing_key, row_count, min(id) AS suggested_key
+FROM ({CHECK_FOREIGN_KEYS})
+JOIN (SELECT 'movie_id' AS column_name, id FROM movies_staging UNION SELECT 'name_id', id FROM names_staging)
+    USING (column_name)
+WHERE lower(trim(missing_key, ' ')) = lower(trim(id, ' ')) GROUP BY ALL HAVING count(*) = 1
+"""
+
+LABEL_SPELLING_REPAIRS = """
+SELECT column_name, spelling, count(*) AS row_count,
+    first(spelling) OVER (PARTITION BY column_name, lower(trim(spelling, ' ')) ORDER BY count(*) DESC, spelling)
+        AS suggested_spelling
+FROM (
+    SELECT 'genre' AS column_name, genre AS spelling FROM genres_staging
+    UNION ALL SELECT 'category', category FROM role_mapping_staging
+)
+GROUP BY column_name, spelling QUALIFY spelling <> suggested_spelling
+"""
+
+DELIVERY_DELAYS = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, delivered_on - changed_at::DATE AS delay_days,
+        count(DISTINCT update_id) AS change_count, count(*) - change_count AS redelivered_count
+    FROM {table} GROUP BY delay_days
+    """
+    for table in DELIVERY_TABLES
+)

@@ -23,6 +23,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Below this, starting a task costs more than its rows do.
+LEAST_ROWS_PER_TASK = 100_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; without `master`, spark-submit names the cluster."""
@@ -30,9 +33,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many partitions to ask for where rows will multiply, so that their size so far says little."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def task_count(spark: SparkSession, rows: int | None = None) -> int:
+    """How many partitions to ask for where adaptive execution must not choose; fewer for a known, small input."""
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return most if rows is None else min(most, rows // LEAST_ROWS_PER_TASK + 1)
 
 
 def side_by_side(spark: SparkSession, jobs: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:

@@ -33,6 +33,8 @@ SCHEMAS = {
     ),
 }
 
+DELIVERY_TABLES = ("movie_updates", "name_updates", "rating_updates", "mapping_updates")
+
 # How a delivered link names the table that it belongs to.
 BRIDGES = {GENRES: "genre", DIRECTING: "director", CAST: "role"}
 

@@ -63,7 +63,7 @@ class CsvSource:
         csv_format = csv_format or self.default_format
         pattern = self.pattern([table])
         reader = self.spark.read.option("recursiveFileLookup", True)
-        if not files.count_matches(self.spark, pattern):
+        if not files.exists(self.spark, pattern):
             lines = self.spark.sql("SELECT '' AS path, '' AS line_text, false AS is_first LIMIT 0")
         elif csv_format.multiline:
             lines = whole_records(located(reader.text(pattern, lineSep="\n")))

@@ -110,7 +110,7 @@ def write_uploads(
     on_bad_line: OnBadLine = OnBadLine.QUARANTINE,
 ) -> dict[str, Snapshot]:
     """The tables that `load_uploads` would publish, for a job that commits them together with its own state."""
-    if not files.count_matches(warehouse.spark, source.folder):
+    if not files.exists(warehouse.spark, source.folder):
         raise WarehouseError(f"The source folder {source.folder} does not exist.")
     formats = formats or upload_formats()
     lines = {table: source.read(table, csv_format) for table, csv_format in formats.items()}

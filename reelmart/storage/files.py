@@ -32,10 +32,15 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The name of the last path, in sorted order, that matches a pattern."""
     system, target = _locate(spark, pattern)
     matches = system.globStatus(target)
-    return 0 if matches is None else len(matches)
+    return matches[len(matches) - 1].getPath().getName() if matches else None
+
+
+def exists(spark: SparkSession, pattern: str) -> bool:
+    return last_match(spark, pattern) is not None
 
 
 def list_folder(spark: SparkSession, path: str) -> list[str]:

@@ -57,7 +57,8 @@ class Warehouse:
         self.tables: dict[str, Snapshot] = {}
         self.notes: dict[str, object] = {}
         self._written: list[files.OwnFolder] = []
-        self._version = files.count_matches(spark, f"{self.location}/_manifests/*.json")
+        newest = files.last_match(spark, f"{self.location}/_manifests/*.json")
+        self._version = int(newest.removesuffix(".json")) if newest else 0
         if self._version:
             manifest = json.loads(files.read_text(spark, self._manifest_path(self._version)))
             self.tables = {name: Snapshot.from_json(entry) for name, entry in manifest["tables"].items()}
@@ -108,7 +109,7 @@ class Warehouse:
     ) -> None:
         """Create or replace `tables`, drop others if they exist and record a job's `notes`, as one commit."""
         manifest_path = self._manifest_path(self._version + 1)
-        if files.count_matches(self.spark, manifest_path):
+        if files.exists(self.spark, manifest_path):
             raise WarehouseError(f"Database {self.database} was changed by another job since this one opened it.")
         for name in tables.keys() - self.tables.keys():
             if self.spark.catalog.tableExists(self._qualified(name)):

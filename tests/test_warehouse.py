@@ -50,6 +50,8 @@ def test_appends_leave_old_files_alone_and_are_merged_when_they_pile_up(spark, w
 
 
 def test_storage_alone_restores_a_database(spark, warehouse):
+    for step in range(12):
+        warehouse.publish({}, notes={"step": -step})
     warehouse.publish({"numbers": warehouse.write("numbers", spark.range(3))}, notes={"step": 2})
     reopened = Warehouse(spark, f"{warehouse.database}_again", warehouse.location)
     assert reopened.notes == {"step": 2}
