@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from reelmart.analytics import facts
 from reelmart.functions.measures import millionths
 from reelmart.models.traits import HOLDOUT_YEAR
-from reelmart.operators.joins import null_safe_join, skew_join
+from reelmart.operators.joins import null_safe_join, skew_join, union_all
 from reelmart.operators.numbering import explode_ranges, number_rows, top_per_group
 from reelmart.sources.catalogue import Catalogue
-from reelmart.storage.scratch import materialize, spill
+from reelmart.storage.scratch import materialize, write_scratch
 
 # Having worked with every director counts as much as this many films with the circle.
 POPULARITY_WEIGHT = 10.0
@@ -56,30 +56,42 @@ def _circles(pairs: DataFrame, troupes: DataFrame, popularity: DataFrame) -> Dat
     return chains.select("director_id", F.least("peer", "peer_of_peer").alias("circle"))
 
 
-def recommended_performers(catalogue: Catalogue, k: int = 10, holdout_year: int = HOLDOUT_YEAR) -> DataFrame:
-    """For each director, the `k` best-scoring performers whom they did not direct before `holdout_year`."""
-    pairs = materialize(_past_pairs(catalogue, holdout_year), "past_pairs")
-    troupes = pairs.groupBy("director_id").agg(F.count("*").alias("troupe"))
-    popularity = pairs.groupBy("performer_id").agg(F.count("*").alias("directors"))
-    stored = spill(_circles(pairs, troupes, popularity).join(troupes, "director_id"), "circles")
-    directors = stored.read(pairs.sparkSession)
+def _ranked_lists(pairs: DataFrame, directors: DataFrame, popularity: DataFrame, director_count: int) -> DataFrame:
+    """One list per circle, and one under the null circle for the performers that a circle has not met.
 
-    # One ranked list per circle, and one under the null circle for the performers that a circle has not met.
-    fame = F.col("directors") * (POPULARITY_WEIGHT / max(stored.row_count, 1))
+    All lists are numbered in one sequence, best first within each, so a stretch of a list is a range of `entry`.
+    """
     in_circles = skew_join(pairs, directors, "director_id")
-    local = in_circles.groupBy("circle", "performer_id").agg(F.sum("films").alias("films"))
-    entries = skew_join(local, popularity, "performer_id").unionByName(popularity, allowMissingColumns=True)
-    scored = entries.select("circle", "performer_id", (F.zeroifnull("films") + fame).alias("score"))
-    lists = number_rows(scored, ["circle", F.desc("score"), "performer_id"], "entry")
-    extents = lists.groupBy("circle").agg(F.min("entry").alias("first"), F.max("entry").alias("last"))
+    met = in_circles.groupBy("circle", "performer_id").agg(F.sum("films").alias("films"))
+    entries = union_all([skew_join(met, popularity, "performer_id"), popularity])
+    score = F.zeroifnull("films") + F.col("directors") * (POPULARITY_WEIGHT / max(director_count, 1))
+    scored = entries.select("circle", "performer_id", score.alias("score"))
+    return number_rows(scored, ["circle", F.desc("score"), "performer_id"], "entry")
+
 
-    # A director can rule out only their troupe and themselves, so their best `k` lie within that many more entries.
+def _offers(directors: DataFrame, lists: DataFrame, k: int) -> DataFrame:
+    """The top of each director's two lists.
+
+    A director can rule out only their troupe and themselves, so their best `k` lie within that many more entries.
+    """
+    extents = lists.groupBy("circle").agg(F.min("entry").alias("first"), F.max("entry").alias("last"))
     readers = directors.withColumn("circle", F.explode(F.array("circle", F.lit(None))))
     reach = F.least("last", F.col("first") + F.col("troupe") + k)
     ranges = null_safe_join(readers, extents, ["circle"], "inner").select("director_id", "first", reach.alias("last"))
-    offers = skew_join(explode_ranges(ranges, "first", "last", "entry"), lists, "entry").select(*_PAIR, "score")
+    return skew_join(explode_ranges(ranges, "first", "last", "entry"), lists, "entry").select(*_PAIR, "score")
+
+
+def recommended_performers(catalogue: Catalogue, k: int = 10, holdout_year: int = HOLDOUT_YEAR) -> DataFrame:
+    """For each director, the `k` best-scoring performers whom they did not direct before `holdout_year`."""
+    pairs = materialize(_past_pairs(catalogue, holdout_year), "past_pairs")
+    troupes = pairs.groupBy("director_id").agg(F.count("*").alias("troupe"))
+    popularity = materialize(pairs.groupBy("performer_id").agg(F.count("*").alias("directors")), "popularity")
+    stored = write_scratch(_circles(pairs, troupes, popularity).join(troupes, "director_id"), "circles")
+    directors = stored.read(pairs.sparkSession)
+
+    offers = _offers(directors, _ranked_lists(pairs, directors, popularity, stored.row_count), k)
     candidates = (
-        offers.unionByName(pairs, allowMissingColumns=True)
+        union_all([offers, pairs])
         .groupBy(_PAIR)
         .agg(F.max("score").alias("score"), F.max("films").alias("films"))
         .where(F.col("films").isNull() & (F.col("director_id") != F.col("performer_id")))

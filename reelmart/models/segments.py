@@ -9,7 +9,7 @@ from reelmart.analytics import facts
 from reelmart.functions.measures import exact_mean
 from reelmart.operators.joins import skew_join
 from reelmart.sources.catalogue import Catalogue
-from reelmart.storage.scratch import spill
+from reelmart.storage.scratch import write_scratch
 
 # A measure that varies less than this differs only by floating-point error, and counts as constant.
 _LEAST_SPREAD = 1e-9
@@ -18,7 +18,7 @@ _LEAST_SPREAD = 1e-9
 def segmented_directors(catalogue: Catalogue, segments: int = 5, seed: int = 7) -> DataFrame:
     """Each director with a rated film, in a `segment` of similar output, acclaim and audience size."""
     rated = skew_join(facts.credits(catalogue.directing), facts.rated_films(catalogue.ratings), "movie_id")
-    stored = spill(
+    stored = write_scratch(
         rated.groupBy(F.col("name_id").alias("director_id")).agg(
             F.count("*").alias("rated_count"),
             exact_mean("rating").alias("mean_rating"),

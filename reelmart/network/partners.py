@@ -13,7 +13,7 @@ from reelmart.functions.measures import exact_mean, ratio
 from reelmart.operators.joins import key_set, skew_join
 from reelmart.operators.numbering import top_per_group
 from reelmart.sources.catalogue import Catalogue
-from reelmart.storage.scratch import materialize, spill
+from reelmart.storage.scratch import materialize, write_scratch
 
 # A film is crowded with more partners than this. In any other, a credit forms at most this many pairs.
 CROWD = 64
@@ -29,7 +29,7 @@ def _in_crowded_films(partners: DataFrame, crowd: int) -> DataFrame:
 def _meetings(people: DataFrame, partners: DataFrame, held_back: DataFrame) -> DataFrame:
     """One row per person, partner and shared film, for all pairs that share a film that is not held back."""
     different = F.col("name_id") != F.col("partner_id")
-    stored = spill(held_back.select(partners.columns), "held_back")
+    stored = write_scratch(held_back.select(partners.columns), "held_back")
     if not stored.row_count:
         return skew_join(people, partners, "movie_id").where(different)
 

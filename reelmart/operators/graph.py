@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reelmart.operators.joins import skew_join
 from reelmart.session import side_by_side, task_count
 from reelmart.storage.parquet import Snapshot, counting
-from reelmart.storage.scratch import materialize, spill
+from reelmart.storage.scratch import materialize, write_scratch
 
 # Once this few rows are left, no key among them can be too large for a window.
 FEW_ROWS = 100_000
@@ -41,7 +41,7 @@ def connected_components(memberships: DataFrame, few_rows: int = FEW_ROWS) -> Da
     the first member near it under a new random order, which shrinks even a long chain by a constant factor.
     """
     spark = memberships.sparkSession
-    graph = spill(memberships, "graph")
+    graph = write_scratch(memberships, "graph")
     merges = []
     while graph.row_count or not merges:
         few = graph.row_count <= few_rows
@@ -57,7 +57,7 @@ def connected_components(memberships: DataFrame, few_rows: int = FEW_ROWS) -> Da
         # Where a member and its group went to different parents, those two are still to be joined.
         ends = F.explode(F.array("parent", "group_parent"))
         apart = merged.where(F.col("parent") != F.col("group_parent")).select("parent", ends)
-        graph = spill(apart.toDF("group", "member").distinct(), "graph")
+        graph = write_scratch(apart.toDF("group", "member").distinct(), "graph")
 
     # Merges are followed from the last and smallest table back to the first, so each is read only once.
     roots, *earlier = reversed(merges)
@@ -81,7 +81,7 @@ def distances(memberships: DataFrame, sources: DataFrame, few_rows: int = FEW_RO
     while True:
         rows, left_over = counting(rows.select("group", "member", "distance", "entered"), unvisited)
         rows, frontier = counting(rows, unvisited & F.col("distance").isNotNull())
-        steps.append(spill(rows, "search"))
+        steps.append(write_scratch(rows, "search"))
         if not frontier():
             break
         few = left_over() <= few_rows
@@ -104,11 +104,11 @@ def pagerank(
     partitioned once and stay where they are; only scores are shuffled.
     """
     spark = memberships.sparkSession
-    graph = spill(memberships, "graph")
+    graph = write_scratch(memberships, "graph")
     edges = graph.read(spark)
     other = {"member": "group", "group": "member"}
     counts = {side: edges.groupBy(side).agg(F.count("*").alias("degree")) for side in other}
-    degrees = side_by_side(spark, {side: partial(spill, rows, "degrees") for side, rows in counts.items()})
+    degrees = side_by_side(spark, {side: partial(write_scratch, rows, "degrees") for side, rows in counts.items()})
     nodes = max(sum(side.row_count for side in degrees.values()), 1)
     salts = F.ceil(F.col("degree") / list_length)
     lists = {

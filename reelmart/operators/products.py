@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from reelmart.operators.joins import null_safe_join, skew_join, union_all
 from reelmart.operators.numbering import ascending, in_order, number_in_order
 from reelmart.session import task_count
-from reelmart.storage.scratch import checkpoint, materialize, spill
+from reelmart.storage.scratch import checkpoint, materialize, write_scratch
 
 # About the most values that one block holds.
 BLOCK_VALUES = 1_000
@@ -77,7 +77,7 @@ def _blocks(key: str, axes: Sequence[DataFrame], block_values: int) -> tuple[Dat
     # Keys are counted by hash, which is faster; a collision merely sends an ordinary key the long way.
     key_hash = F.xxhash64(key)
     counts = entries.groupBy(key_hash.alias("_hash")).count()
-    crowded = spill(counts.where(F.col("count") > block_values), "crowded_keys")
+    crowded = write_scratch(counts.where(F.col("count") > block_values), "crowded_keys")
     if crowded.row_count:
         hashes, is_crowded = crowded.read(entries.sparkSession), key_hash == F.col("_hash")
         grid = _grid_blocks(skew_join(entries, hashes, is_crowded, "left_semi"), key, values, block_values)

@@ -2,6 +2,7 @@
 
 from contextlib import suppress
 from functools import partial
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 from reelmart.analytics.genres import star_by_genre_and_year
 from reelmart.operators.joins import key_set, union_all
 from reelmart.operators.merging import new_members
+from reelmart.plans import refresh
 from reelmart.plans.build import FACT, REFRESH_INPUTS, STAR_TABLES, BuildState, build_from_csv, build_from_tables
 from reelmart.plans.dashboard import publish_dashboard
-from reelmart.plans.refresh import refresh_star
 from reelmart.quality.checks import fact_key_coverage
 from reelmart.quality.rules import profile_columns
 from reelmart.session import side_by_side
 from reelmart.sources.catalogue import Catalogue, Deliveries
+from reelmart.sources.loading import OnBadLine
 from reelmart.sources.queries import restored_source
 from reelmart.sources.schemas import GENRES, NAMES, RATINGS, TableSpec
 from reelmart.star import changes, dimensions
@@ -29,14 +31,14 @@ def stored_star(spark: SparkSession, data_dir: str, **options) -> Warehouse:
     return build_from_tables(Catalogue.read(spark, data_dir), Warehouse.temporary(spark), **options)
 
 
-def star_from_archive(spark: SparkSession, data_dir: str) -> Warehouse:
+def star_from_archive(spark: SparkSession, data_dir: str, **options) -> Warehouse:
     uploads = restored_source(spark, data_dir).folder
-    return build_from_csv(spark, uploads, unique_name("reelmart"), scratch_folder(spark, "warehouse"))
+    return build_from_csv(spark, uploads, unique_name("reelmart"), scratch_folder(spark, "warehouse"), **options)
 
 
-def etl_csv_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
+def etl_csv_to_star(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Take the archived uploads from CSV files all the way to a star, and return its fact."""
-    return star_from_archive(spark, data_dir).read(FACT)
+    return star_from_archive(spark, data_dir, on_bad_line=OnBadLine.FAIL if strict else OnBadLine.QUARANTINE).read(FACT)
 
 
 def star_from_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +87,7 @@ def star_genre_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star, apply the deliveries and count the rows that each table gained and lost."""
-    return refresh_star(stored_star(spark, data_dir, refreshable=True), Deliveries.read(spark, data_dir))
+    return refresh.refresh_star(stored_star(spark, data_dir, refreshable=True), Deliveries.read(spark, data_dir))
 
 
 def refresh_fact_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,18 +105,17 @@ def refresh_fact_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     last_old_key = warehouse.tables[FACT].row_count
     current = changes.after_deliveries(catalogue, deliveries)
-    fact = changes.refreshed_fact(prepared[FACT], current, prepared["genres"], prepared["touched"])
-    return warehouse.save(FACT, fact, overwrite=True).withColumn("is_new", F.col("rating_id") > last_old_key)
+    warehouse.publish({FACT: refresh.write_fact(warehouse, current, prepared["genres"], prepared["touched"])})
+    return warehouse.read(FACT).withColumn("is_new", F.col("rating_id") > last_old_key)
 
 
 def _insert_members(name: str, dimension: DataFrame, new_rows: changes.NewRows, delivered: DataFrame) -> DataFrame:
-    """Store a dimension, append its new members, and read the published table's old and new files."""
+    """Store a dimension and append its new members, which are then the rows outside its first folder."""
     warehouse = Warehouse.temporary(dimension.sparkSession)
-    stored = warehouse.save(name, dimension)
-    added = warehouse.write(name, new_rows(stored, delivered))
-    warehouse.publish({name: warehouse.appended(name, added)})
-    inserted = added.read(warehouse.spark)
-    return stored.withColumn("is_new", F.lit(False)).unionByName(inserted.withColumn("is_new", F.lit(True)))
+    warehouse.save(name, dimension)
+    warehouse.publish({name: refresh.write_new_members(warehouse, name, new_rows, delivered)})
+    first_folder = PurePosixPath(warehouse.snapshot(name).folders[0]).name
+    return warehouse.read(name).withColumn("is_new", ~F.col("_metadata.file_path").contains(first_folder))
 
 
 def refresh_dim_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,8 +140,9 @@ def _overwrite_people(spark: SparkSession, data_dir: str, dimension: changes.Per
     catalogue, deliveries = Catalogue.read(spark, data_dir), Deliveries.read(spark, data_dir)
     warehouse = Warehouse.temporary(spark)
     before = warehouse.save(dimension.name, dimension.build(catalogue.names, catalogue[dimension.credits]))
-    refreshed = dimension.refreshed(before, changes.after_deliveries(catalogue, deliveries), deliveries)
-    return dimension.with_change_type(warehouse.save(dimension.name, refreshed, overwrite=True), before)
+    current = changes.after_deliveries(catalogue, deliveries)
+    warehouse.publish({dimension.name: refresh.write_people(warehouse, dimension, current, deliveries)})
+    return dimension.with_change_type(warehouse.read(dimension.name), before)
 
 
 def refresh_dim_directors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,9 +157,9 @@ def refresh_dim_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _upsert(table: TableSpec, staged: DataFrame, updates: DataFrame) -> DataFrame:
     warehouse, name = Warehouse.temporary(staged.sparkSession), REFRESH_INPUTS[table]
-    stored = warehouse.save(name, changes.unversioned(staged.distinct()))
-    merged = changes.with_latest_changes(stored, updates, table.key[0])
-    return warehouse.save(name, merged, overwrite=True).drop("changed_at")
+    warehouse.save(name, staged.distinct())
+    warehouse.publish({name: refresh.write_latest_changes(warehouse, table, updates)})
+    return warehouse.read(name).drop("changed_at")
 
 
 def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

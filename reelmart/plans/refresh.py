@@ -1,7 +1,8 @@
 """Applying deliveries to a stored star.
 
 Everything is written beside the published tables and published in one commit. Until then readers see the
-old star, and a refresh that stops can simply be run again.
+old star, and a refresh that stops can simply be run again. The `write_*` steps each handle one stored table
+and return its next version for the caller to publish; repeating one gives the same table.
 """
 
 from functools import partial
@@ -20,6 +21,30 @@ from reelmart.storage.scratch import scratch_scope
 from reelmart.storage.warehouse import Warehouse, WarehouseError
 
 
+def write_new_members(warehouse: Warehouse, name: str, new_rows: changes.NewRows, delivered: DataFrame) -> Snapshot:
+    """An insert-only table with what `new_rows` picks from the delivered rows. Only those are written."""
+    return warehouse.appended(name, warehouse.write(name, new_rows(warehouse.read(name), delivered)))
+
+
+def write_latest_changes(warehouse: Warehouse, table: TableSpec, updates: DataFrame) -> Snapshot:
+    """The kept people or ratings, with each key's newest change."""
+    stored = warehouse.read(REFRESH_INPUTS[table])
+    versioned = stored if "update_id" in stored.columns else changes.unversioned(stored)
+    return warehouse.write(REFRESH_INPUTS[table], changes.with_latest_changes(versioned, updates, table.key[0]))
+
+
+def write_people(
+    warehouse: Warehouse, dimension: changes.PersonDimension, current: Catalogue, deliveries: Deliveries
+) -> Snapshot:
+    """A person dimension in which the people that the deliveries name are overwritten."""
+    return warehouse.write(dimension.name, dimension.refreshed(warehouse.read(dimension.name), current, deliveries))
+
+
+def write_fact(warehouse: Warehouse, current: Catalogue, dim_genres: DataFrame, touched: DataFrame) -> Snapshot:
+    """The fact without the outdated rows of the touched films, and with their new ones."""
+    return warehouse.write(FACT, changes.refreshed_fact(warehouse.read(FACT), current, dim_genres, touched))
+
+
 def _catalogue(warehouse: Warehouse, tables: dict[str, Snapshot]) -> Catalogue:
     """The catalogue as a star knows it. Its films are the film dimension."""
 
@@ -33,46 +58,28 @@ def _catalogue(warehouse: Warehouse, tables: dict[str, Snapshot]) -> Catalogue:
 
 def _absorb(warehouse: Warehouse, deliveries: Deliveries) -> dict[str, Snapshot]:
     """Write the tables that depend on nothing but themselves and the deliveries."""
-
-    def append(name: str, rows: DataFrame) -> Snapshot:
-        return warehouse.appended(name, warehouse.write(name, rows))
-
-    def insert(name: str, new_rows: changes.NewRows, delivered: DataFrame) -> Snapshot:
-        return append(name, new_rows(warehouse.read(name), delivered))
-
-    def upsert(table: TableSpec, updates: DataFrame) -> Snapshot:
-        stored = warehouse.read(REFRESH_INPUTS[table])
-        versioned = stored if "update_id" in stored.columns else changes.unversioned(stored)
-        return warehouse.write(REFRESH_INPUTS[table], changes.with_latest_changes(versioned, updates, table.key[0]))
-
-    writes = {
-        "dim_movies": partial(insert, "dim_movies", changes.new_movies, deliveries.movies),
-        "dim_genres": partial(insert, "dim_genres", changes.new_genres, deliveries.links(GENRES)),
-        "dim_date": partial(insert, "dim_date", changes.new_dates, deliveries.movies),
-        REFRESH_INPUTS[NAMES]: partial(upsert, NAMES, deliveries.names),
-        REFRESH_INPUTS[RATINGS]: partial(upsert, RATINGS, deliveries.ratings),
+    inserts = {
+        "dim_movies": (changes.new_movies, deliveries.movies),
+        "dim_genres": (changes.new_genres, deliveries.links(GENRES)),
+        "dim_date": (changes.new_dates, deliveries.movies),
+        # A repeated link changes nothing in the star, so the large link tables are not searched for repeats.
+        **{REFRESH_INPUTS[table]: (lambda _stored, links: links, deliveries.links(table)) for table in BRIDGES},
     }
-    # A repeated link changes nothing in the star, so the large link tables are not searched for repeats.
-    for table in BRIDGES:
-        writes[REFRESH_INPUTS[table]] = partial(append, REFRESH_INPUTS[table], deliveries.links(table))
+    writes = {name: partial(write_new_members, warehouse, name, *insert) for name, insert in inserts.items()}
+    for table, updates in {NAMES: deliveries.names, RATINGS: deliveries.ratings}.items():
+        writes[REFRESH_INPUTS[table]] = partial(write_latest_changes, warehouse, table, updates)
     return side_by_side(warehouse.spark, writes)
 
 
 def _derive(
     warehouse: Warehouse, deliveries: Deliveries, absorbed: dict[str, Snapshot], touched: DataFrame
 ) -> dict[str, Snapshot]:
-    """Write the person dimensions and the fact, redoing only the people and films that the deliveries touch."""
+    """Write the person dimensions and the fact from the tables that `_absorb` wrote."""
     current = _catalogue(warehouse, absorbed)
-
-    def people(dimension: changes.PersonDimension) -> Snapshot:
-        return warehouse.write(dimension.name, dimension.refreshed(warehouse.read(dimension.name), current, deliveries))
-
-    def fact() -> Snapshot:
-        dim_genres = absorbed["dim_genres"].read(warehouse.spark)
-        return warehouse.write(FACT, changes.refreshed_fact(warehouse.read(FACT), current, dim_genres, touched))
-
-    writes = {dimension.name: partial(people, dimension) for dimension in (changes.DIRECTORS, changes.ROLES)}
-    return side_by_side(warehouse.spark, {**writes, FACT: fact})
+    writes = {FACT: partial(write_fact, warehouse, current, absorbed["dim_genres"].read(warehouse.spark), touched)}
+    for dimension in (changes.DIRECTORS, changes.ROLES):
+        writes[dimension.name] = partial(write_people, warehouse, dimension, current, deliveries)
+    return side_by_side(warehouse.spark, writes)
 
 
 def _row_changes(name: str, before: DataFrame, after: DataFrame) -> DataFrame:

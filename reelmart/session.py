@@ -24,7 +24,7 @@ SESSION_SETTINGS = {
 }
 
 # Below this, starting a task costs more than its rows do.
-LEAST_ROWS_PER_TASK = 100_000
+LEAST_ROWS_PER_TASK = 50_000
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -36,7 +36,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def task_count(spark: SparkSession, rows: int | None = None) -> int:
     """How many partitions to ask for where adaptive execution must not choose; fewer for a known, small input."""
     most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return most if rows is None else min(most, rows // LEAST_ROWS_PER_TASK + 1)
+    return most if rows is None else min(most, max(rows // LEAST_ROWS_PER_TASK, 2))
 
 
 def side_by_side(spark: SparkSession, jobs: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:

@@ -40,7 +40,7 @@ def upload_formats(tables: Iterable[TableSpec] = STAGING_TABLES, multiline: bool
     return {table: replace(CsvFormat.of_upload(table), multiline=multiline) for table in tables}
 
 
-def _sort_lines(warehouse: Warehouse, table: TableSpec, lines: DataFrame) -> tuple[Snapshot, str]:
+def _write_by_verdict(warehouse: Warehouse, table: TableSpec, lines: DataFrame) -> tuple[Snapshot, str]:
     """Parse each line once, writing accepted rows and rejected lines to separate folders in the same pass."""
     rejected = F.col("reason").isNotNull()
     details = [F.when(rejected, F.col(name)).alias(name) for name in _REJECTED_LINE.names]
@@ -58,11 +58,10 @@ def _quarantine(warehouse: Warehouse, rejected: DataFrame) -> Snapshot:
 
 def write_accepted_lines(warehouse: Warehouse, lines: Mapping[TableSpec, DataFrame]) -> dict[str, Snapshot]:
     """Write, but do not publish, each table's accepted rows and one quarantine of all rejected lines."""
-    sorted_lines = side_by_side(
-        warehouse.spark, {table.name: partial(_sort_lines, warehouse, table, rows) for table, rows in lines.items()}
-    )
-    rejected = warehouse.spark.read.schema(_REJECTED_LINE).parquet(*[folder for _, folder in sorted_lines.values()])
-    staged = {name: accepted for name, (accepted, _) in sorted_lines.items()}
+    writes = {table.name: partial(_write_by_verdict, warehouse, table, rows) for table, rows in lines.items()}
+    written = side_by_side(warehouse.spark, writes)
+    rejected = warehouse.spark.read.schema(_REJECTED_LINE).parquet(*[folder for _, folder in written.values()])
+    staged = {name: accepted for name, (accepted, _) in written.items()}
     return {**staged, QUARANTINE: _quarantine(warehouse, rejected)}
 
 
@@ -133,9 +132,13 @@ def load_uploads(
     formats: Mapping[TableSpec, CsvFormat | None] | None = None,
     on_bad_line: OnBadLine = OnBadLine.QUARANTINE,
 ) -> None:
-    """Create or replace staging tables and the quarantine from a source's files, all in one commit.
+    """Create or replace staging tables and their quarantined lines from a source's files, all in one commit.
 
     `formats` names the tables to load; a format of None stands for the source's default. Without it, all
     six tables are loaded in their usual upload formats.
     """
-    warehouse.publish(write_uploads(source, warehouse, formats, on_bad_line))
+    written = write_uploads(source, warehouse, formats, on_bad_line)
+    if formats and QUARANTINE in warehouse.tables:
+        others = warehouse.read(QUARANTINE).where(~F.col("file_name").isin([table.file_name for table in formats]))
+        written[QUARANTINE] = written[QUARANTINE].plus(warehouse.write(QUARANTINE, others))
+    warehouse.publish(written)

@@ -53,14 +53,14 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def spill(rows: DataFrame, label: str) -> Snapshot:
+def write_scratch(rows: DataFrame, label: str) -> Snapshot:
     """Write rows to a scratch folder, counting them on the way."""
     return Snapshot.write(rows, scratch_folder(rows.sparkSession, label))
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once and read them back: the lineage is cut and the planner learns their true size."""
-    return spill(rows, label).read(rows.sparkSession)
+    return write_scratch(rows, label).read(rows.sparkSession)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

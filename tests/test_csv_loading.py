@@ -146,6 +146,13 @@ def test_what_a_bad_line_takes_down(source, warehouse):
     assert warehouse.tables == published
 
 
+def test_reloading_one_table_replaces_only_its_own_quarantined_lines(source, warehouse):
+    uploads = source({"genre.csv": "h\nbad genre", "ratings.csv": "h\nbad rating"})
+    load_uploads(uploads, warehouse, upload_formats([GENRES, RATINGS]))
+    load_uploads(source({"genre.csv": "h\nstill bad"}), warehouse, upload_formats([GENRES]))
+    assert_rows(warehouse.read(QUARANTINE).select("line_text"), [("still bad",), ("bad rating",)])
+
+
 def test_a_format_of_the_load_replaces_that_of_the_source(source):
     uploads = source({"genre.csv": 'a,b\nNULL,""\n'})
 

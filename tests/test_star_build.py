@@ -1,3 +1,5 @@
+"""Building the star and reporting from it. The films and people here are made up for the tests."""
+
 from collections import Counter
 from datetime import date
 from decimal import Decimal

@@ -1,3 +1,5 @@
+"""Refreshing a stored star. The films, people and changes here are made up for the tests."""
+
 from datetime import date, datetime
 from decimal import Decimal
 

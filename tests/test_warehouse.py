@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 import pytest
 
 from reelmart.storage import warehouse as warehouse_module
-from reelmart.storage.scratch import scratch_scope, shared_folder, spill
+from reelmart.storage.scratch import scratch_scope, shared_folder, write_scratch
 from reelmart.storage.warehouse import TableExistsError, Warehouse, WarehouseError
 from tests.support import assert_rows
 
@@ -95,9 +95,9 @@ def test_names_and_locations_are_checked(spark, warehouse, tmp_path):
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
-    kept = spill(spark.range(1), "kept")
+    kept = write_scratch(spark.range(1), "kept")
     with scratch_scope():
-        passing = spill(spark.range(1), "passing")
+        passing = write_scratch(spark.range(1), "passing")
         assert on_disk(passing) and passing.folders[0].startswith(shared_folder(spark))
     assert on_disk(kept) and not on_disk(passing)
 
