@@ -7,7 +7,7 @@ shared scratch folder, so a lost executor costs only the steps since the last wr
 
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import skew_join
@@ -94,47 +94,61 @@ def distances(memberships: DataFrame, sources: DataFrame, few_rows: int = FEW_RO
     return searched.groupBy("member").agg(F.min("distance").alias("distance"))
 
 
+class _Side:
+    """The members or the groups of a graph, with adjacency lists that are partitioned once and then stay put."""
+
+    def __init__(self, graph: Snapshot, spark: SparkSession, node: str, neighbour: str, list_length: int):
+        edges, tasks = graph.read(spark), task_count(spark, graph.row_count)
+        counts = edges.groupBy(node).agg(F.count("*").alias("degree"))
+        counts, hot_nodes = counting(counts, F.col("degree") > max(graph.row_count // tasks, list_length))
+        degrees = write_scratch(counts, "degrees")
+        self.node, self.neighbour = node, neighbour
+        self.size, self.degrees = degrees.row_count, degrees.read(spark)
+        self.salts = F.ceil(F.col("degree") / list_length)
+        # Without a hot node, scores are summed in the very partition that holds their lists.
+        self.keys = [node, "salt"] if hot_nodes() else [node]
+        self.lists = (
+            skew_join(edges, self.degrees, node)
+            .withColumn("salt", F.pmod(F.xxhash64(neighbour), self.salts))
+            .repartition(tasks, *self.keys)
+            .groupBy(node, "salt")
+            .agg(F.collect_list(neighbour).alias("neighbours"))
+            .persist()
+        )
+
+    def send(self, scores: DataFrame) -> DataFrame:
+        """One row per edge, with the neighbour and the `share` of the node's score that it receives."""
+        shares = scores.withColumn("share", F.col("score") / F.col("degree"))
+        if "salt" in self.keys:
+            shares = shares.withColumn("salt", F.explode(F.sequence(F.lit(0), self.salts - 1)))
+        sent = self.lists.join(shares.hint("shuffle_hash"), self.keys)
+        return sent.select(F.explode("neighbours").alias(self.neighbour), "share")
+
+
 def pagerank(
     memberships: DataFrame, iterations: int, damping: float = 0.85, list_length: int = LIST_LENGTH
 ) -> DataFrame:
     """Each `member` with its `degree` and its `score` after some iterations; members and groups together score 1.
 
     Members hear only from groups and groups only from members. The members' last scores therefore depend
-    on just one side per iteration, and the other half of the work is left out. The adjacency lists are
-    partitioned once and stay where they are; only scores are shuffled.
+    on just one side per iteration, and the other half of the work is left out. Only scores are shuffled.
     """
     spark = memberships.sparkSession
-    graph = write_scratch(memberships, "graph")
-    edges = graph.read(spark)
-    other = {"member": "group", "group": "member"}
-    counts = {side: edges.groupBy(side).agg(F.count("*").alias("degree")) for side in other}
-    degrees = side_by_side(spark, {side: partial(write_scratch, rows, "degrees") for side, rows in counts.items()})
-    nodes = max(sum(side.row_count for side in degrees.values()), 1)
-    salts = F.ceil(F.col("degree") / list_length)
-    lists = {
-        side: skew_join(edges, degrees[side].read(spark), side)
-        .withColumn("salt", F.pmod(F.xxhash64(other[side]), salts))
-        .repartition(task_count(spark, graph.row_count), side, "salt")
-        .groupBy(side, "salt")
-        .agg(F.collect_list(other[side]).alias("neighbours"))
-        .persist()
-        for side in other
-    }
-
-    side = "group" if iterations % 2 else "member"
-    scores = degrees[side].read(spark).withColumn("score", F.lit(1 / nodes))
+    side = partial(_Side, write_scratch(memberships, "graph"), spark, list_length=list_length)
+    sides = {"members": partial(side, "member", "group"), "groups": partial(side, "group", "member")}
+    members, groups = side_by_side(spark, sides).values()
+    nodes = max(members.size + groups.size, 1)
+    score = ((1 - damping) / nodes + damping * F.sum("share")).alias("score")
+
+    sender, receiver = (groups, members) if iterations % 2 else (members, groups)
+    scores = sender.degrees.withColumn("score", F.lit(1 / nodes))
     try:
         for step in range(1, iterations + 1):
-            salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
-            shares = scores.select(side, salt, (F.col("score") / F.col("degree")).alias("share"))
-            sent = lists[side].join(shares.hint("shuffle_hash"), [side, "salt"])
-            side = other[side]
-            score = (1 - damping) / nodes + damping * F.sum("share")
-            received = sent.select(F.explode("neighbours").alias(side), "share").groupBy(side)
-            scores = received.agg(F.count("*").alias("degree"), score.alias("score"))
+            scores = sender.send(scores).groupBy(receiver.node).agg(F.count("*").alias("degree"), score)
             if step % STEPS_AT_ONCE == 0 or step == iterations:
                 scores = materialize(scores, "scores")
+            sender, receiver = receiver, sender
     finally:
-        for adjacency in lists.values():
-            adjacency.unpersist()
+        members.lists.unpersist()
+        groups.lists.unpersist()
     return scores

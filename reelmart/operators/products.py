@@ -70,13 +70,15 @@ def _grid_blocks(entries: DataFrame, key: str, values: list[str], block_values:
     return _outer(blocks, key, values)
 
 
-def _blocks(key: str, axes: Sequence[DataFrame], block_values: int) -> tuple[DataFrame, DataFrame | None]:
+def _blocks(
+    key: str, axes: Sequence[DataFrame], block_values: int, sources: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """One block for each ordinary key, and the grid blocks of the crowded keys if there are any."""
     values = [axis.drop(key).columns[0] for axis in axes]
     entries, grid = _entries(key, axes), None
     # Keys are counted by hash, which is faster; a collision merely sends an ordinary key the long way.
     key_hash = F.xxhash64(key)
-    counts = entries.groupBy(key_hash.alias("_hash")).count()
+    counts = (entries if sources is None else sources).groupBy(key_hash.alias("_hash")).count()
     crowded = write_scratch(counts.where(F.col("count") > block_values), "crowded_keys")
     if crowded.row_count:
         hashes, is_crowded = crowded.read(entries.sparkSession), key_hash == F.col("_hash")
@@ -92,9 +94,15 @@ def _multiply_out(blocks: DataFrame, values: Sequence[str]) -> DataFrame:
     return blocks
 
 
-def combinations(key: str, axes: Sequence[DataFrame], block_values: int = BLOCK_VALUES) -> DataFrame:
-    """The distinct rows of the first axis left-joined to all the others."""
-    ordinary, grid = _blocks(key, axes, block_values)
+def combinations(
+    key: str, axes: Sequence[DataFrame], block_values: int = BLOCK_VALUES, sources: DataFrame | None = None
+) -> DataFrame:
+    """The distinct rows of the first axis left-joined to all the others.
+
+    Crowded keys are looked for first. Where the axes are costly to compute, `sources` can stand in for that:
+    any table with at least as many rows per key.
+    """
+    ordinary, grid = _blocks(key, axes, block_values, sources)
     return _multiply_out(ordinary if grid is None else ordinary.unionByName(grid), ordinary.columns[1:])
 
 

@@ -11,10 +11,11 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import skew_join
+from reelmart.operators.joins import skew_join, union_all
 from reelmart.operators.numbering import ascending, explode_ranges, number_ranges
 from reelmart.operators.products import combinations
 from reelmart.sources.catalogue import Catalogue
+from reelmart.sources.schemas import NAMES, STAGING_TABLES
 from reelmart.star.dimensions import PERSON_ATTRIBUTES
 from reelmart.star.fact import DATE_KEY, DIRECTOR_KEY, FACT_COLUMNS, GENRE_KEY, MOVIE_KEY, ROLE_KEY
 
@@ -66,29 +67,37 @@ def _counted(rows: DataFrame, name: str, *values: Column | str) -> DataFrame:
     return counted.select("movie_id", F.struct(*counted.columns[1:]).alias(name))
 
 
-def fact_runs(catalogue: Catalogue) -> DataFrame:
-    """The whole fact as runs, numbered without gaps in the order of the rated film's id.
-
-    A run stands for the rows `first_rating_id` to `last_rating_id`. They take each genre key from
-    `first_genre_id` to `last_genre_id` in turn, `copies` times, and agree in every other column.
-    """
+def _axes(catalogue: Catalogue) -> list[DataFrame]:
+    """Each film's ratings, genre key ranges, releases, directors and roles."""
     genre_keys = number_ranges(
         catalogue.genres.groupBy("genre").count(), ascending("genre"), F.col("count"), "first_genre_id", "last_genre_id"
     )
     directing, cast = _credits_with_matches(catalogue)
     person = F.when(F.col("matches").isNotNull(), F.col("name_id"))
     films = catalogue.movies.withColumn("movie_id", F.col("id"))
-    axes = [
+    return [
         _counted(catalogue.ratings, "ratings", F.col("avg_rating").alias("rating")),
         _counted(skew_join(catalogue.genres, genre_keys, "genre", "left"), "genres", "first_genre_id", "last_genre_id"),
         _counted(films, "releases", F.col("id").alias(MOVIE_KEY), F.col("date_published").alias(DATE_KEY)),
         _counted(directing, "directors", person.alias(DIRECTOR_KEY)),
         _counted(cast, "roles", person.alias(ROLE_KEY)),
     ]
-    parts = [axis.schema[1] for axis in axes]
+
+
+def fact_runs(catalogue: Catalogue) -> DataFrame:
+    """The whole fact as runs, numbered without gaps in the order of the rated film's id.
+
+    A run stands for the rows `first_rating_id` to `last_rating_id`. They take each genre key from
+    `first_genre_id` to `last_genre_id` in turn, `copies` times, and agree in every other column.
+    """
+    about_films = [catalogue[table] for table in STAGING_TABLES if table != NAMES]
+    film_ids = union_all(rows.select(rows[0].alias("movie_id")) for rows in about_films)
+    combined = combinations("movie_id", _axes(catalogue), sources=film_ids)
+
+    parts = combined.schema.fields[1:]
     values = [f"{part.name}.{field}" for part in parts for field in part.dataType.names if field != "copies"]
     copies = math.prod(_at_least_one(f"{part.name}.copies") for part in parts)
-    runs = combinations("movie_id", axes).select("movie_id", *values, copies.alias("copies"))
+    runs = combined.select("movie_id", *values, copies.alias("copies"))
     identity = runs.columns[:-1]
     length = F.col("copies") * F.coalesce(F.col("last_genre_id") - F.col("first_genre_id") + 1, F.lit(1))
     return number_ranges(runs, ascending(*identity), length, "first_rating_id", "last_rating_id").drop("movie_id")

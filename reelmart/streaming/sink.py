@@ -32,14 +32,13 @@ class Pace:
     """
 
     interval: str | None = None
-    max_batch_bytes: int = 2**40
+    max_batch_bytes: int | None = None
     state_partitions: int | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         # Spark would otherwise ignore a late file that is a week older than the newest one.
-        return spark.readStream.options(
-            maxBytesPerTrigger=self.max_batch_bytes, recursiveFileLookup=True, maxFileAge="36500d"
-        )
+        reader = spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
+        return reader.option("maxBytesPerTrigger", self.max_batch_bytes) if self.max_batch_bytes else reader
 
 
 @contextmanager

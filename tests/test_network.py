@@ -6,6 +6,7 @@ from itertools import product
 
 import pytest
 
+from reelmart import session
 from reelmart.analytics import facts
 from reelmart.network import partners, reach, similar_films, sql
 from reelmart.operators import graph
@@ -86,7 +87,9 @@ def test_nobody_has_a_distance_without_a_director(spark, tmp_path):
     assert_rows(reach.degrees_of_separation(Catalogue.read(spark, data)), [("p1", None), ("p2", None)])
 
 
-def test_salting_busy_nodes_changes_no_score(spark, crowded_data):
-    catalogue = Catalogue.read(spark, crowded_data)
-    memberships = facts.credits(catalogue.directing, catalogue.cast).toDF("group", "member")
-    assert_rows(graph.pagerank(memberships, 20, list_length=3), sql_rows(crowded_data, sql.PEOPLE_INFLUENCE))
+def test_salting_a_hot_person_changes_no_score(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "LEAST_ROWS_PER_TASK", 1)
+    cast = [(f"m{film}", person, None) for film in range(60) for person in ("hot", f"p{film % 7}", f"m{film // 9}")]
+    data = write_tables(tmp_path, {"role_mapping_staging": cast})
+    memberships = facts.credits(Catalogue.read(spark, data).cast).toDF("group", "member")
+    assert_rows(graph.pagerank(memberships, 20, list_length=2), sql_rows(data, sql.PEOPLE_INFLUENCE))

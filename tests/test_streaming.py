@@ -99,6 +99,19 @@ def test_a_late_person_change_does_not_overwrite_a_newer_one(spark, warehouse, l
     assert_rows(directors, [("p1", "Newer", None, 1), ("p2", "Older", 150, 3)])
 
 
+def test_a_film_keeps_the_country_of_its_first_delivery_across_batches(spark, warehouse, land):
+    def film(movie_id, country):
+        return (movie_id, None, None, None, None, country, None, None, None)
+
+    staged = spark.createDataFrame([film("m1", "A"), film("m1", "A"), film(None, None)], SCHEMAS["movies_staging"])
+    for number, delivered in enumerate([film("m2", "B"), film("m2", "A"), film("m1", "B"), film("m3", "B")]):
+        inbox = land("movie_updates", change(number, timedelta(0), *delivered))
+    one_file_per_batch = deliveries.follow_countries(warehouse, staged, inbox, Pace(max_batch_bytes=1))
+    one_file_per_batch.awaitTermination()
+    assert one_file_per_batch.lastProgress["batchId"] == 3
+    assert_rows(deliveries.country_ranking(warehouse), [("B", 2, 2, 1), ("A", 1, 0, 2), (None, 1, 0, 3)])
+
+
 def test_early_ratings_match_in_either_order_up_to_the_last_microsecond(warehouse, land):
     week, tick = timedelta(days=7), timedelta(microseconds=1)
     announcement = change(1, timedelta(0), "m1", *[None] * 8)
