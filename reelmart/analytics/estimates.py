@@ -24,7 +24,8 @@ def cast_reach(catalogue: Catalogue) -> DataFrame:
     """The estimated number of different performers per genre and year, and over all years where that is null."""
     years = facts.films(catalogue.movies).select("movie_id", "release_year").dropna()
     credits = catalogue.cast.where(F.col("name_id").isNotNull())
-    performers = skew_join(credits, facts.per_genre(catalogue.genres, years), "movie_id")
+    # The hint keeps the work spread by credits; the planner would misjudge the film side as the larger one.
+    performers = skew_join(credits, facts.per_genre(catalogue.genres, years).hint("merge"), "movie_id")
     # Ids are hashed because the sketch would skip an empty one.
     yearly = performers.groupBy("genre", "release_year").agg(
         F.theta_sketch_agg(F.xxhash64("name_id"), SKETCH_BITS).alias("sketch")
