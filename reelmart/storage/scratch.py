@@ -26,15 +26,20 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder that lasts until the enclosing `scratch_scope` ends, or else until the application does."""
+def application_folder(spark: SparkSession) -> str:
+    """This application's own part of the shared folder, which is removed when the application ends."""
     shared = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)
     if owner not in _application_roots:
         root = OwnFolder(spark, shared, "reelmart")
         root.remove_at_exit()
         _application_roots[owner] = root.path
-    folder = OwnFolder(spark, _application_roots[owner], label)
+    return _application_roots[owner]
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder that lasts until the enclosing `scratch_scope` ends, or else until the application does."""
+    folder = OwnFolder(spark, application_folder(spark), label)
     if (made := _scope.get()) is not None:
         made.append(folder)
     return folder.path

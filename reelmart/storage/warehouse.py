@@ -123,7 +123,7 @@ class Warehouse:
         }
         for name in dropped:
             self._unregister(name)
-        files.create_text(self.spark, manifest_path, json.dumps(manifest))
+        files.create_file(self.spark, manifest_path, json.dumps(manifest).encode())
         self._version += 1
         self.tables, self.notes = published, manifest["notes"]
         for name, snapshot in changed.items():
