@@ -4,18 +4,39 @@ The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_
 (vec_id, embedding).
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.llm.chunk_dedup import remove_repeated_passages
+from reelmart.llm.compression_classifier import CompressionClassifier
+from reelmart.llm.language_id import LanguageIdentifier
 from reelmart.llm.mixing import mix_sources
+from reelmart.llm.packing import SEQUENCE_LENGTH, pack_pieces
 from reelmart.llm.quality_rules import REPEATED_PASSAGES, TOO_SHORT, apply_quality_rules
 from reelmart.llm.secret_scan import BASE_RULES, find_secrets
+from reelmart.llm.simhash import near_duplicate_groups
+from reelmart.llm.threshold_search import quantize, top_k_search
+from reelmart.llm.tokenizing import cut_into_pieces
+
+GOOD_SCORE = 0.7
+TOKENIZER_FILE = "byte_bpe_50k.json"
+END_ID = 0
+QUERY_STRIDE = 50
+NEIGHBOURS = 5
+VECTOR_SCALE = 256
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _in_fold(remainder: int, folds: int) -> Column:
+    """Whether the checksum of a document's id leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(remainder)
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as kind:start:end, with counts and a digest of those that the base rules find."""
 
@@ -47,6 +68,62 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, learned from the labels of the three quarters not `held_out`."""
+    docs, held_out = read_table(spark, data_dir), _in_fold(2, 4)
+    classifier = CompressionClassifier.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= GOOD_SCORE).cast("int")
+    return classifier.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, learned from the three quarters that are not `held_out`."""
+    docs, held_out = read_table(spark, data_dir), _in_fold(2, 4)
+    predicted = LanguageIdentifier.fit(docs.where(~held_out)).predict(docs)
+    columns = [F.col("language.lang").alias("lang_pred"), "language.score", "language.ambiguous"]
+    return predicted.select("doc_id", held_out.alias("held_out"), *columns)
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint in hexadecimal, and the smallest id among its near duplicates and theirs."""
+    groups = near_duplicate_groups(read_table(spark, data_dir))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the passages that stand earlier in the corpus, and what was removed."""
+    lengths = F.transform("removed_spans", lambda span: (span.end - span.start).cast("long"))
+    places = F.transform("removed_spans", lambda span: F.concat_ws(":", span.start, span.end))
+    return remove_repeated_passages(read_table(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        (F.size("removed_spans") > 0).alias("has_repeats"),
+        F.aggregate(lengths, F.lit(0).cast("long"), lambda total, more: total + more).alias("removed_chars"),
+        F.array_join(places, ",").alias("removed_spans"),
+        "text",
+    )
+
+
+def packing_layout(docs: DataFrame) -> DataFrame:
+    """Where each piece of the documents lies in the training sequences, with a checksum in place of its token ids.
+
+    The tokenizer is looked for in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    pieces = cut_into_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), SEQUENCE_LENGTH, END_ID)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `packing_layout` of all documents."""
+    return packing_layout(read_table(spark, data_dir))
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """One epoch of the corpus in random order, with each source's share in proportion to the root of its size."""
     return mix_sources(read_table(spark, data_dir))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product after quantizing."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantize(F.col("embedding"), VECTOR_SCALE).alias("vector"))
+    return top_k_search(vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), vectors, NEIGHBOURS)
