@@ -22,7 +22,7 @@ from reelmart.storage.scratch import materialize, scratch_scope
 
 GOOD, BAD = 1, 0
 
-DICTIONARY_BYTES = 64 * 2**10
+DICTIONARY_BYTES = 2**20
 COMPRESSION_LEVEL = 6
 CALIBRATION_FOLDS = 4
 # Added to a text's length, so that one saved byte says little about a tiny text.
