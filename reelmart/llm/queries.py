@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.chunk_dedup import remove_repeated_passages
 from reelmart.llm.compression_classifier import CompressionClassifier
+from reelmart.llm.katz import fit_and_score
 from reelmart.llm.language_id import LanguageIdentifier
 from reelmart.llm.mixing import mix_sources
 from reelmart.llm.packing import SEQUENCE_LENGTH, pack_pieces
@@ -19,6 +20,7 @@ from reelmart.llm.secret_scan import BASE_RULES, find_secrets
 from reelmart.llm.simhash import near_duplicate_groups
 from reelmart.llm.threshold_search import quantize, top_k_search
 from reelmart.llm.tokenizing import cut_into_pieces
+from reelmart.storage.scratch import scratch_folder
 
 GOOD_SCORE = 0.7
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -55,6 +57,20 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of the four fifths that are not `held_out`."""
+    model, scores = fit_and_score(read_table(spark, data_dir), ~_in_fold(1, 5), scratch_folder(spark, "katz_model"))
+    return scores.select(
+        "doc_id",
+        (~F.col("learned")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.word_counts.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures and verdict; `base_failed` marks those that are too short or repeat themselves."""
     base_rules = F.array(F.lit(TOO_SHORT.name), F.lit(REPEATED_PASSAGES.name))
