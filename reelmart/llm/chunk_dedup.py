@@ -1,7 +1,7 @@
 """Removing repeated passages by content-defined chunking.
 
-A gear hash rolls over each text (Xia et al., "FastCDC", 2016), and the text is cut wherever the hash is lower than at
-all places nearby (Bjørner, Blass and Gurevich, 2010). A cut thus depends only on the bytes around it, so a passage
+A gear hash rolls over each text (Xia et al., "FastCDC", 2016), and the text is cut wherever no place nearby has a
+lower hash (Bjørner, Blass and Gurevich, 2010). A cut thus depends only on the bytes around it, so a passage
 falls into the same chunks wherever it stands and whatever is inserted before it. Only the chunks' digests are
 shuffled. A chunk that an earlier place in the corpus holds too is a repeat, and long runs of repeats are removed.
 """
@@ -51,6 +51,15 @@ def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _spaced_out(cuts: np.ndarray, radius: int) -> list[int]:
+    """In periodic text the lowest hash recurs every few bytes. Of such cuts, only those a radius apart are kept."""
+    kept = []
+    for cut in cuts.tolist():
+        if not kept or cut - kept[-1] > radius:
+            kept.append(cut)
+    return kept
+
+
 def cut_points(text: bytes, radius: int = RADIUS) -> np.ndarray:
     """The byte offsets at which chunks start, and the text's end. Where there are words, cuts fall before one."""
     data = np.frombuffer(text, np.uint8)
@@ -58,8 +67,8 @@ def cut_points(text: bytes, radius: int = RADIUS) -> np.ndarray:
     rank += _INSIDE_CHARACTER * (data[1:] >> 6 == 0b10)
     rim = np.full(radius, _INSIDE_CHARACTER)
     nearby = _window_minima(np.concatenate([rim, rank, rim]), radius)
-    is_cut = (rank < nearby[: len(rank)]) & (rank <= nearby[radius + 1 :]) & (rank < _INSIDE_CHARACTER)
-    return np.concatenate([[0], np.flatnonzero(is_cut) + 1, [len(text)]]) if text else np.zeros(1, np.int64)
+    is_cut = (rank <= nearby[: len(rank)]) & (rank <= nearby[radius + 1 :]) & (rank < _INSIDE_CHARACTER)
+    return np.array([0, *_spaced_out(np.flatnonzero(is_cut) + 1, radius), len(text)] if text else [0])
 
 
 def _chunk_texts(texts: pa.Array, radius: int) -> pa.Array:
