@@ -57,20 +57,26 @@ def _finer_masks(mask: int, max_distance: int) -> list[int]:
     return [mask + sum(chosen) for chosen in combinations(blocks, count - max_distance)]
 
 
+def _into_buckets(members: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
+    """Each `fingerprint` once per finer `mask`, with the bits under it as `key`. `masks` are those of the members."""
+    if masks == [0]:
+        refined = members.select("fingerprint", F.explode(F.lit(_finer_masks(0, max_distance))).alias("finer"))
+    else:
+        steps = [{"mask": mask, "finer": finer} for mask in masks for finer in _finer_masks(mask, max_distance)]
+        finer_masks = F.broadcast(members.sparkSession.createDataFrame(pa.Table.from_pylist(steps)))
+        refined = members.join(finer_masks, "mask").select("fingerprint", "finer").distinct()
+    key = F.col("fingerprint").bitwiseAND(F.col("finer"))
+    return refined.select("fingerprint", F.col("finer").alias("mask"), key.alias("key"))
+
+
 def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, max_bucket: int = MAX_BUCKET) -> DataFrame:
     """Every two distinct values of `fingerprint` that differ in at most `max_distance` bits, as `low` and `high`."""
-    spark, bucket = fingerprints.sparkSession, ["mask", "key"]
+    bucket = ["mask", "key"]
     # A fuller bucket has more than `max_distance` free bits, so it can always be cut again.
     crowded = F.col("count") > max(max_bucket, 2**max_distance)
     members, masks, settled = fingerprints.select("fingerprint", F.lit(0).alias("mask")).distinct(), [0], []
     while masks:
-        steps = [{"mask": mask, "finer": finer} for mask in masks for finer in _finer_masks(mask, max_distance)]
-        refined = members.join(F.broadcast(spark.createDataFrame(pa.Table.from_pylist(steps))), "mask")
-        keyed = refined.select("fingerprint", "finer", F.col("fingerprint").bitwiseAND(F.col("finer")))
-        keyed = keyed.toDF("fingerprint", *bucket)
-        if settled:
-            # Different masks can be refined into the same one.
-            keyed = keyed.distinct()
+        keyed = _into_buckets(members, masks, max_distance)
         shared = keyed.groupBy(bucket).count().where(F.col("count") > 1)
         sized = materialize(skew_join(keyed, shared, bucket), "simhash_buckets")
         settled.append(sized.where(~crowded).select(*bucket, "fingerprint"))
