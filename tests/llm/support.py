@@ -48,7 +48,7 @@ def lowered_words(text: str | None) -> list[str]:
 
 def prose(seed: int, length: int) -> str:
     """Text of invented words among English stop words, which passes the quality rules from 20 words on."""
-    rng = random.Random(seed)
+    rng = random.Random(str(seed))
 
     def word(place: int) -> str:
         syllables = rng.choices(["mor", "til", "un", "ris", "ko", "lin", "sut", "wen", "poy", "zi", "gru", "hon"], k=3)
