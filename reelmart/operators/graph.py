@@ -5,9 +5,11 @@ and back, so each step costs one row per membership however large a group is. Pr
 shared scratch folder, so a lost executor costs only the steps since the last write.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import skew_join
@@ -15,26 +17,13 @@ from reelmart.session import side_by_side, task_count
 from reelmart.storage.parquet import Snapshot, counting
 from reelmart.storage.scratch import materialize, write_scratch
 
-# Once this few rows are left, no key among them can be too large for a window.
-FEW_ROWS = 100_000
-# Hops in one query once few rows are left, when starting queries is the main cost.
-HOPS_AT_ONCE = 4
-
 # Steps of PageRank between two writes of the scores.
 STEPS_AT_ONCE = 4
-# About the most neighbours in one row of PageRank's adjacency lists. A busier node is salted over several.
+# About the most neighbours in one row of the adjacency lists. A busier node is salted over several.
 LIST_LENGTH = 1_000
 
 
-def _with_least(rows: DataFrame, name: str, value: Column, per: str, few_rows: bool) -> DataFrame:
-    """Set a column to the least value among the rows of the same group, or of the same member."""
-    if few_rows:
-        return rows.withColumn(name, F.min(value).over(Window.partitionBy(per)))
-    least = rows.where(value.isNotNull()).groupBy(per).agg(F.min(value).alias(name))
-    return skew_join(rows.drop(name), least, per, "left")
-
-
-def connected_components(memberships: DataFrame, few_rows: int = FEW_ROWS) -> DataFrame:
+def connected_components(memberships: DataFrame) -> DataFrame:
     """Each `member` with a `component` label that it shares with exactly the members that it is connected to.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): in each pass every member and group merges into
@@ -44,16 +33,14 @@ def connected_components(memberships: DataFrame, few_rows: int = FEW_ROWS) -> Da
     graph = write_scratch(memberships, "graph")
     merges = []
     while graph.row_count or not merges:
-        few = graph.row_count <= few_rows
         # The first pass goes by id: early ids tend to be the well-connected ones, which absorb the most.
         lot = F.xxhash64(F.lit(str(len(merges))), "member") if merges else F.lit(0)
-        rows = graph.read(spark).withColumn("parent", F.struct(lot, "member"))
-        for _ in range(HOPS_AT_ONCE if few else 1):
-            rows = _with_least(rows, "group_parent", F.col("parent"), "group", few)
-            rows = _with_least(rows, "parent", F.col("group_parent"), "member", few)
-        named = rows.select("member", "parent.member", "group_parent.member").toDF("member", "parent", "group_parent")
-        merged = materialize(named.distinct(), "merges")
-        merges.append(merged.where(F.col("parent") == F.col("group_parent")).select("member", "parent"))
+        rows = graph.read(spark)
+        firsts = rows.groupBy("group").agg(F.min(F.struct(lot, "member")).alias("group_parent"))
+        near = materialize(skew_join(rows, firsts, "group").select("member", "group_parent").distinct(), "neighbours")
+        parents = near.groupBy("member").agg(F.min("group_parent")["member"].alias("parent"))
+        merges.append(materialize(parents, "merges"))
+        merged = skew_join(near.withColumn("group_parent", F.col("group_parent.member")), merges[-1], "member")
         # Where a member and its group went to different parents, those two are still to be joined.
         ends = F.explode(F.array("parent", "group_parent"))
         apart = merged.where(F.col("parent") != F.col("group_parent")).select("parent", ends)
@@ -67,33 +54,6 @@ def connected_components(memberships: DataFrame, few_rows: int = FEW_ROWS) -> Da
     return roots.toDF("member", "component")
 
 
-def distances(memberships: DataFrame, sources: DataFrame, few_rows: int = FEW_ROWS) -> DataFrame:
-    """Each `member` with the least number of shared groups that lead to it from `sources`; null if none do.
-
-    A breadth-first search. A group is taken out once it has been `entered`, so the long thin chains that need
-    the most hops are followed on a nearly empty table.
-    """
-    spark = memberships.sparkSession
-    unvisited = F.col("entered").isNull()
-    start = skew_join(memberships, sources.select("member", F.lit(0).cast("long").alias("distance")), "member", "left")
-    rows = start.withColumn("entered", F.lit(None).cast("long"))
-    steps: list[Snapshot] = []
-    while True:
-        rows, left_over = counting(rows.select("group", "member", "distance", "entered"), unvisited)
-        rows, frontier = counting(rows, unvisited & F.col("distance").isNotNull())
-        steps.append(write_scratch(rows, "search"))
-        if not frontier():
-            break
-        few = left_over() <= few_rows
-        rows = steps[-1].read(spark).where(unvisited)
-        for _ in range(HOPS_AT_ONCE if few else 1):
-            rows = _with_least(rows, "entered", F.col("distance"), "group", few)
-            rows = _with_least(rows, "arrival", F.col("entered") + 1, "member", few)
-            rows = rows.withColumn("distance", F.coalesce("distance", "arrival"))
-    searched = reduce(Snapshot.plus, steps).read(spark).where(~unvisited).unionByName(steps[-1].read(spark))
-    return searched.groupBy("member").agg(F.min("distance").alias("distance"))
-
-
 class _Side:
     """The members or the groups of a graph, with adjacency lists that are partitioned once and then stay put."""
 
@@ -116,13 +76,50 @@ class _Side:
             .persist()
         )
 
+    def _along_edges(self, nodes: DataFrame, *carried: str) -> DataFrame:
+        """One row per edge of some distinct nodes, with the neighbour. Only the nodes are shuffled."""
+        if "salt" in self.keys:
+            nodes = nodes if "degree" in nodes.columns else nodes.join(self.degrees, self.node)
+            nodes = nodes.withColumn("salt", F.explode(F.sequence(F.lit(0), self.salts - 1)))
+        met = self.lists.join(nodes.hint("shuffle_hash"), self.keys)
+        return met.select(F.explode("neighbours").alias(self.neighbour), *carried)
+
+    def neighbours(self, nodes: DataFrame) -> DataFrame:
+        return self._along_edges(nodes).distinct()
+
     def send(self, scores: DataFrame) -> DataFrame:
         """One row per edge, with the neighbour and the `share` of the node's score that it receives."""
-        shares = scores.withColumn("share", F.col("score") / F.col("degree"))
-        if "salt" in self.keys:
-            shares = shares.withColumn("salt", F.explode(F.sequence(F.lit(0), self.salts - 1)))
-        sent = self.lists.join(shares.hint("shuffle_hash"), self.keys)
-        return sent.select(F.explode("neighbours").alias(self.neighbour), "share")
+        return self._along_edges(scores.withColumn("share", F.col("score") / F.col("degree")), "share")
+
+
+@contextmanager
+def _both_sides(memberships: DataFrame, list_length: int) -> Iterator[tuple[_Side, _Side]]:
+    spark = memberships.sparkSession
+    side = partial(_Side, write_scratch(memberships, "graph"), spark, list_length=list_length)
+    sides = {"members": partial(side, "member", "group"), "groups": partial(side, "group", "member")}
+    members, groups = side_by_side(spark, sides).values()
+    try:
+        yield members, groups
+    finally:
+        members.lists.unpersist()
+        groups.lists.unpersist()
+
+
+def distances(memberships: DataFrame, sources: DataFrame, list_length: int = LIST_LENGTH) -> DataFrame:
+    """Each `member` with the least number of shared groups that lead to it from `sources`; null if none do.
+
+    A breadth-first search. The graph is stored once; each hop shuffles its frontier and writes those newly reached.
+    """
+    spark = memberships.sparkSession
+    layers: list[Snapshot] = []
+    with _both_sides(memberships, list_length) as (members, groups):
+        reached = sources.select("member").distinct()
+        while not layers or layers[-1].row_count:
+            layers.append(write_scratch(reached.withColumn("distance", F.lit(len(layers)).cast("long")), "frontier"))
+            near = groups.neighbours(members.neighbours(layers[-1].read(spark)))
+            # Links go both ways, so a neighbour that is not new lies in one of the last two layers.
+            reached = near.join(reduce(Snapshot.plus, layers[-2:]).read(spark), "member", "left_anti")
+    return members.degrees.select("member").join(reduce(Snapshot.plus, layers).read(spark), "member", "left")
 
 
 def pagerank(
@@ -133,22 +130,14 @@ def pagerank(
     Members hear only from groups and groups only from members. The members' last scores therefore depend
     on just one side per iteration, and the other half of the work is left out. Only scores are shuffled.
     """
-    spark = memberships.sparkSession
-    side = partial(_Side, write_scratch(memberships, "graph"), spark, list_length=list_length)
-    sides = {"members": partial(side, "member", "group"), "groups": partial(side, "group", "member")}
-    members, groups = side_by_side(spark, sides).values()
-    nodes = max(members.size + groups.size, 1)
-    score = ((1 - damping) / nodes + damping * F.sum("share")).alias("score")
-
-    sender, receiver = (groups, members) if iterations % 2 else (members, groups)
-    scores = sender.degrees.withColumn("score", F.lit(1 / nodes))
-    try:
+    with _both_sides(memberships, list_length) as (members, groups):
+        nodes = max(members.size + groups.size, 1)
+        score = ((1 - damping) / nodes + damping * F.sum("share")).alias("score")
+        sender, receiver = (groups, members) if iterations % 2 else (members, groups)
+        scores = sender.degrees.withColumn("score", F.lit(1 / nodes))
         for step in range(1, iterations + 1):
             scores = sender.send(scores).groupBy(receiver.node).agg(F.count("*").alias("degree"), score)
             if step % STEPS_AT_ONCE == 0 or step == iterations:
                 scores = materialize(scores, "scores")
             sender, receiver = receiver, sender
-    finally:
-        members.lists.unpersist()
-        groups.lists.unpersist()
     return scores

@@ -11,6 +11,7 @@ from reelmart.analytics import facts
 from reelmart.network import partners, reach, similar_films, sql
 from reelmart.operators import graph
 from reelmart.sources.catalogue import Catalogue
+from reelmart.storage.scratch import write_scratch
 from tests.support import assert_matches_sql, assert_rows, rows_of, sql_rows, write_tables
 
 
@@ -69,19 +70,36 @@ def test_long_chains_form_one_component_each(spark, tmp_path):
     assert_rows(reach.circles(Catalogue.read(spark, data)), [*expected, ("z", "z", 1)])
 
 
-def test_graph_algorithms_on_their_paths_for_large_tables(spark):
+def test_distances_and_components_of_a_small_graph(spark):
     pairs = [(f"g{link}", f"p{link + end}") for link in (0, 1, 2, 7) for end in (0, 1)]
     memberships = spark.createDataFrame([*pairs, ("p9", "p9")], "group string, member string")
     start = spark.createDataFrame([("p1",)], "member string")
     distances = {"p0": 1, "p1": 0, "p2": 1, "p3": 2, "p7": None, "p8": None, "p9": None}
-    assert_rows(graph.distances(memberships, start, few_rows=0), distances.items())
+    assert_rows(graph.distances(memberships, start), distances.items())
 
     components = {}
-    for member, label in rows_of(graph.connected_components(memberships, few_rows=0)):
+    for member, label in rows_of(graph.connected_components(memberships)):
         components.setdefault(label, []).append(member)
     assert sorted(map(sorted, components.values())) == [["p0", "p1", "p2", "p3"], ["p7", "p8"], ["p9"]]
 
 
+def test_a_search_writes_each_reached_person_once_and_the_unreachable_never(spark, monkeypatch):
+    chain = spark.range(24).selectExpr("concat('g', id div 2) AS group", "concat('p', (id + 1) div 2) AS member")
+    crowd = spark.range(3_000).selectExpr("'g11' AS group", "concat('extra', id) AS member")
+    unreachable = spark.range(2_000).selectExpr("concat('far', id div 4)", "concat('stranger', id)")
+    written = []
+
+    def recording(rows, label):
+        written.append((label, (snapshot := write_scratch(rows, label)).row_count))
+        return snapshot
+
+    monkeypatch.setattr(graph, "write_scratch", recording)
+    found = graph.distances(chain.union(crowd).union(unreachable), chain.where("member = 'p0'"))
+    assert_rows(found.groupBy("distance").count(), [*[(hop, 1) for hop in range(12)], (12, 3_001), (None, 2_000)])
+    assert [label for label, _ in written[:3]] == ["graph", "degrees", "degrees"]
+    assert [rows for _, rows in written[3:]] == [*[1] * 12, 3_001, 0]
+
+
 def test_nobody_has_a_distance_without_a_director(spark, tmp_path):
     data = write_tables(tmp_path, {"role_mapping_staging": [("m1", "p1", None), ("m1", "p2", None)]})
     assert_rows(reach.degrees_of_separation(Catalogue.read(spark, data)), [("p1", None), ("p2", None)])
