@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +27,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(target).toString()
 
 
+def literal_pattern(uri: str) -> str:
+    """A path pattern that matches just the file with this percent-encoded address."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     system, target = _locate(spark, path)
     system.mkdirs(target)
@@ -81,8 +87,9 @@ class OwnFolder:
         self._spark = spark
         self.path = f"{parent.rstrip('/')}/{unique_name(label)}"
 
-    def remove(self) -> None:
-        system, target = _locate(self._spark, self.path)
+    def remove(self, child: str = "") -> None:
+        """Remove the folder, or just one `child` of it."""
+        system, target = _locate(self._spark, f"{self.path}/{child}")
         system.delete(target, True)
 
     def remove_at_exit(self) -> None:

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelmart.storage import files
+
 
 def counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, Callable[[], int]]:
     """The same rows, and a function that tells, once they are written, how many of them met a condition."""
@@ -14,13 +16,26 @@ def counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, Callable[[]
     return rows.observe(observation, F.count_if(condition).alias("rows")), lambda: observation.get["rows"]
 
 
+def part_of(key: Column | str, parts: int) -> Column:
+    """A key's part. The hash is not the one that shuffles use, which would give each part to just a few tasks."""
+    return F.pmod(F.xxhash64(key), F.lit(parts))
+
+
+def part_name(part: int) -> str:
+    return f"part={part}"
+
+
 @dataclass(frozen=True)
 class Snapshot:
-    """The content of a table at one time. Appending adds a folder and leaves the others as they are."""
+    """The content of a table at one time. Appending adds a folder and leaves the others as they are.
+
+    A table with a `part_key` has one folder for each value of `part_of` that column, in order.
+    """
 
     folders: tuple[str, ...]
     schema: StructType
     row_count: int
+    part_key: str | None = None
 
     @classmethod
     def write(cls, rows: DataFrame, folder: str) -> "Snapshot":
@@ -28,6 +43,13 @@ class Snapshot:
         counted.write.parquet(folder)
         return cls((folder,), rows.schema.toNullable(), row_count())
 
+    @classmethod
+    def write_parts(cls, rows: DataFrame, folder: str, part_key: str, parts: int) -> "Snapshot":
+        counted, row_count = counting(rows, F.lit(True))
+        counted.withColumn("part", part_of(part_key, parts)).write.partitionBy("part").parquet(folder)
+        folders = tuple(files.make_folder(rows.sparkSession, f"{folder}/{part_name(part)}") for part in range(parts))
+        return cls(folders, rows.schema.toNullable(), row_count(), part_key)
+
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(self.schema).parquet(*self.folders)
 
@@ -37,8 +59,8 @@ class Snapshot:
         return Snapshot(self.folders + added.folders, self.schema, self.row_count + added.row_count)
 
     def to_json(self) -> dict:
-        return {"folders": self.folders, "schema": self.schema.jsonValue(), "row_count": self.row_count}
+        return {**vars(self), "schema": self.schema.jsonValue()}
 
     @classmethod
     def from_json(cls, entry: dict) -> "Snapshot":
-        return cls(tuple(entry["folders"]), StructType.fromJson(entry["schema"]), entry["row_count"])
+        return cls(**entry | {"folders": tuple(entry["folders"]), "schema": StructType.fromJson(entry["schema"])})

@@ -8,8 +8,10 @@ A database takes one writing job at a time.
 
 import json
 import re
-from collections.abc import Iterable, Mapping
-from dataclasses import replace
+import time
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, replace
+from datetime import timedelta
 from functools import partial
 from urllib.parse import unquote
 
@@ -17,11 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.session import side_by_side
 from reelmart.storage import files
-from reelmart.storage.parquet import Snapshot
+from reelmart.storage.parquet import Snapshot, part_name, part_of
 from reelmart.storage.scratch import scratch_folder
 
 # Folders per table before appends are merged, which keeps its path short enough for any catalog.
 MAX_FOLDERS = 32
+# Parts of a table whose rows are overwritten by key. A change rewrites only the parts that hold its keys.
+PARTS = 16
+
+# The table folders that this run of the program has made, and their parts, each with the way to remove it.
+# Nothing else is ever removed, whatever a manifest or a caller names.
+_made_in_this_run: dict[str, Callable[[], None]] = {}
 
 
 class WarehouseError(RuntimeError):
@@ -42,27 +50,39 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+@dataclass(frozen=True)
+class CleanUp:
+    """The expired folders that a clean-up `removed`, and those that it `left` because another run made them."""
+
+    removed: list[str]
+    left: list[str]
+
+
 class Warehouse:
-    """Opens a database, creating it if need be. `location` defaults to the catalog's warehouse folder."""
+    """Opens a database, creating it if need be. `location` defaults to the catalog's warehouse folder.
 
-    def __init__(self, spark: SparkSession, database: str, location: str | None = None):
-        self.spark = spark
-        self.database = _identifier(database)
+    With `read_only`, neither the catalog nor the folder is touched, so a reader cannot disturb a job that is writing.
+    """
+
+    def __init__(self, spark: SparkSession, database: str, location: str | None = None, read_only: bool = False):
+        self.spark, self.database, self._read_only = spark, _identifier(database), read_only
         wanted = location and files.qualified(spark, location)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}" + (f" LOCATION {_literal(wanted)}" if wanted else ""))
-        self.location = unquote(spark.catalog.getDatabase(database).locationUri)
+        if not read_only:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}" + (f" LOCATION {_literal(wanted)}" if wanted else ""))
+        self.location = wanted if read_only and wanted else unquote(spark.catalog.getDatabase(database).locationUri)
         if wanted and wanted != self.location:
             raise WarehouseError(f"Database {database} already lies at {self.location}, not at {wanted}.")
 
         self.tables: dict[str, Snapshot] = {}
         self.notes: dict[str, object] = {}
-        self._written: list[files.OwnFolder] = []
+        self._written: set[str] = set()
         newest = files.last_match(spark, f"{self.location}/_manifests/*.json")
         self._version = int(newest.removesuffix(".json")) if newest else 0
         if self._version:
-            manifest = json.loads(files.read_text(spark, self._manifest_path(self._version)))
+            manifest = self._manifest(self._version)
             self.tables = {name: Snapshot.from_json(entry) for name, entry in manifest["tables"].items()}
             self.notes = manifest["notes"]
+        if not read_only:
             for name, snapshot in self.tables.items():
                 self._register(name, snapshot)
 
@@ -80,21 +100,50 @@ class Warehouse:
         """A table as it is published now; the DataFrame is not affected when the table is replaced."""
         return self.snapshot(name).read(self.spark)
 
-    def write(self, name: str, rows: DataFrame) -> Snapshot:
-        """Store rows for a table without showing them to readers yet."""
+    def write(self, name: str, rows: DataFrame, part_key: str | None = None, parts: int = PARTS) -> Snapshot:
+        """Store rows for a table without showing them to readers yet; with a `part_key`, in parts to be `rewritten`."""
+        if part_key:
+            return Snapshot.write_parts(rows, self.new_folder(name, parts), part_key, parts)
         return Snapshot.write(rows, self.new_folder(name))
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, Snapshot]:
         return side_by_side(self.spark, {name: partial(self.write, name, rows) for name, rows in tables.items()})
 
-    def new_folder(self, name: str) -> str:
+    def new_folder(self, name: str, parts: int = 0) -> str:
+        self._refuse_readers()
         folder = files.OwnFolder(self.spark, self.location, _identifier(name))
-        self._written.append(folder)
+        self._written.add(folder.path)
+        _made_in_this_run[folder.path] = folder.remove
+        for child in map(part_name, range(parts)):
+            _made_in_this_run[f"{folder.path}/{child}"] = partial(folder.remove, child)
         return folder.path
 
+    def rewritten(self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> Snapshot:
+        """What a table would hold after a `change` to the rows of some `keys`, whose one column is the table's key.
+
+        Only the parts that hold those keys are read, passed to `change` and written again; without keys, none is.
+        A table that is not yet stored in parts is rewritten whole, into parts.
+        """
+        table, (key,) = self.snapshot(name), keys.columns
+        parts = len(table.folders)
+        touched = {part for (part,) in keys.select(part_of(key, parts)).distinct().collect()}
+        if not touched:
+            return table
+        if table.part_key != key:
+            return self.write(name, change(self.read(name)), key)
+        stored = replace(table, folders=[table.folders[part] for part in touched]).read(self.spark)
+        written = self.write(name, change(stored), key, parts)
+        kept_rows = table.row_count - stored.count() if len(touched) < parts else 0
+        folders = tuple((written if part in touched else table).folders[part] for part in range(parts))
+        return replace(written, folders=folders, row_count=kept_rows + written.row_count)
+
     def appended(self, name: str, added: Snapshot) -> Snapshot:
         """What a table would hold with more rows. Only when additions pile up are the recent ones rewritten."""
-        table = self.tables[name].plus(added) if name in self.tables else added
+        if name not in self.tables:
+            return added
+        if not added.row_count:
+            self.release([added])
+        table = self.tables[name].plus(added)
         if len(table.folders) <= MAX_FOLDERS:
             return table
         older, recent = table.folders[: MAX_FOLDERS // 2], table.folders[MAX_FOLDERS // 2 :]
@@ -108,6 +157,7 @@ class Warehouse:
         notes: Mapping[str, object] | None = None,
     ) -> None:
         """Create or replace `tables`, drop others if they exist and record a job's `notes`, as one commit."""
+        self._refuse_readers()
         manifest_path = self._manifest_path(self._version + 1)
         if files.exists(self.spark, manifest_path):
             raise WarehouseError(f"Database {self.database} was changed by another job since this one opened it.")
@@ -120,6 +170,7 @@ class Warehouse:
         manifest = {
             "tables": {name: snapshot.to_json() for name, snapshot in published.items()},
             "notes": {**self.notes, **(notes or {})},
+            "published_at": time.time(),
         }
         for name in dropped:
             self._unregister(name)
@@ -130,29 +181,77 @@ class Warehouse:
             self._register(name, snapshot)
         self.release(dropped.values())
 
-    def save(self, name: str, rows: DataFrame, overwrite: bool = False) -> DataFrame:
+    def save(self, name: str, rows: DataFrame, overwrite: bool = False, part_key: str | None = None) -> DataFrame:
         """Create a table from a query and return what it holds."""
         if name in self.tables and not overwrite:
             raise TableExistsError(f"{self._qualified(name)} exists; ask for overwrite to replace it.")
-        self.publish({name: self.write(name, rows)})
+        self.publish({name: self.write(name, rows, part_key)})
         return self.read(name)
 
     def drop(self, names: Iterable[str]) -> None:
         self.publish({}, drop=names)
 
     def release(self, snapshots: Iterable[Snapshot]) -> None:
-        """Free the files of unpublished snapshots, if this run wrote them. Those of earlier runs stay."""
-        unwanted = [path for snapshot in snapshots for path in snapshot.folders]
-        for folder in list(self._written):
-            if files.holds_any(folder.path, unwanted) and not self._in_use(folder.path):
-                folder.remove()
-                self._written.remove(folder)
+        """Free the files of unpublished snapshots at once, if this job wrote them. Others wait for `clean_up`."""
+        own = [path for snapshot in snapshots for path in snapshot.folders if self._table_folder(path) in self._written]
+        self._remove(self._unneeded(own))
+
+    def expired_folders(self, retention: timedelta) -> list[str]:
+        """The folders of tables and parts that this database dropped or replaced at least `retention` ago."""
+        retired_at: dict[str, float] = {}
+        named: set[str] = set()
+        for manifest in map(self._manifest, range(1, self._version + 1)):
+            retired_at |= dict.fromkeys(named, manifest.get("published_at", 0))
+            named = {path for table in manifest["tables"].values() for path in table["folders"]}
+        deadline = time.time() - retention.total_seconds()
+        recent = [path for path, moment in retired_at.items() if moment > deadline]
+        expired = self._unneeded([path for path in retired_at if files.holds_any(self.location, [path])], spare=recent)
+        return [path for path in expired if files.exists(self.spark, path)]
+
+    def clean_up(self, retention: timedelta) -> CleanUp:
+        """Remove the `expired_folders` that this run of the program made, and name those of other runs.
+
+        The library never deletes a path that it only read somewhere, so these are left to the storage's own tools.
+        """
+        self._refuse_readers()
+        expired = self.expired_folders(retention)
+        left = [path for path in expired if path not in _made_in_this_run]
+        return CleanUp(self._remove(expired), left)
 
     def unused_folders(self) -> list[str]:
         """Replaced versions and the leavings of stopped runs, which can go once nothing reads or writes them."""
         folders = files.list_folder(self.spark, self.location)
         return [path for path in folders if files.has_unique_name(path) and not self._in_use(path)]
 
+    def _table_folder(self, path: str) -> str:
+        """The folder of the one write that a path belongs to."""
+        return f"{self.location}/{path.removeprefix(f'{self.location}/').partition('/')[0]}"
+
+    def _unneeded(self, paths: Iterable[str], spare: Iterable[str] = ()) -> list[str]:
+        """For each path that is neither published nor spared, its whole table folder if the same holds for that."""
+
+        def is_free(folder: str) -> bool:
+            return not self._in_use(folder) and not files.holds_any(folder, spare)
+
+        free = filter(is_free, paths)
+        return sorted({whole if is_free(whole := self._table_folder(path)) else path for path in free})
+
+    @staticmethod
+    def _remove(paths: list[str]) -> list[str]:
+        own = [path for path in paths if path in _made_in_this_run]
+        for path in own:
+            _made_in_this_run[path]()
+            for inner in [made for made in list(_made_in_this_run) if files.holds_any(path, [made])]:
+                del _made_in_this_run[inner]
+        return own
+
+    def _refuse_readers(self) -> None:
+        if self._read_only:
+            raise WarehouseError(f"Database {self.database} was opened for reading only.")
+
+    def _manifest(self, version: int) -> dict:
+        return json.loads(files.read_text(self.spark, self._manifest_path(version)))
+
     def _in_use(self, folder: str) -> bool:
         return any(files.holds_any(folder, snapshot.folders) for snapshot in self.tables.values())
 

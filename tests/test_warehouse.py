@@ -1,3 +1,4 @@
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -6,7 +7,7 @@ import pytest
 
 from reelmart.storage import warehouse as warehouse_module
 from reelmart.storage.scratch import scratch_scope, shared_folder, write_scratch
-from reelmart.storage.warehouse import TableExistsError, Warehouse, WarehouseError
+from reelmart.storage.warehouse import PARTS, CleanUp, TableExistsError, Warehouse, WarehouseError
 from tests.support import assert_rows
 
 
@@ -76,6 +77,54 @@ def test_dropping_frees_only_the_files_of_this_run(spark, warehouse):
     assert later_run.unused_folders() == list(snapshots["earlier"].folders)
 
 
+def test_a_clean_up_frees_what_has_expired_and_nothing_else(spark, warehouse):
+    warehouse.save("replaced", spark.range(1))
+    warehouse.save("dropped", spark.range(1))
+    old, pending = dict(warehouse.tables), warehouse.write("unpublished", spark.range(1))
+    foreign = Path(urlparse(warehouse.location).path) / "dropped_0123456789abcdef"
+    foreign.mkdir()
+    later_job = Warehouse(spark, warehouse.database)
+    later_job.save("replaced", spark.range(2), overwrite=True)
+    later_job.drop(["dropped"])
+
+    cleaner = Warehouse(spark, warehouse.database)
+    assert cleaner.clean_up(timedelta(hours=1)) == CleanUp([], [])
+    assert cleaner.clean_up(timedelta(0)) == CleanUp(sorted(table.folders[0] for table in old.values()), [])
+    assert cleaner.clean_up(timedelta(0)) == CleanUp([], [])
+    assert not any(map(on_disk, old.values())) and on_disk(pending) and foreign.exists()
+    assert by_name(warehouse, "replaced").count() == 2
+
+
+def test_a_clean_up_only_names_the_folders_of_other_runs(spark, warehouse, monkeypatch):
+    warehouse.save("numbers", spark.range(1))
+    old = warehouse.tables["numbers"]
+    warehouse.save("numbers", spark.range(2), overwrite=True)
+    monkeypatch.setattr(warehouse_module, "_made_in_this_run", {})
+    assert Warehouse(spark, warehouse.database).clean_up(timedelta(0)) == CleanUp([], list(old.folders))
+    assert on_disk(old)
+
+
+def test_a_change_rewrites_only_the_parts_of_its_keys(spark, warehouse):
+    warehouse.save("numbers", spark.range(200), part_key="id")
+    before = warehouse.tables["numbers"]
+    assert warehouse.rewritten("numbers", spark.range(0), lambda _: 1 / 0) == before
+    after = warehouse.rewritten("numbers", spark.range(7, 8), lambda stored: stored.where("id <> 7"))
+    warehouse.publish({"numbers": after})
+    assert_rows(by_name(warehouse, "numbers"), [(number,) for number in range(200) if number != 7])
+    assert after.row_count == 199 and len(set(after.folders) & set(before.folders)) == PARTS - 1
+    assert warehouse.clean_up(timedelta(0)).removed == list(set(before.folders) - set(after.folders))
+    assert Warehouse(spark, warehouse.database).read("numbers").count() == 199
+
+
+def test_a_reader_leaves_the_catalog_alone(spark, warehouse):
+    warehouse.save("numbers", spark.range(3))
+    reader = Warehouse(spark, f"{warehouse.database}_reader", warehouse.location, read_only=True)
+    assert reader.read("numbers").count() == 3
+    assert not spark.catalog.databaseExists(reader.database)
+    with pytest.raises(WarehouseError, match="reading only"):
+        reader.drop(["numbers"])
+
+
 def test_a_foreign_table_is_neither_replaced_nor_dropped(spark, warehouse):
     spark.range(3).write.saveAsTable(f"{warehouse.database}.theirs")
     with pytest.raises(TableExistsError):
