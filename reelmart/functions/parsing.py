@@ -28,14 +28,18 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), inside).when(field != "", field)
 
 
+def is_well_quoted(line: Column) -> Column:
+    """Whether every quoted field of a line closes just before a comma or the line's end."""
+    return line.rlike(rf"\A(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*+\z")
+
+
 def split_csv_line(line: Column) -> Column:
     """The texts of a line's fields, or null if a quote is unclosed or has text after it.
 
     An empty field is null, whereas a pair of quotes is empty text.
     """
-    well_quoted = line.rlike(rf"\A(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*+\z")
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"))
-    return F.transform(F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, fields), _unquote)
+    return F.transform(F.when(~line.contains('"'), F.split(line, ",")).when(is_well_quoted(line), fields), _unquote)
 
 
 def ends_inside_quotes(line: Column) -> Column:
@@ -43,6 +47,11 @@ def ends_inside_quotes(line: Column) -> Column:
     return line.contains('"') & line.rlike(rf"\A(?:(?:{_CSV_FIELD}),)*+{_OPENED_FIELD}\z")
 
 
+def percent_decoded(text: Column) -> Column:
+    """A part of a path with its %XX escapes undone. Unlike in a web form, a plus sign stands for itself."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def null_if_token(text: Column, tokens: tuple[str, ...]) -> Column:
     return F.when(~text.isin(*tokens), text) if tokens else text
 

@@ -25,6 +25,11 @@ def ascending(*columns: str) -> list[Column]:
     return [F.asc_nulls_last(column) for column in columns]
 
 
+def row_in_partition() -> Column:
+    """Each row's place in its partition, from 0, which is what the low 33 bits of this id count."""
+    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+
+
 def in_order(rows: DataFrame, order_by: Order) -> DataFrame:
     """The rows as sorted slices, which stay the same however often they are read or a task is retried."""
     return checkpoint(rows.orderBy(*order_by))
@@ -49,10 +54,8 @@ def number_in_order(
     With `expand`, which turns each row into `length` rows without moving them, those rows are numbered instead.
     """
     offsets = _slice_offsets(ordered, F.lit(1) if length is None else length, after + 1)
-    # The low 33 bits of this id count the rows of one partition.
-    position = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
     rows = expand(ordered) if expand else ordered
-    return rows.select((offsets[F.spark_partition_id()] + position).alias(name), "*")
+    return rows.select((offsets[F.spark_partition_id()] + row_in_partition()).alias(name), "*")
 
 
 def number_rows(rows: DataFrame, order_by: Order, name: str, after: int = 0) -> DataFrame:

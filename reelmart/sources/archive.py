@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.sources.schemas import STAGING_TABLES
-
 # Lines per restored part, so that no task has to write a whole large file.
 PART_LINES = 1_000_000
 
@@ -19,8 +17,7 @@ def restore_uploads(archive: DataFrame, folder: str, part_lines: int = PART_LINE
     opens_part = F.row_number().over(Window.partitionBy(*part).orderBy(not_header, "line_no")) == 1
     text = F.concat(F.when(opens_part & not_header, "\n").otherwise(""), "line_text")
     (
-        archive.where(F.col("file_name").isin([table.file_name for table in STAGING_TABLES]))
-        .withColumn("part", F.floor(F.col("line_no") / part_lines))
+        archive.withColumn("part", F.floor(F.col("line_no") / part_lines))
         .withColumn("value", text)
         .sortWithinPartitions(*part, not_header, "line_no")
         .select(*part, "value")

@@ -5,22 +5,29 @@ for the header. Files are therefore read as text, which splits across tasks, and
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.parsing import null_if_token, parse_as, split_csv_line
+from reelmart.functions.parsing import null_if_token, parse_as, percent_decoded, split_csv_line
+from reelmart.operators.numbering import row_in_partition
+from reelmart.session import task_count
 from reelmart.sources.multiline import whole_records
 from reelmart.sources.schemas import NULL_TOKENS, STAGING_TABLES, Field, TableSpec
 from reelmart.storage import files
+from reelmart.storage.warehouse import WarehouseError
 
 # What can be wrong with a field. A line is rejected for the first of these that any of its fields has.
 FIELD_PROBLEMS = ("missing", "bad_type", "too_long")
 
-_FILE_NAMES = "|".join(re.escape(table.file_name) for table in STAGING_TABLES)
-_UPLOAD = rf"/(?:upload_id=)?([^/]+)/(?:file_name=)?(?:{_FILE_NAMES})(?:/|\z)"
+FILE_NAMES = "|".join(re.escape(table.file_name) for table in STAGING_TABLES)
+_ORIGIN = rf"/(?:upload_id=)?([^/]+)/(?:file_name=)?({FILE_NAMES})(?:\.gz)?(?:/|\z)"
+
+
+class MissingFilesError(WarehouseError):
+    """No upload holds a file that a load needs, so the load would have emptied its table."""
 
 
 @dataclass(frozen=True)
@@ -39,70 +46,85 @@ class CsvFormat:
         return cls(skip_header=True, null_tokens=table.null_tokens)
 
 
+DEFAULT_FORMAT = CsvFormat(null_tokens=NULL_TOKENS)
+
+
 @dataclass(frozen=True)
 class CsvSource:
     """A folder and its default format. A load that brings its own format replaces the default entirely.
 
-    Files lie in the folder itself or in one subfolder per upload. A large file may be a folder of parts,
-    each with its own header.
+    Files lie in the folder itself or in one subfolder per upload, and may be gzipped as `<name>.gz`. A large file
+    may be a folder of parts, each with its own header. A table that has no file at all is an error, unless
+    `allow_missing` says that it is meant to be empty.
     """
 
     spark: SparkSession
     folder: str
-    default_format: CsvFormat = CsvFormat(null_tokens=NULL_TOKENS)
+    default_format: CsvFormat = DEFAULT_FORMAT
+    allow_missing: bool = False
 
     def pattern(self, tables: Iterable[TableSpec]) -> str:
-        places = [f"{parent}{table.file_name}" for table in tables for parent in ("", "*/", "*/file_name=")]
-        return f"{self.folder}/{{{','.join(places)}}}"
+        layouts = ("{}", "{}.gz", "*/{}", "*/{}.gz", "*/file_name={}")
+        return f"{self.folder}/{{{','.join(layout.format(table.file_name) for table in tables for layout in layouts)}}}"
+
+    def present(self, tables: Collection[TableSpec]) -> list[TableSpec]:
+        """Those of some tables that have a file. Unless that is allowed, the absence of any other is refused."""
+        found = [table for table in tables if files.exists(self.spark, self.pattern([table]))]
+        if (absent := [table.file_name for table in tables if table not in found]) and not self.allow_missing:
+            raise MissingFilesError(f"No upload in {self.folder} holds {', '.join(absent)}.")
+        return found
+
+    def read_all(self, formats: Mapping[TableSpec, CsvFormat | None]) -> dict[TableSpec, DataFrame]:
+        """What `read` gives for each of some tables."""
+        found = self.present(formats)
+        return {
+            table: read_files(self.spark, [self.pattern([table])] * (table in found), table, own or self.default_format)
+            for table, own in formats.items()
+        }
 
     def read(self, table: TableSpec, csv_format: CsvFormat | None = None) -> DataFrame:
         """Every line of a table's files: its typed columns, `path`, `line_text`, `is_data` and `reason`.
 
         `is_data` is false for headers and empty lines. A rejected line has a `reason` and no values.
         """
-        csv_format = csv_format or self.default_format
-        pattern = self.pattern([table])
-        reader = self.spark.read.option("recursiveFileLookup", True)
-        if not files.exists(self.spark, pattern):
-            lines = self.spark.sql("SELECT '' AS path, '' AS line_text, false AS is_first LIMIT 0")
-        elif csv_format.multiline:
-            lines = whole_records(located(reader.text(pattern, lineSep="\n")))
-        else:
-            lines = mark_first_lines(located(reader.text(pattern)))
-        return parse_lines(lines, table, csv_format)
-
-
-def located(text: DataFrame) -> DataFrame:
-    """The lines of a batch or streaming text source, with the file and the split of it that each came from."""
-    return text.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
-    )
+        return self.read_all({table: csv_format})[table]
 
 
-def file_name() -> Column:
-    """Which of the six files a line's path names. It avoids patterns, since a stream asks this of every line."""
-    folders = F.concat(F.replace("path", F.lit("/file_name="), F.lit("/")), F.lit("/"))
-    names = [F.when(folders.contains(f"/{table.file_name}/"), table.file_name) for table in STAGING_TABLES]
-    return F.coalesce(*names).alias("file_name")
+def read_files(spark: SparkSession, patterns: list[str], table: TableSpec, csv_format: CsvFormat) -> DataFrame:
+    """The rows that `CsvSource.read` describes, from the files that match some path patterns."""
+    if csv_format.multiline:
+        return parse_lines(whole_records(read_lines(spark, patterns, lineSep="\n")), table, csv_format)
+    return parse_lines(read_lines(spark, patterns).drop("split_start", "position"), table, csv_format)
 
 
-def origin() -> list[Column]:
-    """The `upload`, which is the name of the folder that holds the file, and the `file_name` of a line's path."""
-    upload = F.replace(F.regexp_extract("path", _UPLOAD, 1), F.lit("+"), F.lit("%2B"))
-    return [F.url_decode(upload).alias("upload"), file_name()]
+def _with_one_split_per_partition(spark: SparkSession) -> SparkSession:
+    """A copy of the session in which opening a file counts as filling a partition, so that no two share one."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    session.conf.set("spark.sql.files.openCostInBytes", session.conf.get("spark.sql.files.maxPartitionBytes"))
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    return session
 
 
-def mark_first_lines(lines: DataFrame) -> DataFrame:
-    """Say of each `located` line whether it `is_first` in its file.
+def read_lines(spark: SparkSession, patterns: list[str], **options: str) -> DataFrame:
+    """Each line's `path` and `line_text`, its `position` in the split at `split_start`, and whether it `is_first`.
 
-    The window never holds more than one split, however large the file, and is optimised away if no header is skipped.
+    Every split is scanned as a partition of its own, so counting a partition's rows finds the first line of each
+    file in one pass and without a shuffle. Small splits are then joined into tasks of a useful size.
     """
-    place = F.row_number().over(Window.partitionBy("split_start", "path").orderBy("position"))
-    is_first = (F.col("split_start") == 0) & (place == 1)
-    ordered = lines.withColumn("position", F.monotonically_increasing_id())
-    return ordered.select("path", "line_text", is_first.alias("is_first"))
+    lines = spark.sql("SELECT '' AS path, 0L AS split_start, 0L AS position, '' AS line_text LIMIT 0")
+    if patterns:
+        text = _with_one_split_per_partition(spark).read.text(patterns, recursiveFileLookup=True, **options)
+        lines = lines.union(text.select("_metadata.file_path", "_metadata.file_block_start", row_in_partition(), "value"))
+    is_first = (F.col("split_start") == 0) & (F.col("position") == 0)
+    return lines.withColumn("is_first", is_first).coalesce(task_count(spark))
+
+
+def origin() -> list[Column]:
+    """The `upload`, which is the name of the folder that holds the file, and the plain `file_name` of a line's path."""
+    upload, name = (F.regexp_extract("path", _ORIGIN, group) for group in (1, 2))
+    return [percent_decoded(upload).alias("upload"), name.alias("file_name")]
 
 
 def split_fields(lines: DataFrame, table: TableSpec) -> DataFrame:
@@ -132,11 +154,17 @@ def _with_values(fields: DataFrame, table: TableSpec, csv_format: CsvFormat) ->
 
 
 def parse_lines(lines: DataFrame, table: TableSpec, csv_format: CsvFormat) -> DataFrame:
-    """Turn marked lines into the rows that `CsvSource.read` describes. The first line is a header whatever it holds."""
+    """Add a table's typed columns, `is_data` and `reason` to lines. One that `is_first` is a header whatever it holds.
+
+    A line that is marked as a `fragment` of a record with broken quoting is rejected however it looks by itself.
+    """
     is_data = F.col("line_text") != ""
     if csv_format.skip_header:
         is_data &= ~F.col("is_first")
-    fields = split_fields(lines.select("path", "line_text", is_data.alias("is_data")), table)
+    fields = split_fields(lines.withColumn("is_data", is_data).drop("is_first"), table)
+    if "fragment" in lines.columns:
+        fields = fields.withColumn("reason", F.when(F.col("fragment"), "quoting").otherwise(F.col("reason")))
+        fields = fields.drop("fragment")
     problems = F.array(*[_problem(field, csv_format) for field in table.fields])
     reason = F.coalesce("reason", *[F.when(F.array_contains("_problems", name), name) for name in FIELD_PROBLEMS])
     checked = _with_values(fields, table, csv_format).withColumn("_problems", problems).withColumn("reason", reason)

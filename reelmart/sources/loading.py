@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from reelmart.operators.joins import skew_join, union_all
 from reelmart.session import side_by_side
-from reelmart.sources.csv_source import CsvFormat, CsvSource, origin
+from reelmart.sources.csv_source import DEFAULT_FORMAT, CsvFormat, CsvSource, origin, parse_lines
 from reelmart.sources.schemas import STAGING_TABLES, TableSpec
 from reelmart.storage import files
 from reelmart.storage.parquet import Snapshot, counting
@@ -20,6 +20,7 @@ from reelmart.storage.warehouse import Warehouse, WarehouseError
 
 QUARANTINE = "quarantine"
 LOAD_REPORT = "load_report"
+LOADED_FILES = "loaded_files"
 
 _REJECTED_LINE = StructType([StructField(name, StringType()) for name in ("path", "line_text", "reason")])
 
@@ -36,6 +37,11 @@ class BadLineError(WarehouseError):
     """A strict load met a line that it cannot accept, and has published nothing."""
 
 
+def is_streamed(warehouse: Warehouse) -> bool:
+    """Whether a stream fills the staging tables. It reads no file twice, so rows taken from them would stay lost."""
+    return LOADED_FILES in warehouse.tables
+
+
 def upload_formats(tables: Iterable[TableSpec] = STAGING_TABLES, multiline: bool = False) -> dict[TableSpec, CsvFormat]:
     return {table: replace(CsvFormat.of_upload(table), multiline=multiline) for table in tables}
 
@@ -111,8 +117,7 @@ def write_uploads(
     """The tables that `load_uploads` would publish, for a job that commits them together with its own state."""
     if not files.exists(warehouse.spark, source.folder):
         raise WarehouseError(f"The source folder {source.folder} does not exist.")
-    formats = formats or upload_formats()
-    lines = {table: source.read(table, csv_format) for table, csv_format in formats.items()}
+    lines = source.read_all(formats or upload_formats())
     if on_bad_line == OnBadLine.REFUSE_FILE:
         with scratch_scope():
             return write_whole_files(warehouse, lines)
@@ -137,8 +142,37 @@ def load_uploads(
     `formats` names the tables to load; a format of None stands for the source's default. Without it, all
     six tables are loaded in their usual upload formats.
     """
+    if is_streamed(warehouse):
+        raise WarehouseError(f"A stream fills the staging tables of {warehouse.database}; load into another database.")
     written = write_uploads(source, warehouse, formats, on_bad_line)
     if formats and QUARANTINE in warehouse.tables:
         others = warehouse.read(QUARANTINE).where(~F.col("file_name").isin([table.file_name for table in formats]))
         written[QUARANTINE] = written[QUARANTINE].plus(warehouse.write(QUARANTINE, others))
     warehouse.publish(written)
+
+
+def recover_quarantined_lines(warehouse: Warehouse, csv_format: CsvFormat = DEFAULT_FORMAT) -> dict[TableSpec, int]:
+    """Judge every quarantined line again in another format, move those that pass to staging and count them.
+
+    Staging and quarantine change in one commit, so a run that stops or is repeated loses and doubles nothing.
+    Lines with broken quoting stay, since no format mends that and they may be fragments of a longer record.
+    """
+    quarantine = warehouse.read(QUARANTINE)
+    lines = quarantine.withColumns({"is_first": F.lit(False), "fragment": F.col("reason") == "quoting"}).drop("reason")
+    # Without its staging table, which a build has dropped, a line would have no place to go.
+    staged = [table for table in STAGING_TABLES if table.name in warehouse.tables]
+    if not staged:
+        raise WarehouseError(f"Database {warehouse.database} has no staging tables to add lines to.")
+    judged = {
+        table: parse_lines(lines.where(F.col("file_name") == table.file_name), table, csv_format) for table in staged
+    }
+    passes = F.col("reason").isNull()
+    left = [rows.where(~passes).select(quarantine.columns) for rows in judged.values()]
+    left.append(quarantine.where(~F.col("file_name").isin([table.file_name for table in staged])))
+    recovered = {table.name: rows.where(passes).select(table.columns) for table, rows in judged.items()}
+    written = warehouse.write_all({**recovered, QUARANTINE: union_all(left)})
+    if written[QUARANTINE].row_count < warehouse.snapshot(QUARANTINE).row_count:
+        grown = {name: warehouse.appended(name, written[name]) for name in recovered}
+        warehouse.publish({**grown, QUARANTINE: written[QUARANTINE]})
+    warehouse.release(written.values())
+    return {table: written[table.name].row_count for table in staged}

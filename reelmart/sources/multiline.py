@@ -9,8 +9,8 @@ Spark's own multi-line reader cannot split a file, and it rewrites the line endi
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from reelmart.functions.parsing import ends_inside_quotes
-from reelmart.operators.joins import skew_join
+from reelmart.functions.parsing import ends_inside_quotes, is_well_quoted
+from reelmart.operators.joins import flag_matches, skew_join
 from reelmart.storage.scratch import materialize
 
 _SPLIT = ["split_start", "path"]
@@ -40,8 +40,7 @@ def _both_cases(lines: DataFrame) -> DataFrame:
     order = Window.partitionBy(_SPLIT).orderBy("position")
     is_open = F.array(ends_inside_quotes(text), ends_inside_quotes(F.concat(F.lit('"'), text)))
     ended = [F.count_if(~F.col("open")[case]).over(order.rowsBetween(Window.unboundedPreceding, 0)) for case in _CASES]
-    lines = lines.withColumns({"position": F.monotonically_increasing_id(), "open": is_open})
-    return _chained(lines, order).withColumns(
+    return _chained(lines.withColumn("open", is_open), order).withColumns(
         {
             "was_open": F.coalesce(F.lag("open").over(order), F.lit([False, True])),
             "ended": F.array(*ended),
@@ -63,8 +62,16 @@ def _split_starts(lines: DataFrame) -> DataFrame:
     return splits.select(*_SPLIT, "case", before.alias("records_before"))
 
 
+def _without_return(text: Column | str) -> Column:
+    return F.regexp_replace(text, r"\r\z", "")
+
+
 def whole_records(lines: DataFrame) -> DataFrame:
-    """The `path`, `line_text` and `is_first` of each record, from lines that were cut at line feeds only."""
+    """The `path`, `line_text` and `is_first` of each record, from lines that were cut at line feeds only.
+
+    A stray quote opens a record that runs to the next quote or to the end of the file. Only a record whose last line
+    closes it properly is therefore put together, at any length. The lines of any other come singly, as a `fragment`.
+    """
     lines = materialize(_both_cases(lines), "lines")
     ends_record = ~_actual("open")
     placed = skew_join(lines, materialize(_split_starts(lines), "splits"), _SPLIT).withColumns(
@@ -73,8 +80,19 @@ def whole_records(lines: DataFrame) -> DataFrame:
             "is_whole": ends_record & ~_actual("was_open"),
         }
     )
-    pieces = F.sort_array(F.collect_list(F.struct("split_start", "position", "line_text")))["line_text"]
-    rejoined = placed.where(~F.col("is_whole")).groupBy("path", "record").agg(F.array_join(pieces, "\n"))
-    records = placed.where("is_whole").select("path", "record", "line_text").union(rejoined)
-    without_return = F.regexp_replace("line_text", r"\r\z", "").alias("line_text")
-    return records.select("path", without_return, (F.col("record") == 0).alias("is_first"))
+    closes_properly = ends_record & is_well_quoted(F.concat(F.lit('"'), _without_return("line_text")))
+    pieces = placed.where(~F.col("is_whole"))
+    pieces = flag_matches(pieces, pieces.where(closes_properly).select("path", "record"), "sound")
+    in_order = F.sort_array(F.collect_list(F.struct("split_start", "position", "line_text")))["line_text"]
+    rejoined = (
+        pieces.where("sound")
+        .groupBy("path", "record")
+        .agg(F.array_join(in_order, "\n").alias("line_text"), F.bool_or("is_first").alias("is_first"))
+    )
+
+    def finished(rows: DataFrame, fragment: bool = False) -> DataFrame:
+        text = _without_return("line_text").alias("line_text")
+        return rows.select("path", text, "is_first", F.lit(fragment).alias("fragment"))
+
+    fragments = finished(pieces.where(~F.col("sound")), fragment=True)
+    return finished(placed.where("is_whole")).union(finished(rejoined)).union(fragments)

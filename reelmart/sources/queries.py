@@ -5,21 +5,29 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.operators.joins import union_all
 from reelmart.sources.archive import restore_uploads
 from reelmart.sources.catalogue import read_table
 from reelmart.sources.csv_source import CsvFormat, CsvSource
-from reelmart.sources.loading import LOAD_REPORT, QUARANTINE, OnBadLine, load_uploads, upload_formats
+from reelmart.sources.loading import (
+    LOAD_REPORT,
+    QUARANTINE,
+    OnBadLine,
+    load_uploads,
+    recover_quarantined_lines,
+    upload_formats,
+)
 from reelmart.sources.schemas import CAST, DIRECTING, GENRES, MOVIES, NAMES, RATINGS, STAGING_TABLES, TableSpec
 from reelmart.storage.scratch import scratch_folder
 from reelmart.storage.warehouse import Warehouse
 
 
 def restored_source(spark: SparkSession, data_dir: str, tables=STAGING_TABLES) -> CsvSource:
-    """A scratch source folder with the archived files of some tables."""
+    """A scratch source folder with the archived files of some tables. An archive need not have any."""
     wanted = F.col("file_name").isin([table.file_name for table in tables])
     folder = scratch_folder(spark, "uploads")
     restore_uploads(read_table(spark, data_dir, "csv_lines").where(wanted), folder)
-    return CsvSource(spark, folder)
+    return CsvSource(spark, folder, allow_missing=True)
 
 
 def replay_load(
@@ -85,3 +93,26 @@ def load_strict_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_movies_default_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the films in the source folder's default format, which has null tokens and skips no header."""
     return replay_load(spark, data_dir, {MOVIES: None}).read(MOVIES.name)
+
+
+def retry_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage all six tables, retry the rejected lines in the default format, and count what each table gained."""
+    loaded = replay_load(spark, data_dir, upload_formats())
+    retried = Warehouse(spark, loaded.database)
+    recover_quarantined_lines(retried)
+
+    def counts(table: TableSpec) -> DataFrame:
+        before = F.lit(loaded.snapshot(table.name).row_count).cast("long")
+        nulls = sum(F.count_if(F.col(name).isNull()) for name in table.columns)
+        rejected = retried.read(QUARANTINE).where(F.col("file_name") == table.file_name).agg(F.count("*"))
+        after = retried.read(table.name).agg(F.count("*").alias("rows_after"), nulls.alias("null_fields"))
+        return after.select(
+            F.lit(table.file_name).alias("file_name"),
+            before.alias("rows_before"),
+            (F.col("rows_after") - before).alias("rows_recovered"),
+            "rows_after",
+            rejected.scalar().alias("still_rejected"),
+            "null_fields",
+        )
+
+    return union_all(map(counts, STAGING_TABLES))

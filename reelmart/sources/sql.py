@@ -104,6 +104,18 @@ SELECT csv_lines.upload_id, csv_lines.file_name, if(count(reason) = 0, 'loaded',
 FROM csv_lines SEMI JOIN declared USING (file_name) LEFT JOIN verdicts USING (line_id) GROUP BY 1, 2
 """
 
+RETRY_QUARANTINE = f"""
+WITH first_try AS ({_checked()} FROM verdicts), second_try AS ({_checked(has_tokens="true")} FROM verdicts),
+outcomes AS (
+    SELECT a.file_name, a.reason IS NULL AS loaded, loaded OR b.reason IS NULL AS staged, if(loaded, a.f, b.f) AS fields
+    FROM first_try a JOIN second_try b USING (line_id)
+)
+SELECT file_name, count(*) FILTER (loaded) AS rows_before, count(*) FILTER (staged AND NOT loaded) AS rows_recovered,
+    count(*) FILTER (staged) AS rows_after, count(*) FILTER (NOT staged) AS still_rejected,
+    coalesce(sum(len(fields) - list_count(fields)) FILTER (staged), 0)::BIGINT AS null_fields
+FROM (SELECT DISTINCT file_name FROM ({_DECLARED})) LEFT JOIN outcomes USING (file_name) GROUP BY 1
+"""
+
 FAILING_CSV_FIELDS = f"""
 {_checked()} SELECT line_id, file_name, column_name, problem, field_text FROM findings WHERE problem IS NOT NULL
 """

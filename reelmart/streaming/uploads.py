@@ -5,38 +5,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.operators.joins import union_all
-from reelmart.sources.csv_source import CsvFormat, CsvSource, file_name, located, mark_first_lines, origin, parse_lines
-from reelmart.sources.loading import QUARANTINE, write_accepted_lines
+from reelmart.sources.csv_source import CsvFormat, CsvSource, origin, read_files
+from reelmart.sources.loading import LOADED_FILES, QUARANTINE, is_streamed, write_accepted_lines
 from reelmart.sources.schemas import STAGING_TABLES, TableSpec
+from reelmart.storage import files
 from reelmart.storage.parquet import Snapshot
-from reelmart.storage.scratch import materialize
 from reelmart.storage.warehouse import Warehouse
 from reelmart.streaming.sink import Pace, publish_batches
 
-LOADED_FILES = "loaded_files"
+_FILE_ENTRY = "path string, modificationTime timestamp, length long, content binary"
 
 
 def follow_uploads(warehouse: Warehouse, source_folder: str, pace: Pace = Pace()) -> StreamingQuery:
-    """Append each new file's lines to the six staging tables or the quarantine, by the rules of the batch load."""
+    """Append each new file's lines to the six staging tables or the quarantine, by the rules of the batch load.
+
+    The stream carries only the names of new files. Their lines go from the files straight into the tables.
+    """
     spark = warehouse.spark
 
     def write_batch(batch: DataFrame) -> dict[str, Snapshot]:
-        lines = materialize(mark_first_lines(batch).select("*", file_name()), "lines")
+        new_files = warehouse.write(LOADED_FILES, batch)
+        paths = dict(new_files.read(spark).groupBy("file_name").agg(F.collect_list("path")).collect())
 
         def parsed(table: TableSpec) -> DataFrame:
-            return parse_lines(lines.where(F.col("file_name") == table.file_name), table, CsvFormat.of_upload(table))
+            patterns = [files.literal_pattern(path) for path in paths.get(table.file_name, [])]
+            return read_files(spark, patterns, table, CsvFormat.of_upload(table))
 
         added = write_accepted_lines(warehouse, {table: parsed(table) for table in STAGING_TABLES})
-        added[LOADED_FILES] = warehouse.write(LOADED_FILES, lines.where("is_first").select(*origin(), "path"))
-        return {name: warehouse.appended(name, snapshot) for name, snapshot in added.items()}
+        return {name: warehouse.appended(name, rows) for name, rows in {**added, LOADED_FILES: new_files}.items()}
 
-    text = pace.reader(spark).text(CsvSource(spark, source_folder).pattern(STAGING_TABLES))
-    return publish_batches(located(text), warehouse, "uploads", write_batch, pace)
+    reader = pace.reader(spark).format("binaryFile").schema(_FILE_ENTRY)
+    entries = reader.load(CsvSource(spark, source_folder).pattern(STAGING_TABLES))
+    landed = entries.select(F.col("_metadata.file_path").alias("path")).select(*origin(), "path")
+    return publish_batches(landed, warehouse, "uploads", write_batch, pace)
 
 
 def upload_totals(warehouse: Warehouse) -> DataFrame:
     """Files, loaded rows, distinct rows and rejected lines so far, per kind of file that has arrived."""
-    if LOADED_FILES not in warehouse.tables:
+    if not is_streamed(warehouse):
         counts = "file_count long, rows_loaded long, distinct_rows long, rows_rejected long"
         return warehouse.spark.createDataFrame([], f"file_name string, {counts}")
 

@@ -2,18 +2,29 @@
 
 import gzip
 import random
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelmart.sources.archive import restore_uploads
+from reelmart.sources.arrivals import file_arrivals
 from reelmart.sources.catalogue import SCHEMAS
-from reelmart.sources.csv_source import CsvFormat, CsvSource
-from reelmart.sources.loading import LOAD_REPORT, QUARANTINE, BadLineError, OnBadLine, load_uploads, upload_formats
+from reelmart.sources.csv_source import CsvFormat, CsvSource, MissingFilesError
+from reelmart.sources.loading import (
+    LOAD_REPORT,
+    QUARANTINE,
+    BadLineError,
+    OnBadLine,
+    load_uploads,
+    recover_quarantined_lines,
+    upload_formats,
+)
 from reelmart.sources.schemas import GENRES, MOVIES, NAMES, RATINGS
 from reelmart.storage.warehouse import WarehouseError
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, planned, rows_of
 
 
 @pytest.fixture
@@ -104,7 +115,7 @@ def test_only_the_first_line_of_each_file_is_a_header(source, warehouse):
         "bare/genre.csv": "movie_id,genre\n",
         "packed/genre.csv/part-0.gz": gzip.compress(b"movie_id,genre\nm3,Drama\n"),
     }
-    load_uploads(source(files), warehouse)
+    load_uploads(replace(source(files), allow_missing=True), warehouse)
     assert_rows(warehouse.read(GENRES.name), [("m1", "Drama"), ("a", "b"), ("m2", "Drama"), ("m3", "Drama")])
     assert warehouse.read(MOVIES.name).schema == MOVIES.schema
     assert warehouse.read(MOVIES.name).isEmpty() and warehouse.read(QUARANTINE).isEmpty()
@@ -190,9 +201,80 @@ def test_multiline_records_span_splits_and_keep_the_quoting_rules(source, wareho
     load_uploads(source({"genre.csv": "\n".join(lines)}), warehouse, {GENRES: any_length})
     assert_rows(warehouse.read(GENRES.name), [("m1", '5" tall'), ("m2", long_value), ("m4", "Noir")])
     rejected = warehouse.read(QUARANTINE).select("line_text", "reason")
-    assert_rows(rejected, [(lines[3], "quoting"), (lines[6], "quoting")])
+    assert_rows(rejected, [(line, "quoting") for record in (lines[3], lines[6]) for line in record.split("\n")])
 
 
 def test_a_missing_source_folder_is_not_an_empty_one(spark, warehouse, tmp_path):
     with pytest.raises(WarehouseError, match="does not exist"):
         load_uploads(CsvSource(spark, str(tmp_path / "mistyped")), warehouse)
+
+
+def test_headers_are_found_in_one_scan_without_a_shuffle(source, configure):
+    configure("spark.sql.files.openCostInBytes", "1")
+    uploads = source({f"{upload}/genre.csv": f"a,b\na,b\nm{upload},Noir\n" for upload in range(40)})
+    lines = uploads.read(GENRES, CsvFormat.of_upload(GENRES)).where("is_data").select(GENRES.columns)
+    assert_rows(lines, [row for upload in range(40) for row in [("a", "b"), (f"m{upload}", "Noir")]])
+    assert "Exchange" not in planned(lines) and planned(lines).count("FileScan") == 1
+    assert lines.rdd.getNumPartitions() == 8
+
+
+@pytest.mark.parametrize("last_line", ["m9,Noir", 'm9,"Noir"'])
+def test_a_stray_quote_builds_no_giant_record_and_loses_no_line(source, warehouse, configure, last_line):
+    configure("spark.sql.files.maxPartitionBytes", "512k")
+    lines = ["movie_id,genre", "m1,Drama", 'm2,"stray', *[f"x{number},Drama" for number in range(300_000)], last_line]
+    load_uploads(source({"genre.csv": "\n".join(lines)}), warehouse, upload_formats([GENRES], multiline=True))
+    assert_rows(warehouse.read(GENRES.name), [("m1", "Drama")])
+    rejected = warehouse.read(QUARANTINE).groupBy("reason").agg(F.count("*"), F.max(F.length("line_text")))
+    assert_rows(rejected, [("quoting", 300_002, len("x299999,Drama"))])
+
+
+def test_gzipped_files_load_under_their_plain_name(source, warehouse):
+    packed = gzip.compress(b"movie_id,genre\nm1,Drama\nbad\n")
+    load_uploads(source({"genre.csv.gz": packed, "mon/genre.csv.gz": packed}), warehouse, upload_formats([GENRES]))
+    assert_rows(warehouse.read(GENRES.name), [("m1", "Drama")] * 2)
+    assert_rows(warehouse.read(QUARANTINE), [(name, "genre.csv", "bad", "field_count") for name in ("in box", "mon")])
+
+
+def test_absent_files_are_named_and_nothing_is_loaded(source, warehouse):
+    uploads = source({"genre.csv": "h\nm1,Drama", "Ratings.csv": "h", "mon/names.csv.part": "h"})
+    with pytest.raises(MissingFilesError, match="holds ratings.csv, names.csv"):
+        load_uploads(uploads, warehouse, upload_formats([GENRES, RATINGS, NAMES]))
+    assert not warehouse.tables
+
+
+def test_arrivals_are_reported_per_upload(source):
+    files = {
+        "genre.csv": "h\nm1,Drama\n\nbad\n",
+        "a + b/movie.csv.gz": gzip.compress(b"h\nm1\n"),
+        "a + b/names.csv": "",
+        "a + b/genre.csv/part-0": "h\nm1,Noir",
+        "a + b/genre.csv/part-1": "h\nm2,Noir",
+        "a + b/role_mapping.csv": "only a header\n",
+        "a + b/ratings.csv.part": "h\nm1",
+    }
+    arrivals = file_arrivals(source(files))
+    assert_rows(
+        arrivals.where("upload = 'a + b'").drop("upload"),
+        [
+            ("movie.csv", "arrived", 1),
+            ("names.csv", "empty", 0),
+            ("genre.csv", "arrived", 2),
+            ("role_mapping.csv", "empty", 0),
+            ("ratings.csv.part", "unexpected", 1),
+            ("ratings.csv", "missing", None),
+            ("director_mapping.csv", "missing", None),
+        ],
+    )
+    at_root = arrivals.where("upload = 'in box'").groupBy("status").agg(F.count("*"), F.sum("data_lines"))
+    assert_rows(at_root, [("arrived", 1, 2), ("missing", 5, None)])
+
+
+def test_a_retry_moves_passing_lines_to_staging_once(source, warehouse):
+    files = {"ratings.csv": "h\nNULL,7,1,1\nm2,NULL,1,1\nm2,NULL,1,1\nm3,null,1,1", "names.csv": "h\np1,NULL,,,"}
+    load_uploads(source(files), warehouse, upload_formats([RATINGS, NAMES]))
+    assert recover_quarantined_lines(warehouse) == {RATINGS: 2, NAMES: 0}
+    assert_rows(warehouse.read(RATINGS.name), [("NULL", Decimal("7.0"), 1, 1), *[("m2", None, 1, 1)] * 2])
+    assert_rows(warehouse.read(QUARANTINE).select("line_text"), [("m3,null,1,1",), ("p1,NULL,,,",)])
+    published = dict(warehouse.tables)
+    assert recover_quarantined_lines(warehouse) == {RATINGS: 0, NAMES: 0}
+    assert warehouse.tables == published
