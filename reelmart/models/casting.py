@@ -5,6 +5,8 @@ of films with that circle, plus a share for their popularity with directors at l
 reads one ranked list, and each director's best candidates are found exactly without scoring every pair.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +15,15 @@ from reelmart.functions.measures import millionths
 from reelmart.models.traits import HOLDOUT_YEAR
 from reelmart.operators.joins import null_safe_join, skew_join, union_all
 from reelmart.operators.numbering import explode_ranges, number_rows, top_per_group
+from reelmart.operators.products import spread_join
 from reelmart.sources.catalogue import Catalogue
 from reelmart.storage.scratch import materialize, write_scratch
 
-# Having worked with every director counts as much as this many films with the circle.
+# Having worked with every director counts as much as this many films with the circle. It is the weight that does
+# best in `validate_weights` on the sample catalogue, which looks at no film from the holdout year on.
 POPULARITY_WEIGHT = 10.0
+# The last years before the holdout year, whose new pairs are predicted in order to compare weights.
+VALIDATION_YEARS = 5
 
 _PAIR = ["director_id", "performer_id"]
 
@@ -27,7 +33,7 @@ def _past_pairs(catalogue: Catalogue, holdout_year: int) -> DataFrame:
     past = facts.films(catalogue.movies).where(F.col("year") < holdout_year)
     directed = skew_join(facts.credits(catalogue.directing), past, "movie_id", "left_semi")
     performed = facts.credits(catalogue.cast).toDF("movie_id", "performer_id")
-    meetings = skew_join(performed, directed.toDF("movie_id", "director_id"), "movie_id")
+    meetings = spread_join(performed, materialize(directed.toDF("movie_id", "director_id"), "directed"), "movie_id")
     return meetings.where(F.col("director_id") != F.col("performer_id")).groupBy(_PAIR).agg(F.count("*").alias("films"))
 
 
@@ -56,7 +62,7 @@ def _circles(pairs: DataFrame, troupes: DataFrame, popularity: DataFrame) -> Dat
     return chains.select("director_id", F.least("peer", "peer_of_peer").alias("circle"))
 
 
-def _ranked_lists(pairs: DataFrame, directors: DataFrame, popularity: DataFrame, director_count: int) -> DataFrame:
+def _ranked_lists(pairs: DataFrame, directors: DataFrame, popularity: DataFrame, per_director: float) -> DataFrame:
     """One list per circle, and one under the null circle for the performers that a circle has not met.
 
     All lists are numbered in one sequence, best first within each, so a stretch of a list is a range of `entry`.
@@ -64,7 +70,7 @@ def _ranked_lists(pairs: DataFrame, directors: DataFrame, popularity: DataFrame,
     in_circles = skew_join(pairs, directors, "director_id")
     met = in_circles.groupBy("circle", "performer_id").agg(F.sum("films").alias("films"))
     entries = union_all([skew_join(met, popularity, "performer_id"), popularity])
-    score = F.zeroifnull("films") + F.col("directors") * (POPULARITY_WEIGHT / max(director_count, 1))
+    score = F.zeroifnull("films") + F.col("directors") * per_director
     scored = entries.select("circle", "performer_id", score.alias("score"))
     return number_rows(scored, ["circle", F.desc("score"), "performer_id"], "entry")
 
@@ -81,15 +87,14 @@ def _offers(directors: DataFrame, lists: DataFrame, k: int) -> DataFrame:
     return skew_join(explode_ranges(ranges, "first", "last", "entry"), lists, "entry").select(*_PAIR, "score")
 
 
-def recommended_performers(catalogue: Catalogue, k: int = 10, holdout_year: int = HOLDOUT_YEAR) -> DataFrame:
-    """For each director, the `k` best-scoring performers whom they did not direct before `holdout_year`."""
-    pairs = materialize(_past_pairs(catalogue, holdout_year), "past_pairs")
+def _recommend(pairs: DataFrame, k: int, popularity_weight: float) -> DataFrame:
     troupes = pairs.groupBy("director_id").agg(F.count("*").alias("troupe"))
     popularity = materialize(pairs.groupBy("performer_id").agg(F.count("*").alias("directors")), "popularity")
     stored = write_scratch(_circles(pairs, troupes, popularity).join(troupes, "director_id"), "circles")
     directors = stored.read(pairs.sparkSession)
 
-    offers = _offers(directors, _ranked_lists(pairs, directors, popularity, stored.row_count), k)
+    lists = _ranked_lists(pairs, directors, popularity, popularity_weight / max(stored.row_count, 1))
+    offers = _offers(directors, lists, k)
     candidates = (
         union_all([offers, pairs])
         .groupBy(_PAIR)
@@ -98,3 +103,19 @@ def recommended_performers(catalogue: Catalogue, k: int = 10, holdout_year: int
     )
     best = top_per_group(candidates, ["director_id"], [F.desc("score"), "performer_id"], k)
     return best.select("director_id", "place", "performer_id")
+
+
+def recommended_performers(
+    catalogue: Catalogue, k: int = 10, holdout_year: int = HOLDOUT_YEAR, popularity_weight: float = POPULARITY_WEIGHT
+) -> DataFrame:
+    """For each director, the `k` best-scoring performers whom they did not direct before `holdout_year`."""
+    return _recommend(materialize(_past_pairs(catalogue, holdout_year), "past_pairs"), k, popularity_weight)
+
+
+def validate_weights(
+    catalogue: Catalogue, weights: Sequence[float], k: int = 10, holdout_year: int = HOLDOUT_YEAR
+) -> dict[float, int]:
+    """How many new pairs of the last years before `holdout_year` each popularity weight foresees from earlier films."""
+    earlier = materialize(_past_pairs(catalogue, holdout_year - VALIDATION_YEARS), "past_pairs")
+    later = materialize(_past_pairs(catalogue, holdout_year), "past_pairs")
+    return {weight: _recommend(earlier, k, weight).join(later, _PAIR, "left_semi").count() for weight in weights}

@@ -2,7 +2,7 @@
 
 Pairing everyone in a film costs the square of its size. Credits in crowded films are therefore *held back*
 wherever a pair that matters is sure to be found without them. They form no pairs, and are only looked up
-for the pairs found elsewhere, so every count is still exact.
+for the pairs found elsewhere, so every count is still exact. The pairs that remain are spread over all tasks.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,6 +12,7 @@ from reelmart.analytics import facts
 from reelmart.functions.measures import exact_mean, ratio
 from reelmart.operators.joins import key_set, skew_join
 from reelmart.operators.numbering import top_per_group
+from reelmart.operators.products import spread_join
 from reelmart.sources.catalogue import Catalogue
 from reelmart.storage.scratch import materialize, write_scratch
 
@@ -31,16 +32,16 @@ def _meetings(people: DataFrame, partners: DataFrame, held_back: DataFrame) -> D
     different = F.col("name_id") != F.col("partner_id")
     stored = write_scratch(held_back.select(partners.columns), "held_back")
     if not stored.row_count:
-        return skew_join(people, partners, "movie_id").where(different)
+        return spread_join(people, partners, "movie_id").where(different)
 
     held = stored.read(people.sparkSession)
-    offered = skew_join(partners, held, _CREDIT, "left_anti")
+    offered = materialize(skew_join(partners, held, _CREDIT, "left_anti"), "offered")
     incomplete = skew_join(offered, key_set(held, "partner_id"), "partner_id", "left_semi")
-    open_pairs = skew_join(people, incomplete, "movie_id").select("name_id", "partner_id").distinct()
+    open_pairs = spread_join(people, incomplete, "movie_id").select("name_id", "partner_id").distinct()
     in_held_films = skew_join(people, key_set(held, "movie_id"), "movie_id", "left_semi")
-    questions = skew_join(open_pairs, held, "partner_id")
+    questions = spread_join(materialize(open_pairs, "open_pairs"), held, "partner_id")
     looked_up = skew_join(questions, in_held_films, ["movie_id", "name_id"], "left_semi")
-    return skew_join(people, offered, "movie_id").unionByName(looked_up).where(different)
+    return spread_join(people, offered, "movie_id").unionByName(looked_up).where(different)
 
 
 def _outranked_credits(partners: DataFrame, k: int, crowd: int) -> DataFrame:
@@ -83,7 +84,7 @@ def partnerships(catalogue: Catalogue, min_films: int = 3, crowd: int = CROWD) -
         _in_crowded_films(partners, crowd), ["partner_id"], [F.desc("size"), "movie_id"], min_films - 1
     )
     return (
-        _meetings(facts.credits(catalogue.cast), partners, most_crowded)
+        _meetings(materialize(facts.credits(catalogue.cast), "credits"), partners, most_crowded)
         .groupBy(F.col("partner_id").alias("director_id"), F.col("name_id").alias("performer_id"))
         .agg(
             F.count("*").alias("film_count"),

@@ -15,6 +15,7 @@ from reelmart.analytics import facts
 from reelmart.functions.measures import ratio
 from reelmart.operators.joins import skew_join
 from reelmart.operators.numbering import number_rows
+from reelmart.operators.products import spread_join
 from reelmart.sources.catalogue import Catalogue
 from reelmart.storage.scratch import materialize
 
@@ -42,16 +43,15 @@ def similar_teams(catalogue: Catalogue, min_shared: int = 3, min_similarity: Fra
     larger = members.where(enough(rest, size, rest)).toDF("name_id", "other_id", "other_size", "other_rest")
     pair = ["movie_id", "size", "other_id", "other_size"]
     candidates = (
-        skew_join(smaller, larger, "name_id")
+        spread_join(smaller, larger, "name_id")
         .where((size < other_size) | ((size == other_size) & (F.col("movie_id") < F.col("other_id"))))
         .where(enough(F.least("rest", "other_rest"), size, other_size))
         .select(pair)
         .distinct()
     )
     team = members.select("movie_id", "name_id")
-    in_both = skew_join(
-        skew_join(candidates, team, "movie_id"), team.toDF("other_id", "name_id"), ["other_id", "name_id"], "left_semi"
-    )
+    questions = spread_join(materialize(candidates, "candidates"), team, "movie_id")
+    in_both = skew_join(questions, team.toDF("other_id", "name_id"), ["other_id", "name_id"], "left_semi")
     shared = F.col("shared_people")
     overlaps = in_both.groupBy(pair).agg(F.count("*").alias("shared_people"))
     return overlaps.where(enough(shared, size, other_size)).select(

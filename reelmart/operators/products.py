@@ -1,12 +1,13 @@
-"""Every combination of the values that several tables hold for one key, as a chain of left joins would give.
+"""Joins that multiply, cut up by the size of their output.
 
-Each table is an *axis* of two columns, the key and a value. All axes are shuffled once and gathered into
-*blocks* of one sorted array per axis, which are multiplied out only as the result is written. The product
-itself is therefore never shuffled, sorted or searched for repeats.
+Adaptive execution splits a task by the bytes that it reads, so it cannot see a few rows that multiply into millions.
+Here a key with too large a product is spread over a grid of cells. Each table is cut along its own side of the grid
+and repeated along the others, so every combination meets in exactly one cell (Afrati and Ullman, "Optimizing Joins in
+a Map-Reduce Environment", 2010).
 
-A key with too many values for one block is spread over a grid of blocks. Each axis is hashed along its own
-side of the grid and repeated along the others, so every combination meets in exactly one block (Afrati and
-Ullman, "Optimizing Joins in a Map-Reduce Environment", 2010).
+For `combinations`, each table is an *axis* of two columns, the key and a value. All axes are shuffled once and gathered
+into *blocks* of one sorted array per axis, which are multiplied out only as the result is written. The product itself
+is therefore never shuffled, sorted or searched for repeats.
 """
 
 import math
@@ -17,12 +18,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import null_safe_join, skew_join, union_all
-from reelmart.operators.numbering import ascending, in_order, number_in_order
-from reelmart.session import task_count
+from reelmart.operators.numbering import ascending, in_order, number_in_order, number_ranges, number_rows
+from reelmart.session import LEAST_ROWS_PER_TASK, task_count
+from reelmart.storage.parquet import counting
 from reelmart.storage.scratch import checkpoint, materialize, write_scratch
 
-# About the most values that one block holds.
-BLOCK_VALUES = 1_000
+# About the most rows that one block, or one cell of a grid, gives.
+BLOCK_ROWS = LEAST_ROWS_PER_TASK
+# A join whose rows find no more partners than this is as evenly spread as its input.
+FAN_OUT = 16
+
+# More cells per key than this many for each task would repeat rows without evening out the work any further.
+_CELLS_PER_TASK = 16
+
+
+def spread_join(left: DataFrame, right: DataFrame, key: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """An inner join in which both sides may repeat a key, with no key's pairs left to one task.
+
+    The sides are read once more, to count their keys, so a side that is costly to compute should be stored first.
+    """
+    spark, tasks = left.sparkSession, task_count(left.sparkSession)
+    partners = right.groupBy(key).agg(F.count("*").alias("_right"))
+    busy = write_scratch(partners.where(F.col("_right") > FAN_OUT), "busy_keys")
+    if not busy.row_count:
+        return skew_join(left, right, key)
+
+    sizes = left.groupBy(key).agg(F.count("*").cast("double").alias("_left")).join(busy.read(spark), key)
+    cells = F.least(F.ceil(F.col("_left") * F.col("_right") / block_rows), F.lit(_CELLS_PER_TASK * tasks))
+    height = F.least(F.ceil(F.sqrt(cells * F.col("_left") / F.col("_right"))), cells)
+    shapes = sizes.where(cells > 1).select(key, height.alias("_row"), F.ceil(cells / height).alias("_column"))
+    grids = materialize(shapes, "grids")
+
+    def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_cells, other_cells = (F.coalesce(side, F.lit(1)) for side in (own, other))
+        return (
+            skew_join(rows, grids, key, "left")
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), own_cells))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), other_cells - 1)))
+            .repartition(tasks, key, "_row", "_column")
+        )
+
+    met = placed(left, "_row", "_column").join(placed(right, "_column", "_row"), [key, "_row", "_column"])
+    return met.drop("_row", "_column")
 
 
 def _entries(key: str, axes: Sequence[DataFrame]) -> DataFrame:
@@ -43,49 +80,58 @@ def _gather(entries: DataFrame, group_by: list[str], values: list[str]) -> DataF
     return entries.groupBy(group_by).agg(*[axis(index, name) for index, name in enumerate(values)])
 
 
-def _outer(blocks: DataFrame, key: str, values: list[str]) -> DataFrame:
-    """Keep the keys of the first axis, and stand a null in for each other axis that has nothing."""
-    padded = [F.when(F.size(name) > 0, F.col(name)).otherwise(F.array(F.lit(None))).alias(name) for name in values]
-    return blocks.where(F.size(values[0]) > 0).select(key, *padded)
+def _side(size: Column) -> Column:
+    """An axis that has nothing for a key still gives one row, with a null."""
+    return F.greatest(size, F.lit(1)).cast("long")
 
 
-def _grid_blocks(entries: DataFrame, key: str, values: list[str], block_values: int) -> DataFrame:
-    """The blocks of crowded keys. A side of a key's grid has one cell per `block_values` distinct values."""
-    entries = materialize(entries.distinct(), "crowded_entries")
-    sides = [f"_side_{index}" for index in range(len(values))]
-    cells = [f"_cell_{index}" for index in range(len(values))]
-    grids = entries.groupBy(key).agg(
-        *[F.ceil(F.count_if(F.col("_axis") == index) / block_values).alias(side) for index, side in enumerate(sides)]
+def _grid_blocks(crowded: DataFrame, key: str, values: list[str], block_rows: int) -> DataFrame:
+    """The blocks of crowded keys, each with a stretch of every axis, its `_starts` and the whole axes' `_sizes`."""
+    entries = _entries(key, [crowded.select(key, F.explode(name).alias(name)) for name in values])
+    ranked = number_rows(entries, ascending(key, "_axis", *values), "_rank")
+    on_axis = [F.col("_axis") == index for index in range(len(values))]
+    extents = ranked.groupBy(key).agg(
+        F.array(*[_side(F.count_if(on_it)) for on_it in on_axis]).alias("_sizes"),
+        F.array(*[F.min(F.when(on_it, F.col("_rank"))) for on_it in on_axis]).alias("_first_ranks"),
     )
-    placed = null_safe_join(entries, grids.where(F.col(sides[0]) > 0), [key], "inner")
-    for index, (name, side, cell) in enumerate(zip(values, sides, cells)):
-        length = F.greatest(side, F.lit(1))
-        along = F.when(F.col("_axis") == index, F.array(F.pmod(F.xxhash64(name), length)))
-        placed = placed.withColumn(cell, F.explode(along.otherwise(F.sequence(F.lit(0), length - 1))))
-    dealt = placed.repartition(task_count(entries.sparkSession), key, *cells)
-    blocks = _gather(dealt, [key, *cells, *sides], values)
-    for name, side in zip(values, sides):
-        # A cell that no value was hashed to must not pass for an axis that has nothing.
-        blocks = blocks.where((F.size(name) > 0) | (F.col(side) == 0))
-    return _outer(blocks, key, values)
+    placed = null_safe_join(ranked, extents.where(F.col("_first_ranks")[0].isNotNull()), [key], "inner")
+
+    sizes = [F.col("_sizes")[index] for index in range(len(values))]
+    place = F.col("_rank") - F.col("_first_ranks")[F.col("_axis")]
+    # Taking the same root of every axis's size gives stretches whose product is `block_rows`.
+    root = F.least(F.try_divide(F.lit(math.log(block_rows)), sum(map(F.log, sizes))), F.lit(1.0))
+    starts = [f"_start_{index}" for index in range(len(values))]
+    for start, size, on_it in zip(starts, sizes, on_axis):
+        stretch = F.floor(F.pow(size, root))
+        cells = F.when(on_it, F.array(place - place % stretch)).otherwise(F.sequence(F.lit(0), size - 1, stretch))
+        placed = placed.withColumn(start, F.explode(cells))
+    dealt = placed.withColumn("_starts", F.array(*starts)).repartition(task_count(crowded.sparkSession), key, "_starts")
+    return _gather(dealt, [key, "_starts", "_sizes"], values)
 
 
 def _blocks(
-    key: str, axes: Sequence[DataFrame], block_values: int, sources: DataFrame | None = None
+    key: str, axes: Sequence[DataFrame], block_rows: int, sources: DataFrame | None
 ) -> tuple[DataFrame, DataFrame | None]:
     """One block for each ordinary key, and the grid blocks of the crowded keys if there are any."""
     values = [axis.drop(key).columns[0] for axis in axes]
-    entries, grid = _entries(key, axes), None
+    entries = _entries(key, axes).withColumn("_salt", F.lit(None).cast("long"))
     # Keys are counted by hash, which is faster; a collision merely sends an ordinary key the long way.
     key_hash = F.xxhash64(key)
     counts = (entries if sources is None else sources).groupBy(key_hash.alias("_hash")).count()
-    crowded = write_scratch(counts.where(F.col("count") > block_values), "crowded_keys")
-    if crowded.row_count:
-        hashes, is_crowded = crowded.read(entries.sparkSession), key_hash == F.col("_hash")
-        grid = _grid_blocks(skew_join(entries, hashes, is_crowded, "left_semi"), key, values, block_values)
-        entries = skew_join(entries, hashes, is_crowded, "left_anti")
-    # Gathering is the expensive step, and whoever sorts the result reads it twice, first to sample it.
-    return checkpoint(_outer(_gather(entries.repartition(key), [key], values), key, values)), grid
+    hot = write_scratch(counts.where(F.col("count") > block_rows), "hot_keys")
+    if hot.row_count:
+        salted = skew_join(entries, hot.read(entries.sparkSession), key_hash == F.col("_hash"), "left")
+        # Copies of one value would share a salt, so they are removed on the way, each task's first.
+        salt = F.pmod(F.xxhash64(*values), F.ceil(F.col("count") / block_rows))
+        entries = salted.withColumn("_salt", salt).select(entries.columns).distinct()
+
+    product = math.prod(_side(F.size(name)).cast("double") for name in values)
+    is_crowded = F.col("_salt").isNotNull() | (product > block_rows)
+    gathered, crowded = counting(_gather(entries.repartition(key, "_salt"), [key, "_salt"], values), is_crowded)
+    # The axes are computed for this checkpoint alone. All that follows, and a sort reads twice, starts from it.
+    gathered = checkpoint(gathered)
+    ordinary = gathered.where(~is_crowded & (F.size(values[0]) > 0)).select(key, *values)
+    return ordinary, _grid_blocks(gathered.where(is_crowded), key, values, block_rows) if crowded() else None
 
 
 def _multiply_out(blocks: DataFrame, values: Sequence[str]) -> DataFrame:
@@ -95,28 +141,38 @@ def _multiply_out(blocks: DataFrame, values: Sequence[str]) -> DataFrame:
 
 
 def combinations(
-    key: str, axes: Sequence[DataFrame], block_values: int = BLOCK_VALUES, sources: DataFrame | None = None
+    key: str, axes: Sequence[DataFrame], block_rows: int = BLOCK_ROWS, sources: DataFrame | None = None
 ) -> DataFrame:
     """The distinct rows of the first axis left-joined to all the others.
 
-    Crowded keys are looked for first. Where the axes are costly to compute, `sources` can stand in for that:
-    any table with at least as many rows per key.
+    Hot keys are looked for first. Where the axes are costly to compute, `sources` can stand in for that:
+    any table with at least as many rows per key as the longest axis.
     """
-    ordinary, grid = _blocks(key, axes, block_values, sources)
-    return _multiply_out(ordinary if grid is None else ordinary.unionByName(grid), ordinary.columns[1:])
+    blocks, grid = _blocks(key, axes, block_rows, sources)
+    return _multiply_out(blocks if grid is None else blocks.union(grid.select(blocks.columns)), blocks.columns[1:])
 
 
 def numbered_combinations(
-    key: str, axes: Sequence[DataFrame], name: str, block_values: int = BLOCK_VALUES
+    key: str, axes: Sequence[DataFrame], name: str, block_rows: int = BLOCK_ROWS, sources: DataFrame | None = None
 ) -> DataFrame:
     """The `combinations`, numbered from 1 without gaps by key and then by each axis in turn, nulls last."""
-    blocks, grid = _blocks(key, axes, block_values)
+    blocks, grid = _blocks(key, axes, block_rows, sources)
     values = blocks.columns[1:]
-    order = ascending(key)
-    if grid is not None:
-        # The blocks of a grid interleave, so their rows are sorted one by one, as blocks of a single row.
-        single_rows = _multiply_out(grid, values).withColumns({value: F.array(value) for value in values})
-        blocks = blocks.unionByName(single_rows)
-        order += [F.col(value)[0].asc_nulls_last() for value in values]
-    length = math.prod(F.size(value).cast("long") for value in values)
-    return number_in_order(in_order(blocks, order), name, expand=partial(_multiply_out, values=values), length=length)
+    sides = [_side(F.size(value)) for value in values]
+    if grid is None:
+        expand = partial(_multiply_out, values=values)
+        return number_in_order(in_order(blocks, ascending(key)), name, expand=expand, length=math.prod(sides))
+
+    # The blocks of a grid interleave, so each key gets its range of numbers and each row computes its place in it.
+    whole = blocks.withColumns({"_starts": F.array_repeat(F.lit(0), len(values)), "_sizes": F.array(*sides)})
+    length = math.prod(F.col("_sizes")[index] for index in range(len(values)))
+    grid = checkpoint(grid)
+    ranges = number_ranges(union_all([whole, grid.select(key, "_sizes").distinct()]), ascending(key), length, "_first", "_last")
+    firsts = materialize(ranges.where(F.col("_starts").isNull()).select(key, "_first"), "crowded_ranges")
+    cells = null_safe_join(grid, firsts, [key], "inner").repartition(task_count(grid.sparkSession), key, "_starts")
+    rows, place = union_all([ranges.where(F.col("_starts").isNotNull()), cells]), F.lit(0)
+    for index, value in enumerate(values):
+        others = rows.drop(value).columns
+        rows = rows.select(*others, F.posexplode_outer(value).alias(f"_place_{index}", value))
+        place = place * F.col("_sizes")[index] + F.col("_starts")[index] + F.zeroifnull(f"_place_{index}")
+    return rows.select((F.col("_first") + place).alias(name), key, *values)

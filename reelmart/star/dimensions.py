@@ -32,7 +32,7 @@ def movie_dimension(movies: DataFrame) -> DataFrame:
 
 def director_dimension(names: DataFrame, directing: DataFrame) -> DataFrame:
     """Every version of each person with a directing credit."""
-    directors = skew_join(names, key_set(directing, "name_id", "id"), "id", "left_semi")
+    directors = names.join(key_set(directing, "name_id", "id"), "id", "left_semi")
     return directors.select(F.col("id").alias("director_id"), *PERSON_ATTRIBUTES).distinct()
 
 

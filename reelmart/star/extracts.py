@@ -13,7 +13,6 @@ from reelmart.functions.money import states_dollars, usd_amount, without_dollar_
 from reelmart.functions.parsing import parse_as
 from reelmart.operators.joins import key_set, skew_join
 from reelmart.operators.numbering import ascending, number_copies, number_rows
-from reelmart.operators.products import combinations
 from reelmart.sources.catalogue import Catalogue, Deliveries
 from reelmart.star import dimensions, reports
 from reelmart.star.fact import DIRECTOR_KEY, fact_rows
@@ -160,8 +159,8 @@ def most_voted_ratings(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
 
 
 def _ratings_with(catalogue: Catalogue, rows: DataFrame, film: str, value: str) -> DataFrame:
-    axes = [catalogue.ratings.select("movie_id", "avg_rating"), rows.select(F.col(film).alias("movie_id"), value)]
-    return combinations("movie_id", axes)
+    values = rows.select(F.col(film).alias("movie_id"), value).distinct()
+    return catalogue.ratings.select("movie_id", "avg_rating").distinct().join(values, "movie_id", "left")
 
 
 def ratings_with_film_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +180,7 @@ def ratings_on_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct rating with the date dimension's row for each release date of its film."""
     catalogue = Catalogue.read(spark, data_dir)
     dated = _ratings_with(catalogue, catalogue.movies.withColumnRenamed("date_published", "date_id"), "id", "date_id")
-    on_calendar = skew_join(dated, dimensions.date_dimension(catalogue.movies), "date_id", "left")
+    on_calendar = dated.join(dimensions.date_dimension(catalogue.movies), "date_id", "left")
     return on_calendar.select(*dated.columns, "day", "month", "year")
 
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import key_set, skew_join
+from reelmart.operators.joins import key_set, skew_join, union_all
 from reelmart.operators.products import combinations, numbered_combinations
 from reelmart.sources.catalogue import Catalogue
+from reelmart.sources.schemas import NAMES, STAGING_TABLES
 
 GENRE_KEY = "dim_genres_genre_id"
 MOVIE_KEY = "dim_movies_movie_id"
@@ -29,6 +30,12 @@ SOURCE_MOVIE = "source_movie_id"
 FACT_IDENTITY = [SOURCE_MOVIE, "rating", *FOREIGN_KEYS]
 
 
+def film_mentions(catalogue: Catalogue, alias: str = SOURCE_MOVIE) -> DataFrame:
+    """The film of every staged row that has one, from which hot films are found without any lookup."""
+    about_films = [table for table in STAGING_TABLES if table != NAMES]
+    return union_all(catalogue[table].select(F.col(table.key[0]).alias(alias)) for table in about_films)
+
+
 def _axes(catalogue: Catalogue, dim_genres: DataFrame) -> list[DataFrame]:
     """Each film's values for each column of the fact. A link that its dimension lacks gives a null.
 
@@ -49,10 +56,11 @@ def _axes(catalogue: Catalogue, dim_genres: DataFrame) -> list[DataFrame]:
 
 def fact_rows(catalogue: Catalogue, dim_genres: DataFrame) -> DataFrame:
     """The distinct rows of the fact, not yet numbered. Films without a rating row are absent."""
-    return combinations(SOURCE_MOVIE, _axes(catalogue, dim_genres))
+    return combinations(SOURCE_MOVIE, _axes(catalogue, dim_genres), sources=film_mentions(catalogue))
 
 
 def ratings_fact(catalogue: Catalogue, dim_genres: DataFrame, with_source: bool = False) -> DataFrame:
     """The fact with its gap-free `rating_id`. A fact that will be refreshed needs `with_source`."""
-    numbered = numbered_combinations(SOURCE_MOVIE, _axes(catalogue, dim_genres), "rating_id")
+    axes = _axes(catalogue, dim_genres)
+    numbered = numbered_combinations(SOURCE_MOVIE, axes, "rating_id", sources=film_mentions(catalogue))
     return numbered.select(*FACT_COLUMNS, *([SOURCE_MOVIE] if with_source else []))

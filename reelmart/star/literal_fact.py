@@ -11,13 +11,21 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import skew_join, union_all
+from reelmart.operators.joins import skew_join
 from reelmart.operators.numbering import ascending, explode_ranges, number_ranges
 from reelmart.operators.products import combinations
 from reelmart.sources.catalogue import Catalogue
-from reelmart.sources.schemas import NAMES, STAGING_TABLES
 from reelmart.star.dimensions import PERSON_ATTRIBUTES
-from reelmart.star.fact import DATE_KEY, DIRECTOR_KEY, FACT_COLUMNS, GENRE_KEY, MOVIE_KEY, ROLE_KEY
+from reelmart.star.fact import (
+    DATE_KEY,
+    DIRECTOR_KEY,
+    FACT_COLUMNS,
+    GENRE_KEY,
+    MOVIE_KEY,
+    ROLE_KEY,
+    SOURCE_MOVIE,
+    film_mentions,
+)
 
 
 def _at_least_one(column: str) -> Column:
@@ -90,17 +98,16 @@ def fact_runs(catalogue: Catalogue) -> DataFrame:
     A run stands for the rows `first_rating_id` to `last_rating_id`. They take each genre key from
     `first_genre_id` to `last_genre_id` in turn, `copies` times, and agree in every other column.
     """
-    about_films = [catalogue[table] for table in STAGING_TABLES if table != NAMES]
-    film_ids = union_all(rows.select(rows[0].alias("movie_id")) for rows in about_films)
-    combined = combinations("movie_id", _axes(catalogue), sources=film_ids)
+    combined = combinations("movie_id", _axes(catalogue), sources=film_mentions(catalogue, "movie_id"))
 
     parts = combined.schema.fields[1:]
     values = [f"{part.name}.{field}" for part in parts for field in part.dataType.names if field != "copies"]
     copies = math.prod(_at_least_one(f"{part.name}.copies") for part in parts)
-    runs = combined.select("movie_id", *values, copies.alias("copies"))
+    runs = combined.select(F.col("movie_id").alias(SOURCE_MOVIE), *values, copies.alias("copies"))
     identity = runs.columns[:-1]
     length = F.col("copies") * F.coalesce(F.col("last_genre_id") - F.col("first_genre_id") + 1, F.lit(1))
-    return number_ranges(runs, ascending(*identity), length, "first_rating_id", "last_rating_id").drop("movie_id")
+    bounds = ["first_rating_id", "last_rating_id"]
+    return number_ranges(runs, ascending(*identity), length, *bounds).select(*runs.columns, *bounds)
 
 
 def expand_runs(runs: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.money import states_dollars, usd_amount
-from reelmart.operators.joins import skew_join
+from reelmart.operators.products import spread_join
 from reelmart.star.fact import DIRECTOR_KEY, MOVIE_KEY
 
 
@@ -44,7 +44,7 @@ def directors_by_height(dim_directors: DataFrame, k: int = 10) -> DataFrame:
 def directors_by_films(dim_directors: DataFrame, fact: DataFrame, k: int = 5) -> DataFrame:
     """The director names with the most distinct films in the fact. Namesakes count as one."""
     directed = fact.select(F.col(DIRECTOR_KEY).alias("director_id"), MOVIE_KEY).distinct()
-    named = skew_join(directed, dim_directors.select("director_id", "name").distinct(), "director_id")
+    named = spread_join(directed, dim_directors.select("director_id", "name").distinct(), "director_id")
     counts = named.groupBy("name").agg(F.count_distinct(MOVIE_KEY).alias("movie_count"))
     return leaders(counts, "name", "movie_count", k)
 

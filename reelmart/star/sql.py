@@ -75,6 +75,25 @@ LEFT JOIN genre_rows USING (movie_id) LEFT JOIN film_rows USING (movie_id)
 LEFT JOIN director_rows USING (movie_id) LEFT JOIN cast_rows USING (movie_id)
 """
 
+FACT_RATINGS_LITERAL = f"""
+WITH {_LITERAL_LINKS},
+genre_ranges AS (
+    SELECT genre, min(genre_id) AS first_genre_id, max(genre_id) AS last_genre_id FROM ({DIM_GENRES_LITERAL}) GROUP BY 1
+),
+runs AS (
+    SELECT movie_id AS source_movie_id, avg_rating AS rating, first_genre_id, last_genre_id, id AS dim_movies_movie_id,
+        date_published AS dim_date_date_id, director_id AS dim_directors_director_id, role_id AS dim_roles_role_id,
+        count(*) AS copies, copies * coalesce(last_genre_id - first_genre_id + 1, 1) AS fact_rows
+    FROM ratings_staging
+    LEFT JOIN (FROM genres_staging LEFT JOIN genre_ranges USING (genre)) USING (movie_id)
+    LEFT JOIN film_rows USING (movie_id) LEFT JOIN director_rows USING (movie_id) LEFT JOIN cast_rows USING (movie_id)
+    GROUP BY 1, 2, 3, 4, 5, 6, 7, 8
+)
+SELECT * EXCLUDE (fact_rows), (sum(fact_rows) OVER so_far - fact_rows + 1)::BIGINT AS first_rating_id,
+    (sum(fact_rows) OVER so_far)::BIGINT AS last_rating_id
+FROM runs WINDOW so_far AS (ORDER BY {FACT_ORDER.replace("dim_genres_genre_id", "first_genre_id")})
+"""
+
 FACT_FANOUT_FORECAST = f"""
 WITH {_LITERAL_LINKS},
 factors AS (

@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelmart.sources.catalogue import SCHEMAS
@@ -81,3 +82,9 @@ def assert_matches_sql(table: DataFrame, data_dir: str, sql: str) -> None:
 def planned(table: DataFrame) -> str:
     """The physical plan; once the table has been collected, as adaptive execution left it."""
     return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def partition_sizes(table: DataFrame) -> list[int]:
+    """The number of rows in each partition that has any, with every column really computed."""
+    sizes = table.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash(*table.columns)))
+    return [row[1] for row in sizes.collect()]

@@ -14,7 +14,6 @@ QUERIES = named_queries()
 
 # These have tests of their own, by brute force, error bound or held-out accuracy.
 WITHOUT_SQL = {
-    "fact_ratings_literal",
     "approx_cast_reach",
     "approx_revenue_quantiles",
     "approx_busiest_performers",

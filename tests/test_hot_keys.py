@@ -1,16 +1,25 @@
-"""Results stay exact when one key holds a third of a table and the plans for large tables take over."""
+"""Results stay exact when one key holds a third of a table and the plans for large tables take over,
+and the pairs that such a key gives are formed by many tasks."""
+
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelmart.analytics import queries as analytics
 from reelmart.analytics.sql import DIRECTOR_CAREER_STEPS
+from reelmart.models import casting
+from reelmart.models import queries as models
+from reelmart.network import partners, similar_films
+from reelmart.network import queries as network
+from reelmart.operators.products import spread_join
 from reelmart.plans import queries as plans
 from reelmart.plans.sql import REFRESH_FACT_RATINGS
 from reelmart.sources.catalogue import SCHEMAS
 from reelmart.star import queries as star
+from reelmart.star import reports
 from reelmart.star.sql import FACT_FANOUT_FORECAST, FACT_RATINGS
-from tests.support import assert_matches_sql, sql_rows, write_tables
+from tests.support import assert_matches_sql, partition_sizes, sql_rows, write_tables
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -41,3 +50,55 @@ def test_query_matches_its_sql(spark, skewed_data, query, sql):
 def test_the_literal_fact_has_the_forecast_size(spark, skewed_data):
     ((forecast,),) = sql_rows(skewed_data, f"SELECT sum(literal_rows) FROM ({FACT_FANOUT_FORECAST})")
     assert star.fact_ratings_literal(spark, skewed_data).agg(F.max("last_rating_id")).first()[0] == forecast
+
+
+def _one_giant_film(directors: int, performers: int, films: int = 1) -> dict[str, list[tuple]]:
+    ids = [f"m{film}" for film in range(films)]
+    return {
+        "movies_staging": [(film, None, 1990, *[None] * 6) for film in ids],
+        "director_mapping_staging": [(film, f"d{person}") for film in ids for person in range(directors)],
+        "role_mapping_staging": [(film, f"p{person}", None) for film in ids for person in range(performers)],
+    }
+
+
+def _irregular_casts() -> dict[str, list[tuple]]:
+    """No two people share the same films, so none of their credits can be held back."""
+    return {"role_mapping_staging": [(f"m{bit}", f"p{who}", None) for bit in range(10) for who in range(1024) if who >> bit & 1]}
+
+
+def _one_troupe() -> dict[str, list[tuple]]:
+    return {"role_mapping_staging": [(f"m{film}", person, None) for film in range(900) for person in "abc"]}
+
+
+def _one_id_with_many_names() -> dict[str, list[tuple]]:
+    ids = [f"m{film}" for film in range(1_500)]
+    return {
+        "movies_staging": [(film, *[None] * 8) for film in ids],
+        "ratings_staging": [(film, Decimal(5), 1, 5) for film in ids],
+        "director_mapping_staging": [(film, "hot") for film in ids],
+        "names_staging": [("hot", f"Name {number}", None, None, None) for number in range(1_000)],
+    }
+
+
+@pytest.mark.parametrize(
+    ("module", "query", "tables"),
+    [
+        pytest.param(casting, models.recommend_performers, _one_giant_film(400, 3_000), id="recommendations"),
+        pytest.param(partners, network.director_performer_partnerships, _one_giant_film(400, 3_000, 3), id="partners"),
+        pytest.param(partners, network.frequent_costars, _irregular_casts(), id="co-stars"),
+        pytest.param(similar_films, network.similar_films_by_credits, _one_troupe(), id="similar films"),
+        pytest.param(reports, star.most_prolific_directors, _one_id_with_many_names(), id="prolific directors"),
+    ],
+)
+def test_no_task_forms_a_third_of_the_pairs(spark, tmp_path, monkeypatch, configure, module, query, tables):
+    """The query is stopped at its first pairing. Adaptive execution is left free to merge its small inputs."""
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+    def measured(*arguments):
+        raise InterruptedError(partition_sizes(spread_join(*arguments)))
+
+    monkeypatch.setattr(module, "spread_join", measured)
+    with pytest.raises(InterruptedError) as stop:
+        query(spark, write_tables(tmp_path, tables))
+    (sizes,) = stop.value.args
+    assert sum(sizes) > 800_000 and max(sizes) < sum(sizes) / 3

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelmart.analytics import facts
 from reelmart.models import genre_suggestions, queries, regression, sql
+from reelmart.models.casting import recommended_performers
 from reelmart.sources.catalogue import Catalogue
 from reelmart.sources.schemas import GENRES, MOVIES, RATINGS
 from tests.support import assert_rows, rows_of, sample_folder, sql_rows, write_tables
@@ -112,6 +113,22 @@ def test_recommended_performers(spark, data):
     assert hits >= 1.2 * baseline
 
 
+def test_later_credits_change_no_recommendation(spark, rough_data):
+    catalogue = Catalogue.read(spark, rough_data)
+    later = catalogue.movies.where("year >= 2020").select(F.col("id").alias("movie_id")).distinct()
+
+    def recast(table):
+        rows = catalogue[table]
+        if "name_id" not in rows.columns:
+            return rows
+        others = rows.join(later, "movie_id").withColumn("name_id", F.concat(F.lit("p000000"), F.crc32("name_id") % 9))
+        return rows.join(later, "movie_id", "left_anti").unionByName(others)
+
+    expected = rows_of(recommended_performers(catalogue))
+    assert expected and not later.isEmpty()
+    assert_rows(recommended_performers(Catalogue(recast)), expected)
+
+
 def test_models_cope_with_next_to_no_data(spark, tmp_path):
     def film(movie_id, year, takings=None):
         return (movie_id, None, year, None, -1, None, takings, None, None)

@@ -15,8 +15,8 @@ from reelmart.operators.numbering import (
     top_per_group,
     with_preceding,
 )
-from reelmart.operators.products import combinations, numbered_combinations
-from tests.support import assert_rows, planned, rows_of
+from reelmart.operators.products import combinations, numbered_combinations, spread_join
+from tests.support import assert_rows, partition_sizes, planned, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -26,7 +26,7 @@ def nulls_last(row: tuple) -> list:
 
 
 def largest_partition(table) -> int:
-    return table.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    return max(partition_sizes(table))
 
 
 def test_rows_are_numbered_by_code_point_with_nulls_last(spark):
@@ -102,8 +102,8 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, configure,
     assert "skew=true" in planned(regrouped)
 
 
-@pytest.mark.parametrize("block_values", [1_000, 12, 2])
-def test_combinations_equal_distinct_left_joins(spark, block_values):
+@pytest.mark.parametrize("block_rows", [1_000, 12, 2])
+def test_combinations_equal_distinct_left_joins(spark, block_rows):
     rng = random.Random(4)
     keys = [None, "hot", "hot", "hot", "hot", *"abcdefgh"]
     tables = [[(rng.choice(keys), rng.choice([None, *range(span)])) for _ in range(span)] for span in (14, 9, 60)]
@@ -116,14 +116,36 @@ def test_combinations_equal_distinct_left_joins(spark, block_values):
         expected += itertools.product([key], own, *joined)
 
     axes = [spark.createDataFrame(table, f"key string, v{index} long") for index, table in enumerate(tables)]
-    assert_rows(combinations("key", axes, block_values), expected)
+    assert_rows(combinations("key", axes, block_rows), expected)
     numbered = [(number, *row) for number, row in enumerate(sorted(expected, key=nulls_last), 1)]
-    assert_rows(numbered_combinations("key", axes, "id", block_values), numbered)
+    assert_rows(numbered_combinations("key", axes, "id", block_rows), numbered)
 
 
 def test_the_combinations_of_one_key_are_spread_over_tasks(spark):
     axes = [spark.range(size).selectExpr("'hot' AS key", f"id AS v{size}") for size in (3, 200, 500)]
-    assert largest_partition(combinations("key", axes, block_values=50)) < 3 * 200 * 500 / 3
+    assert largest_partition(combinations("key", axes, block_rows=50)) < 3 * 200 * 500 / 3
+
+
+def test_a_key_with_few_links_but_a_large_product_is_spread_and_numbered_in_order(spark):
+    sizes = (20, 300, 600)
+    small_keys = spark.range(50).selectExpr("concat(if(id < 25, 'a', 'z'), id) AS key", "id")
+    axes = [spark.range(size).selectExpr("'hot'", "id").union(small_keys).toDF("key", f"v{size}") for size in sizes]
+    numbered = numbered_combinations("key", axes, "id")
+    for rows in (combinations("key", axes), numbered):
+        spread = partition_sizes(rows)
+        assert sum(spread) == 3_600_050 and max(spread) < sum(spread) / 3
+    assert numbered.where("key = 'hot' AND id = 26 + (v20 * 300 + v300) * 600 + v600").count() == 3_600_000
+    assert_rows(numbered.where("key > 'z'").select("id"), [(number,) for number in range(3_600_026, 3_600_051)])
+
+
+@pytest.mark.parametrize("block_rows", [10**6, 30])
+def test_a_spread_join_equals_a_plain_one(spark, block_rows):
+    rng = random.Random(6)
+    keys = [None, *["hot"] * 6, *"abcdef"]
+    left, right = ([(rng.choice(keys), rng.choice([None, *range(40)])) for _ in range(90)] for _ in range(2))
+    expected = [(key, one, other) for key, one in left for same, other in right if key and key == same]
+    tables = spark.createDataFrame(left, "key string, one long"), spark.createDataFrame(right, "key string, other long")
+    assert_rows(spread_join(*tables, "key", block_rows), expected)
 
 
 def test_merges(spark):
