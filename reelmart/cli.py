@@ -4,6 +4,8 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import timedelta
 from importlib import import_module
 
 from pyspark.errors import AnalysisException
@@ -12,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.plans.build import build_from_csv, build_from_tables, build_star
 from reelmart.plans.dashboard import publish_dashboard
 from reelmart.plans.refresh import refresh_star
+from reelmart.quality.reconciliation import staged_row_outcomes
 from reelmart.session import build_session
+from reelmart.sources.arrivals import file_arrivals
 from reelmart.sources.catalogue import Catalogue, Deliveries
 from reelmart.sources.csv_source import CsvSource
-from reelmart.sources.loading import OnBadLine, load_uploads, upload_formats
+from reelmart.sources.loading import OnBadLine, load_uploads, recover_quarantined_lines, upload_formats
 from reelmart.star.dimensions import Grain
-from reelmart.storage.warehouse import Warehouse, WarehouseError
+from reelmart.storage.warehouse import PARTS, Warehouse, WarehouseError
 from reelmart.streaming import deliveries, uploads
 from reelmart.streaming.sink import Pace
 
@@ -52,8 +56,8 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.database, args.location)
+def _warehouse(spark: SparkSession, args: argparse.Namespace, read_only: bool = False) -> Warehouse:
+    return Warehouse(spark, args.database, args.location, read_only)
 
 
 def _print_tables(warehouse: Warehouse) -> None:
@@ -63,17 +67,33 @@ def _print_tables(warehouse: Warehouse) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load CSV uploads into the six staging tables."""
-    warehouse = _warehouse(spark, args)
+    warehouse, source = _warehouse(spark, args), CsvSource(spark, args.csv, allow_missing=args.allow_missing)
     formats = upload_formats(multiline=args.multiline)
-    load_uploads(CsvSource(spark, args.csv), warehouse, formats, OnBadLine(args.on_bad_line))
+    if args.default_format:
+        formats = dict.fromkeys(formats, replace(source.default_format, multiline=args.multiline))
+    load_uploads(source, warehouse, formats, OnBadLine(args.on_bad_line))
     _print_tables(warehouse)
 
 
+def _retry(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move the quarantined lines that pass in the source's default format to the staging tables."""
+    for table, rows in recover_quarantined_lines(_warehouse(spark, args)).items():
+        print(f"{table.file_name}: {rows} lines recovered")
+
+
+def _arrivals(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Count the files of a source folder by status, and show the first that are missing, unexpected or empty."""
+    found = file_arrivals(CsvSource(spark, args.csv))
+    found.groupBy("status").count().orderBy("status").show()
+    found.where("status <> 'arrived'").orderBy("upload", "file_name").show(_SHOWN_ROWS, truncate=False)
+
+
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Build the star from CSV uploads, from typed tables, or else from what `load` has staged."""
-    options = dict(grain=Grain(args.grain), refreshable=args.refreshable, overwrite=args.overwrite, resume=args.resume)
+    """Build the star from CSV uploads, from typed tables, or else from what `load` or `follow` has staged."""
+    options = {name: vars(args)[name] for name in ("refreshable", "parts", "overwrite", "resume")}
+    options["grain"] = Grain(args.grain)
     if args.csv:
-        options |= dict(on_bad_line=OnBadLine(args.on_bad_line), multiline=args.multiline)
+        options |= dict(on_bad_line=OnBadLine(args.on_bad_line), multiline=args.multiline, allow_missing=args.allow_missing)
         _print_tables(build_from_csv(spark, args.csv, args.database, args.location, **options))
     elif args.data:
         _print_tables(build_from_tables(Catalogue.read(spark, args.data), _warehouse(spark, args), **options))
@@ -86,6 +106,12 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     refresh_star(_warehouse(spark, args), Deliveries.read(spark, args.data)).show(truncate=False)
 
 
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Account for every row of the staging tables in a stored star."""
+    outcomes = staged_row_outcomes(Catalogue.read(spark, args.data), _warehouse(spark, args, read_only=True).read)
+    outcomes.orderBy("table_name", "outcome").show(_SHOWN_ROWS, truncate=False)
+
+
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store and print the five dashboard reports."""
     publish_dashboard(_warehouse(spark, args), args.strict).orderBy("report", "place").show(_SHOWN_ROWS, False)
@@ -110,12 +136,18 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _tables(spark: SparkSession, args: argparse.Namespace) -> None:
     """List a database's tables, and the folders that none of them uses any more."""
-    warehouse = _warehouse(spark, args)
+    warehouse = _warehouse(spark, args, read_only=True)
     _print_tables(warehouse)
     for folder in warehouse.unused_folders():
         print(f"unused: {folder}")
 
 
+def _expired(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print, one per line, the folders of dropped and replaced tables that are past their retention time."""
+    for folder in _warehouse(spark, args, read_only=True).expired_folders(timedelta(hours=args.retention_hours)):
+        print(folder)
+
+
 def _query_name(name: str) -> str:
     if name not in named_queries():
         raise argparse.ArgumentTypeError(f"there is no query {name!r}; `reelmart list` shows them all")
@@ -152,12 +184,19 @@ def _parser() -> argparse.ArgumentParser:
     for options in (load, build):
         options.add_argument("--on-bad-line", choices=[choice.value for choice in OnBadLine], default="quarantine")
         options.add_argument("--multiline", action="store_true", help="allow line breaks inside quotes")
+        options.add_argument("--allow-missing", action="store_true", help="take a table without any file as empty")
+    load.add_argument("--default-format", action="store_true", help="skip no header, and read NULL and '' as null")
     build.add_argument("--grain", choices=[grain.value for grain in Grain], default="conformed")
     build.add_argument("--refreshable", action="store_true", help="keep what a later refresh needs")
+    build.add_argument("--parts", type=int, default=PARTS, help="parts that a refresh can rewrite one by one")
     build.add_argument("--overwrite", action="store_true", help="replace an existing star")
     build.add_argument("--resume", action="store_true", help="go on with a build that stopped")
 
+    command("arrivals", _arrivals, on_database=False).add_argument("--csv", required=True, help="folder of CSV uploads")
+    command("retry", _retry)
     command("tables", _tables)
+    command("expired", _expired).add_argument("--retention-hours", type=float, default=7 * 24)
+    command("reconcile", _reconcile).add_argument("--data", required=True, help="folder of the six staging tables")
     command("refresh", _refresh).add_argument("--data", required=True, help="folder of the four update tables")
     command("dashboard", _dashboard).add_argument("--strict", action="store_true", help="fail on unreadable takings")
 

@@ -10,18 +10,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.session import side_by_side
+from reelmart.session import once, side_by_side
 from reelmart.sources.catalogue import Catalogue
 from reelmart.sources.csv_source import CsvSource
-from reelmart.sources.loading import OnBadLine, upload_formats, write_uploads
-from reelmart.sources.schemas import CAST, DIRECTING, GENRES, NAMES, RATINGS, STAGING_TABLES
-from reelmart.star import dimensions
+from reelmart.sources.loading import OnBadLine, is_streamed, upload_formats, write_uploads
+from reelmart.sources.schemas import CAST, DIRECTING, GENRES, NAMES, RATINGS, STAGING_TABLES, TableSpec
+from reelmart.star import changes, dimensions
 from reelmart.star.dimensions import Grain
-from reelmart.star.fact import ratings_fact
+from reelmart.star.fact import SOURCE_MOVIE, ratings_fact
 from reelmart.star.literal_fact import expand_runs, fact_runs
 from reelmart.storage.parquet import Snapshot
 from reelmart.storage.scratch import scratch_scope
-from reelmart.storage.warehouse import TableExistsError, Warehouse, WarehouseError
+from reelmart.storage.warehouse import PARTS, TableExistsError, Warehouse, WarehouseError
 
 DIMENSIONS = ("dim_movies", "dim_directors", "dim_genres", "dim_roles", "dim_date")
 FACT = "fact_ratings"
@@ -37,6 +37,9 @@ REFRESH_INPUTS = {
     CAST: "cast_links",
 }
 
+# The star tables that a refresh overwrites, each with the key by which a refreshable build cuts it into parts.
+PART_KEYS = {"dim_directors": "director_id", "dim_roles": "role_id", FACT: SOURCE_MOVIE}
+
 # Sees each table after it is written and before it is published. Raising stops the build at that table.
 Audit = Callable[[str, DataFrame], None]
 
@@ -48,6 +51,8 @@ class BuildState:
     grain: str
     refreshable: bool
     replacing: bool
+    beside_stream: bool = False
+    parts: int = PARTS
     run: int = 1
     finished: bool = False
     written_in_run: dict[str, int] = field(default_factory=dict)
@@ -62,6 +67,10 @@ class BuildState:
     def working_name(self, table: str) -> str:
         return f"next_{table}" if self.replacing else table
 
+    def staged_name(self, table: str) -> str:
+        """Beside a stream, whose tables it must neither replace nor drop, a build stages under names of its own."""
+        return f"build_{table}" if self.beside_stream else table
+
 
 def write_staging(catalogue: Catalogue, warehouse: Warehouse) -> dict[str, Snapshot]:
     """Copy typed tables into the warehouse, so that a resumed build sees the rows that it began with."""
@@ -79,8 +88,17 @@ def _commit(warehouse: Warehouse, state: BuildState, name: str, written: Snapsho
     warehouse.publish({state.working_name(name): written}, notes=state.as_notes())
 
 
-def _complete_dimensions(warehouse: Warehouse, state: BuildState, staged: Catalogue, audit: Audit | None) -> None:
-    """Write the dimensions that are still missing side by side, then commit them in order."""
+def _write(warehouse: Warehouse, state: BuildState, name: str, derive: Callable[[], DataFrame]) -> Snapshot:
+    """A star table as an earlier run of this build committed it, or else newly written."""
+    if name in state.written_in_run:
+        return warehouse.tables[state.working_name(name)]
+    return warehouse.write(name, derive(), PART_KEYS.get(name) if state.refreshable else None, state.parts)
+
+
+def _complete_tables(warehouse: Warehouse, state: BuildState, audit: Audit | None) -> None:
+    """Dimensions first, then the fact. Its rows are prepared meanwhile, unless an audit may still call it off."""
+    spark = warehouse.spark
+    staged = Catalogue(lambda table: warehouse.read(state.staged_name(table.name)))
     derive = {
         "dim_movies": lambda: dimensions.movie_dimension(staged.movies),
         "dim_directors": lambda: dimensions.director_dimension(staged.names, staged.directing),
@@ -88,38 +106,42 @@ def _complete_dimensions(warehouse: Warehouse, state: BuildState, staged: Catalo
         "dim_roles": lambda: dimensions.role_dimension(staged.names, staged.cast),
         "dim_date": lambda: dimensions.date_dimension(staged.movies),
     }
+    writes = {name: once(partial(_write, warehouse, state, name, derive[name])) for name in DIMENSIONS}
 
-    def write(name: str) -> Snapshot:
-        return warehouse.write(name, derive[name]())
+    def complete_dimensions() -> None:
+        for name, written in side_by_side(spark, writes).items():
+            if name not in state.written_in_run:
+                _commit(warehouse, state, name, written, audit)
 
-    missing = {name: partial(write, name) for name in DIMENSIONS if name not in state.written_in_run}
-    for name, written in side_by_side(warehouse.spark, missing).items():
-        _commit(warehouse, state, name, written, audit)
+    def prepare_fact() -> DataFrame:
+        if state.grain == Grain.LITERAL:
+            return expand_runs(fact_runs(staged))
+        return ratings_fact(staged, writes["dim_genres"]().read(spark), with_source=state.refreshable)
 
+    steps = {"dimensions": complete_dimensions, FACT: prepare_fact}
+    done = {name: step() for name, step in steps.items()} if audit else side_by_side(spark, steps)
+    _commit(warehouse, state, FACT, _write(warehouse, state, FACT, lambda: done[FACT]), audit)
 
-def _fact(staged: Catalogue, state: BuildState) -> DataFrame:
-    if state.grain == Grain.LITERAL:
-        return expand_runs(fact_runs(staged))
-    return ratings_fact(staged, dimensions.genre_lookup(staged.genres), with_source=state.refreshable)
 
+def _refresh_inputs(warehouse: Warehouse, state: BuildState) -> dict[str, Snapshot]:
+    """Links are kept as they were staged. People and ratings, which get overwritten, are cut into parts."""
 
-def _complete_tables(warehouse: Warehouse, state: BuildState, audit: Audit | None) -> None:
-    """Dimensions first, then the fact. Its rows are prepared meanwhile, unless an audit may still call it off."""
-    staged = Catalogue(lambda table: warehouse.read(table.name))
-    steps = {
-        "dimensions": partial(_complete_dimensions, warehouse, state, staged, audit),
-        FACT: partial(_fact, staged, state),
-    }
-    done = {name: step() for name, step in steps.items()} if audit else side_by_side(warehouse.spark, steps)
-    _commit(warehouse, state, FACT, warehouse.write(FACT, done[FACT]), audit)
+    def kept(table: TableSpec) -> Snapshot:
+        staged = warehouse.tables[state.staged_name(table.name)]
+        if table not in (NAMES, RATINGS):
+            return staged
+        rows = changes.unversioned(staged.read(warehouse.spark))
+        return warehouse.write(REFRESH_INPUTS[table], rows, table.key[0], state.parts)
+
+    return side_by_side(warehouse.spark, {name: partial(kept, table) for table, name in REFRESH_INPUTS.items()})
 
 
 def _finish(warehouse: Warehouse, state: BuildState) -> None:
     """Switch to the new star and drop staging, in one commit."""
     tables = {name: warehouse.tables[state.working_name(name)] for name in STAR_TABLES}
     if state.refreshable:
-        tables |= {name: warehouse.tables[table.name] for table, name in REFRESH_INPUTS.items()}
-    leftovers = [table.name for table in STAGING_TABLES]
+        tables |= _refresh_inputs(warehouse, state)
+    leftovers = [state.staged_name(table.name) for table in STAGING_TABLES]
     leftovers += [*map(state.working_name, STAR_TABLES), *REFRESH_INPUTS.values()]
     state.finished = True
     warehouse.publish(tables, drop=leftovers, notes=state.as_notes())
@@ -131,14 +153,16 @@ def build_star(
     *,
     grain: Grain = Grain.CONFORMED,
     refreshable: bool = False,
+    parts: int = PARTS,
     overwrite: bool = False,
     resume: bool = False,
     audit: Audit | None = None,
 ) -> Warehouse:
-    """Build the star from the six tables that `stage` writes, by default those that an earlier load has staged.
+    """Build the star from the six tables that `stage` writes, by default those that a load or a stream has staged.
 
     Existing star tables are replaced only with `overwrite`. With `resume`, a build that stopped goes on from
-    its first missing table, and one that finished is left as it is.
+    its first missing table, and one that finished is left as it is. A `refreshable` star stores what a refresh
+    overwrites in so many `parts`. A stream's tables outlive the build, so the next one sees all uploads again.
     """
     if refreshable and grain == Grain.LITERAL:
         raise WarehouseError("A literal-grain fact has no unique rows to match, so it cannot be refreshed.")
@@ -154,8 +178,9 @@ def build_star(
         replacing = any(name in warehouse.tables for name in STAR_TABLES)
         if replacing and not overwrite:
             raise TableExistsError(f"Database {warehouse.database} holds star tables; ask for overwrite or resume.")
-        state = BuildState(Grain(grain).value, refreshable, replacing)
-        warehouse.publish(stage(warehouse), notes=state.as_notes())
+        state = BuildState(Grain(grain).value, refreshable, replacing, is_streamed(warehouse), parts)
+        staged = {state.staged_name(name): snapshot for name, snapshot in stage(warehouse).items()}
+        warehouse.publish(staged, notes=state.as_notes())
     if FACT not in state.written_in_run:
         with scratch_scope():
             _complete_tables(warehouse, state, audit)
@@ -176,9 +201,13 @@ def build_from_csv(
     *,
     on_bad_line: OnBadLine = OnBadLine.QUARANTINE,
     multiline: bool = False,
+    allow_missing: bool = False,
     **options,
 ) -> Warehouse:
-    """The whole job, from a folder of CSV uploads to a star in `database`, with the options of `build_star`."""
-    formats = upload_formats(multiline=multiline)
-    stage = partial(write_uploads, CsvSource(spark, source_folder), formats=formats, on_bad_line=on_bad_line)
+    """The whole job, from a folder of CSV uploads to a star in `database`, with the options of `build_star`.
+
+    If one of the six files is in no upload, the job is refused and changes nothing, unless `allow_missing` is set.
+    """
+    source = CsvSource(spark, source_folder, allow_missing=allow_missing)
+    stage = partial(write_uploads, source, formats=upload_formats(multiline=multiline), on_bad_line=on_bad_line)
     return build_star(Warehouse(spark, database, location), stage, **options)

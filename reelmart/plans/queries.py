@@ -1,6 +1,7 @@
 """Run a whole job on a folder of tables, in a temporary database, and return what it stored or a report on it."""
 
 from contextlib import suppress
+from datetime import timedelta
 from functools import partial
 from pathlib import PurePosixPath
 
@@ -11,18 +12,29 @@ from reelmart.analytics.genres import star_by_genre_and_year
 from reelmart.operators.joins import key_set, union_all
 from reelmart.operators.merging import new_members
 from reelmart.plans import refresh
-from reelmart.plans.build import FACT, REFRESH_INPUTS, STAR_TABLES, BuildState, build_from_csv, build_from_tables
+from reelmart.plans.build import (
+    FACT,
+    PART_KEYS,
+    REFRESH_INPUTS,
+    STAR_TABLES,
+    BuildState,
+    build_from_csv,
+    build_from_tables,
+    build_star,
+    write_staging,
+)
 from reelmart.plans.dashboard import publish_dashboard
 from reelmart.quality.checks import fact_key_coverage
+from reelmart.quality.reconciliation import staged_row_outcomes
 from reelmart.quality.rules import profile_columns
 from reelmart.session import side_by_side
 from reelmart.sources.catalogue import Catalogue, Deliveries
 from reelmart.sources.loading import OnBadLine
 from reelmart.sources.queries import restored_source
-from reelmart.sources.schemas import GENRES, NAMES, RATINGS, TableSpec
+from reelmart.sources.schemas import GENRES, NAMES, RATINGS, STAGING_TABLES, TableSpec
 from reelmart.star import changes, dimensions
 from reelmart.star.fact import ratings_fact
-from reelmart.storage.files import unique_name
+from reelmart.storage import files
 from reelmart.storage.scratch import materialize, scratch_folder
 from reelmart.storage.warehouse import Warehouse
 
@@ -33,7 +45,13 @@ def stored_star(spark: SparkSession, data_dir: str, **options) -> Warehouse:
 
 def star_from_archive(spark: SparkSession, data_dir: str, **options) -> Warehouse:
     uploads = restored_source(spark, data_dir).folder
-    return build_from_csv(spark, uploads, unique_name("reelmart"), scratch_folder(spark, "warehouse"), **options)
+    database, location = files.unique_name("reelmart"), scratch_folder(spark, "warehouse")
+    return build_from_csv(spark, uploads, database, location, allow_missing=True, **options)
+
+
+def describe_star(warehouse: Warehouse) -> DataFrame:
+    """The numbers of rows, nulls and distinct values in every column of a stored star."""
+    return profile_columns({name: warehouse.read(name) for name in STAR_TABLES}).drop("token_count", "max_length")
 
 
 def etl_csv_to_star(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -43,8 +61,39 @@ def etl_csv_to_star(spark: SparkSession, data_dir: str, strict: bool = False) ->
 
 def star_from_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star and describe every column of what was stored."""
-    warehouse = stored_star(spark, data_dir)
-    return profile_columns({name: warehouse.read(name) for name in STAR_TABLES}).drop("token_count", "max_length")
+    return describe_star(stored_star(spark, data_dir))
+
+
+def reconcile_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star and account for every staged row in it, to show what dropping staging loses and why."""
+    return staged_row_outcomes(Catalogue.read(spark, data_dir), stored_star(spark, data_dir).read)
+
+
+def reclaim_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage and build twice over as separate jobs, clean up, and count the rows that each table's files still hold.
+
+    The jobs are steps of one run of the program, which is why the clean-up may remove what they wrote.
+    """
+    catalogue, database = Catalogue.read(spark, data_dir), Warehouse.temporary(spark).database
+    for overwrite in (False, True):
+        loader = Warehouse(spark, database)
+        loader.publish(write_staging(catalogue, loader))
+        build_star(Warehouse(spark, database), overwrite=overwrite)
+    cleaned = Warehouse(spark, database)
+    cleaned.clean_up(timedelta(0))
+    last_written = loader.tables | cleaned.tables
+
+    def remains(name: str) -> DataFrame:
+        versions = f"{cleaned.location}/{name}_*"
+        stored = spark.read.parquet(versions) if files.exists(spark, versions) else spark.range(0)
+        return stored.select(
+            F.lit(name).alias("table_name"),
+            F.lit(last_written[name].row_count).cast("long").alias("row_count"),
+            F.lit(spark.catalog.tableExists(f"{database}.{name}")).alias("is_readable"),
+            F.count("*").alias("rows_in_storage"),
+        )
+
+    return union_all(map(remains, [*[table.name for table in STAGING_TABLES], *STAR_TABLES]))
 
 
 def etl_resume_after_stop(spark: SparkSession, data_dir: str, stop_at: str = "dim_roles") -> DataFrame:
@@ -95,10 +144,11 @@ def refresh_fact_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     catalogue, deliveries = Catalogue.read(spark, data_dir), Deliveries.read(spark, data_dir)
     warehouse = Warehouse.temporary(spark)
     genres = dimensions.genre_lookup(catalogue.genres)
+    store_fact = partial(warehouse.save, FACT, part_key=PART_KEYS[FACT])
     prepared = side_by_side(
         spark,
         {
-            FACT: lambda: warehouse.save(FACT, ratings_fact(catalogue, genres, with_source=True)),
+            FACT: lambda: store_fact(ratings_fact(catalogue, genres, with_source=True)),
             "genres": lambda: materialize(genres.union(changes.new_genres(genres, deliveries.links(GENRES))), "genres"),
             "touched": lambda: changes.touched_films(catalogue, deliveries),
         },
@@ -139,7 +189,8 @@ def refresh_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def _overwrite_people(spark: SparkSession, data_dir: str, dimension: changes.PersonDimension) -> DataFrame:
     catalogue, deliveries = Catalogue.read(spark, data_dir), Deliveries.read(spark, data_dir)
     warehouse = Warehouse.temporary(spark)
-    before = warehouse.save(dimension.name, dimension.build(catalogue.names, catalogue[dimension.credits]))
+    members = dimension.build(catalogue.names, catalogue[dimension.credits])
+    before = warehouse.save(dimension.name, members, part_key=PART_KEYS[dimension.name])
     current = changes.after_deliveries(catalogue, deliveries)
     warehouse.publish({dimension.name: refresh.write_people(warehouse, dimension, current, deliveries)})
     return dimension.with_change_type(warehouse.read(dimension.name), before)
@@ -157,7 +208,7 @@ def refresh_dim_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _upsert(table: TableSpec, staged: DataFrame, updates: DataFrame) -> DataFrame:
     warehouse, name = Warehouse.temporary(staged.sparkSession), REFRESH_INPUTS[table]
-    warehouse.save(name, staged.distinct())
+    warehouse.save(name, changes.unversioned(staged.distinct()), part_key=table.key[0])
     warehouse.publish({name: refresh.write_latest_changes(warehouse, table, updates)})
     return warehouse.read(name).drop("changed_at")
 

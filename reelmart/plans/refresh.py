@@ -2,7 +2,8 @@
 
 Everything is written beside the published tables and published in one commit. Until then readers see the
 old star, and a refresh that stops can simply be run again. The `write_*` steps each handle one stored table
-and return its next version for the caller to publish; repeating one gives the same table.
+and return its next version for the caller to publish; repeating one gives the same table. Insert-only tables
+are appended to, and of the others only the parts that hold a delivered key are written again.
 """
 
 from functools import partial
@@ -16,8 +17,9 @@ from reelmart.session import side_by_side
 from reelmart.sources.catalogue import BRIDGES, Catalogue, Deliveries
 from reelmart.sources.schemas import GENRES, MOVIES, NAMES, RATINGS, TableSpec
 from reelmart.star import changes
+from reelmart.star.fact import SOURCE_MOVIE
 from reelmart.storage.parquet import Snapshot
-from reelmart.storage.scratch import scratch_scope
+from reelmart.storage.scratch import materialize, scratch_scope
 from reelmart.storage.warehouse import Warehouse, WarehouseError
 
 
@@ -28,21 +30,26 @@ def write_new_members(warehouse: Warehouse, name: str, new_rows: changes.NewRows
 
 def write_latest_changes(warehouse: Warehouse, table: TableSpec, updates: DataFrame) -> Snapshot:
     """The kept people or ratings, with each key's newest change."""
-    stored = warehouse.read(REFRESH_INPUTS[table])
-    versioned = stored if "update_id" in stored.columns else changes.unversioned(stored)
-    return warehouse.write(REFRESH_INPUTS[table], changes.with_latest_changes(versioned, updates, table.key[0]))
+    merge = partial(changes.with_latest_changes, updates=updates, key=table.key[0])
+    return warehouse.rewritten(REFRESH_INPUTS[table], updates.select(table.key[0]).dropna(), merge)
 
 
 def write_people(
     warehouse: Warehouse, dimension: changes.PersonDimension, current: Catalogue, deliveries: Deliveries
 ) -> Snapshot:
     """A person dimension in which the people that the deliveries name are overwritten."""
-    return warehouse.write(dimension.name, dimension.refreshed(warehouse.read(dimension.name), current, deliveries))
+    affected = materialize(dimension.affected(deliveries), "affected_people")
+    return warehouse.rewritten(dimension.name, affected, lambda stored: dimension.refreshed(stored, current, affected))
 
 
 def write_fact(warehouse: Warehouse, current: Catalogue, dim_genres: DataFrame, touched: DataFrame) -> Snapshot:
     """The fact without the outdated rows of the touched films, and with their new ones."""
-    return warehouse.write(FACT, changes.refreshed_fact(warehouse.read(FACT), current, dim_genres, touched))
+
+    def merge(stored: DataFrame) -> DataFrame:
+        last_key = changes.highest_key(warehouse.read(FACT), "rating_id")
+        return changes.refreshed_fact(stored, current, dim_genres, touched, last_key)
+
+    return warehouse.rewritten(FACT, touched.toDF(SOURCE_MOVIE), merge)
 
 
 def _catalogue(warehouse: Warehouse, tables: dict[str, Snapshot]) -> Catalogue:

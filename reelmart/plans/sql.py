@@ -32,6 +32,45 @@ STAR_FROM_STAGING = WITH_STAR + " UNION ALL ".join(
     for column in columns.split()
 )
 
+RECLAIM_STORAGE = WITH_STAR + " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, count(*) AS row_count, {table in _STAR_COLUMNS} AS is_readable,
+        if(is_readable, row_count, 0) AS rows_in_storage
+    FROM {table}
+    """
+    for table in [*[staging.name for staging in STAGING_TABLES], *_STAR_COLUMNS]
+)
+
+# Why a correct star leaves a staged row out. Any row that gives none of these reasons must be in it.
+_FILM_LOSSES = """
+WHEN movie_id NOT IN (SELECT id FROM movies_staging WHERE id IS NOT NULL) THEN 'unknown_film'
+WHEN movie_id NOT IN (SELECT movie_id FROM ratings_staging WHERE movie_id IS NOT NULL) THEN 'unrated_film'
+"""
+_CREDIT_LOSSES = f"""
+WHEN movie_id IS NULL OR name_id IS NULL THEN 'null_key' {_FILM_LOSSES}
+WHEN name_id NOT IN (SELECT id FROM names_staging WHERE id IS NOT NULL) THEN 'unknown_person'
+"""
+_LOSSES = {
+    "movies_staging": "WHEN false THEN NULL",
+    "names_staging": """
+        WHEN id IS NULL THEN 'null_key'
+        WHEN (id IN (SELECT name_id FROM director_mapping_staging UNION SELECT name_id FROM role_mapping_staging))
+            IS NOT TRUE THEN 'uncredited'
+    """,
+    "ratings_staging": f"WHEN movie_id IS NULL THEN 'null_key' {_FILM_LOSSES}",
+    "genres_staging": f"WHEN movie_id IS NULL OR genre IS NULL THEN 'null_key' {_FILM_LOSSES}",
+    "director_mapping_staging": _CREDIT_LOSSES,
+    "role_mapping_staging": _CREDIT_LOSSES,
+}
+
+RECONCILE_STAR = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, outcome, count(*) AS row_count, count(DISTINCT whole) AS distinct_rows
+    FROM (SELECT staged AS whole, CASE {losses} ELSE 'kept' END AS outcome FROM {table} staged) GROUP BY outcome
+    """
+    for table, losses in _LOSSES.items()
+)
+
 ETL_RESUME_AFTER_STOP = WITH_STAR + " UNION ALL ".join(
     f"SELECT '{table}' AS table_name, {run}::BIGINT AS written_in_run, count(*) AS row_count FROM {table}"
     for table, run in zip(_STAR_COLUMNS, [1, 1, 1, 2, 2, 2])

@@ -3,6 +3,8 @@
 import contextvars
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -50,3 +52,14 @@ def side_by_side(spark: SparkSession, jobs: Mapping[Key, Callable[[], Result]])
             for key, job in jobs.items()
         }
     return {key: job.result() for key, job in running.items()}
+
+
+def once(job: Callable[[], Result]) -> Callable[[], Result]:
+    """A job that several others running `side_by_side` need: the first to ask runs it, and the rest wait for that."""
+    remembered, turn = cache(job), Lock()
+
+    def result() -> Result:
+        with turn:
+            return remembered()
+
+    return result

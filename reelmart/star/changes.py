@@ -83,11 +83,15 @@ class PersonDimension:
     build: Callable[[DataFrame, DataFrame], DataFrame]
     keys: tuple[str, ...]
 
-    def refreshed(self, stored: DataFrame, current: Catalogue, deliveries: Deliveries) -> DataFrame:
-        """The dimension with changed and newly credited people taken afresh from the `current` catalogue."""
-        affected = deliveries.names.select("id").union(deliveries.links(self.credits).select("name_id"))
-        people = skew_join(current.names, key_set(affected, "id"), "id", "left_semi")
-        credits = skew_join(current[self.credits], key_set(affected, "id", "name_id"), "name_id", "left_semi")
+    def affected(self, deliveries: Deliveries) -> DataFrame:
+        """The changed and the newly credited people, under the dimension's name for their id."""
+        named = deliveries.names.select("id").union(deliveries.links(self.credits).select("name_id"))
+        return key_set(named, "id", self.keys[0])
+
+    def refreshed(self, stored: DataFrame, current: Catalogue, affected: DataFrame) -> DataFrame:
+        """Stored rows of the dimension with the `affected` people taken afresh from the `current` catalogue."""
+        people = skew_join(current.names, affected.toDF("id"), "id", "left_semi")
+        credits = skew_join(current[self.credits], affected.toDF("name_id"), "name_id", "left_semi")
         return overwrite_members(stored, materialize(self.build(people, credits), "members"), self.keys)
 
     def with_change_type(self, after: DataFrame, before: DataFrame) -> DataFrame:
@@ -116,11 +120,13 @@ def touched_films(before: Catalogue, deliveries: Deliveries) -> DataFrame:
     return materialize(key_set(union_all(rows.select("movie_id") for rows in mentions), "movie_id"), "touched")
 
 
-def refreshed_fact(fact: DataFrame, current: Catalogue, dim_genres: DataFrame, touched: DataFrame) -> DataFrame:
-    """The fact with the rows of the `touched` films derived again from the `current` catalogue.
+def refreshed_fact(
+    fact: DataFrame, current: Catalogue, dim_genres: DataFrame, touched: DataFrame, last_key: int
+) -> DataFrame:
+    """Rows of the fact, with those of the `touched` films derived again from the `current` catalogue.
 
-    Rows that still arise keep their `rating_id`, outdated ones vanish and new ones are numbered after all
-    others. The rows of other films are passed through.
+    Rows that still arise keep their `rating_id`, outdated ones vanish and new ones are numbered after `last_key`.
+    The rows of other films are passed through.
     """
 
     def of_touched_films(table: TableSpec) -> DataFrame:
@@ -139,7 +145,7 @@ def refreshed_fact(fact: DataFrame, current: Catalogue, dim_genres: DataFrame, t
     )
     derived = in_order(matched.where("arises").drop("arises"), order)
     is_new = F.col("rating_id").isNull()
-    new_rows = number_in_order(derived.where(is_new).drop("rating_id"), "rating_id", highest_key(fact, "rating_id"))
+    new_rows = number_in_order(derived.where(is_new).drop("rating_id"), "rating_id", last_key)
     untouched = skew_join(fact, sources, SOURCE_MOVIE, "left_anti")
     return union_all([untouched, derived.where(~is_new), new_rows]).select(fact.columns)
 

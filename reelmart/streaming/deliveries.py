@@ -4,6 +4,8 @@ A change may be delivered twice and arbitrarily late, so no stream uses a waterm
 the same warehouse resumes it.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -83,15 +85,16 @@ def follow_directors(warehouse: Warehouse, catalogue: Catalogue, folder: str, pa
     def write_batch(batch: DataFrame) -> dict[str, Snapshot]:
         latest = last_per_key(batch.withColumnRenamed("id", "director_id"), "director_id", changes.CHANGE_ORDER)
         relevant = materialize(latest.join(warehouse.read(director_ids), "director_id", "left_semi"), "batch")
-        merged = changes.with_latest_changes(warehouse.read(LIVE_DIRECTORS), relevant, "director_id")
-        return {LIVE_DIRECTORS: warehouse.write(LIVE_DIRECTORS, merged)}
+        merge = partial(changes.with_latest_changes, updates=relevant, key="director_id")
+        return {LIVE_DIRECTORS: warehouse.rewritten(LIVE_DIRECTORS, relevant.select("director_id"), merge)}
 
     if LIVE_DIRECTORS not in warehouse.tables:
+        directors = changes.unversioned(director_dimension(catalogue.names, catalogue.directing))
         start = {
-            LIVE_DIRECTORS: changes.unversioned(director_dimension(catalogue.names, catalogue.directing)),
-            director_ids: key_set(catalogue.directing, "name_id", "director_id"),
+            LIVE_DIRECTORS: warehouse.write(LIVE_DIRECTORS, directors, part_key="director_id"),
+            director_ids: warehouse.write(director_ids, key_set(catalogue.directing, "name_id", "director_id")),
         }
-        warehouse.publish(warehouse.write_all(start))
+        warehouse.publish(start)
     updates = _delivered(warehouse, "name_updates", folder, pace)
     return publish_batches(updates, warehouse, LIVE_DIRECTORS, write_batch, pace)
 
@@ -107,9 +110,11 @@ def follow_ratings(warehouse: Warehouse, folder: str, pace: Pace = Pace()) -> St
     films = spans.select("movie_id", "last.*", vote_gain, "update_count").drop("update_id")
 
     def write_batch(changed: DataFrame) -> dict[str, Snapshot]:
-        if LIVE_RATINGS in warehouse.tables:
-            changed = overwrite_members(warehouse.read(LIVE_RATINGS), materialize(changed, "batch"), ["movie_id"])
-        return {LIVE_RATINGS: warehouse.write(LIVE_RATINGS, changed)}
+        if LIVE_RATINGS not in warehouse.tables:
+            return {LIVE_RATINGS: warehouse.write(LIVE_RATINGS, changed, part_key="movie_id")}
+        changed = materialize(changed, "batch")
+        merge = partial(overwrite_members, incoming=changed, keys=["movie_id"])
+        return {LIVE_RATINGS: warehouse.rewritten(LIVE_RATINGS, changed.select("movie_id"), merge)}
 
     return publish_batches(films, warehouse, LIVE_RATINGS, write_batch, pace, output_mode="update")
 

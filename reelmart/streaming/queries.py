@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.operators.joins import union_all
+from reelmart.operators.numbering import number_rows
+from reelmart.plans.build import build_from_csv, build_star
+from reelmart.plans.queries import describe_star
 from reelmart.sources.archive import restore_uploads
 from reelmart.sources.catalogue import Catalogue, read_table
-from reelmart.storage.scratch import scratch_folder
+from reelmart.sources.loading import is_streamed
+from reelmart.storage.scratch import scratch_folder, write_scratch
 from reelmart.storage.warehouse import Warehouse
 from reelmart.streaming import deliveries, uploads
 from reelmart.streaming.sink import Pace
@@ -52,6 +56,26 @@ def stream_csv_uploads(spark: SparkSession, data_dir: str, waves: int = WAVES) -
     return uploads.upload_totals(warehouse)
 
 
+def rebuild_from_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the uploads land in two halves, and after each build and describe the star of all uploads so far."""
+    database, folder = Warehouse.temporary(spark).database, scratch_folder(spark, "uploads")
+    archive = read_table(spark, data_dir, "csv_lines")
+    ranked = write_scratch(number_rows(archive.select("upload_id").distinct(), ["upload_id"], "place"), "upload_order")
+    middle = ranked.read(spark).where(F.col("place") == (ranked.row_count + 1) // 2).first()
+    early = F.col("upload_id") <= (middle.upload_id if middle else 0)
+    descriptions = []
+    for build_no, wave in enumerate([early, ~early], 1):
+        restore_uploads(archive.where(wave), folder)
+        uploads.follow_uploads(Warehouse(spark, database), folder).awaitTermination()
+        if is_streamed(star := Warehouse(spark, database)):
+            build_star(star, overwrite=True)
+        else:
+            # None of the six files has landed yet, so the stream has made no tables and the star is empty.
+            star = build_from_csv(spark, folder, database, allow_missing=True, overwrite=True)
+        descriptions.append(describe_star(star).select(F.lit(build_no).cast("long").alias("build_no"), "*"))
+    return union_all(descriptions)
+
+
 def stream_top_countries(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
     """Keep the ranking of countries live as new films are delivered."""
     movies = Catalogue.read(spark, data_dir).movies

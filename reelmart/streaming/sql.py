@@ -1,6 +1,6 @@
 """What each stream must end with, in plain DuckDB SQL over the whole history. The tests hold the streams to these."""
 
-from reelmart.plans.sql import REFRESH_DIM_MOVIES, REFRESH_PEOPLE
+from reelmart.plans.sql import REFRESH_DIM_MOVIES, REFRESH_PEOPLE, STAR_FROM_STAGING
 from reelmart.sources.schemas import STAGING_TABLES
 from reelmart.sources.sql import LOAD_STRICT_FILES, UPLOADS_AS_STAGING
 
@@ -53,3 +53,14 @@ SELECT DISTINCT film.update_id AS movie_update_id, rating.update_id AS rating_up
 FROM movie_updates film JOIN rating_updates rating ON id = movie_id
 WHERE rating.changed_at >= film.changed_at AND rating.changed_at < film.changed_at + INTERVAL 168 HOURS
 """
+
+REBUILD_FROM_UPLOADS = f"""
+WITH early_lines AS MATERIALIZED (
+    FROM csv_lines WHERE upload_id IN (
+        FROM (SELECT DISTINCT upload_id FROM csv_lines) QUALIFY ntile(2) OVER (ORDER BY upload_id) = 1
+    )
+)
+SELECT 1::BIGINT AS build_no, *
+FROM (WITH csv_lines AS (FROM early_lines) FROM ({UPLOADS_AS_STAGING} FROM ({STAR_FROM_STAGING})))
+UNION ALL SELECT 2, * FROM ({UPLOADS_AS_STAGING} FROM ({STAR_FROM_STAGING}))
+"""

@@ -13,6 +13,26 @@ def test_load_then_build_then_dashboard(spark, small_uploads, tmp_path, capsys):
     assert "Ada Novak" in capsys.readouterr().out
 
 
+def test_arrivals_default_format_retry_and_expired_folders(spark, tmp_path, capsys):
+    (tmp_path / "uploads").mkdir()
+    (tmp_path / "uploads" / "ratings.csv").write_text("m1,7,1,1\nm2,NULL,1,1\n")
+    source = ["--csv", str(tmp_path / "uploads")]
+    database = ["--database", "partly_uploaded", "--location", str(tmp_path / "database")]
+    assert main(["arrivals", *source]) == 0
+    assert "|missing|    5|" in capsys.readouterr().out
+    assert main(["load", *source, *database]) == 1
+    assert "movie.csv" in capsys.readouterr().err
+    assert main(["load", *source, "--allow-missing", "--default-format", *database]) == 0
+    assert "ratings_staging: 2 rows" in capsys.readouterr().out
+    assert main(["load", *source, "--allow-missing", *database]) == 0
+    assert main(["retry", *database]) == 0
+    assert "ratings.csv: 1 lines recovered" in capsys.readouterr().out
+    assert main(["expired", *database]) == 0
+    assert not capsys.readouterr().out
+    assert main(["expired", "--retention-hours", "0", *database]) == 0
+    assert "/ratings_staging_" in capsys.readouterr().out
+
+
 def test_list_and_run_a_named_query(spark, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "top_countries: Report the countries with the most films." in capsys.readouterr().out

@@ -1,7 +1,8 @@
 """Building the star and reporting from it. The films and people here are made up for the tests."""
 
+import shutil
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
@@ -11,6 +12,7 @@ from reelmart.plans.build import DIMENSIONS, FACT, STAR_TABLES, BuildState, buil
 from reelmart.plans.dashboard import publish_dashboard
 from reelmart.quality.checks import fact_key_coverage
 from reelmart.sources.catalogue import Catalogue
+from reelmart.sources.csv_source import MissingFilesError
 from reelmart.sources.loading import QUARANTINE, OnBadLine
 from reelmart.sources.schemas import STAGING_TABLES
 from reelmart.star import queries, reports
@@ -18,7 +20,7 @@ from reelmart.star.dimensions import Grain
 from reelmart.star.fact import FACT_COLUMNS, MOVIE_KEY
 from reelmart.star.literal_fact import expand_runs
 from reelmart.star.sql import UNNUMBERED_LITERAL_FACT
-from reelmart.storage.files import unique_name
+from reelmart.storage.files import exists, unique_name
 from reelmart.storage.warehouse import TableExistsError, Warehouse, WarehouseError
 from tests.support import assert_rows, connect, planned, rows_of, write_tables
 
@@ -165,6 +167,17 @@ def test_a_stopped_build_resumes_from_storage_alone(spark, stars, small_uploads,
         assert_rows(resumed.read(name), rows_of(stars[Grain.CONFORMED].read(name)))
     again = resume(resume=True)
     assert (again.tables, again.notes) == (resumed.tables, resumed.notes)
+    again.clean_up(timedelta(0))
+    assert not exists(spark, f"{again.location}/*_staging_*")
+
+
+def test_a_misnamed_file_refuses_the_build_and_leaves_the_old_star(spark, stars, small_uploads, tmp_path):
+    star, uploads = stars[Grain.CONFORMED], shutil.copytree(small_uploads, tmp_path / "uploads")
+    (uploads / "ratings.csv").rename(uploads / "rating.csv")
+    with pytest.raises(MissingFilesError, match="holds ratings.csv"):
+        build_from_csv(spark, str(uploads), star.database, overwrite=True)
+    reopened = Warehouse(spark, star.database, read_only=True)
+    assert (reopened.tables, reopened.notes) == (star.tables, star.notes)
 
 
 def test_a_star_is_replaced_only_on_request_and_only_as_a_whole(spark, small_uploads, warehouse, tmp_path):

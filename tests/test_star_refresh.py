@@ -4,6 +4,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelmart.plans import sql
 from reelmart.plans.build import DIMENSIONS, FACT, STAR_TABLES, build_from_csv, build_from_tables
@@ -76,6 +77,19 @@ def test_successive_deliveries_with_a_stop_in_between(spark, small_uploads, ware
     )
 
 
+def test_one_rating_rewrites_no_person_table_and_little_of_the_fact(spark, rough_data, warehouse, deliveries):
+    before = dict(build_from_tables(Catalogue.read(spark, rough_data), warehouse, refreshable=True).tables)
+    film = warehouse.read(FACT).agg(F.min("dim_movies_movie_id")).first()[0]
+    refresh_star(warehouse, deliveries(rating_updates=[change(1, 9, film, Decimal("0.1"), 10, 4)]))
+
+    new_folders = {name: set(table.folders) - set(before[name].folders) for name, table in warehouse.tables.items()}
+    assert {name: len(folders) for name, folders in new_folders.items() if folders} == {FACT: 1, "current_ratings": 1}
+    assert spark.read.parquet(*new_folders[FACT]).count() < before[FACT].row_count / 8
+    fact = warehouse.read(FACT)
+    assert_rows(fact.where(F.col("source_movie_id") == film).select("rating").distinct(), [(Decimal("0.1"),)])
+    assert fact.count() == fact.select("rating_id").distinct().count() == warehouse.tables[FACT].row_count
+
+
 def test_only_a_refreshable_star_can_be_refreshed(warehouse, deliveries):
     with pytest.raises(WarehouseError, match="refreshable"):
         refresh_star(warehouse, deliveries())

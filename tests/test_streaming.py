@@ -1,13 +1,17 @@
 """Streams under redelivery, lateness and crashes. Their results on a whole history are checked against SQL."""
 
+import gzip
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reelmart.plans.build import build_from_csv, build_star
 from reelmart.sources.catalogue import SCHEMAS, Catalogue
-from reelmart.storage.warehouse import Warehouse
+from reelmart.sources.csv_source import CsvSource
+from reelmart.sources.loading import load_uploads
+from reelmart.storage.warehouse import Warehouse, WarehouseError
 from reelmart.streaming import deliveries, uploads
 from reelmart.streaming.sink import Pace
 from tests.support import assert_rows, write_tables
@@ -137,3 +141,19 @@ def test_each_uploaded_file_is_loaded_once_despite_a_crash(warehouse, tmp_path):
     resumed = restarted(warehouse)
     uploads.follow_uploads(resumed, upload("tue", "a,b\nm1,Noir\nm3,Noir\n")).awaitTermination()
     assert_rows(uploads.upload_totals(resumed), [("genre.csv", 2, 3, 2, 1)])
+
+
+def test_no_build_or_load_takes_uploads_away_from_a_stream(spark, warehouse, tmp_path, small_uploads):
+    def stream_and_build(upload: str, film: str) -> Warehouse:
+        (tmp_path / "inbox" / upload).mkdir(parents=True)
+        (tmp_path / "inbox" / upload / "movie.csv.gz").write_bytes(gzip.compress(f"h\n{film},,,,,,,,\n".encode()))
+        uploads.follow_uploads(restarted(warehouse), str(tmp_path / "inbox")).awaitTermination()
+        return build_star(restarted(warehouse), overwrite=True)
+
+    assert_rows(stream_and_build("mon [50%]", "m1").read("dim_movies").select("movie_id"), [("m1",)])
+    build_from_csv(spark, small_uploads, warehouse.database, overwrite=True).clean_up(timedelta(0))
+    with pytest.raises(WarehouseError, match="A stream fills"):
+        load_uploads(CsvSource(spark, small_uploads), restarted(warehouse))
+    star = stream_and_build("tue", "m2")
+    assert_rows(star.read("dim_movies").select("movie_id"), [("m1",), ("m2",)])
+    assert "build_movies_staging" not in star.tables
