@@ -38,11 +38,12 @@ def _dictionary(texts: Sequence[bytes]) -> bytes:
         return b"\n".join(texts)[-DICTIONARY_BYTES:]
 
 
+def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
+    return zstandard.ZstdCompressor(COMPRESSION_LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False)
+
+
 def _margins(good_dictionary: bytes, bad_dictionary: bytes, texts: Iterable[bytes]) -> np.ndarray:
-    like_good, like_bad = (
-        zstandard.ZstdCompressor(COMPRESSION_LEVEL, zstandard.ZstdCompressionDict(content), write_dict_id=False).compress
-        for content in (good_dictionary, bad_dictionary)
-    )
+    like_good, like_bad = _compressor(good_dictionary).compress, _compressor(bad_dictionary).compress
     saved = ((len(like_bad(text)) - len(like_good(text))) / (len(text) + _DAMPING_BYTES) for text in texts)
     return np.fromiter(saved, np.float64)
 

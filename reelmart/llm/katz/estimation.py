@@ -119,7 +119,8 @@ class _Order:
         entries = _merged(np.array(parcels.unpack(received["columns"])), self.longest)
         tally, shard = self.tally(entries), received["key"][0].as_py()
         frequent = np.flatnonzero(tally.counts > self.frequent_above)
-        listed = pa.StructArray.from_arrays([keys_of(tally.ngrams[:, frequent]), tally.counts[frequent]], ["key", "count"])
+        fields = [keys_of(tally.ngrams[:, frequent]), tally.counts[frequent]]
+        listed = pa.StructArray.from_arrays(fields, ["key", "count"])
         return pa.table(
             {
                 "key": [shard],
@@ -176,14 +177,16 @@ class _Estimate:
             return np.zeros_like(tally.counts), self._hot_divisors[[hot]], self._hot_backoffs[[hot]]
         numbers, _ = distinct(tally.ngrams[:-1])
         freed = np.bincount(numbers, self.discounts.freed(tally.counts))
-        return numbers, *_normalise(_sums(numbers, tally.counts), freed, np.bincount(numbers, tally.lower_probabilities))
+        lower_mass = np.bincount(numbers, tally.lower_probabilities)
+        return numbers, *_normalise(_sums(numbers, tally.counts), freed, lower_mass)
 
     def table(self, gathered: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, entries in _each_shard(gathered):
             tally = self.order.tally(entries)
             contexts, divisors, backoffs = self._contexts(shard, tally)
             probabilities = self.discounts.probabilities(tally.counts, divisors[contexts])
-            yield pa.record_batch({"key": [shard], "columns": pack_shard(tally.ngrams, contexts, probabilities, backoffs)})
+            packed = pack_shard(tally.ngrams, contexts, probabilities, backoffs)
+            yield pa.record_batch({"key": [shard], "columns": packed})
 
     def pass_on(self, gathered: Iterator[pa.RecordBatch], above: _Order) -> Iterator[pa.RecordBatch]:
         for shard, entries in _each_shard(gathered):
@@ -233,7 +236,8 @@ def estimate_tables(
     sent, directories, earlier = _counted(corpus, current), [], None
     while True:
         scratch = OwnFolder(spark, application_folder(spark), "ngram_counts")
-        gathered = parcels.store(sent.groupBy("key").applyInArrow(lambda got: current.gather(got), _GATHERED), scratch.path)
+        received = sent.groupBy("key").applyInArrow(lambda shard: current.gather(shard), _GATHERED)
+        gathered = parcels.store(received, scratch.path)
         if earlier:
             earlier.remove()
         estimate, shards = _Estimate(current, gathered), gathered.select("key", "columns")

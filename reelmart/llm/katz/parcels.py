@@ -31,7 +31,8 @@ def _encode(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
         data[places] = values.astype(np.uint8) | more * np.uint8(_MORE)
         longer = np.flatnonzero(more)
         places, values = places[longer] + 1, values[longer] >> 7
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets[bounds]), pa.py_buffer(data)])
+    buffers = [None, pa.py_buffer(offsets[bounds]), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def _decode(strings: pa.Array) -> np.ndarray:

@@ -44,7 +44,9 @@ def _open_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     return (tokens for batch in batches for tokens in parcels.portions(batch))
 
 
-def _ask_partition(table: DataFrame, directory: Directory, partition: int, source: DataFrame, read: _TokenReader):
+def _ask_partition(
+    table: DataFrame, directory: Directory, partition: int, source: DataFrame, read: _TokenReader
+) -> DataFrame:
     """The `settled` sums, and the tokens that back off, for the tokens whose shard lies in one partition."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,15 +91,16 @@ def _log_probabilities(
 
     *lower, directory = directories
     table = spark.read.schema(f"{parcels.SCHEMA}, partition int").parquet(table_folder(folder, len(directories) + 1))
-    answers = union_all(
-        parcels.store(_ask_partition(table, directory, partition, source, read), scratch_folder(spark, "answers"), "settled")
-        for partition in range(min(PARTITIONS, directory.sharding.first_shards[-1]))
-    )
+    partitions = range(min(PARTITIONS, directory.sharding.first_shards[-1]))
+    asked = (_ask_partition(table, directory, partition, source, read) for partition in partitions)
+    answers = union_all(parcels.store(answer, scratch_folder(spark, "answers"), "settled") for answer in asked)
     backed_off = _log_probabilities(folder, lower, unigrams, answers.where(~F.col("settled")), _open_tokens)
     return answers.where("settled").unionByName(backed_off)
 
 
-def score_blocks(corpus: DataFrame, folder: str, word_counts: WordCounts, directories: Sequence[Directory]) -> DataFrame:
+def score_blocks(
+    corpus: DataFrame, folder: str, word_counts: WordCounts, directories: Sequence[Directory]
+) -> DataFrame:
     """One row for each document of an encoded corpus."""
     order, smoothed_total = len(directories) + 1, word_counts.tokens + PSEUDO_COUNT * (sum(word_counts.words) + 1)
 

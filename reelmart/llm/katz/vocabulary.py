@@ -100,7 +100,8 @@ def _split_block(docs: pa.RecordBatch, number: int) -> pa.RecordBatch:
         tokens.extend(map(places.__getitem__, words))
         lengths.append(len(words))
     tokens = np.frombuffer(tokens, np.int64)
-    counts = np.bincount(tokens[np.repeat(docs["learn"].to_numpy(zero_copy_only=False), lengths)], minlength=len(places))
+    learned = np.repeat(docs["learn"].to_numpy(zero_copy_only=False), lengths)
+    counts = np.bincount(tokens[learned], minlength=len(places))
 
     def listed(values: pa.Array) -> pa.Array:
         return pa.ListArray.from_arrays([0, len(values)], values)
@@ -130,7 +131,7 @@ def _split_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def split_into_blocks(docs: DataFrame, learn: Column) -> DataFrame:
-    """Blocks whose tokens point into their own list of `words`, with the words' `counts` in the rows to `learn` from."""
+    """Blocks whose tokens point into their own list of `words`, with their `counts` in the rows to `learn` from."""
     text = text_or_empty().cast("binary")
     rows = docs.select(F.col("doc_id").cast("long"), learn.eqNullSafe(True), text, F.length(text))
     schema = f"{_ENCODED_BLOCK}, words array<binary>, counts array<long>"

@@ -26,7 +26,8 @@ class SampleBounds:
 
 def without_text(docs: DataFrame, *columns: Column | str) -> DataFrame:
     """Some columns of the documents, beside the `key` and the `size` in bytes that stand for each text."""
-    return docs.select(*columns, F.xxhash64(text_or_empty()).alias("key"), F.octet_length(text_or_empty()).alias("size"))
+    text = text_or_empty()
+    return docs.select(*columns, F.xxhash64(text).alias("key"), F.octet_length(text).alias("size"))
 
 
 def draw_sample(offers: DataFrame, docs: DataFrame, bounds: SampleBounds) -> dict[Hashable, list[str]]:

@@ -85,7 +85,8 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, max_b
 
     small = union_all(settled)
     met = small.toDF(*bucket, "low").join(small.toDF(*bucket, "high"), bucket).where(F.col("low") < F.col("high"))
-    return met.where(F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= max_distance).select("low", "high").distinct()
+    distance = F.bit_count(F.col("low").bitwiseXOR(F.col("high")))
+    return met.where(distance <= max_distance).select("low", "high").distinct()
 
 
 def _with_groups(prints: DataFrame, max_distance: int, max_bucket: int) -> DataFrame:

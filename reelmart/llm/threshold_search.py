@@ -157,6 +157,7 @@ def top_k_search(
         return repeated.groupBy("block", "shard")
 
     cells = to_cells(asked, "shard", shards).cogroup(to_cells(listed, "block", blocks))
-    found = cells.applyInArrow(lambda some, shard: _search_shard(some, shard, k), "query_id long, vec_id long, score long")
+    schema = "query_id long, vec_id long, score long"
+    found = cells.applyInArrow(lambda block, shard: _search_shard(block, shard, k), schema)
     best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("place").cast("int").alias("rank"), "vec_id", "score")

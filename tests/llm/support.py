@@ -23,8 +23,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "Two WORDS",
-    "no\xa0break or\x1cseparator\x85cuts these",
-    "İSTANBUL ÀÉ Straße ΣΊΣΥΦΟΣ K ﻿mark 😀😀 é \x00",
+    "no\xa0break\u2003or\x1cseparator\x85cuts these",
+    "İSTANBUL ÀÉ Straße ΣΊΣΥΦΟΣ \u212a \ufeffmark 😀😀 e\u0301 \x00",
     "12345 ... ###",
     "日本語の文章には空白がありません。" * 20,
 ]
@@ -69,7 +69,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 def with_odd_rows(texts: list[str | None]) -> list[tuple[int | None, str | None]]:
     """The texts numbered from 0, then the odd texts, a repeated row, a reused id, null ids and extreme ids."""
     rows = list(enumerate([*texts, *ODD_TEXTS]))
-    return [*rows, rows[0], (1, prose(-1, 30)), (None, texts[0]), (None, None), (-70, prose(-2, 30)), (2**62, texts[-1])]
+    extreme = [(-70, prose(-2, 30)), (2**62, texts[-1])]
+    return [*rows, rows[0], (1, prose(-1, 30)), (None, texts[0]), (None, None), *extreme]
 
 
 def with_clashing_columns(table: DataFrame) -> DataFrame:

@@ -62,7 +62,8 @@ def test_an_insertion_changes_only_the_chunks_around_it():
 def test_the_result_is_that_of_reading_the_corpus_in_order(spark):
     passage = f"😀 {prose(2, 70)} é"
     texts = [f"{prose(seed, seed)} {passage} {prose(-seed, 40)}" for seed in range(10, 40)]
-    rows = with_odd_rows([*texts, prose(3, 60) * 3, f"{prose(4, 60_000)} {passage}", "ab" * 5_000, "ab" * 5_000, texts[4]])
+    texts += [prose(3, 60) * 3, f"{prose(4, 60_000)} {passage}", "ab" * 5_000, "ab" * 5_000, texts[4]]
+    rows = with_odd_rows(texts)
     cleaned = remove_repeated_passages(with_clashing_columns(documents(spark, rows))).collect()
     expected = cleaned_by_hand(rows)
     assert_rows([(row.doc_id, row.text, [tuple(span) for span in row.removed_spans]) for row in cleaned], expected)
@@ -83,12 +84,14 @@ def test_the_query_catches_long_repeats_and_spares_documents_without_any(spark):
         for doc_id, text in rows:
             words = words_of(text)
             for start in range(len(words) - length + 1):
-                if first_places.setdefault(hash(tuple(words[start : start + length])), (doc_id, start)) < (doc_id, start):
+                passage = hash(tuple(words[start : start + length]))
+                if first_places.setdefault(passage, (doc_id, start)) < (doc_id, start):
                     found.add(doc_id)
         return found
 
     result, texts = queries.passage_dedup(spark, sample_folder("sf0.01")).collect(), dict(rows)
-    assert len(result) == len(rows) and all(len(row.text) + row.removed_chars == len(texts[row.doc_id]) for row in result)
+    assert len(result) == len(rows)
+    assert all(len(row.text) + row.removed_chars == len(texts[row.doc_id]) for row in result)
     flagged, long_repeats = {row.doc_id for row in result if row.has_repeats}, repeating(51)
     assert len(long_repeats) > 100 and long_repeats <= flagged
     assert flagged <= repeating(5)

@@ -49,7 +49,7 @@ def test_quality_scores_are_accurate_and_calibrated_without_seeing_held_out_labe
     rows = rows_of(queries.quality_scores(spark, sample_folder("sf0.01")))
     assert all(held == is_held_out(doc_id) and predicted == (score >= 0.7) for doc_id, held, score, predicted in rows)
     labels = dict(sample_rows("labels", "doc_id", "quality", scale="sf0.01"))
-    scores, truth = np.array([(score, labels[doc_id]) for doc_id, held, score, _ in rows if held and doc_id in labels]).T
+    scores, truth = np.array([(score, labels[key]) for key, held, score, _ in rows if held and key in labels]).T
     assert ((scores >= 0.7) == truth).mean() >= 0.9 and (scores[truth == 0] < 0.7).mean() >= 0.8
     assert np.square(scores - truth).mean() < 0.4 * truth.var()
     assert_rows(queries.quality_scores(spark, falsified_data), rows)
@@ -79,7 +79,8 @@ def test_too_few_labels_give_the_share_of_good_ones(spark, labels, score):
 def test_the_sample_is_bounded_whole_and_independent_of_partitioning(spark):
     rows = [(seed, prose(seed % 150, 10 + seed % 150), "rare" if seed < 5 else "hot") for seed in range(600)]
     docs, bounds = documents(spark, rows), SampleBounds(texts_per_label=40, total_texts=30, total_bytes=20_000)
-    samples = [draw_sample(without_text(own, F.col("lang").alias("label")), own, bounds) for own in (docs, docs.repartition(7))]
+    label = F.col("lang").alias("label")
+    samples = [draw_sample(without_text(own, label), own, bounds) for own in (docs, docs.repartition(7))]
     assert samples[0] == samples[1] and len(samples[0]["rare"]) == 5
     hot = samples[0]["hot"]
     assert 10 < len(set(hot)) == len(hot) <= 25 and sum(map(len, hot)) <= 10_000

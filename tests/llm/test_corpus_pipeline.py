@@ -12,7 +12,8 @@ SECRET = "password=made-up-for-this-test"
 
 
 def test_from_raw_documents_to_packed_sequences(spark, tmp_path):
-    texts = {seed: prose(seed, 60) for seed in range(200)} | {200: f"{prose(200, 60)} {SECRET} end", 201: prose(201, 4_000)}
+    texts = {seed: prose(seed, 60) for seed in range(200)}
+    texts |= {200: f"{prose(200, 60)} {SECRET} end", 201: prose(201, 4_000)}
     clean = set(texts)
     texts |= {300: None, 301: "too short", 302: prose(302, 60).upper(), 400: texts[7], 401: f"{texts[201]} more"}
     rows = [(key, text, "en", "rare" if key < 20 else "hot", len(text or "")) for key, text in texts.items()]
@@ -24,7 +25,8 @@ def test_from_raw_documents_to_packed_sequences(spark, tmp_path):
     )
     assert sorted(row["doc_id"] for row in good) == sorted([*clean, 9, 400, 401])
     assert sorted(row["doc_id"] for row in unique) == sorted(clean)
-    assert {row["doc_id"]: row["text"] for row in redacted} == {key: texts[key].replace(SECRET, "[REDACTED]") for key in clean}
+    without_secret = {key: texts[key].replace(SECRET, "[REDACTED]") for key in clean}
+    assert {row["doc_id"]: row["text"] for row in redacted} == without_secret
     assert all(row["n_chars"] == len(row["text"]) for row in redacted) and all(row in redacted for row in mixed)
     assert sum(row["source"] == "rare" for row in mixed) > 2 * 20
     assert Counter(row.doc_id for row in packed if row.piece == 0) == Counter(row["doc_id"] for row in mixed)

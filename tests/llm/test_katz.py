@@ -38,7 +38,7 @@ class TextbookModel:
         return [(tuple(tokens[at - self.order + 1 : at]), tokens[at]) for at in range(self.order - 1, len(tokens))]
 
     def good_turing(self, length: int) -> dict[int, float]:
-        n = Counter(count for context, words in self.after.items() if len(context) == length for count in words.values())
+        n = Counter(count for past, words in self.after.items() if len(past) == length for count in words.values())
         if 6 * n[6] >= n[1]:
             return {}
         cut = 6 * n[6] / n[1]
@@ -100,7 +100,8 @@ def test_scores_equal_the_textbook_model_however_it_is_sharded(spark, tmp_path,
 
     learned = [doc_id is not None and doc_id % 4 == 0 for doc_id, _ in rows]
     textbook = TextbookModel([text for (_, text), learn in zip(rows, learned) if learn], order)
-    assert_scores(rows_of(scores), [(key, learn, *textbook.describe(text)) for (key, text), learn in zip(rows, learned)])
+    expected = [(key, learn, *textbook.describe(text)) for (key, text), learn in zip(rows, learned)]
+    assert_scores(rows_of(scores), expected)
     assert all(bool(directory.frequent_keys) == (order > 2) for directory in model.directories)
 
 
@@ -131,7 +132,7 @@ def test_the_query_learns_nothing_from_held_out_documents(spark):
 
 
 def test_a_hot_context_and_a_frequent_ngram_are_spread_over_shards():
-    ngrams = np.array([np.full(3_000, 7), np.concatenate([np.arange(1, 1_001), np.full(1_000, 9), np.zeros(1_000, int)])])
+    ngrams = np.array([[7] * 3_000, [*range(1, 1_001), *[9] * 1_000, *[0] * 1_000]])
     sharding = Sharding.of({int(keys_of(ngrams[:1])[0]): 3_000}, tokens=9_000, shard_tokens=300)
     directory = Directory(sharding, [0], [int(keys_of(np.array([[7], [9]]))[0])], [0])
     assert np.bincount(directory.shards_to_ask(ngrams, salts=np.arange(3_000))).max() <= 300

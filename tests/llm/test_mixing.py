@@ -22,10 +22,8 @@ def docs(spark):
 
 
 def test_rates_lead_from_sizes_to_target_shares(docs):
-    assert_rows(
-        repetition_rates(docs, WEIGHTS, epochs=1.5),
-        [("hot", 160_000, 0.5, 1.5), ("long", 80_000, 0.25, 1.5), (None, 40_000, 0.25, 3.0), ("unwanted", 40_000, 0.0, 0.0)],
-    )
+    wanted = [("hot", 160_000, 0.5, 1.5), ("long", 80_000, 0.25, 1.5), (None, 40_000, 0.25, 3.0)]
+    assert_rows(repetition_rates(docs, WEIGHTS, epochs=1.5), [*wanted, ("unwanted", 40_000, 0.0, 0.0)])
     shares = dict(rows_of(repetition_rates(docs).select("source", "share")))
     assert shares["hot"] == pytest.approx(2 * shares[None]) and sum(shares.values()) == pytest.approx(1)
 

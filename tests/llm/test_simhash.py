@@ -47,7 +47,8 @@ def test_no_close_pair_is_lost_however_full_the_buckets(spark, max_distance, max
     rng = random.Random(3)
     centres = [0, 2**64 - 1, rng.getrandbits(64)]
     spots = [range(64), range(57, 64)]
-    values = {rng.choice(centres) ^ sum(1 << bit for bit in rng.sample(rng.choice(spots), rng.randrange(5))) for _ in range(900)}
+    flips = [rng.sample(rng.choice(spots), rng.randrange(5)) for _ in range(900)]
+    values = {rng.choice(centres) ^ sum(1 << bit for bit in bits) for bits in flips}
     ordered = sorted(map(signed, values))
     expected = [(a, b) for a, b in combinations(ordered, 2) if ((a ^ b) % 2**64).bit_count() <= max_distance]
     fingerprints = spark.createDataFrame([(value,) for value in ordered * 2], "fingerprint long")
@@ -65,7 +66,8 @@ def test_exactly_one_row_of_each_group_stays(spark, rows):
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_rows(kept.select("doc_id", "text", "group"), [(*first_of(group)[:2], "extra") for group in groups_by_hand(rows)])
+    expected = [(*first_of(group)[:2], "extra") for group in groups_by_hand(rows)]
+    assert_rows(kept.select("doc_id", "text", "group"), expected)
 
 
 def test_very_many_copies_form_no_pairs(spark):

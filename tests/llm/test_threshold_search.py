@@ -14,6 +14,7 @@ from tests.llm.support import assert_matches_corpus_sql, with_clashing_columns
 from tests.support import assert_rows, rows_of, sample_folder
 
 VECTORS = "vec_id long, vector array<long>"
+SMALL_MATRICES = arrays(np.int64, array_shapes(min_dims=2, max_dims=2, max_side=14), elements=st.integers(-2, 2))
 
 
 def best_by_hand(query_id: int, vectors: dict[int, list[int]], k: int) -> list[tuple[int, int]]:
@@ -22,7 +23,7 @@ def best_by_hand(query_id: int, vectors: dict[int, list[int]], k: int) -> list[t
     return sorted(scores.items(), key=lambda found: (-found[1], found[0]))[:k]
 
 
-@given(arrays(np.int64, array_shapes(min_dims=2, max_dims=2, max_side=14), elements=st.integers(-2, 2)), st.integers(1, 5))
+@given(SMALL_MATRICES, st.integers(1, 5))
 def test_stopping_early_loses_no_result_and_no_tie(vectors, k):
     rows, scores, _ = SortedLists(vectors).search(vectors, np.arange(len(vectors)), k)
     for query in range(len(vectors)):
@@ -46,7 +47,8 @@ def test_results_do_not_depend_on_shards_and_blocks(spark, shard_vectors, block_
     table = with_clashing_columns(spark.createDataFrame([*vectors.items(), *odd], VECTORS))
     found = top_k_search(table.where("vec_id % 5 = 0"), table, 4, shard_vectors, block_queries)
     asked = [key for key in vectors if key % 5 == 0]
-    assert_rows(found, [(key, rank, *hit) for key in asked for rank, hit in enumerate(best_by_hand(key, vectors, 4), 1)])
+    expected = [(key, rank, *hit) for key in asked for rank, hit in enumerate(best_by_hand(key, vectors, 4), 1)]
+    assert_rows(found, expected)
 
 
 def test_fewer_vectors_than_places(spark):
