@@ -10,7 +10,7 @@ from reelmart.sources.loading import OnBadLine, load_uploads
 from reelmart.star.dimensions import Grain
 from reelmart.storage.warehouse import Warehouse, WarehouseError
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = [
     "Catalogue",

@@ -93,7 +93,8 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     options = {name: vars(args)[name] for name in ("refreshable", "parts", "overwrite", "resume")}
     options["grain"] = Grain(args.grain)
     if args.csv:
-        options |= dict(on_bad_line=OnBadLine(args.on_bad_line), multiline=args.multiline, allow_missing=args.allow_missing)
+        options |= dict(multiline=args.multiline, allow_missing=args.allow_missing)
+        options["on_bad_line"] = OnBadLine(args.on_bad_line)
         _print_tables(build_from_csv(spark, args.csv, args.database, args.location, **options))
     elif args.data:
         _print_tables(build_from_tables(Catalogue.read(spark, args.data), _warehouse(spark, args), **options))

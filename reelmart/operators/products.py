@@ -167,7 +167,8 @@ def numbered_combinations(
     whole = blocks.withColumns({"_starts": F.array_repeat(F.lit(0), len(values)), "_sizes": F.array(*sides)})
     length = math.prod(F.col("_sizes")[index] for index in range(len(values)))
     grid = checkpoint(grid)
-    ranges = number_ranges(union_all([whole, grid.select(key, "_sizes").distinct()]), ascending(key), length, "_first", "_last")
+    keys = union_all([whole, grid.select(key, "_sizes").distinct()])
+    ranges = number_ranges(keys, ascending(key), length, "_first", "_last")
     firsts = materialize(ranges.where(F.col("_starts").isNull()).select(key, "_first"), "crowded_ranges")
     cells = null_safe_join(grid, firsts, [key], "inner").repartition(task_count(grid.sparkSession), key, "_starts")
     rows, place = union_all([ranges.where(F.col("_starts").isNotNull()), cells]), F.lit(0)

@@ -116,7 +116,8 @@ def read_lines(spark: SparkSession, patterns: list[str], **options: str) -> Data
     lines = spark.sql("SELECT '' AS path, 0L AS split_start, 0L AS position, '' AS line_text LIMIT 0")
     if patterns:
         text = _with_one_split_per_partition(spark).read.text(patterns, recursiveFileLookup=True, **options)
-        lines = lines.union(text.select("_metadata.file_path", "_metadata.file_block_start", row_in_partition(), "value"))
+        located = text.select("_metadata.file_path", "_metadata.file_block_start", row_in_partition(), "value")
+        lines = lines.union(located)
     is_first = (F.col("split_start") == 0) & (F.col("position") == 0)
     return lines.withColumn("is_first", is_first).coalesce(task_count(spark))
 

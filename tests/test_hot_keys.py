@@ -63,7 +63,8 @@ def _one_giant_film(directors: int, performers: int, films: int = 1) -> dict[str
 
 def _irregular_casts() -> dict[str, list[tuple]]:
     """No two people share the same films, so none of their credits can be held back."""
-    return {"role_mapping_staging": [(f"m{bit}", f"p{who}", None) for bit in range(10) for who in range(1024) if who >> bit & 1]}
+    cast = [(f"m{bit}", f"p{person}", None) for bit in range(10) for person in range(1024) if person >> bit & 1]
+    return {"role_mapping_staging": cast}
 
 
 def _one_troupe() -> dict[str, list[tuple]]:
