@@ -244,4 +244,5 @@ def test_rows_that_a_damaged_star_lost_are_unexplained(spark, data):
         return star.read(name).where("dim_movies_movie_id <> 'm3'" if name == "fact_ratings" else "true")
 
     outcomes = staged_row_outcomes(Catalogue.read(spark, data), damaged).where("outcome = 'unexplained'")
-    assert_rows(outcomes, [(table, "unexplained", 1, 1) for table in (RATINGS, GENRES, DIRECTING, CAST)])
+    lost = {RATINGS: 1, GENRES: 2, DIRECTING: 1, CAST: 1}
+    assert_rows(outcomes, [(table, "unexplained", rows, rows) for table, rows in lost.items()])
