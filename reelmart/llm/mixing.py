@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.execution import join_to_corpus
 from reelmart.llm.text import bind, text_or_empty
+from reelmart.operators.numbering import explode_ranges
 from reelmart.session import task_count
 from reelmart.storage.scratch import materialize
 
 # Counts further from the mean than this many standard deviations, plus as many counts, are rarer than one hash value.
 _TAIL = 10
+# The most copies of one document that one task makes.
+_COPIES_PER_TASK = 1_000
 
 
 def _size() -> Column:
@@ -74,6 +77,15 @@ def _uniform(*values: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(2**53)
 
 
+def _repeat(drawn: DataFrame, most_copies: int) -> DataFrame:
+    """Each row once per `copy` from 0 to its `last`. Those of a tiny source with a large weight take many tasks."""
+    few = F.col("last") < _COPIES_PER_TASK
+    repeated = drawn.withColumn("copy", F.explode(F.when(few & (F.col("last") >= 0), F.sequence("first", "last"))))
+    if most_copies <= _COPIES_PER_TASK:
+        return repeated
+    return repeated.unionByName(explode_ranges(drawn.where(~few), "first", "last", "copy", _COPIES_PER_TASK))
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Mapping[str | None, float] | None = None,
@@ -91,16 +103,16 @@ def mix_sources(
     """
     tables = materialize(_poisson_tables(repetition_rates(docs, weights, temperature, epochs)), "poisson_tables")
     table_bytes = 8 * F.size("cdf") + F.zeroifnull(F.octet_length(F.col("source").cast("string")))
-    sources, row_bytes = tables.agg(F.count("*"), F.zeroifnull(F.ceil(F.avg(table_bytes)))).first()
+    extent = [F.count("*"), F.ceil(F.avg(table_bytes)), F.max(F.col("least") + F.size("cdf"))]
+    sources, row_bytes, most_copies = tables.agg(*map(F.zeroifnull, extent)).first()
 
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("lot"))
     matched = join_to_corpus(rows, tables, F.col("row.source").eqNullSafe(F.col("source")), "inner", sources, row_bytes)
-    copies = F.col("least") + bind(_uniform("lot"), lambda drawn: F.size(F.filter("cdf", lambda step: step <= drawn)))
-    numbers = bind(copies, lambda count: F.when(count > 0, F.sequence(F.lit(0), count - 1)))
-    repeated = matched.select("row", "lot", F.explode(numbers).alias("copy"))
+    copies = F.col("least") + bind(_uniform("lot"), lambda point: F.size(F.filter("cdf", lambda step: step <= point)))
+    drawn = matched.select("row", "lot", F.lit(0).cast("long").alias("first"), (copies - 1).alias("last"))
     keyed = F.col("row").withField("copy", F.col("copy")).withField("shuffle_key", _uniform("lot", "copy"))
 
     # The key is uniform, so its ranges are known without a pass that samples it.
     tasks = task_count(docs.sparkSession)
-    mixed = repeated.select(keyed.alias("row")).select("row.*")
+    mixed = _repeat(drawn, most_copies).select(keyed.alias("row")).select("row.*")
     return mixed.repartitionById(tasks, (F.col("shuffle_key") * tasks).cast("int")).sortWithinPartitions("shuffle_key")

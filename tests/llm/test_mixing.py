@@ -53,7 +53,8 @@ def test_the_order_is_random_even_and_the_same_under_any_plan(docs, monkeypatch,
 
 
 def test_a_rate_too_high_for_the_plain_formula(spark):
-    assert mix_sources(documents(spark, [(1, "only")]), epochs=40_000).count() == pytest.approx(40_000, abs=800)
+    copies = sorted(row.copy for row in mix_sources(documents(spark, [(1, "only")]), epochs=40_000).collect())
+    assert copies == list(range(len(copies))) and len(copies) == pytest.approx(40_000, abs=800)
 
 
 def test_odd_rows_are_copied_unchanged(spark):
