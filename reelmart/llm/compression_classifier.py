@@ -73,11 +73,17 @@ def _calibrate(good: np.ndarray, bad: np.ndarray, good_share: float) -> tuple[fl
     # Targets just short of 1 and 0 keep the slope finite when the margins separate the classes.
     targets = np.repeat([(len(good) + 1) / (len(good) + 2), 1 / (len(bad) + 2)], sizes)
     weights = np.repeat([good_share / len(good), (1 - good_share) / len(bad)], sizes)
+
+    def loss(curve: np.ndarray) -> float:
+        return weights @ (np.logaddexp(0, inputs @ curve) - targets * (inputs @ curve))
+
     curve = np.zeros(2)
     for _ in range(_NEWTON_STEPS):
         fitted = _sigmoid(inputs @ curve)
         curvature = (inputs.T * weights * fitted * (1 - fitted)) @ inputs
-        curve += np.linalg.pinv(curvature) @ inputs.T @ (weights * (targets - fitted))
+        step = np.linalg.pinv(curvature) @ inputs.T @ (weights * (targets - fitted))
+        # An outlying margin can make a whole step overshoot.
+        curve = min((curve + step / 2**halvings for halvings in range(10)), key=loss)
     return float(curve[0]), float(curve[1])
 
 
