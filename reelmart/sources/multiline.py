@@ -3,6 +3,8 @@
 Whether a line begins inside quotes depends on all lines before it. So each split of a file is worked out for
 both cases, and a window over one row per split then settles which of the two holds (Ge, Li, Eilebrecht,
 Chandramouli and Kossmann, "Speculative Distributed CSV Data Parsing for Big Data Analytics", 2019).
+Only lines with a quote can change the state, and they are worked out without their text. The text is read afterwards,
+and only that of records with several lines has to be gathered.
 Spark's own multi-line reader cannot split a file, and it rewrites the line endings inside values.
 """
 
@@ -11,11 +13,21 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.parsing import ends_inside_quotes, is_well_quoted
 from reelmart.operators.joins import flag_matches, skew_join
-from reelmart.storage.scratch import materialize
+from reelmart.storage.scratch import materialize, write_scratch
 
 _SPLIT = ["split_start", "path"]
 # Positions in the arrays that hold a value for each case: the text begins outside quotes, or inside them.
 _OUTSIDE, _INSIDE = _CASES = (0, 1)
+# The state is noted at least once per page of so many lines, so that any line can find its own by an equality join.
+_PAGE_LINES = 256
+
+
+def _page() -> Column:
+    return F.floor(F.col("position") / _PAGE_LINES)
+
+
+def _without_return(text: Column | str) -> Column:
+    return F.regexp_replace(text, r"\r\z", "")
 
 
 def _chained(texts: DataFrame, order: WindowSpec) -> DataFrame:
@@ -34,17 +46,26 @@ def _chained(texts: DataFrame, order: WindowSpec) -> DataFrame:
     )
 
 
-def _both_cases(lines: DataFrame) -> DataFrame:
-    """Each line's state before and after it and the records `ended` up to it, within its split."""
+def _marks(lines: DataFrame) -> DataFrame:
+    """The lines that have a quote or begin a page: how each ends in either case, and whether it `closes` a record."""
     text = F.col("line_text")
+    continued = F.concat(F.lit('"'), text)
+    is_open = F.array(ends_inside_quotes(text), ends_inside_quotes(continued))
+    marked = lines.where(text.contains('"') | (F.col("position") % _PAGE_LINES == 0))
+    closes = is_well_quoted(_without_return(continued))
+    return marked.select(*_SPLIT, "position", is_open.alias("open"), closes.alias("closes"))
+
+
+def _both_cases(marks: DataFrame) -> DataFrame:
+    """Each mark's state before and after it and how many marks have `ended` a record up to it, within its split."""
     order = Window.partitionBy(_SPLIT).orderBy("position")
-    is_open = F.array(ends_inside_quotes(text), ends_inside_quotes(F.concat(F.lit('"'), text)))
     ended = [F.count_if(~F.col("open")[case]).over(order.rowsBetween(Window.unboundedPreceding, 0)) for case in _CASES]
-    return _chained(lines.withColumn("open", is_open), order).withColumns(
+    return _chained(marks, order).withColumns(
         {
             "was_open": F.coalesce(F.lag("open").over(order), F.lit([False, True])),
             "ended": F.array(*ended),
             "closes_split": F.lead("position").over(order).isNull(),
+            "next_mark": F.coalesce(F.lead("position").over(order), F.col("position") + _PAGE_LINES),
         }
     )
 
@@ -62,8 +83,17 @@ def _split_starts(lines: DataFrame) -> DataFrame:
     return splits.select(*_SPLIT, "case", before.alias("records_before"))
 
 
-def _without_return(text: Column | str) -> Column:
-    return F.regexp_replace(text, r"\r\z", "")
+def _stretches(lines: DataFrame) -> DataFrame:
+    """The lines `first` to `last` of a page that belong to a `record` of several lines, and whether that is `sound`."""
+    marks = materialize(_both_cases(_marks(lines)), "marks")
+    ends_record = ~_actual("open")
+    placed = skew_join(marks, materialize(_split_starts(marks), "splits"), _SPLIT)
+    record = F.col("records_before") + _actual("ended") - ends_record.cast("int")
+    pieces = placed.where(_actual("was_open") | _actual("open")).withColumn("record", record)
+    judged = flag_matches(pieces, pieces.where(ends_record & F.col("closes")).select("path", "record"), "sound")
+    last = F.when(ends_record, F.col("position")).otherwise(F.col("next_mark") - 1)
+    page = F.struct(*_SPLIT, _page()).alias("page")
+    return judged.select(page, F.col("position").alias("first"), last.alias("last"), "record", "sound")
 
 
 def whole_records(lines: DataFrame) -> DataFrame:
@@ -72,27 +102,18 @@ def whole_records(lines: DataFrame) -> DataFrame:
     A stray quote opens a record that runs to the next quote or to the end of the file. Only a record whose last line
     closes it properly is therefore put together, at any length. The lines of any other come singly, as a `fragment`.
     """
-    lines = materialize(_both_cases(lines), "lines")
-    ends_record = ~_actual("open")
-    placed = skew_join(lines, materialize(_split_starts(lines), "splits"), _SPLIT).withColumns(
-        {
-            "record": F.col("records_before") + _actual("ended") - ends_record.cast("int"),
-            "is_whole": ends_record & ~_actual("was_open"),
-        }
-    )
-    closes_properly = ends_record & is_well_quoted(F.concat(F.lit('"'), _without_return("line_text")))
-    pieces = placed.where(~F.col("is_whole"))
-    pieces = flag_matches(pieces, pieces.where(closes_properly).select("path", "record"), "sound")
+    stretches = write_scratch(_stretches(lines), "stretches")
+    text = _without_return("line_text").alias("line_text")
+    if not stretches.row_count:
+        return lines.select("path", text, "is_first")
+
+    covers = (F.col("page") == F.struct(*_SPLIT, _page())) & F.col("position").between(F.col("first"), F.col("last"))
+    placed = skew_join(lines, stretches.read(lines.sparkSession), covers, "left")
     in_order = F.sort_array(F.collect_list(F.struct("split_start", "position", "line_text")))["line_text"]
     rejoined = (
-        pieces.where("sound")
-        .groupBy("path", "record")
+        placed.where("sound")
+        .groupBy("path", "record", "sound")
         .agg(F.array_join(in_order, "\n").alias("line_text"), F.bool_or("is_first").alias("is_first"))
     )
-
-    def finished(rows: DataFrame, fragment: bool = False) -> DataFrame:
-        text = _without_return("line_text").alias("line_text")
-        return rows.select("path", text, "is_first", F.lit(fragment).alias("fragment"))
-
-    fragments = finished(pieces.where(~F.col("sound")), fragment=True)
-    return finished(placed.where("is_whole")).union(finished(rejoined)).union(fragments)
+    records = placed.where(~F.col("sound").eqNullSafe(True)).select(rejoined.columns).union(rejoined)
+    return records.select("path", text, "is_first", F.col("sound").eqNullSafe(False).alias("fragment"))

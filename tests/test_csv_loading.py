@@ -228,6 +228,14 @@ def test_a_stray_quote_builds_no_giant_record_and_loses_no_line(source, warehous
     assert_rows(rejected, [("quoting", 300_002, len("x299999,Drama"))])
 
 
+def test_long_valid_records_have_no_limit_and_leave_their_neighbours_alone(source, configure):
+    configure("spark.sql.files.maxPartitionBytes", "20k")
+    rows = [(f"m{number}", "line\n" * 30_000 if number % 1_000 == 500 else "Noir") for number in range(2_000)]
+    text = "\n".join(f'{film},"{genre}"' if "\n" in genre else f"{film},{genre}" for film, genre in rows)
+    read = source({"genre.csv": text}).read(GENRES, CsvFormat(multiline=True, check_lengths=False))
+    assert_rows(read.select(GENRES.columns), rows)
+
+
 def test_gzipped_files_load_under_their_plain_name(source, warehouse):
     packed = gzip.compress(b"movie_id,genre\nm1,Drama\nbad\n")
     load_uploads(source({"genre.csv.gz": packed, "mon/genre.csv.gz": packed}), warehouse, upload_formats([GENRES]))
