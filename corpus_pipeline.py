@@ -5,6 +5,8 @@ return exactly the columns of `documents`, so extra input columns are dropped wh
 `lang`, `source` and `n_chars` pass through, texts of any length count whole, and no documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from reelmart.llm.quality_rules import apply_quality_rules
 from reelmart.llm.queries import packing_layout, read_table
 from reelmart.llm.secret_scan import redact_secrets
 from reelmart.llm.simhash import drop_near_duplicates
+from reelmart.session import build_session
 from reelmart.storage.parquet import Snapshot
 from reelmart.storage.scratch import scratch_folder, scratch_scope
 
@@ -68,3 +71,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         with scratch_scope(), short_lived_shuffles(spark):
             docs = Snapshot.write(stage(spark, docs, sf_dir), f"{output_dir}/{name}").read(spark)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="shared folder in which each stage gets a new subfolder")
+    args = parser.parse_args()
+    pieces, sequences = run(build_session(), args.data, args.output).agg(F.count("*"), F.max("sequence_id") + 1).first()
+    print(f"{pieces} pieces in {sequences or 0} sequences")
+
+
+if __name__ == "__main__":
+    main()
