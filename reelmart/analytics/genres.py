@@ -7,6 +7,7 @@ from reelmart.analytics import facts
 from reelmart.functions.measures import exact_mean, ratio
 from reelmart.operators.joins import skew_join
 from reelmart.operators.numbering import top_per_group
+from reelmart.operators.products import spread_join
 from reelmart.sources.catalogue import Catalogue
 from reelmart.star.fact import DATE_KEY, DIRECTOR_KEY, GENRE_KEY, MOVIE_KEY, ROLE_KEY
 from reelmart.storage.scratch import materialize
@@ -70,21 +71,17 @@ def most_voted_films(catalogue: Catalogue, k: int = 10) -> DataFrame:
 
 
 def pair_lift(catalogue: Catalogue) -> DataFrame:
-    """Genres that share films, with how much more often than chance they do and how those films are rated.
-
-    Films are first tallied by their mix of genres, so pairs are formed once per distinct mix, not per film.
-    """
-    mix = F.sort_array(F.collect_set("genre")).alias("mix")
-    films = catalogue.genres.dropna().groupBy("movie_id").agg(mix)
-    mixes = materialize(_tally(films.join(facts.film_ratings(catalogue.ratings), "movie_id", "left"), "mix"), "mixes")
-    members = mixes.select("*", F.posexplode("mix").alias("position", "genre_a"))
-    sizes = members.groupBy("genre_a").agg(F.sum("film_count").cast("double"))
+    """Genres that share films, with how much more often than chance they do and how those films are rated."""
+    links = materialize(facts.film_genres(catalogue.genres), "genre_links")
+    rated = skew_join(links.toDF("movie_id", "genre_a"), facts.film_ratings(catalogue.ratings), "movie_id", "left")
     pairs = (
-        members.withColumn("genre_b", F.explode(F.slice("mix", F.col("position") + 2, F.size("mix"))))
+        spread_join(rated, links.toDF("movie_id", "genre_b"), "movie_id")
+        .where(F.col("genre_a") < F.col("genre_b"))
         .groupBy("genre_a", "genre_b")
-        .agg(F.sum("film_count").alias("film_count"), ratio(F.sum("points"), F.sum("rated")).alias("mean_rating"))
+        .agg(F.count("*").alias("film_count"), exact_mean("rating").alias("mean_rating"))
     )
-    all_films = mixes.agg(F.sum("film_count").cast("double")).scalar()
+    sizes = links.groupBy("genre").agg(F.count("*").cast("double"))
+    all_films = links.agg(F.count_distinct("movie_id").cast("double")).scalar()
     lift = F.col("film_count") * all_films / (F.col("films_a") * F.col("films_b"))
     return (
         pairs.join(sizes.toDF("genre_a", "films_a"), "genre_a")
