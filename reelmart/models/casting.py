@@ -19,8 +19,8 @@ from reelmart.operators.products import spread_join
 from reelmart.sources.catalogue import Catalogue
 from reelmart.storage.scratch import materialize, write_scratch
 
-# Having worked with every director counts as much as this many films with the circle. It is the weight that does
-# best in `validate_weights` on the sample catalogue, which looks at no film from the holdout year on.
+# Having worked with every director counts as much as this many films with the circle. On the sample catalogue no
+# weight beats it in `validate_weights`, which looks at no film from the holdout year on.
 POPULARITY_WEIGHT = 10.0
 # The last years before the holdout year, whose new pairs are predicted in order to compare weights.
 VALIDATION_YEARS = 5

@@ -30,7 +30,11 @@ def write_new_members(warehouse: Warehouse, name: str, new_rows: changes.NewRows
 
 def write_latest_changes(warehouse: Warehouse, table: TableSpec, updates: DataFrame) -> Snapshot:
     """The kept people or ratings, with each key's newest change."""
-    merge = partial(changes.with_latest_changes, updates=updates, key=table.key[0])
+
+    def merge(stored: DataFrame) -> DataFrame:
+        versioned = stored if "update_id" in stored.columns else changes.unversioned(stored)
+        return changes.with_latest_changes(versioned, updates, table.key[0])
+
     return warehouse.rewritten(REFRESH_INPUTS[table], updates.select(table.key[0]).dropna(), merge)
 
 

@@ -6,8 +6,10 @@ for the header. Files are therefore read as text, which splits across tasks, and
 
 import re
 from collections.abc import Collection, Iterable, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,7 +103,9 @@ def _with_one_split_per_partition(spark: SparkSession) -> SparkSession:
     """A copy of the session in which opening a file counts as filling a partition, so that no two share one."""
     session = spark.newSession()
     for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
+        # Settings of the whole application cannot be set on a session, and hold for it anyway.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
     session.conf.set("spark.sql.files.openCostInBytes", session.conf.get("spark.sql.files.maxPartitionBytes"))
     session.conf.unset("spark.sql.files.maxPartitionNum")
     return session

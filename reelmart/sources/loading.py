@@ -148,7 +148,7 @@ def load_uploads(
     if formats and QUARANTINE in warehouse.tables:
         others = warehouse.read(QUARANTINE).where(~F.col("file_name").isin([table.file_name for table in formats]))
         written[QUARANTINE] = written[QUARANTINE].plus(warehouse.write(QUARANTINE, others))
-    warehouse.publish(written)
+    warehouse.publish(written, drop=[LOAD_REPORT])
 
 
 def recover_quarantined_lines(warehouse: Warehouse, csv_format: CsvFormat = DEFAULT_FORMAT) -> dict[TableSpec, int]:
@@ -157,6 +157,8 @@ def recover_quarantined_lines(warehouse: Warehouse, csv_format: CsvFormat = DEFA
     Staging and quarantine change in one commit, so a run that stops or is repeated loses and doubles nothing.
     Lines with broken quoting stay, since no format mends that and they may be fragments of a longer record.
     """
+    if LOAD_REPORT in warehouse.tables:
+        raise WarehouseError("These files were loaded whole or not at all, so single lines of them cannot be retried.")
     quarantine = warehouse.read(QUARANTINE)
     lines = quarantine.withColumns({"is_first": F.lit(False), "fragment": F.col("reason") == "quoting"}).drop("reason")
     # Without its staging table, which a build has dropped, a line would have no place to go.

@@ -1,5 +1,6 @@
 """Intermediate tables in the shared checkpoint folder, where they survive the loss of any executor."""
 
+import atexit
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -22,7 +23,9 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelmart-"))
+    stand_in = tempfile.TemporaryDirectory(prefix="reelmart-", ignore_cleanup_errors=True)
+    atexit.register(stand_in.cleanup)
+    context.setCheckpointDir(stand_in.name)
     return context.getCheckpointDir()
 
 

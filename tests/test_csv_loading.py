@@ -150,6 +150,8 @@ def test_what_a_bad_line_takes_down(source, warehouse):
 
     load_uploads(uploads, warehouse, formats, OnBadLine.REFUSE_FILE)
     assert_rows(warehouse.read(GENRES.name), [("m1", "Drama")])
+    with pytest.raises(WarehouseError, match="whole or not at all"):
+        recover_quarantined_lines(warehouse)
 
     published = dict(warehouse.tables)
     with pytest.raises(BadLineError, match="field_count"):
