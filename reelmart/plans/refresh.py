@@ -25,7 +25,10 @@ from reelmart.storage.warehouse import Warehouse, WarehouseError
 
 def write_new_members(warehouse: Warehouse, name: str, new_rows: changes.NewRows, delivered: DataFrame) -> Snapshot:
     """An insert-only table with what `new_rows` picks from the delivered rows. Only those are written."""
-    return warehouse.appended(name, warehouse.write(name, new_rows(warehouse.read(name), delivered)))
+    added = warehouse.write(name, new_rows(warehouse.read(name), delivered))
+    if not added.row_count:
+        warehouse.release([added])
+    return warehouse.appended(name, added)
 
 
 def write_latest_changes(warehouse: Warehouse, table: TableSpec, updates: DataFrame) -> Snapshot:
