@@ -119,12 +119,13 @@ def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
+def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of the documents lies in the training sequences, with a checksum in place of its token ids.
 
-    The tokenizer is looked for in the folder that the environment variable TOKENIZER_DIR names.
+    The tokenizer is looked for in `tokenizer_dir`, by default the folder in the environment variable TOKENIZER_DIR.
     """
-    pieces = cut_into_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), SEQUENCE_LENGTH, END_ID)
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = cut_into_pieces(docs, tokenizer, SEQUENCE_LENGTH, END_ID)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 
