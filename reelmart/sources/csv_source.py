@@ -8,6 +8,7 @@ import re
 from collections.abc import Collection, Iterable, Mapping
 from contextlib import suppress
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -99,10 +100,11 @@ def read_files(spark: SparkSession, patterns: list[str], table: TableSpec, csv_f
     return parse_lines(read_lines(spark, patterns).drop("split_start", "position"), table, csv_format)
 
 
-def _with_one_split_per_partition(spark: SparkSession) -> SparkSession:
+@lru_cache(maxsize=1)
+def _with_one_split_per_partition(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
     """A copy of the session in which opening a file counts as filling a partition, so that no two share one."""
     session = spark.newSession()
-    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+    for key, value in settings - session.conf.getAll.items():
         # Settings of the whole application cannot be set on a session, and hold for it anyway.
         with suppress(AnalysisException):
             session.conf.set(key, value)
@@ -119,7 +121,8 @@ def read_lines(spark: SparkSession, patterns: list[str], **options: str) -> Data
     """
     lines = spark.sql("SELECT '' AS path, 0L AS split_start, 0L AS position, '' AS line_text LIMIT 0")
     if patterns:
-        text = _with_one_split_per_partition(spark).read.text(patterns, recursiveFileLookup=True, **options)
+        session = _with_one_split_per_partition(spark, frozenset(spark.conf.getAll.items()))
+        text = session.read.text(patterns, recursiveFileLookup=True, **options)
         located = text.select("_metadata.file_path", "_metadata.file_block_start", row_in_partition(), "value")
         lines = lines.union(located)
     is_first = (F.col("split_start") == 0) & (F.col("position") == 0)

@@ -100,7 +100,8 @@ def most_prolific_directors(spark: SparkSession, data_dir: str, k: int = 5) -> D
     known = key_set(catalogue.movies, "id", "movie_id").withColumn(MOVIE_KEY, F.col("movie_id"))
     rated = key_set(catalogue.ratings, "movie_id").join(known, "movie_id", "left")
     fact_keys = skew_join(catalogue.directing.withColumnRenamed("name_id", DIRECTOR_KEY), rated, "movie_id")
-    return reports.directors_by_films(dimensions.director_dimension(catalogue.names, catalogue.directing), fact_keys, k)
+    directors = catalogue.names.join(key_set(catalogue.directing, "name_id", "id"), "id", "left_semi")
+    return reports.directors_by_films(directors.withColumnRenamed("id", "director_id"), fact_keys, k)
 
 
 def ignored_film_changes(spark: SparkSession, data_dir: str) -> DataFrame:
