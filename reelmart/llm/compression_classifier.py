@@ -25,7 +25,7 @@ GOOD, BAD = 1, 0
 DICTIONARY_BYTES = 2**20
 COMPRESSION_LEVEL = 6
 CALIBRATION_FOLDS = 4
-# Added to a text's length, so that one saved byte says little about a tiny text.
+# A text is judged as if it had this many more bytes of the usual margin, since a tiny one saves nothing either way.
 _DAMPING_BYTES = 32
 _NEWTON_STEPS = 50
 
@@ -42,14 +42,19 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(COMPRESSION_LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False)
 
 
-def _margins(good_dictionary: bytes, bad_dictionary: bytes, texts: Iterable[bytes]) -> np.ndarray:
+def _savings(good_dictionary: bytes, bad_dictionary: bytes, texts: Iterable[bytes]) -> np.ndarray:
+    """Two rows: the bytes that the good dictionary saves on each text, and the text's length."""
     like_good, like_bad = _compressor(good_dictionary).compress, _compressor(bad_dictionary).compress
-    saved = ((len(like_bad(text)) - len(like_good(text))) / (len(text) + _DAMPING_BYTES) for text in texts)
-    return np.fromiter(saved, np.float64)
+    return np.array([(len(like_bad(text)) - len(like_good(text)), len(text)) for text in texts]).reshape(-1, 2).T
 
 
-def _unseen_margins(good: list[bytes], bad: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The margins of the good and of the bad texts, each under dictionaries built from the other folds."""
+def _margins(savings: np.ndarray, usual_margin: float) -> np.ndarray:
+    saved, length = savings
+    return (saved + _DAMPING_BYTES * usual_margin) / (length + _DAMPING_BYTES)
+
+
+def _unseen_savings(good: list[bytes], bad: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The savings on the good and on the bad texts, each under dictionaries built from the other folds."""
 
     def others(texts: list[bytes], fold: int) -> list[bytes]:
         return [text for number, text in enumerate(texts) if number % CALIBRATION_FOLDS != fold]
@@ -57,9 +62,9 @@ def _unseen_margins(good: list[bytes], bad: list[bytes]) -> tuple[np.ndarray, np
     of_good, of_bad = [], []
     for fold in range(CALIBRATION_FOLDS):
         dictionaries = _dictionary(others(good, fold)), _dictionary(others(bad, fold))
-        of_good.append(_margins(*dictionaries, good[fold::CALIBRATION_FOLDS]))
-        of_bad.append(_margins(*dictionaries, bad[fold::CALIBRATION_FOLDS]))
-    return np.concatenate(of_good), np.concatenate(of_bad)
+        of_good.append(_savings(*dictionaries, good[fold::CALIBRATION_FOLDS]))
+        of_bad.append(_savings(*dictionaries, bad[fold::CALIBRATION_FOLDS]))
+    return np.hstack(of_good), np.hstack(of_bad)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -91,6 +96,7 @@ def _calibrate(good: np.ndarray, bad: np.ndarray, good_share: float) -> tuple[fl
 class CompressionClassifier:
     good_dictionary: bytes
     bad_dictionary: bytes
+    usual_margin: float
     slope: float
     intercept: float
 
@@ -109,17 +115,21 @@ class CompressionClassifier:
         good, bad = ([text.encode() for text in sample.get(label, [])] for label in (GOOD, BAD))
         good_share = (good_labels + 1) / (all_labels + 2)
         if not good or not bad:
-            return cls(b"", b"", 0.0, float(np.log(good_share / (1 - good_share))))
-        return cls(_dictionary(good), _dictionary(bad), *_calibrate(*_unseen_margins(good, bad), good_share))
+            return cls(b"", b"", 0.0, 0.0, float(np.log(good_share / (1 - good_share))))
+        savings = _unseen_savings(good, bad)
+        usual = float(np.dot([good_share, 1 - good_share], [np.median(saved / length) for saved, length in savings]))
+        curve = _calibrate(*[_margins(own, usual) for own in savings], good_share)
+        return cls(_dictionary(good), _dictionary(bad), usual, *curve)
 
     def probabilities(self, texts: Iterable[bytes]) -> np.ndarray:
-        return _sigmoid(self.slope * _margins(self.good_dictionary, self.bad_dictionary, texts) + self.intercept)
+        savings = _savings(self.good_dictionary, self.bad_dictionary, texts)
+        return _sigmoid(self.slope * _margins(savings, self.usual_margin) + self.intercept)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Every row with `score`, the probability that it is good, which replaces any column of that name.
 
         The score depends on the whole text and on nothing else, so repeated texts tie. A null text counts as empty,
-        and an empty one has the margin 0. Other columns pass through, and an empty table stays empty.
+        and an empty one has the usual margin. Other columns pass through, and an empty table stays empty.
         """
 
         @F.arrow_udf("double")
