@@ -81,9 +81,9 @@ class Unigrams:
 
 @dataclass(frozen=True)
 class _Tally:
-    """The distinct n-grams of one order in one shard. `of_entry` leads from the shard's entries to them."""
+    """The distinct n-grams of one order in one shard. `of_entry` leads to them from longer entries."""
 
-    of_entry: np.ndarray
+    of_entry: np.ndarray | None
     ngrams: np.ndarray
     counts: np.ndarray
     lower_probabilities: np.ndarray
@@ -109,14 +109,18 @@ class _Order:
         return parcels.deal(self.sharding.shards(self.last_words(entries)), entries)
 
     def tally(self, entries: np.ndarray) -> _Tally:
-        numbers, places = distinct(self.last_words(entries))
-        ngrams = self.last_words(entries)[:, places]
-        evidence = ngrams[-1:] if self.length == 2 else entries[-2:, places]
-        return _Tally(numbers, ngrams, _sums(numbers, entries[self.longest]), self.below.probabilities(*evidence))
+        ngrams, counts = self.last_words(entries), entries[self.longest]
+        evidence, numbers = ngrams[-1:] if self.length == 2 else entries[-2:], None
+        if self.length < self.longest:
+            numbers, places = distinct(ngrams)
+            ngrams, evidence, counts = ngrams.take(places, 1), evidence.take(places, 1), _sums(numbers, counts)
+        return _Tally(numbers, ngrams, counts, self.below.probabilities(*evidence))
 
     def gather(self, received: pa.Table) -> pa.Table:
         """One shard's entries, merged, and the sums that the discounts and the hot contexts need from it."""
-        entries = _merged(np.array(parcels.unpack(received["columns"])), self.longest)
+        entries = np.array(parcels.unpack(received["columns"]))
+        # Blocks repeat each other's entries only on their way to the first order.
+        entries = _merged(entries, self.longest) if self.length == 2 else entries
         tally, shard = self.tally(entries), received["key"][0].as_py()
         frequent = np.flatnonzero(tally.counts > self.frequent_above)
         fields = [keys_of(tally.ngrams[:, frequent]), tally.counts[frequent]]

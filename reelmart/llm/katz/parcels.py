@@ -18,33 +18,46 @@ SCHEMA = "key long, columns array<binary>"
 _PORTION_BYTES = 4 * 2**20
 _MORE = 0x80
 
+_PARQUET_OPTIONS = {
+    "parquet.block.size": 4 * 2**20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.enable.dictionary": False,
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+}
+
 
 def _encode(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Non-negative values at seven bits a byte, as one byte string from each bound to the next."""
-    sizes = np.ones(len(values), np.int32)
-    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
+    largest = int(values.max(initial=0))
+    values, sizes = values.astype(np.min_scalar_type(largest)), np.ones(len(values), np.uint8)
+    for bits in range(7, largest.bit_length(), 7):
         sizes += values >= 1 << bits
-    offsets = np.cumulative_sum(sizes, dtype=np.int32, include_initial=True)
+    offsets = np.cumulative_sum(sizes, dtype=np.int64, include_initial=True)
     data, places = np.empty(offsets[-1], np.uint8), offsets[:-1]
     while len(values):
         more = values >= _MORE
         data[places] = values.astype(np.uint8) | more * np.uint8(_MORE)
         longer = np.flatnonzero(more)
         places, values = places[longer] + 1, values[longer] >> 7
-    buffers = [None, pa.py_buffer(offsets[bounds]), pa.py_buffer(data)]
+    buffers = [None, pa.py_buffer(offsets[bounds].astype(np.int32)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def _decode(strings: pa.Array) -> np.ndarray:
     joined = pc.binary_join(pa.ListArray.from_arrays([0, len(strings)], strings), b"")
     data = np.frombuffer(joined[0].as_buffer(), np.uint8)
-    places = np.concatenate([[0], np.flatnonzero(data < _MORE) + 1])[:-1]
-    byte = data[places]
-    values, rows, shift = (byte % _MORE).astype(np.int64), np.flatnonzero(byte >= _MORE), 7
+    # Each value is read backwards from its last byte, which holds its highest bits.
+    places = np.flatnonzero(data < _MORE)
+    values = data[places].astype(np.int64)
+    places -= 1
+    rows = np.flatnonzero(data[places] >= _MORE)
+    places = places[rows]
     while len(rows):
-        byte = data[places[rows] + shift // 7]
-        values[rows] |= (byte % _MORE).astype(np.int64) << shift
-        rows, shift = rows[byte >= _MORE], shift + 7
+        values[rows] = values[rows] << 7 | data[places] ^ _MORE
+        places -= 1
+        longer = np.flatnonzero(data[places] >= _MORE)
+        rows, places = rows[longer], places[longer]
     return values
 
 
@@ -86,6 +99,5 @@ def portions(parcels: pa.RecordBatch) -> Iterator[np.ndarray]:
 
 def store(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Write rows of up to some megabytes each, in row groups that keep the files splittable, and read them back."""
-    options = {"parquet.block.size": 4 * 2**20, "parquet.page.size.row.check.min": 1, "compression": "zstd"}
-    rows.write.options(**options).partitionBy(*partition_by).parquet(folder)
+    rows.write.options(**_PARQUET_OPTIONS).partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

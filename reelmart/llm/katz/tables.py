@@ -43,7 +43,7 @@ def keys_of(ngrams: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each n-gram. It is only ever compared within one shard, or with the few hot keys."""
     keys = np.full(ngrams.shape[1], _MIXER)
     for ids in ngrams:
-        keys ^= ids.astype(np.uint64)
+        keys ^= ids.view(np.uint64)
         keys *= _MIXER
         keys ^= keys >> 32
     return keys.view(np.int64)
@@ -99,17 +99,18 @@ class Directory:
     def shards_to_ask(self, ngrams: np.ndarray, salts: np.ndarray) -> np.ndarray:
         """Where to look n-grams up. Those that any shard can answer, which are the ones that skew, go by their salt."""
         shards, ordinary = self.sharding.shards(ngrams), self.sharding.first_shards[0]
-        frequent = pd.Index(self.frequent_keys, np.int64).get_indexer(keys_of(ngrams)) >= 0
-        unknown = ngrams == UNKNOWN_ID
-        anywhere = frequent | unknown[:-1].any(axis=0) | unknown[-1] & (shards >= ordinary)
-        return np.where(anywhere, salts % ordinary, shards)
+        anywhere, hot = (ngrams[:-1] == UNKNOWN_ID).any(axis=0), np.flatnonzero(shards >= ordinary)
+        frequent = pd.Index(self.frequent_keys, np.int64).get_indexer(keys_of(ngrams.take(hot, 1))) >= 0
+        anywhere[hot] = frequent | (ngrams[-1, hot] == UNKNOWN_ID)
+        shards[anywhere] = salts[anywhere] % ordinary
+        return shards
 
 
 def pack_shard(
     ngrams: np.ndarray, context_numbers: np.ndarray, probabilities: np.ndarray, backoffs: np.ndarray
 ) -> pa.Array:
     """A shard of the table: its contexts with their numbers of n-grams and weights, then the n-grams in that order."""
-    order = np.argsort(context_numbers, kind="stable")
+    order = np.argsort(context_numbers)
     contexts = ngrams[:-1, order[parcels.run_starts(context_numbers[order])]]
     per_context = [*contexts, np.bincount(context_numbers), to_unsigned(to_log_units(backoffs))]
     return parcels.pack([*per_context, ngrams[-1, order], -to_log_units(probabilities[order])])
@@ -135,7 +136,7 @@ class Shard:
         It is that of the discounted probability for a seen n-gram, and else that of its context's backoff weight.
         """
         logarithms, unseen = _find(self._probabilities, keys_of(ngrams))
-        logarithms[unseen], _ = _find(self._backoffs, keys_of(ngrams[:-1, unseen]))
+        logarithms[unseen], _ = _find(self._backoffs, keys_of(ngrams[:-1].take(unseen, 1)))
         return logarithms, unseen
 
 

@@ -5,8 +5,6 @@ the vocabulary, so even the commonest word is shuffled once per block. Ids rank
 words thus take one byte, and a word's count follows from its id.
 """
 
-from array import array
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -14,6 +12,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,15 +92,13 @@ def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
 
 
 def _split_block(docs: pa.RecordBatch, number: int) -> pa.RecordBatch:
-    places = defaultdict(count().__next__)
-    tokens, lengths = array("q"), []
-    for text in docs["text"]:
-        words = [*text.as_py().lower().split(), END]
-        tokens.extend(map(places.__getitem__, words))
-        lengths.append(len(words))
-    tokens = np.frombuffer(tokens, np.int64)
+    # A text that ends in white space splits into its words and then an empty one, which is the end token.
+    ended = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(docs["text"].cast(pa.string()), "", " "))
+    texts = pc.ascii_split_whitespace(pc.ascii_lower(ended))
+    coded = texts.flatten().view(pa.binary()).dictionary_encode()
+    tokens, lengths = coded.indices.to_numpy(), texts.value_lengths().cast(pa.int64())
     learned = np.repeat(docs["learn"].to_numpy(zero_copy_only=False), lengths)
-    counts = np.bincount(tokens[learned], minlength=len(places))
+    counts = np.bincount(tokens[learned], minlength=len(coded.dictionary))
 
     def listed(values: pa.Array) -> pa.Array:
         return pa.ListArray.from_arrays([0, len(values)], values)
@@ -111,9 +108,9 @@ def _split_block(docs: pa.RecordBatch, number: int) -> pa.RecordBatch:
             "block": [number],
             "doc_ids": listed(docs["doc_id"]),
             "learn": listed(docs["learn"]),
-            "lengths": [lengths],
+            "lengths": listed(lengths),
             "tokens": parcels.pack([tokens]),
-            "words": listed(pa.array(list(places), pa.binary())),
+            "words": listed(coded.dictionary),
             "counts": listed(pa.array(counts)),
         }
     )
@@ -124,7 +121,7 @@ def _split_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     # Cantor's pairing gives every block a small number of its own without knowing how many the other tasks have.
     numbers = ((partition + own) * (partition + own + 1) // 2 + own for own in count())
     for batch in batches:
-        sizes = np.maximum(batch["size"].to_numpy(), BLOCK_BYTES >> PLACE_BITS)
+        sizes = np.maximum(pc.binary_length(batch["text"]), BLOCK_BYTES >> PLACE_BITS)
         starts = parcels.run_starts(np.cumsum(sizes) // BLOCK_BYTES)
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield _split_block(batch[start:end], next(numbers))
@@ -132,10 +129,9 @@ def _split_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def split_into_blocks(docs: DataFrame, learn: Column) -> DataFrame:
     """Blocks whose tokens point into their own list of `words`, with their `counts` in the rows to `learn` from."""
-    text = text_or_empty().cast("binary")
-    rows = docs.select(F.col("doc_id").cast("long"), learn.eqNullSafe(True), text, F.length(text))
+    rows = docs.select(F.col("doc_id").cast("long"), learn.eqNullSafe(True), text_or_empty())
     schema = f"{_ENCODED_BLOCK}, words array<binary>, counts array<long>"
-    return rows.toDF("doc_id", "learn", "text", "size").mapInArrow(_split_partition, schema)
+    return rows.toDF("doc_id", "learn", "text").mapInArrow(_split_partition, schema)
 
 
 def count_words(blocks: DataFrame) -> DataFrame:
