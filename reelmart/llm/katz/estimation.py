@@ -221,35 +221,50 @@ def table_folder(folder: str, length: int) -> str:
     return f"{folder}/ngrams/order={length}"
 
 
-def estimate_tables(
-    corpus: DataFrame, word_counts: WordCounts, longest: int, shard_tokens: int, folder: str
-) -> list[Directory]:
-    """Write the tables of the orders from 2 to `longest` for an encoded corpus, and return their directories."""
-    spark, frequent_above = corpus.sparkSession, shard_tokens // 4
-    texts = int(word_counts[word_counts.end_id])
-
-    def order(length: int, hot_counts: Mapping[int, int], below: Unigrams | Discounts) -> _Order:
-        # A context is as common as the n-gram that it is, except for the one that begins every text.
-        beginning = int(keys_of(np.full((length - 1, 1), word_counts.end_id))[0])
-        hot_counts = {**hot_counts, beginning: texts} if texts > frequent_above else hot_counts
-        return _Order(length, longest, Sharding.of(hot_counts, word_counts.tokens, shard_tokens), below, frequent_above)
-
-    common = sum(words for count, words in zip(word_counts.counts, word_counts.words) if count > frequent_above)
-    ids = np.arange(1, common + 1)
-    current = order(2, dict(zip(keys_of(ids[None]).tolist(), word_counts[ids].tolist())), Unigrams(word_counts))
-    sent, directories, earlier = _counted(corpus, current), [], None
-    while True:
-        scratch = OwnFolder(spark, application_folder(spark), "ngram_counts")
-        received = sent.groupBy("key").applyInArrow(lambda shard: current.gather(shard), _GATHERED)
+@dataclass(frozen=True)
+class Estimation:
+    """The job of writing the tables of the orders from 2 to `longest` into a model's `folder`."""
+
+    word_counts: WordCounts
+    longest: int
+    shard_tokens: int
+    folder: str
+
+    def run(self, corpus: DataFrame) -> list[Directory]:
+        """Estimate from an encoded corpus, and return the directory of each order."""
+        counts = self.word_counts
+        hot_words = sum(words for count, words in zip(counts.counts, counts.words) if count > self._frequent_above)
+        ids = np.arange(1, hot_words + 1)
+        bigrams = self._order(2, dict(zip(keys_of(ids[None]).tolist(), counts[ids].tolist())), Unigrams(counts))
+        return self._from(bigrams, _counted(corpus, bigrams))
+
+    @property
+    def _frequent_above(self) -> int:
+        return self.shard_tokens // 4
+
+    def _order(self, length: int, frequent_below: Mapping[int, int], below: Unigrams | Discounts) -> _Order:
+        """A context is as common as the shorter n-gram that it is, except for the one that begins every text."""
+        hot_counts, end_id = dict(frequent_below), self.word_counts.end_id
+        if (texts := int(self.word_counts[end_id])) > self._frequent_above:
+            hot_counts[keys_of(np.full((length - 1, 1), end_id)).item()] = texts
+        sharding = Sharding.of(hot_counts, self.word_counts.tokens, self.shard_tokens)
+        return _Order(length, self.longest, sharding, below, self._frequent_above)
+
+    def _from(self, order: _Order, sent: DataFrame, sent_from: OwnFolder | None = None) -> list[Directory]:
+        """Write this order's table and those above it. Each order's counts are removed once the next has them."""
+        scratch = OwnFolder(sent.sparkSession, application_folder(sent.sparkSession), "ngram_counts")
+        received = sent.groupBy("key").applyInArrow(lambda shard: order.gather(shard), _GATHERED)
         gathered = parcels.store(received, scratch.path)
-        if earlier:
-            earlier.remove()
-        estimate, shards = _Estimate(current, gathered), gathered.select("key", "columns")
+        if sent_from:
+            sent_from.remove()
+
+        estimate, shards = _Estimate(order, gathered), gathered.select("key", "columns")
         table = shards.mapInArrow(estimate.table, parcels.SCHEMA).withColumn("partition", F.col("key") % PARTITIONS)
-        parcels.store(table, table_folder(folder, current.length), "partition")
-        directories.append(estimate.directory)
-        if current.length == longest:
+        parcels.store(table, table_folder(self.folder, order.length), "partition")
+        if order.length == self.longest:
             scratch.remove()
-            return directories
-        current, earlier = order(current.length + 1, estimate.frequent_counts, estimate.discounts), scratch
-        sent = shards.mapInArrow(lambda batches: estimate.pass_on(batches, current), parcels.SCHEMA)
+            return [estimate.directory]
+
+        above = self._order(order.length + 1, estimate.frequent_counts, estimate.discounts)
+        passed_on = shards.mapInArrow(lambda batches: estimate.pass_on(batches, above), parcels.SCHEMA)
+        return [estimate.directory, *self._from(above, passed_on, scratch)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.execution import short_lived_shuffles, supply_workers
 from reelmart.llm.katz import parcels
-from reelmart.llm.katz.estimation import estimate_tables
+from reelmart.llm.katz.estimation import Estimation
 from reelmart.llm.katz.scoring import score_blocks
 from reelmart.llm.katz.tables import Directory, Sharding
 from reelmart.llm.katz.vocabulary import WordCounts, count_words, encode, split_into_blocks
@@ -76,7 +76,7 @@ def _fit(docs: DataFrame, learn: Column, folder: str, order: int, shard_tokens:
         vocabulary = parcels.store(count_words(blocks), f"{folder}/vocabulary")
         corpus = parcels.store(encode(blocks, vocabulary), corpus_folder)
     word_counts = WordCounts.of(vocabulary)
-    model = KatzModel(folder, word_counts, estimate_tables(corpus, word_counts, order, shard_tokens, folder))
+    model = KatzModel(folder, word_counts, Estimation(word_counts, order, shard_tokens, folder).run(corpus))
     files.create_file(spark, f"{folder}/model.json", json.dumps(asdict(model)).encode())
     return model, corpus
 
