@@ -1,15 +1,16 @@
 """Turning documents into pieces of token ids that each fit into a training sequence."""
 
 import json
-import re
+import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -19,62 +20,82 @@ from reelmart.llm.text import text_or_empty
 
 ID_BYTES = 4
 
-# The words whose ids one worker remembers, and the length of the longest.
-_REMEMBERED_WORDS = 600_000
+# The words whose ids one worker remembers, and the bytes of the longest. Common words turn up before it is full.
+_REMEMBERED_WORDS = 800_000
 _LONGEST_REMEMBERED = 32
-_DOCUMENTS_AT_ONCE = 512
-
-# Unicode's white space. A byte-level tokenizer always cuts where white space follows anything else.
-_SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_SPACED_WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]*")
+_DOCUMENTS_AT_ONCE = 2_048
+_WORDS_AT_ONCE = 256
 
 
 def _treats_words_alone(definition: dict) -> bool:
-    """Whether a word, with the white space before it, gets the same ids in any text."""
+    """Whether the tokenizer always cuts where white space follows anything else, and never looks across that cut."""
     splitter = definition["pre_tokenizer"] or {}
     byte_level = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
     spanning = any(
-        token["rstrip"] or token["single_word"] or re.search(f"[{_SPACE}]", token["content"])
+        token["rstrip"] or token["single_word"] or any(map(str.isspace, token["content"]))
         for token in definition["added_tokens"]
     )
     return byte_level and not spanning and definition["normalizer"] is None
 
 
-class _Encoder(dict):
-    """A tokenizer that remembers the ids of words, since most words of a corpus have been seen before."""
+def _split_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, each with the white space before it, and where each text begins among them."""
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), b"")[0].as_buffer()
+    data, text_starts = np.frombuffer(joined, np.uint8), np.cumsum([0, *pc.binary_length(texts).to_numpy()])
+    # White space beyond ASCII takes two bytes that begin with C2, or three that begin with E1 to E3.
+    after_word = (data[2:-1] > 0x20) & (data[1:-2] != 0xC2) & ((data[:-3] < 0xE1) | (data[:-3] > 0xE3))
+    is_start = np.zeros(len(data) + 1, bool)
+    is_start[3:-1] = after_word & ((data[3:] == ord(" ")) | (data[3:] == ord("\n")))
+    is_start[text_starts] = True
+    starts = np.flatnonzero(is_start).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(starts), joined])
+    return words, np.searchsorted(starts, text_starts).astype(np.int32)
+
+
+class _Encoder:
+    """A tokenizer that is asked once per distinct word of a batch, and not at all for a word that it remembers."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _treats_words_alone(json.loads(self._tokenizer.to_str()))
-
-    def _ids(self, text: str) -> bytes:
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._ids(word)
-        if len(self) >= _REMEMBERED_WORDS:
-            # Common words turn up early, so the latest arrivals are the ones to forget.
-            for rare in list(islice(reversed(self), _REMEMBERED_WORDS // 8)):
-                del self[rare]
-        if len(word) <= _LONGEST_REMEMBERED:
-            self[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, _SPACED_WORD.findall(text))) if self._by_word else self._ids(text)
+        self.remembered: dict[bytes, bytes] = {}
+
+    def _tokenize(self, texts: list[bytes]) -> list[bytes]:
+        decoded = [text.decode(errors="replace") for text in texts]
+        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+
+    def _look_up(self, words: list[bytes]) -> list[bytes]:
+        found = list(map(self.remembered.get, words))
+        for places in batched([place for place, ids in enumerate(found) if ids is None], _WORDS_AT_ONCE):
+            for place, ids in zip(places, self._tokenize([words[place] for place in places])):
+                found[place] = ids
+                if len(self.remembered) < _REMEMBERED_WORDS and len(words[place]) <= _LONGEST_REMEMBERED:
+                    self.remembered[words[place]] = ids
+        return found
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        if not self._by_word:
+            return [ids for text in texts for ids in self._tokenize([text.as_py()])]
+        words, text_starts = _split_into_words(texts.cast(pa.binary()))
+        coded = words.dictionary_encode()
+        ids = pa.array(self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(text_starts, ids.take(coded.indices)), b"").to_pylist()
 
 
 @lru_cache(maxsize=1)
 def _worker_encoder(definition: str) -> _Encoder:
+    # Spark already gives every core a task, so the tokenizer gains nothing from threads of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return _Encoder(definition)
 
 
 def _pieces(docs: pa.RecordBatch, encoder: _Encoder, max_length: int, end_id: int) -> pa.RecordBatch:
     places, contents, ending = [], [], array("I", [end_id]).tobytes()
-    for row, text in enumerate(docs["text"]):
-        ids = encoder.encode(text.as_py().decode(errors="replace")) + ending
+    for row, ids in enumerate(encoder.encode(docs["text"])):
+        ids += ending
         total = len(ids) // ID_BYTES
         for piece, end in enumerate(range(total % max_length or max_length, total + 1, max_length)):
             start = max(end - max_length, 0)

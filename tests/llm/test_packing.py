@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -77,18 +78,22 @@ def test_the_plan_for_a_trillion_pieces_is_small():
 @pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
     rng = random.Random(5)
-    parts = [" ", "  ", "\n", "\r\n", "\t", "\xa0", "\x1c", "\x85", "　", "᠎", "'s", "'", "word", "7", "!", "😀"]
-    texts = ["".join(rng.choices([*parts, "<|endoftext|>"], k=rng.randrange(30))) for _ in range(1_500)]
+    parts = [" ", "  ", "\n", "\r\n", "\t", "\xa0", "\x1c", "\x85", "\u3000", "\u180e", "'s", "'", "word", "7", "!"]
+    texts = ["".join(rng.choices([*parts, "😀", "<|endoftext|>"], k=rng.randrange(30))) for _ in range(1_500)]
     rows = with_odd_rows([*texts, " a" * 15, " a" * 16, " a" * 31, prose(1, 20_000)])
     pieces = cut_into_pieces(with_clashing_columns(documents(spark, rows)), tokenizer_file(name), 16, end_id=0)
     assert_rows(pieces, pieces_by_hand(rows, tokenizer_file(name), 16))
 
 
-def test_forgetting_words_changes_no_id(monkeypatch):
+def test_a_full_memory_of_words_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 40)
-    tokenizer, text = Tokenizer.from_file(tokenizer_file()), prose(2, 900)
+    tokenizer = Tokenizer.from_file(tokenizer_file())
     encoder = tokenizing._Encoder(tokenizer.to_str())
-    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text).ids and len(encoder) <= 40
+    spaced = [f"a {space}{space}  b{space}\n\n" for space in map(chr, range(0x3001)) if space.isspace()]
+    for texts in ([""], ["", "a", ""], ["a b"], [prose(2, 900)] * 2, spaced, [prose(2, 950)]):
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts, pa.binary()))]
+        assert found == [tokenizer.encode(text).ids for text in texts]
+    assert len(encoder.remembered) == 40
 
 
 def test_assembled_sequences_give_every_piece_back(spark):
