@@ -32,8 +32,8 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[tuple]]) -> str:
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB connection with a data folder's tables as views."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{data_dir}/{name}.parquet')")
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{table}')")
     return connection
 
 
