@@ -5,19 +5,18 @@ from collections.abc import Hashable
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelmart.llm.text import text_or_empty
+from reelmart.operators.joins import skew_join
 from reelmart.operators.numbering import top_per_group
+from reelmart.storage.scratch import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
 class SampleBounds:
-    """The most that is collected for fitting, whatever the size of the corpus. The labels share `total_bytes` evenly.
-
-    Up to 1,000 `texts_per_label`, Spark applies that limit before the shuffle too, so that no label is a hot key.
-    """
+    """The most that is collected for fitting, however large the corpus. The labels share `total_bytes` evenly."""
 
     texts_per_label: int = 1_000
     total_texts: int = 50_000
@@ -30,6 +29,16 @@ def without_text(docs: DataFrame, *columns: Column | str) -> DataFrame:
     return docs.select(*columns, F.xxhash64(text).alias("key"), F.octet_length(text).alias("size"))
 
 
+def _first_by_hash(offers: DataFrame, bounds: SampleBounds) -> list[Row]:
+    """The offers with the smallest keys, label by label in turn."""
+    distinct = materialize(offers.distinct(), "offers")
+    # Keys are uniform, so those of a common label that cannot be among its first are left out before they meet.
+    reach = (2 * bounds.texts_per_label + 50) / F.col("count")
+    early = skew_join(distinct, distinct.groupBy("label").count(), "label").where(F.col("key") / 2.0**64 + 0.5 < reach)
+    ranked = top_per_group(early, ["label"], ["key"], bounds.texts_per_label)
+    return ranked.orderBy("place", "label").limit(bounds.total_texts).collect()
+
+
 def draw_sample(offers: DataFrame, docs: DataFrame, bounds: SampleBounds) -> dict[Hashable, list[str]]:
     """Distinct whole texts of `docs` for each non-null label in `offers`, which has `label`, `key` and `size`.
 
@@ -37,9 +46,8 @@ def draw_sample(offers: DataFrame, docs: DataFrame, bounds: SampleBounds) -> dic
     texts, and texts that no longer fit their label's share of the bytes, are passed over.
     """
     fitting = F.col("label").isNotNull() & F.col("size").between(1, bounds.total_bytes)
-    usable = offers.where(fitting).select("label", "key", "size").distinct()
-    ranked = top_per_group(usable, ["label"], ["key"], bounds.texts_per_label)
-    drawn = ranked.orderBy("place", "label").limit(bounds.total_texts).collect()
+    with scratch_scope():
+        drawn = _first_by_hash(offers.where(fitting).select("label", "key", "size"), bounds)
 
     share = bounds.total_bytes // max(len({row.label for row in drawn}), 1)
     used, keys = Counter(), defaultdict(list)
