@@ -10,17 +10,18 @@ h. Every context's probabilities therefore add up to exactly 1. The counts of th
 each order in turn, taking along their count and total at the order below, so no order has to look anything up.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.llm.katz import parcels
 from reelmart.llm.katz.tables import PARTITIONS, Directory, Sharding, distinct, keys_of, pack_shard, to_log_units
 from reelmart.llm.katz.vocabulary import WordCounts, each_block
+from reelmart.operators.joins import union_all
 from reelmart.storage.files import OwnFolder
 from reelmart.storage.scratch import application_folder
 
@@ -217,6 +218,21 @@ def _counted(corpus: DataFrame, bigrams: _Order) -> DataFrame:
     return corpus.mapInArrow(count, parcels.SCHEMA)
 
 
+def _store_partitioned(rows: DataFrame, folder: str) -> DataFrame:
+    return parcels.store(rows.withColumn("partition", F.col("key") % PARTITIONS), folder, "partition")
+
+
+def _in_turn(sent: DataFrame, made_from: OwnFolder, sharding: Sharding) -> Iterator[DataFrame]:
+    """Parcels one partition at a time. Whatever has been used is removed, so the counts are on disk twice at most."""
+    outbox = OwnFolder(sent.sparkSession, application_folder(sent.sparkSession), "ngram_parcels")
+    stored = _store_partitioned(sent, outbox.path)
+    made_from.remove()
+    for partition in sharding.partitions:
+        yield stored.where(F.col("partition") == partition)
+        outbox.remove(f"partition={partition}")
+    outbox.remove()
+
+
 def table_folder(folder: str, length: int) -> str:
     return f"{folder}/ngrams/order={length}"
 
@@ -236,7 +252,7 @@ class Estimation:
         hot_words = sum(words for count, words in zip(counts.counts, counts.words) if count > self._frequent_above)
         ids = np.arange(1, hot_words + 1)
         bigrams = self._order(2, dict(zip(keys_of(ids[None]).tolist(), counts[ids].tolist())), Unigrams(counts))
-        return self._from(bigrams, _counted(corpus, bigrams))
+        return self._from(bigrams, [_counted(corpus, bigrams)], corpus.sparkSession)
 
     @property
     def _frequent_above(self) -> int:
@@ -250,21 +266,18 @@ class Estimation:
         sharding = Sharding.of(hot_counts, self.word_counts.tokens, self.shard_tokens)
         return _Order(length, self.longest, sharding, below, self._frequent_above)
 
-    def _from(self, order: _Order, sent: DataFrame, sent_from: OwnFolder | None = None) -> list[Directory]:
-        """Write this order's table and those above it. Each order's counts are removed once the next has them."""
-        scratch = OwnFolder(sent.sparkSession, application_folder(sent.sparkSession), "ngram_counts")
-        received = sent.groupBy("key").applyInArrow(lambda shard: order.gather(shard), _GATHERED)
-        gathered = parcels.store(received, scratch.path)
-        if sent_from:
-            sent_from.remove()
+    def _from(self, order: _Order, deliveries: Iterable[DataFrame], spark: SparkSession) -> list[Directory]:
+        """Write this order's table and those above it. Each delivery has all the parcels for some of the shards."""
+        scratch = OwnFolder(spark, application_folder(spark), "ngram_counts")
+        received = (sent.groupBy("key").applyInArrow(lambda got: order.gather(got), _GATHERED) for sent in deliveries)
+        gathered = union_all(parcels.store(rows, f"{scratch.path}/{turn}") for turn, rows in enumerate(received))
 
         estimate, shards = _Estimate(order, gathered), gathered.select("key", "columns")
-        table = shards.mapInArrow(estimate.table, parcels.SCHEMA).withColumn("partition", F.col("key") % PARTITIONS)
-        parcels.store(table, table_folder(self.folder, order.length), "partition")
+        _store_partitioned(shards.mapInArrow(estimate.table, parcels.SCHEMA), table_folder(self.folder, order.length))
         if order.length == self.longest:
             scratch.remove()
             return [estimate.directory]
 
         above = self._order(order.length + 1, estimate.frequent_counts, estimate.discounts)
         passed_on = shards.mapInArrow(lambda batches: estimate.pass_on(batches, above), parcels.SCHEMA)
-        return [estimate.directory, *self._from(above, passed_on, scratch)]
+        return [estimate.directory, *self._from(above, _in_turn(passed_on, scratch, above.sharding), spark)]

@@ -78,9 +78,14 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(values, prepend=-1))
 
 
+def key_order(keys: np.ndarray) -> np.ndarray:
+    """The stable order of non-negative keys. Narrow keys are sorted by radix, which is several times as fast."""
+    return np.argsort(keys.astype(np.min_scalar_type(keys.max(initial=0))), kind="stable")
+
+
 def deal(keys: np.ndarray, table: np.ndarray) -> pa.RecordBatch:
     """One parcel for each key that occurs, with its entries of the table in their order."""
-    order = np.argsort(keys.astype(np.min_scalar_type(keys.max(initial=0))), kind="stable")
+    order = key_order(keys)
     starts = run_starts(keys[order])
     strings = pa.concat_arrays([_encode(column[order], np.append(starts, len(keys))) for column in table])
     by_parcel = strings.take(np.arange(len(strings)).reshape(len(table), len(starts)).T.ravel())

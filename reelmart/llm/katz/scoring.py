@@ -91,7 +91,7 @@ def _log_probabilities(
 
     *lower, directory = directories
     table = spark.read.schema(f"{parcels.SCHEMA}, partition int").parquet(table_folder(folder, len(directories) + 1))
-    partitions = range(min(PARTITIONS, directory.sharding.first_shards[-1]))
+    partitions = directory.sharding.partitions
     asked = (_ask_partition(table, directory, partition, source, read) for partition in partitions)
     answers = union_all(parcels.store(answer, scratch_folder(spark, "answers"), "settled") for answer in asked)
     backed_off = _log_probabilities(folder, lower, unigrams, answers.where(~F.col("settled")), _open_tokens)

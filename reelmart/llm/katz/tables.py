@@ -21,7 +21,7 @@ from reelmart.llm.katz.vocabulary import UNKNOWN_ID
 
 # Logarithms to base 10 are kept as multiples of this, so that their sums do not depend on the order of adding.
 LOG_UNIT = 2.0**-30
-# Each table is stored in this many partitions. Scoring visits them in turn, which bounds the space that it shuffles in.
+# Each table is stored in this many partitions. They are visited in turn, which bounds the space that shuffles take.
 PARTITIONS = 4
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -74,6 +74,10 @@ class Sharding:
     def _arrays(self) -> tuple[pd.Index, np.ndarray]:
         return pd.Index(self.hot_keys, np.int64), np.array(self.first_shards)
 
+    @property
+    def partitions(self) -> range:
+        return range(min(PARTITIONS, self.first_shards[-1]))
+
     def hot_context(self, shard: int) -> int:
         """The place among the hot contexts of the one that owns a shard, or -1."""
         return int(np.searchsorted(self._arrays[1], shard, side="right")) - 1

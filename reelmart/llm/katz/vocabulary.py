@@ -1,10 +1,11 @@
 """From texts to word ids, through a vocabulary that is a table like any other.
 
-Documents are handled in blocks of about a million words. Only a block's distinct words are counted and joined with
-the vocabulary, so even the commonest word is shuffled once per block. Ids rank the words by falling count. Common
-words thus take one byte, and a word's count follows from its id.
+Documents are handled in blocks of about a million words. Only a block's distinct words are sent, in parcels, to
+their shard of the vocabulary, so even the commonest word is shuffled once per block. Ids rank the words by falling
+count. Common words thus take one byte, and a word's count follows from its id.
 """
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -14,12 +15,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelmart.llm.katz import parcels
 from reelmart.llm.text import text_or_empty
-from reelmart.operators.joins import skew_join
 from reelmart.operators.numbering import number_rows
 from reelmart.storage.scratch import materialize
 
@@ -31,6 +31,8 @@ BLOCK_BYTES = 6 * 2**20
 # A document's number is its block's, followed by this many bits for its place in the block.
 PLACE_BITS = 13
 
+# About the most words of the vocabulary that one task looks a block's words up in.
+_SHARD_WORDS = 500_000
 _ENCODED_BLOCK = "block long, doc_ids array<long>, learn array<boolean>, lengths array<long>, tokens array<binary>"
 
 
@@ -91,6 +93,14 @@ def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     return (Block(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
 
 
+def _joined(words: pa.Array, bounds: np.ndarray) -> pa.Array:
+    return pc.binary_join(pa.ListArray.from_arrays(bounds.astype(np.int32), words), b" ")
+
+
+def _unjoined(lists: pa.Array | pa.ChunkedArray) -> pa.Array | pa.ChunkedArray:
+    return pc.list_flatten(pc.split_pattern(lists, " "))
+
+
 def _split_block(docs: pa.RecordBatch, number: int) -> pa.RecordBatch:
     # A text that ends in white space splits into its words and then an empty one, which is the end token.
     ended = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(docs["text"].cast(pa.string()), "", " "))
@@ -110,8 +120,8 @@ def _split_block(docs: pa.RecordBatch, number: int) -> pa.RecordBatch:
             "learn": listed(docs["learn"]),
             "lengths": listed(lengths),
             "tokens": parcels.pack([tokens]),
-            "words": listed(coded.dictionary),
-            "counts": listed(pa.array(counts)),
+            "words": _joined(coded.dictionary, np.array([0, len(counts)])),
+            "counts": parcels.pack([counts]),
         }
     )
 
@@ -130,27 +140,55 @@ def _split_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def split_into_blocks(docs: DataFrame, learn: Column) -> DataFrame:
     """Blocks whose tokens point into their own list of `words`, with their `counts` in the rows to `learn` from."""
     rows = docs.select(F.col("doc_id").cast("long"), learn.eqNullSafe(True), text_or_empty())
-    schema = f"{_ENCODED_BLOCK}, words array<binary>, counts array<long>"
+    schema = f"{_ENCODED_BLOCK}, words binary, counts array<binary>"
     return rows.toDF("doc_id", "learn", "text").mapInArrow(_split_partition, schema)
 
 
+def _words_by_shard(blocks: DataFrame, shards: int) -> GroupedData:
+    """Parcels of `words` by their checksum, with each one's block, place in the block's list and count there."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            words, (counts,) = _unjoined(block["words"]), parcels.unpack(block["counts"])
+            keys = np.fromiter(map(zlib.crc32, words.to_numpy(zero_copy_only=False)), np.int64) % shards
+            places = parcels.key_order(keys)
+            table = np.array([np.full(len(words), block["block"][0].as_py()), places, counts[places]])
+            bounds = np.append(parcels.run_starts(keys[places]), len(words))
+            yield parcels.deal(keys[places], table).append_column("words", _joined(words.take(places), bounds))
+
+    return blocks.select("block", "words", "counts").mapInArrow(deal, f"{parcels.SCHEMA}, words binary").groupBy("key")
+
+
+def _add_up(received: pa.Table) -> pa.Table:
+    *_, counts = parcels.unpack(received["columns"])
+    learned = pa.table({"word": _unjoined(received["words"]), "count": counts}).filter(counts > 0)
+    return learned.group_by("word", use_threads=False).aggregate([("count", "sum")]).rename_columns(["word", "count"])
+
+
 def count_words(blocks: DataFrame) -> DataFrame:
     """The vocabulary: each learned `word` with its `count` and its `id` from 1."""
-    entries = blocks.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "count").where(F.col("count") > 0)
-    totals = materialize(entries.groupBy("word").agg(F.sum("count").alias("count")), "word_counts")
-    return number_rows(totals, [F.desc("count"), "word"], "id", after=UNKNOWN_ID)
+    totals = _words_by_shard(blocks, max(blocks.count(), 1)).applyInArrow(_add_up, "word binary, count long")
+    return number_rows(materialize(totals, "word_counts"), [F.desc("count"), "word"], "id", after=UNKNOWN_ID)
+
+
+def _look_up(received: pa.Table, vocabulary: pa.Table) -> pa.Table:
+    """Parcels for the blocks, with the places and the ids of their words."""
+    blocks, places, _ = parcels.unpack(received["columns"]) if len(received) else np.empty((3, 0), np.int64)
+    ids = vocabulary["id"].take(pc.index_in(_unjoined(received["words"]), vocabulary["word"])).fill_null(UNKNOWN_ID)
+    return pa.table(parcels.deal(blocks, np.array([places, ids.to_numpy()])))
 
 
-def _translate(block: pa.Table, known: pa.Table) -> pa.Table:
-    (places,) = parcels.unpack(block["tokens"])
-    ids = np.full(places.max() + 1, UNKNOWN_ID)
-    ids[known["place"].to_numpy()] = known["id"].to_numpy()
-    return block.drop_columns("tokens").append_column("tokens", parcels.pack([ids[places]]))
+def _translate(block: pa.Table, answers: pa.Table) -> pa.Table:
+    (tokens,), (places, found) = parcels.unpack(block["tokens"]), parcels.unpack(answers["columns"])
+    ids = np.empty_like(found)
+    ids[places] = found
+    return block.drop_columns("tokens").append_column("tokens", parcels.pack([ids[tokens]]))
 
 
 def encode(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The blocks with their tokens as ids of the vocabulary."""
-    words = blocks.select(F.col("block").alias("of_block"), F.posexplode("words").alias("place", "word"))
-    known = skew_join(words, vocabulary.select("word", "id"), "word").select("of_block", "place", "id")
-    paired = blocks.drop("words", "counts").groupBy("block").cogroup(known.groupBy("of_block"))
+    shards = max(blocks.count(), vocabulary.count() // _SHARD_WORDS, 1)
+    known = vocabulary.select((F.crc32("word") % shards).alias("shard"), "word", "id").groupBy("shard")
+    answers = _words_by_shard(blocks, shards).cogroup(known).applyInArrow(_look_up, parcels.SCHEMA)
+    paired = blocks.drop("words", "counts").groupBy("block").cogroup(answers.groupBy("key"))
     return paired.applyInArrow(_translate, _ENCODED_BLOCK)
