@@ -3,6 +3,7 @@ from collections import defaultdict
 from itertools import pairwise
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -59,7 +60,9 @@ def test_an_insertion_changes_only_the_chunks_around_it():
     assert 1.5 * RADIUS < len(text) / len(chunks_of(text)) < 3 * RADIUS
 
 
-def test_the_result_is_that_of_reading_the_corpus_in_order(spark):
+@pytest.mark.parametrize("broadcast_bytes", [2**20, -1])
+def test_the_result_is_that_of_reading_the_corpus_in_order(spark, monkeypatch, as_if_large, broadcast_bytes):
+    monkeypatch.setattr("reelmart.llm.execution.BROADCAST_BYTES", broadcast_bytes)
     passage = f"😀 {prose(2, 70)} é"
     texts = [f"{prose(seed, seed)} {passage} {prose(-seed, 40)}" for seed in range(10, 40)]
     texts += [prose(3, 60) * 3, f"{prose(4, 60_000)} {passage}", "ab" * 5_000, "ab" * 5_000, texts[4]]

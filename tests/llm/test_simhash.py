@@ -62,7 +62,9 @@ def test_groups_follow_chains_of_close_fingerprints(spark, rows):
     assert_rows(near_duplicate_groups(with_clashing_columns(documents(spark, rows))), expected)
 
 
-def test_exactly_one_row_of_each_group_stays(spark, rows):
+@pytest.mark.parametrize("broadcast_bytes", [2**20, -1])
+def test_exactly_one_row_of_each_group_stays(spark, rows, monkeypatch, as_if_large, broadcast_bytes):
+    monkeypatch.setattr("reelmart.llm.execution.BROADCAST_BYTES", broadcast_bytes)
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
