@@ -187,10 +187,10 @@ class Warehouse:
     def drop(self, names: Iterable[str]) -> None:
         self.publish({}, drop=names)
 
-    def release(self, snapshots: Iterable[Snapshot]) -> None:
+    def release(self, snapshots: Iterable[Snapshot], spare: Iterable[Snapshot] = ()) -> None:
         """Free the files of unpublished snapshots at once, if this job wrote them. Others wait for `clean_up`."""
         own = [path for snapshot in snapshots for path in snapshot.folders if self._table_folder(path) in self._written]
-        self._remove(self._unneeded(own))
+        self._remove(self._unneeded(own, [path for snapshot in spare for path in snapshot.folders]))
 
     def expired_folders(self, retention: timedelta) -> list[str]:
         """The folders of tables and parts that this database dropped or replaced at least `retention` ago."""

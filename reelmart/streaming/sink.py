@@ -83,7 +83,7 @@ def publish_batches(
         replaced = [warehouse.tables[table] for table in tables if table in warehouse.tables]
         warehouse.publish(tables, notes={progress: batch_id})
         # A replaced version outlives one more batch, for the sake of queries that are still reading it.
-        warehouse.release(superseded)
+        warehouse.release(superseded, spare=replaced)
         superseded[:] = replaced
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(apply)

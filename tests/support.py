@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelmart.sources.catalogue import SCHEMAS
 
-_SPARK_TYPE_NAMES = {"varchar": "string", "timestamp": "timestamp_ntz"}
+_SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def sample_folder(scale: str) -> str:

@@ -116,6 +116,16 @@ def test_a_change_rewrites_only_the_parts_of_its_keys(spark, warehouse):
     assert Warehouse(spark, warehouse.database).read("numbers").count() == 199
 
 
+def test_freeing_a_version_spares_the_parts_that_a_newer_one_shares(spark, warehouse):
+    warehouse.save("numbers", spark.range(200), part_key="id")
+    versions = [warehouse.tables["numbers"]]
+    for keys in (spark.range(1), spark.range(200)):
+        versions.append(warehouse.rewritten("numbers", keys, lambda stored: stored))
+        warehouse.publish({"numbers": versions[-1]})
+    warehouse.release(versions[:1], spare=versions[1:2])
+    assert not on_disk(versions[0]) and versions[1].read(spark).count() == 200
+
+
 def test_a_reader_leaves_the_catalog_alone(spark, warehouse):
     warehouse.save("numbers", spark.range(3))
     reader = Warehouse(spark, f"{warehouse.database}_reader", warehouse.location, read_only=True)
