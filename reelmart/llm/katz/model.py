@@ -19,10 +19,17 @@ ORDER = 3
 # About the most learned tokens whose n-grams one task holds at a time.
 SHARD_TOKENS = 1_000_000
 
+# Workers make and drop arrays of many megabytes all the time. These settings of the GNU allocator let them reuse that
+# memory instead of faulting it in again. Values given as spark.executorEnv settings take precedence.
+_WORKER_ENVIRONMENT = {"MALLOC_MMAP_MAX_": "0", "MALLOC_TRIM_THRESHOLD_": str(256 * 2**20)}
+
 
 def _blocks(docs: DataFrame, learn: Column) -> DataFrame:
-    supply_workers(docs.sparkSession)
-    return parcels.store(split_into_blocks(docs, learn), scratch_folder(docs.sparkSession, "word_blocks"))
+    spark = docs.sparkSession
+    supply_workers(spark)
+    for name, value in _WORKER_ENVIRONMENT.items():
+        spark.sparkContext.environment.setdefault(name, value)
+    return parcels.store(split_into_blocks(docs, learn), scratch_folder(spark, "word_blocks"))
 
 
 @dataclass(frozen=True)
