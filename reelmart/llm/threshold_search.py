@@ -7,6 +7,7 @@ The shards' results are then merged. Components are integers, so scores and ties
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,9 @@ from reelmart.storage.scratch import write_scratch
 SHARD_VECTORS = 16_384
 BLOCK_QUERIES = 16_384
 
-_QUERIES_AT_ONCE = 128
+_QUERIES_AT_ONCE = 256
+_LONGEST_STEP = 2_048
+_FOUND = pa.schema(dict.fromkeys(["query_id", "vec_id", "score"], pa.int64()))
 _NO_SCORE = np.iinfo(np.int64).min
 # Two vectors whose squared lengths lie below this have an inner product, and partial sums, that fit 64 bits.
 _MAX_SQUARED_LENGTH = 2.0**62
@@ -39,52 +42,76 @@ def quantize(vector: Column, scale: float) -> Column:
 
 
 class SortedLists:
-    """A shard's vectors, given in the order of their ids, with one list per dimension that is sorted by its values."""
+    """A shard's vectors, given in the order of their ids, with one list per dimension that is sorted by its values.
+
+    A query wants a list's top or bottom, by its own sign. Walking both ends lets all queries share one `walk`: the rows
+    in the order in which the lists first show them. It is cut into `steps`, after each of which a query may stop.
+    """
 
     def __init__(self, vectors: np.ndarray):
-        self.vectors = vectors
-        order = np.argsort(vectors, axis=0, kind="stable")
-        self.values = np.take_along_axis(vectors, order, axis=0).astype(np.float64)
-        # A query wants a list's top or bottom, by its own sign. Walking both lets a batch of queries share one walk.
-        steps = np.arange(len(vectors))
-        depths = np.empty_like(order)
-        np.put_along_axis(depths, order, np.minimum(steps, steps[::-1])[:, None], axis=0)
-        self.first_depth = depths.min(axis=1)
-
-    def _scores(self, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        seen = self.vectors[rows]
-        largest = queries.shape[1] * float(np.abs(queries).max()) * float(np.abs(seen).max())
-        # Below 2^53 floating point is exact too, and much faster.
-        return (queries.astype(float) @ seen.T.astype(float)).astype(np.int64) if largest < 2**53 else queries @ seen.T
+        self.values = np.empty_like(vectors)
+        places = np.arange(len(vectors))
+        depths, first_depth = np.minimum(places, places[::-1]), np.full(len(vectors), len(vectors))
+        for dimension, column in enumerate(vectors.T):
+            order = np.argsort(column, kind="stable")
+            self.values[:, dimension] = column[order]
+            first_depth[order] = np.minimum(first_depth[order], depths)
+        self.walk = np.argsort(first_depth, kind="stable")
+        self.steps = [(step, first_depth[self.walk[step.start]]) for step in _steps(len(vectors))]
+        for step, _ in self.steps:
+            self.walk[step].sort()
+        self.place_in_walk = np.argsort(self.walk)
+        self.vectors = vectors[self.walk]
 
     def _bound(self, queries: np.ndarray, depth: int) -> np.ndarray:
         """The most that a vector can score if no list shows it before `depth`, with room for rounding."""
-        terms = queries * np.where(queries > 0, self.values[-1 - depth], self.values[depth])
+        terms = queries.astype(float) * np.where(queries > 0, self.values[-1 - depth], self.values[depth])
         return terms.sum(axis=1) + 1e-12 * np.abs(terms).sum(axis=1)
 
     def search(self, queries: np.ndarray, own_rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
         """Each query's k best rows other than its own, their scores, and how many scores had to be computed in all.
 
-        Places for which there is no row hold the least 64-bit number as their score.
+        An own row of -1 means none. Places for which there is no row hold the least 64-bit number as their score.
         """
+        exact = _exact_type(queries, self.vectors)
+        queries, vectors = queries.astype(exact), self.vectors.astype(exact)
+        own_places = np.where(own_rows < 0, -1, self.place_in_walk[own_rows])
         best_rows, best_scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), _NO_SCORE)
-        active, depth, computed = np.arange(len(queries)), 0, 0
-        while len(active):
-            reached = 2 * depth + 1
-            rows = np.flatnonzero((self.first_depth >= depth) & (self.first_depth < reached))
-            if len(rows):
-                scores = self._scores(queries[active], rows)
-                scores[own_rows[active, None] == rows] = _NO_SCORE
+        computed = 0
+        for first in range(0, len(queries), _QUERIES_AT_ONCE):
+            active = np.arange(first, min(first + _QUERIES_AT_ONCE, len(queries)))
+            for step, depth in self.steps:
+                # A bound that equals the k-th score could still win by a smaller id.
+                active = active[self._bound(queries[active], depth) >= best_scores[active, -1]]
+                if not len(active):
+                    break
+                scores = queries[active] @ vectors[step].T
                 computed += scores.size
-                best_rows[active], best_scores[active] = _merge(best_rows[active], best_scores[active], rows, scores)
-            depth = reached
-            if depth > self.first_depth.max():
-                break
-            # A bound that equals the k-th score could still win by a smaller id.
-            active = active[self._bound(queries[active], depth) >= best_scores[active, -1]]
+                meets_itself = np.flatnonzero((own_places[active] >= step.start) & (own_places[active] < step.stop))
+                scores[meets_itself, own_places[active[meets_itself]] - step.start] = _NO_SCORE
+                gains = scores.max(axis=1).astype(np.int64) >= best_scores[active, -1]
+                gainers = active[gains]
+                merged = _merge(best_rows[gainers], best_scores[gainers], self.walk[step], scores[gains])
+                best_rows[gainers], best_scores[gainers] = merged
         return best_rows, best_scores, computed
 
 
+def _steps(rows: int) -> Iterator[slice]:
+    """Ranges that start short, so that easy queries stop soon, and double for as long as their scores stay in cache."""
+    start = 0
+    while start < rows:
+        stop = min(start + min(max(start, 1), _LONGEST_STEP), rows)
+        yield slice(start, stop)
+        start = stop
+
+
+def _exact_type(queries: np.ndarray, vectors: np.ndarray) -> type:
+    """The fastest number type that holds every score and partial sum. None exceeds the product of two lengths."""
+    longest = [math.sqrt(np.einsum("ij,ij->i", side, side, dtype=float).max(initial=1)) for side in (queries, vectors)]
+    largest = math.prod(longest)
+    return np.float32 if largest < 2**23 else np.float64 if largest < 2**52 else np.int64
+
+
 def _merge(
     best_rows: np.ndarray, best_scores: np.ndarray, rows: np.ndarray, scores: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -94,7 +121,7 @@ def _merge(
     for _ in range(min(k, len(rows))):
         top = scores.argmax(axis=1)
         all_rows.append(rows[top])
-        all_scores.append(scores[each, top])
+        all_scores.append(scores[each, top].astype(np.int64))
         scores[each, top] = _NO_SCORE
     all_rows, all_scores = np.column_stack(all_rows), np.column_stack(all_scores)
     order = np.lexsort((all_rows, ~all_scores))[:, :k]
@@ -108,19 +135,15 @@ def _matrix(vectors: pa.ChunkedArray, dimensions: int) -> np.ndarray:
 
 
 def _search_shard(queries: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    found = [np.empty((3, 0), np.int64)]
-    if len(queries) and len(shard):
-        shard = shard.sort_by("id")
-        ids, query_ids = shard["id"].to_numpy(), queries["id"].to_numpy()
-        dimensions = max(1, *[pc.max(pc.list_value_length(side["vector"])).as_py() for side in (queries, shard)])
-        lists, asked = SortedLists(_matrix(shard["vector"], dimensions)), _matrix(queries["vector"], dimensions)
-        own_rows = pc.index_in(queries["id"], shard["id"]).fill_null(-1).to_numpy()
-        for first in range(0, len(asked), _QUERIES_AT_ONCE):
-            batch = slice(first, first + _QUERIES_AT_ONCE)
-            rows, scores, _ = lists.search(asked[batch], own_rows[batch], k)
-            filled = scores != _NO_SCORE
-            found.append(np.stack([query_ids[batch].repeat(filled.sum(axis=1)), ids[rows[filled]], scores[filled]]))
-    return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
+    if not len(queries) or not len(shard):
+        return _FOUND.empty_table()
+    shard = shard.sort_by("id")
+    dimensions = max(1, *[pc.max(pc.list_value_length(side["vector"])).as_py() for side in (queries, shard)])
+    lists, asked = SortedLists(_matrix(shard["vector"], dimensions)), _matrix(queries["vector"], dimensions)
+    rows, scores, _ = lists.search(asked, pc.index_in(queries["id"], shard["id"]).fill_null(-1).to_numpy(), k)
+    filled = scores != _NO_SCORE
+    query_ids = queries["id"].to_numpy().repeat(filled.sum(axis=1))
+    return pa.table([query_ids, shard["id"].to_numpy()[rows[filled]], scores[filled]], schema=_FOUND)
 
 
 def _dealt(vectors: DataFrame, part: str, part_size: int) -> tuple[DataFrame, int]:

@@ -66,3 +66,15 @@ def test_quantizing_rounds_down_and_refuses_what_has_no_score(spark):
 def test_the_query_matches_its_sql(spark):
     data = sample_folder("sf0.01")
     assert_matches_corpus_sql(queries.nearest_vectors(spark, data), data, sql.NEAREST_VECTORS)
+
+
+@pytest.mark.parametrize("magnitude", [1, 1_400, 2**12, 2**24, 2**29])
+def test_scores_are_exact_at_every_magnitude_and_over_many_steps(magnitude):
+    rng = np.random.default_rng(3)
+    vectors = magnitude * rng.choice([-1, 1], (9_000, 4)) + rng.integers(-1, 2, (9_000, 4))
+    own_rows = np.arange(0, len(vectors), 30)
+    rows, scores, _ = SortedLists(vectors).search(vectors[own_rows], own_rows, 5)
+    everything = vectors[own_rows] @ vectors.T
+    everything[np.arange(len(own_rows)), own_rows] = -(2**62)
+    expected = np.argsort(-everything, kind="stable")[:, :5]
+    assert (rows == expected).all() and (scores == np.take_along_axis(everything, expected, axis=1)).all()
