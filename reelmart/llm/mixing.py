@@ -5,6 +5,7 @@ Poisson distribution with that mean, by inverting the distribution at a hash of
 nothing but the document and the seed, so a retried task, or another partitioning, gives the same mixture.
 """
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +21,8 @@ from reelmart.storage.scratch import materialize
 _TAIL = 10
 # The most copies of one document that one task makes.
 _COPIES_PER_TASK = 1_000
+# About the most characters of the mixture that one task sorts, however few shuffle partitions the session has.
+_CHARACTERS_PER_TASK = 128 * 2**20
 
 
 def _size() -> Column:
@@ -54,6 +57,7 @@ def repetition_rates(
 def _poisson_tables(rates: DataFrame) -> DataFrame:
     """Each `source` with a positive rate, the `least` count that it can draw and the `cdf` of the counts from there.
 
+    `mixed_size` is the number of characters that it is expected to give.
     Masses are built up as logarithms, since exp(-rate) underflows for a source that is repeated very often.
     """
     rate, count = F.col("rate"), F.col("count")
@@ -67,7 +71,7 @@ def _poisson_tables(rates: DataFrame) -> DataFrame:
         .withColumn("log_mass", F.sum(F.log(rate / F.greatest(count, F.lit(1)))).over(so_far))
         .withColumn("mass", F.exp(F.col("log_mass") - F.max("log_mass").over(source)))
         .withColumn("cdf", F.sum("mass").over(so_far) / F.sum("mass").over(source))
-        .groupBy("source")
+        .groupBy("source", (rate * F.col("size")).alias("mixed_size"))
         .agg(F.min(count).alias("least"), F.sort_array(F.collect_list("cdf")).alias("cdf"))
     )
 
@@ -103,8 +107,8 @@ def mix_sources(
     """
     tables = materialize(_poisson_tables(repetition_rates(docs, weights, temperature, epochs)), "poisson_tables")
     table_bytes = 8 * F.size("cdf") + F.zeroifnull(F.octet_length(F.col("source").cast("string")))
-    extent = [F.count("*"), F.ceil(F.avg(table_bytes)), F.max(F.col("least") + F.size("cdf"))]
-    sources, row_bytes, most_copies = tables.agg(*map(F.zeroifnull, extent)).first()
+    extent = [F.count("*"), F.ceil(F.avg(table_bytes)), F.max(F.col("least") + F.size("cdf")), F.sum("mixed_size")]
+    sources, row_bytes, most_copies, characters = tables.agg(*map(F.zeroifnull, extent)).first()
 
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("lot"))
     matched = join_to_corpus(rows, tables, F.col("row.source").eqNullSafe(F.col("source")), "inner", sources, row_bytes)
@@ -113,6 +117,6 @@ def mix_sources(
     keyed = F.col("row").withField("copy", F.col("copy")).withField("shuffle_key", _uniform("lot", "copy"))
 
     # The key is uniform, so its ranges are known without a pass that samples it.
-    tasks = task_count(docs.sparkSession)
+    tasks = max(task_count(docs.sparkSession), math.ceil(characters / _CHARACTERS_PER_TASK))
     mixed = _repeat(drawn, most_copies).select(keyed.alias("row")).select("row.*")
     return mixed.repartitionById(tasks, (F.col("shuffle_key") * tasks).cast("int")).sortWithinPartitions("shuffle_key")

@@ -52,6 +52,13 @@ def test_the_order_is_random_even_and_the_same_under_any_plan(docs, monkeypatch,
     assert rows_of(mix_sources(docs, seed=1).select("shuffle_key", "doc_id", "source")) != rows
 
 
+def test_a_large_mixture_takes_more_tasks_than_the_session_sets(docs, monkeypatch):
+    usual = rows_of(mix_sources(docs, epochs=2))
+    monkeypatch.setattr("reelmart.llm.mixing._CHARACTERS_PER_TASK", 33_000)
+    mixed = mix_sources(docs, epochs=2)
+    assert len(partition_sizes(mixed)) == 20 and rows_of(mixed) == usual
+
+
 def test_a_rate_too_high_for_the_plain_formula(spark):
     copies = sorted(row.copy for row in mix_sources(documents(spark, [(1, "only")]), epochs=40_000).collect())
     assert copies == list(range(len(copies))) and len(copies) == pytest.approx(40_000, abs=800)
