@@ -6,6 +6,8 @@ return exactly the columns of `documents`, so extra input columns are dropped wh
 """
 
 import argparse
+from itertools import count
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from reelmart.llm.queries import packing_layout, read_table
 from reelmart.llm.secret_scan import redact_secrets
 from reelmart.llm.simhash import drop_near_duplicates
 from reelmart.session import build_session
+from reelmart.storage import files
 from reelmart.storage.parquet import Snapshot
 from reelmart.storage.scratch import scratch_folder, scratch_scope
 
@@ -59,17 +62,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def _next_attempt(spark: SparkSession, folder: str) -> tuple[str, bool]:
+    """The first folder of a stage that is finished or still unused, and whether it is finished."""
+    for attempt in count(1):
+        path = folder if attempt == 1 else f"{folder}.{attempt}"
+        pattern = files.literal_pattern(quote(path))
+        finished = files.exists(spark, f"{pattern}/_SUCCESS")
+        if finished or not files.exists(spark, pattern):
+            return path, finished
+
+
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Apply the stages to the `documents` in `sf_dir` and return the last result.
 
     Each stage is written as Parquet to a new folder of its name in `output_dir`, by default a folder in the shared
     scratch space, and read back from there. A lost executor therefore never costs an earlier stage's work.
+
+    With `resume`, the stages that a stopped run over the same documents has finished are not run again. A folder that
+    it left unfinished stays as it is, and the stage is written beside it, to `<name>.2` and so on.
     """
     output_dir = output_dir or scratch_folder(spark, "corpus_pipeline")
     docs = read_table(spark, sf_dir)
     for name, stage in STAGES:
+        folder = f"{output_dir}/{name}"
+        folder, finished = _next_attempt(spark, folder) if resume else (folder, False)
+        if finished:
+            docs = spark.read.parquet(folder)
+            continue
         with scratch_scope(), short_lived_shuffles(spark):
-            docs = Snapshot.write(stage(spark, docs, sf_dir), f"{output_dir}/{name}").read(spark)
+            docs = Snapshot.write(stage(spark, docs, sf_dir), folder).read(spark)
     return docs
 
 
@@ -77,8 +98,10 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
     parser.add_argument("--output", required=True, help="shared folder in which each stage gets a new subfolder")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that a stopped run has finished")
     args = parser.parse_args()
-    pieces, sequences = run(build_session(), args.data, args.output).agg(F.count("*"), F.max("sequence_id") + 1).first()
+    packed = run(build_session(), args.data, args.output, args.resume)
+    pieces, sequences = packed.agg(F.count("*"), F.max("sequence_id") + 1).first()
     print(f"{pieces} pieces in {sequences or 0} sequences")
 
 
