@@ -4,6 +4,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 import corpus_pipeline
 from tests.llm.support import DOCUMENTS, document_table, documents, prose, with_clashing_columns, with_odd_rows
@@ -32,6 +33,30 @@ def test_from_raw_documents_to_packed_sequences(spark, tmp_path):
     assert Counter(row.doc_id for row in packed if row.piece == 0) == Counter(row["doc_id"] for row in mixed)
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    pq.write_table(document_table([(key, prose(key, 30)) for key in range(9)]), tmp_path / "documents.parquet")
+    output, started, broken = tmp_path / "100%25 stages", [], {"second"}
+
+    def stage(name: str, condition: str):
+        def apply(spark, docs, sf_dir):
+            started.append(name)
+            return docs.where("raise_error(text) IS NULL" if name in broken else condition)
+
+        return name, apply
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first", "doc_id > 2"), stage("second", "doc_id < 6")])
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        corpus_pipeline.run(spark, str(tmp_path), str(output))
+    broken.clear()
+    for _ in range(2):
+        result = corpus_pipeline.run(spark, str(tmp_path), str(output), resume=True)
+        assert sorted(row.doc_id for row in result.collect()) == [3, 4, 5]
+    assert started == ["first", "second", "second"]
+    assert sorted(folder.name for folder in output.iterdir()) == ["first", "second", "second.2"]
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        corpus_pipeline.run(spark, str(tmp_path), str(output))
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     pq.write_table(document_table([]), tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
