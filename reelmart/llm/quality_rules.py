@@ -4,7 +4,7 @@ The measures follow the filters of Rae et al., "Scaling Language Models" (2021).
 so nothing is shuffled, and no Python runs on the executors.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -61,30 +61,59 @@ THRESHOLDS = (
 )
 
 
-def _words_in_repeats(windows: Column) -> Column:
-    """How many words lie in a window that equals another. Sorting puts equal windows side by side."""
+def _window_hashes(all_words: Column) -> Column:
+    """A hash of each window, made by joining the hashes of shorter windows, so that no window is spelled out."""
 
-    def starts_of_repeats(ordered: Column) -> Column:
-        def has_twin(entry: Column, index: Column) -> Column:
+    def joined(step: int) -> Callable[[Column], Column]:
+        return lambda shorter: F.zip_with(
+            shorter, F.slice(shorter, step + 1, F.size(shorter)), lambda head, tail: F.xxhash64(head, tail)
+        )
+
+    hashes, covered = F.transform(all_words, lambda word: F.xxhash64(word)), 1
+    while covered < REPEAT_WINDOW:
+        step = min(covered, REPEAT_WINDOW - covered)
+        hashes, covered = bind(hashes, joined(step)), covered + step
+    return F.slice(hashes, 1, F.greatest(F.size(all_words) - REPEAT_WINDOW + 1, F.lit(0)))
+
+
+def _window(key: Column, start: Column) -> Column:
+    return F.struct(key.alias("key"), start.alias("start"))
+
+
+def _starts_of_twins(windows: Column) -> Column:
+    """The ascending starts of the windows that share their key with another. Sorting puts those side by side."""
+
+    def twins(ordered: Column) -> Column:
+        def has_twin(window: Column, index: Column) -> Column:
             before, after = F.get(ordered, index - 1), F.get(ordered, index + 1)
-            return entry["window"].eqNullSafe(before["window"]) | entry["window"].eqNullSafe(after["window"])
+            return window["key"].eqNullSafe(before["key"]) | window["key"].eqNullSafe(after["key"])
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+        return F.filter(ordered, has_twin)
+
+    return F.sort_array(bind(F.sort_array(windows), twins)["start"])
+
+
+def _words_in_repeats(all_words: Column) -> Column:
+    """How many words lie in a window that equals another. Only windows with equal hashes have their words compared."""
+
+    def spelled_out(start: Column) -> Column:
+        return _window(F.concat_ws(" ", F.slice(all_words, start + 1, REPEAT_WINDOW)), start)
 
     def covered(starts: Column) -> Column:
         # Each window adds its words up to the start of the next one.
         added = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(REPEAT_WINDOW)))
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    numbered = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-    any_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
-    return F.when(any_repeat, bind(bind(F.sort_array(numbered), starts_of_repeats), covered)).otherwise(0)
+    def counted(hashes: Column) -> Column:
+        suspects = F.transform(_starts_of_twins(F.transform(hashes, _window)), spelled_out)
+        any_suspect = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(any_suspect, bind(_starts_of_twins(suspects), covered)).otherwise(0)
+
+    return bind(_window_hashes(all_words), counted)
 
 
 def _measures(text: Column, all_words: Column, lines: Column, stop_words: Collection[str]) -> Column:
     spellings = sorted({form for word in stop_words for form in (word, word.capitalize(), word.upper())})
-    window_ahead = rf"(?=((?:[^ ]++ ){{{REPEAT_WINDOW - 1}}}[^ ]++))[^ ]++|[^ ]++"
-    windows = F.array_remove(F.regexp_extract_all(F.concat_ws(" ", all_words), F.lit(window_ahead), 1), "")
     counts = {
         "n_words": F.size(all_words),
         "word_chars": F.length(F.concat_ws("", all_words)),
@@ -93,7 +122,7 @@ def _measures(text: Column, all_words: Column, lines: Column, stop_words: Collec
         "n_stop_words": F.size(F.filter(all_words, lambda word: word.isin(spellings))),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": bind(windows, _words_in_repeats),
+        "n_repeat_words": _words_in_repeats(all_words),
     }
     return F.struct(*[count.cast("long").alias(name) for name, count in counts.items()])
 

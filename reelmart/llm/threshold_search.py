@@ -12,16 +12,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelmart.llm.execution import supply_workers
 from reelmart.llm.text import bind
 from reelmart.operators.numbering import top_per_group
+from reelmart.session import task_count
+from reelmart.storage.parquet import Snapshot
 from reelmart.storage.scratch import write_scratch
 
-SHARD_VECTORS = 16_384
-BLOCK_QUERIES = 16_384
+# About the most components in one shard, and in one block. A vector travels once per block and a query once per shard,
+# so both are as large as a task's memory comfortably allows.
+PART_COMPONENTS = 2**23
 
 _QUERIES_AT_ONCE = 256
 _LONGEST_STEP = 2_048
@@ -129,8 +132,9 @@ def _merge(
 
 
 def _matrix(vectors: pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), dimensions), np.int64)
-    matrix[np.arange(dimensions) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors)
+    components = pc.list_flatten(vectors).to_numpy()
+    matrix = np.zeros((len(vectors), dimensions), components.dtype)
+    matrix[np.arange(dimensions) < pc.list_value_length(vectors).to_numpy()[:, None]] = components
     return matrix
 
 
@@ -146,40 +150,54 @@ def _search_shard(queries: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     return pa.table([query_ids, shard["id"].to_numpy()[rows[filled]], scores[filled]], schema=_FOUND)
 
 
-def _dealt(vectors: DataFrame, part: str, part_size: int) -> tuple[DataFrame, int]:
-    """One usable vector per `id`, dealt into parts of about equal size, and the number of parts."""
-    usable = vectors.select(F.col("vec_id").cast("long").alias("id"), F.col("vector").cast("array<long>")).dropna()
-    complete = usable.where(F.forall("vector", lambda value: value.isNotNull()))
-    stored = write_scratch(complete.groupBy("id").agg(F.min("vector").alias("vector")), "vectors")
-    parts = max(math.ceil(stored.row_count / part_size), 1)
-    return stored.read(vectors.sparkSession).withColumn(part, F.pmod(F.hash("id"), F.lit(parts))), parts
+def _usable(vectors: DataFrame) -> Snapshot:
+    """One complete `vector` per `id`."""
+    named = vectors.select(F.col("vec_id").cast("long").alias("id"), F.col("vector").cast("array<long>")).dropna()
+    complete = named.where(F.forall("vector", lambda value: value.isNotNull()))
+    return write_scratch(complete.groupBy("id").agg(F.min("vector").alias("vector")), "vectors")
+
+
+def _shape(vectors: DataFrame) -> tuple[int, str]:
+    """The most dimensions of any vector, and the narrowest type that holds all components."""
+    extremes = [F.max(F.size("vector")), F.min(F.array_min("vector")), F.max(F.array_max("vector"))]
+    dimensions, least, most = vectors.agg(*map(F.zeroifnull, extremes)).first()
+    magnitude = max(-least, most)
+    return max(dimensions, 1), "short" if magnitude < 2**15 else "int" if magnitude < 2**31 else "long"
 
 
 def top_k_search(
     queries: DataFrame,
     vectors: DataFrame,
     k: int,
-    shard_vectors: int = SHARD_VECTORS,
-    block_queries: int = BLOCK_QUERIES,
+    shard_vectors: int | None = None,
+    block_queries: int | None = None,
 ) -> DataFrame:
     """Each query's `k` highest inner products, or all if there are fewer: `query_id`, `rank`, `vec_id` and `score`.
 
     Both tables have a `vec_id` and an integer `vector`, as `quantize` makes it; other columns are not read. A query
     never finds the row of its own id, and ties go to the smaller id. Rows with a null id, vector or component take no
     part. Of the rows that repeat an id, only the least vector counts. Short and empty vectors are filled up with zeros.
-    If either table is empty there are no rows.
+    If either table is empty there are no rows. By default, shards and blocks hold `PART_COMPONENTS`.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    supply_workers(vectors.sparkSession)
-    asked, blocks = _dealt(queries, "block", block_queries)
-    listed, shards = _dealt(vectors, "shard", shard_vectors)
-
-    def to_cells(rows: DataFrame, other_part: str, other_parts: int):
-        repeated = rows.withColumn(other_part, F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))))
+    spark = vectors.sparkSession
+    supply_workers(spark)
+    asked, listed = _usable(queries), _usable(vectors)
+    dimensions, component = _shape(asked.plus(listed).read(spark))
+    fitting = max(PART_COMPONENTS // dimensions, 1)
+    blocks = max(math.ceil(asked.row_count / (block_queries or fitting)), 1)
+    shards_for_all_tasks = math.ceil(task_count(spark, listed.row_count) / blocks)
+    shards = max(math.ceil(listed.row_count / (shard_vectors or fitting)), shards_for_all_tasks)
+    parts = {"block": blocks, "shard": shards}
+
+    def to_cells(side: Snapshot, own: str, other: str) -> GroupedData:
+        rows = side.read(spark).withColumn("vector", F.col("vector").cast(f"array<{component}>"))
+        dealt = rows.withColumn(own, F.pmod(F.hash("id"), F.lit(parts[own])))
+        repeated = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(parts[other] - 1))))
         return repeated.groupBy("block", "shard")
 
-    cells = to_cells(asked, "shard", shards).cogroup(to_cells(listed, "block", blocks))
+    cells = to_cells(asked, "block", "shard").cogroup(to_cells(listed, "shard", "block"))
     schema = "query_id long, vec_id long, score long"
     found = cells.applyInArrow(lambda block, shard: _search_shard(block, shard, k), schema)
     best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)

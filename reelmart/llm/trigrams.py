@@ -6,13 +6,14 @@ intersecting lists is a bitwise AND and a trigram that occurs everywhere is neve
 Only ASCII trigrams are indexed, in lower case.
 """
 
+import math
 import operator
 import re
 import string
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
+from itertools import chain, groupby
 from re import _parser as syntax
 
 from pyspark.sql import Column, DataFrame
@@ -149,10 +150,20 @@ def is_listed(doc_id: Column, bitmap: Column) -> Column:
     return F.zeroifnull(bitmap).bitwiseAND(_bit_of(doc_id)) != 0
 
 
+def _sieve(trigrams: Iterable[str]) -> str:
+    """Three character classes that let these trigrams through, and a few others."""
+    return "".join(f"[{re.escape(''.join(sorted(set(characters))))}]" for characters in zip(*trigrams))
+
+
 def _one_of(trigrams: Collection[str]) -> str:
-    """A pattern for some trigrams that tries each first character once."""
-    groups = groupby(sorted(trigrams), key=operator.itemgetter(0))
-    return "|".join(f"{re.escape(first)}(?:{'|'.join(re.escape(t[1:]) for t in group)})" for first, group in groups)
+    """A pattern for some trigrams. Most places in a text fail a few sieves, and are never compared with the list."""
+    if not trigrams:
+        return "(?!)"
+    by_first = [list(group) for _, group in groupby(sorted(trigrams), key=operator.itemgetter(0))]
+    count = math.isqrt(len(by_first))
+    sieves = "|".join(_sieve(chain(*by_first[number::count])) for number in range(count))
+    listed = "|".join(f"{re.escape(own[0][0])}(?:{'|'.join(re.escape(one[1:]) for one in own)})" for own in by_first)
+    return f"(?:{sieves})(?<={listed})"
 
 
 def trigram_index(docs: DataFrame, only: Collection[str] | None = None) -> DataFrame:
@@ -160,7 +171,7 @@ def trigram_index(docs: DataFrame, only: Collection[str] | None = None) -> DataF
 
     The whole index can be stored and serves any later rule. For a single scan, `only` names the lists that are read.
     """
-    wanted = r"\p{ASCII}{3}" if only is None else _one_of(only) or "(?!)"
+    wanted = r"\p{ASCII}{3}" if only is None else _one_of(only)
     found = F.array_distinct(F.regexp_extract_all("text", F.lit(f"(?i)(?=({wanted}))"), 1))
     trigram = F.translate("spelling", string.ascii_uppercase, string.ascii_lowercase)
     return (

@@ -2,6 +2,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from reelmart.llm import queries, sql
 from reelmart.llm.quality_rules import Threshold, apply_quality_rules
 from tests.llm.support import (
@@ -37,6 +39,13 @@ def test_measures_equal_counting_by_hand(spark):
     assert_rows(measured, [(doc_id, "extra", *measures_by_hand(text)) for doc_id, text in rows])
 
 
+def test_windows_whose_hashes_collide_are_not_taken_for_repeats(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *values: F.pmod(F.hash(*values), F.lit(3)))
+    rows = list(enumerate([prose(1, 60), f"{prose(2, 9)} {prose(3, 30)} {prose(2, 9)}"]))
+    measured = apply_quality_rules(documents(spark, rows)).select("doc_id", "quality.measures.n_repeat_words")
+    assert_rows(measured, [(0, 0), (1, 18)])
+
+
 def test_each_rule_rejects_its_kind_of_junk_and_a_value_on_the_threshold_passes(spark):
     good, passage = prose(3, 100), prose(4, 15)
     verdicts = {

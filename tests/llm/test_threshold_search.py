@@ -51,6 +51,16 @@ def test_results_do_not_depend_on_shards_and_blocks(spark, shard_vectors, block_
     assert_rows(found, expected)
 
 
+@pytest.mark.parametrize("extreme", [2**15 - 1, 2**15, -(2**31) - 1])
+def test_components_survive_their_narrow_type_in_parts_sized_by_dimensions(spark, monkeypatch, extreme):
+    monkeypatch.setattr("reelmart.llm.threshold_search.PART_COMPONENTS", 12)
+    vectors = {key: [key % 5 - 2, key % 3, 1] for key in range(20)} | {21: [extreme, 0, 1]}
+    table = spark.createDataFrame(list(vectors.items()), VECTORS)
+    asked = range(0, 20, 2)
+    expected = [(key, rank, *hit) for key in asked for rank, hit in enumerate(best_by_hand(key, vectors, 3), 1)]
+    assert_rows(top_k_search(table.where("vec_id % 2 = 0"), table, 3), expected)
+
+
 def test_fewer_vectors_than_places(spark):
     table = spark.createDataFrame([(1, [2]), (2, [-3])], VECTORS)
     assert_rows(top_k_search(table, table, 5), [(1, 1, 2, -6), (2, 1, 1, -6)])
