@@ -35,9 +35,12 @@ def in_order(rows: DataFrame, order_by: Order) -> DataFrame:
     return checkpoint(rows.orderBy(*order_by))
 
 
-def _slice_offsets(ordered: DataFrame, length: Column, start: int) -> Column:
-    """An array that holds, for each slice, `start` plus the length of all slices before it."""
-    lengths = dict(ordered.groupBy(F.spark_partition_id()).agg(F.sum(length)).collect())
+def slice_offsets(ordered: DataFrame, length: Column, start: int, slice_id: str | None = None) -> Column:
+    """An array that holds, for each slice, `start` plus the length of all slices before it.
+
+    Rows that have left their slice name it in the column `slice_id`.
+    """
+    lengths = dict(ordered.groupBy(slice_id or F.spark_partition_id()).agg(F.sum(length)).collect())
     offsets = accumulate((lengths.get(index, 0) for index in range(max(lengths, default=0))), initial=start)
     return F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})")
 
@@ -53,7 +56,7 @@ def number_in_order(
 
     With `expand`, which turns each row into `length` rows without moving them, those rows are numbered instead.
     """
-    offsets = _slice_offsets(ordered, F.lit(1) if length is None else length, after + 1)
+    offsets = slice_offsets(ordered, F.lit(1) if length is None else length, after + 1)
     rows = expand(ordered) if expand else ordered
     return rows.select((offsets[F.spark_partition_id()] + row_in_partition()).alias(name), "*")
 
@@ -70,7 +73,7 @@ def number_ranges(rows: DataFrame, order_by: Order, length: Column, first: str,
     """Give each row `length` consecutive numbers, from `first` to `last`, so that together they count from 1."""
     sliced = checkpoint(rows.repartitionByRange(*order_by))
     so_far = Window.partitionBy("_slice").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    end = _slice_offsets(sliced, length, 0)[F.col("_slice")] + F.sum(length).over(so_far)
+    end = slice_offsets(sliced, length, 0)[F.col("_slice")] + F.sum(length).over(so_far)
     ended = sliced.withColumn("_slice", F.spark_partition_id()).withColumn(last, end)
     return ended.select((F.col(last) - length + 1).alias(first), last, *rows.columns)
 

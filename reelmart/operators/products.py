@@ -17,8 +17,16 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.grouping import frequent_keys, join_by_hash
 from reelmart.operators.joins import null_safe_join, skew_join, union_all
-from reelmart.operators.numbering import ascending, in_order, number_in_order, number_ranges, number_rows
+from reelmart.operators.numbering import (
+    ascending,
+    in_order,
+    number_in_order,
+    number_rows,
+    row_in_partition,
+    slice_offsets,
+)
 from reelmart.session import LEAST_ROWS_PER_TASK, task_count
 from reelmart.storage.parquet import counting
 from reelmart.storage.scratch import checkpoint, materialize, write_scratch
@@ -87,14 +95,15 @@ def _side(size: Column) -> Column:
 
 def _grid_blocks(crowded: DataFrame, key: str, values: list[str], block_rows: int) -> DataFrame:
     """The blocks of crowded keys, each with a stretch of every axis, its `_starts` and the whole axes' `_sizes`."""
-    entries = _entries(key, [crowded.select(key, F.explode(name).alias(name)) for name in values])
+    entries = _entries(key, [crowded.select(key, "_slice", F.explode(name).alias(name)) for name in values])
     ranked = number_rows(entries, ascending(key, "_axis", *values), "_rank")
     on_axis = [F.col("_axis") == index for index in range(len(values))]
     extents = ranked.groupBy(key).agg(
         F.array(*[_side(F.count_if(on_it)) for on_it in on_axis]).alias("_sizes"),
         F.array(*[F.min(F.when(on_it, F.col("_rank"))) for on_it in on_axis]).alias("_first_ranks"),
+        F.min("_slice").alias("_slice"),
     )
-    placed = null_safe_join(ranked, extents.where(F.col("_first_ranks")[0].isNotNull()), [key], "inner")
+    placed = null_safe_join(ranked.drop("_slice"), extents.where(F.col("_first_ranks")[0].isNotNull()), [key], "inner")
 
     sizes = [F.col("_sizes")[index] for index in range(len(values))]
     place = F.col("_rank") - F.col("_first_ranks")[F.col("_axis")]
@@ -106,32 +115,38 @@ def _grid_blocks(crowded: DataFrame, key: str, values: list[str], block_rows: in
         cells = F.when(on_it, F.array(place - place % stretch)).otherwise(F.sequence(F.lit(0), size - 1, stretch))
         placed = placed.withColumn(start, F.explode(cells))
     dealt = placed.withColumn("_starts", F.array(*starts)).repartition(task_count(crowded.sparkSession), key, "_starts")
-    return _gather(dealt, [key, "_starts", "_sizes"], values)
+    return _gather(dealt, [key, "_starts", "_sizes", "_slice"], values)
 
 
 def _blocks(
     key: str, axes: Sequence[DataFrame], block_rows: int, sources: DataFrame | None
 ) -> tuple[DataFrame, DataFrame | None]:
-    """One block for each ordinary key, and the grid blocks of the crowded keys if there are any."""
+    """One block for each ordinary key, `in_order` of the keys, and the grid blocks of crowded keys if there are any.
+
+    A grid block names the `_slice` of the ordinary blocks in which its key belongs.
+    """
     values = [axis.drop(key).columns[0] for axis in axes]
     entries = _entries(key, axes).withColumn("_salt", F.lit(None).cast("long"))
-    # Keys are counted by hash, which is faster; a collision merely sends an ordinary key the long way.
-    key_hash = F.xxhash64(key)
-    counts = (entries if sources is None else sources).groupBy(key_hash.alias("_hash")).count()
-    hot = write_scratch(counts.where(F.col("count") > block_rows), "hot_keys")
-    if hot.row_count:
-        salted = skew_join(entries, hot.read(entries.sparkSession), key_hash == F.col("_hash"), "left")
+    # A collision of hashes merely sends an ordinary key the long way.
+    hot = frequent_keys(entries if sources is None else sources, [key], block_rows)
+    if hot is not None:
         # Copies of one value would share a salt, so they are removed on the way, each task's first.
-        salt = F.pmod(F.xxhash64(*values), F.ceil(F.col("count") / block_rows))
-        entries = salted.withColumn("_salt", salt).select(entries.columns).distinct()
+        salt = F.pmod(F.xxhash64(*values), F.ceil(F.col("_rows") / block_rows))
+        salted = join_by_hash(entries, [key], hot, "inner").withColumn("_salt", salt).select(entries.columns)
+        entries = join_by_hash(entries, [key], hot, "left_anti").union(salted.distinct())
 
     product = math.prod(_side(F.size(name)).cast("double") for name in values)
     is_crowded = F.col("_salt").isNotNull() | (product > block_rows)
-    gathered, crowded = counting(_gather(entries.repartition(key, "_salt"), [key, "_salt"], values), is_crowded)
-    # The axes are computed for this checkpoint alone. All that follows, and a sort reads twice, starts from it.
-    gathered = checkpoint(gathered)
+    # Partitioning by range lets one shuffle both gather the blocks and put them in order.
+    order = ascending(key, "_salt")
+    gathered, crowded = counting(_gather(entries.repartitionByRange(*order), [key, "_salt"], values), is_crowded)
+    # The axes are computed for this checkpoint alone. All that follows starts from it.
+    gathered = in_order(gathered, order)
     ordinary = gathered.where(~is_crowded & (F.size(values[0]) > 0)).select(key, *values)
-    return ordinary, _grid_blocks(gathered.where(is_crowded), key, values, block_rows) if crowded() else None
+    if not crowded():
+        return ordinary, None
+    large = materialize(gathered.where(is_crowded).withColumn("_slice", F.spark_partition_id()), "crowded_blocks")
+    return ordinary, _grid_blocks(large, key, values, block_rows)
 
 
 def _multiply_out(blocks: DataFrame, values: Sequence[str]) -> DataFrame:
@@ -152,6 +167,33 @@ def combinations(
     return _multiply_out(blocks if grid is None else blocks.union(grid.select(blocks.columns)), blocks.columns[1:])
 
 
+def _precedes(one: Column, other: Column) -> Column:
+    """Whether one key comes before another in `ascending` order."""
+    return F.coalesce(one < other, one.isNotNull())
+
+
+def _first_numbers(blocks: DataFrame, crowded: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Leave room for the `crowded` keys among the ordered `blocks`, which do not move. Both have a `_length`.
+
+    A crowded key's rows count on from its `_first`. To that of a block, a row adds its place among the ordinary rows
+    of the slice. Crowded keys are broadcast: there is at most one for every block's worth of rows.
+    """
+    blocks = blocks.withColumn("_slice", F.spark_partition_id())
+    keys = blocks.select(crowded.columns).union(crowded)
+    offset = slice_offsets(keys, F.col("_length"), 1, "_slice")[F.col("_slice")]
+    gaps = crowded.select("_slice", F.struct(key, "_length").alias("_gap"))
+
+    def length_before(earlier: Column, later: Column) -> Column:
+        return F.when(_precedes(earlier[key], later[key]), earlier["_length"]).otherwise(0)
+
+    own, gap = F.struct(key, "_length"), F.col("_gap")
+    met = keys.join(F.broadcast(gaps), "_slice").groupBy("_slice", gap[key].alias("_key"))
+    firsts = met.agg((offset + F.sum(length_before(own, gap))).alias("_first")).drop("_slice").toDF(key, "_first")
+    listed = F.broadcast(gaps.groupBy("_slice").agg(F.collect_list("_gap").alias("_gaps")))
+    skipped = F.aggregate("_gaps", F.lit(0).cast("long"), lambda total, other: total + length_before(other, own))
+    return blocks.join(listed, "_slice", "left").withColumn("_first", offset + F.zeroifnull(skipped)), firsts
+
+
 def numbered_combinations(
     key: str, axes: Sequence[DataFrame], name: str, block_rows: int = BLOCK_ROWS, sources: DataFrame | None = None
 ) -> DataFrame:
@@ -161,19 +203,18 @@ def numbered_combinations(
     sides = [_side(F.size(value)) for value in values]
     if grid is None:
         expand = partial(_multiply_out, values=values)
-        return number_in_order(in_order(blocks, ascending(key)), name, expand=expand, length=math.prod(sides))
+        return number_in_order(blocks, name, expand=expand, length=math.prod(sides))
 
     # The blocks of a grid interleave, so each key gets its range of numbers and each row computes its place in it.
-    whole = blocks.withColumns({"_starts": F.array_repeat(F.lit(0), len(values)), "_sizes": F.array(*sides)})
     length = math.prod(F.col("_sizes")[index] for index in range(len(values)))
     grid = checkpoint(grid)
-    keys = union_all([whole, grid.select(key, "_sizes").distinct()])
-    ranges = number_ranges(keys, ascending(key), length, "_first", "_last")
-    firsts = materialize(ranges.where(F.col("_starts").isNull()).select(key, "_first"), "crowded_ranges")
-    cells = null_safe_join(grid, firsts, [key], "inner").repartition(task_count(grid.sparkSession), key, "_starts")
-    rows, place = union_all([ranges.where(F.col("_starts").isNotNull()), cells]), F.lit(0)
+    crowded = materialize(grid.select(key, "_slice", length.alias("_length")).distinct(), "crowded_keys")
+    blocks, firsts = _first_numbers(blocks.withColumn("_length", math.prod(sides)), crowded, key)
+    cells = null_safe_join(grid, materialize(firsts, "crowded_ranges"), [key], "inner")
+    rows, place = cells.repartition(task_count(grid.sparkSession), key, "_starts"), F.lit(0)
     for index, value in enumerate(values):
         others = rows.drop(value).columns
         rows = rows.select(*others, F.posexplode_outer(value).alias(f"_place_{index}", value))
         place = place * F.col("_sizes")[index] + F.col("_starts")[index] + F.zeroifnull(f"_place_{index}")
-    return rows.select((F.col("_first") + place).alias(name), key, *values)
+    ordinary = _multiply_out(blocks, values).select((F.col("_first") + row_in_partition()).alias(name), key, *values)
+    return ordinary.union(rows.select(F.col("_first") + place, key, *values))

@@ -6,9 +6,10 @@ and return its next version for the caller to publish; repeating one gives the s
 are appended to, and of the others only the parts that hold a delivered key are written again.
 """
 
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import union_all
@@ -96,19 +97,23 @@ def _derive(
     return side_by_side(warehouse.spark, writes)
 
 
-def _row_changes(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
-    sides = before.withColumn("_after", F.lit(False)).unionByName(after.withColumn("_after", F.lit(True)))
-    copies = sides.groupBy(before.columns).agg(
-        F.count_if(~F.col("_after")).alias("_before"), F.count_if("_after").alias("_after")
+def _row_changes(spark: SparkSession, name: str, before: Snapshot, after: Snapshot) -> DataFrame:
+    """A folder that both versions share holds the same rows in each, so only the other folders are compared."""
+
+    def own_rows(table: Snapshot, other: Snapshot, gain: int) -> DataFrame:
+        folders = tuple(folder for folder in table.folders if folder not in other.folders)
+        rows = replace(table, folders=folders).read(spark) if folders else table.read(spark).limit(0)
+        return rows.withColumn("_gain", F.lit(gain))
+
+    sides = own_rows(before, after, -1).unionByName(own_rows(after, before, 1))
+    gains = sides.groupBy(before.schema.names).agg(F.sum("_gain").alias("_gain"))
+    return gains.select(
+        F.lit(name).alias("table_name"),
+        F.lit(before.row_count).cast("long").alias("rows_before"),
+        F.lit(after.row_count).cast("long").alias("rows_after"),
+        F.zeroifnull(F.sum(F.greatest("_gain", F.lit(0)))).alias("rows_added"),
+        F.zeroifnull(F.sum(F.greatest(-F.col("_gain"), F.lit(0)))).alias("rows_removed"),
     )
-    totals = {
-        "rows_before": F.col("_before"),
-        "rows_after": F.col("_after"),
-        "rows_added": F.greatest(F.col("_after") - F.col("_before"), F.lit(0)),
-        "rows_removed": F.greatest(F.col("_before") - F.col("_after"), F.lit(0)),
-    }
-    sums = [F.zeroifnull(F.sum(rows)).alias(column) for column, rows in totals.items()]
-    return copies.select(F.lit(name).alias("table_name"), *sums)
 
 
 def _fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -131,13 +136,13 @@ def refresh_star(warehouse: Warehouse, deliveries: Deliveries) -> DataFrame:
     state = BuildState.of(warehouse)
     if not (state and state.finished and state.refreshable):
         raise WarehouseError(f"Database {warehouse.database} holds no finished star that was built as refreshable.")
-    before = {name: warehouse.read(name) for name in STAR_TABLES}
+    spark, before = warehouse.spark, {name: warehouse.snapshot(name) for name in STAR_TABLES}
     with scratch_scope():
         first_steps = {
             "absorbed": partial(_absorb, warehouse, deliveries),
             "touched": partial(changes.touched_films, _catalogue(warehouse, warehouse.tables), deliveries),
         }
-        absorbed, touched = side_by_side(warehouse.spark, first_steps).values()
+        absorbed, touched = side_by_side(spark, first_steps).values()
         warehouse.publish(absorbed | _derive(warehouse, deliveries, absorbed, touched))
-    compared = [_row_changes(name, before[name], warehouse.read(name)) for name in DIMENSIONS]
-    return union_all([*compared, _fact_changes(before[FACT], warehouse.read(FACT))])
+    compared = [_row_changes(spark, name, before[name], warehouse.snapshot(name)) for name in DIMENSIONS]
+    return union_all([*compared, _fact_changes(before[FACT].read(spark), warehouse.read(FACT))])

@@ -1,6 +1,7 @@
 """Session settings, and running independent Spark jobs side by side."""
 
 import contextvars
+import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
@@ -27,6 +28,8 @@ SESSION_SETTINGS = {
 
 # Below this, starting a task costs more than its rows do.
 LEAST_ROWS_PER_TASK = 50_000
+# About the most rows that one task should have to hash or sort.
+MOST_ROWS_PER_TASK = 500_000
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -41,6 +44,11 @@ def task_count(spark: SparkSession, rows: int | None = None) -> int:
     return most if rows is None else min(most, max(rows // LEAST_ROWS_PER_TASK, 2))
 
 
+def bounded_task_count(spark: SparkSession, rows: int) -> int:
+    """A `task_count` for rows that tasks hold in memory: more rows get more tasks, not larger ones."""
+    return max(task_count(spark, rows), math.ceil(rows / MOST_ROWS_PER_TASK))
+
+
 def side_by_side(spark: SparkSession, jobs: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
     """Submit independent jobs together, so that the tail of one does not leave the cluster idle.
 

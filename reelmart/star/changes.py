@@ -8,17 +8,20 @@ whatever order changes arrive.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import key_set, null_safe_join, skew_join, union_all
+from reelmart.operators.grouping import frequent_keys, join_by_hash
+from reelmart.operators.joins import flag_matches, key_set, null_safe_join, skew_join, union_all
 from reelmart.operators.merging import first_per_key, new_members, overwrite_members, upsert_latest
 from reelmart.operators.numbering import ascending, in_order, number_in_order, number_rows
+from reelmart.operators.products import BLOCK_ROWS
+from reelmart.session import bounded_task_count
 from reelmart.sources.catalogue import BRIDGES, Catalogue, Deliveries
 from reelmart.sources.schemas import CAST, DIRECTING, MOVIES, NAMES, TableSpec
 from reelmart.star.dimensions import FILM_ATTRIBUTES, date_dimension, director_dimension, role_dimension
-from reelmart.star.fact import FACT_IDENTITY, SOURCE_MOVIE, fact_rows
-from reelmart.storage.scratch import materialize
+from reelmart.star.fact import FACT_IDENTITY, SOURCE_MOVIE, fact_rows_of
+from reelmart.storage.scratch import lookup, materialize, write_scratch
 
 # The order in which the source made its changes, and the order in which they reached us.
 CHANGE_ORDER = ["changed_at", "update_id"]
@@ -110,6 +113,7 @@ ROLES = PersonDimension("dim_roles", CAST, role_dimension, ("role_id", "role_nam
 def touched_films(before: Catalogue, deliveries: Deliveries) -> DataFrame:
     """The films whose fact rows a delivery can change: those that it names, and those that credit a late person."""
     late_people = new_members(before.names, key_set(deliveries.names, "id"), "id").toDF("name_id")
+    late_people = lookup(late_people.sparkSession, write_scratch(late_people, "late_people"))
     credits = before.directing.unionByName(before.cast.select("movie_id", "name_id"))
     mentions = [
         deliveries.movies.withColumnRenamed("id", "movie_id"),
@@ -120,6 +124,18 @@ def touched_films(before: Catalogue, deliveries: Deliveries) -> DataFrame:
     return materialize(key_set(union_all(rows.select("movie_id") for rows in mentions), "movie_id"), "touched")
 
 
+def _with_shards(rows: DataFrame, crowded: DataFrame, touched: DataFrame) -> DataFrame:
+    """Give each combination of a `crowded` film a `_shard` of its own, which sorts as the fact does.
+
+    Such rows part from their film's mark, so each is told here whether its film is `_touched`.
+    """
+    films = write_scratch(join_by_hash(touched, [SOURCE_MOVIE], crowded, "left_semi"), "crowded_films")
+    told = flag_matches(rows, lookup(rows.sparkSession, films), "_told")
+    place = F.struct(*[part for name in FACT_IDENTITY[1:] for part in (F.col(name).isNull(), F.col(name))])
+    marks = {"_shard": F.when(F.col("_rows").isNotNull(), place), "_touched": F.col("_touched") | F.col("_told")}
+    return join_by_hash(told, [SOURCE_MOVIE], crowded, "left").withColumns(marks).drop("_rows", "_told")
+
+
 def refreshed_fact(
     fact: DataFrame, current: Catalogue, dim_genres: DataFrame, touched: DataFrame, last_key: int
 ) -> DataFrame:
@@ -128,26 +144,30 @@ def refreshed_fact(
     Rows that still arise keep their `rating_id`, outdated ones vanish and new ones are numbered after `last_key`.
     The rows of other films are passed through.
     """
-
-    def of_touched_films(table: TableSpec) -> DataFrame:
-        film = "id" if table == MOVIES else "movie_id"
-        return current[table] if table == NAMES else skew_join(current[table], touched.toDF(film), film, "left_semi")
-
-    sources = touched.toDF(SOURCE_MOVIE)
-    order = ascending(*FACT_IDENTITY)
-    stored = skew_join(fact, sources, SOURCE_MOVIE, "left_semi")
-    both = union_all([stored, fact_rows(Catalogue(of_touched_films), dim_genres)])
-    # Partitioning by range lets one shuffle both match stored with derived rows and put the new ones in order.
-    matched = (
-        both.repartitionByRange(*order)
-        .groupBy(FACT_IDENTITY)
-        .agg(F.max("rating_id").alias("rating_id"), F.bool_or(F.col("rating_id").isNull()).alias("arises"))
+    touched = touched.toDF(SOURCE_MOVIE)
+    derived = fact_rows_of(touched, current, dim_genres).withColumn("_derived", F.lit(True))
+    # A mark for each touched film outdates its stored rows even if nothing is derived for it.
+    incoming = union_all([derived, touched]).withColumn("_touched", F.lit(True))
+    rows, group = union_all([fact.withColumn("_touched", F.lit(False)), incoming]), [SOURCE_MOVIE]
+    row_count = rows.count()
+    crowded = frequent_keys(rows, group, BLOCK_ROWS, row_count)
+    if crowded is not None:
+        rows, group = _with_shards(rows, crowded, touched), [SOURCE_MOVIE, "_shard"]
+
+    film = Window.partitionBy(*group).orderBy(*ascending(*FACT_IDENTITY[1:]))
+    whole_film = film.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    equal_rows = film.rangeBetween(Window.currentRow, Window.currentRow)
+    # Partitioning by range lets one shuffle find the touched rows, match them and put the new ones in order.
+    tasks = bounded_task_count(fact.sparkSession, row_count)
+    matched = rows.repartitionByRange(tasks, *ascending(*group)).withColumns(
+        {"_touched": F.max("_touched").over(whole_film), "_key": F.max("rating_id").over(equal_rows)}
     )
-    derived = in_order(matched.where("arises").drop("arises"), order)
+    order = [*group, *FACT_IDENTITY[1:]]
+    lasting = matched.where(F.col("_derived") | ~F.col("_touched")).select(*order, F.col("_key").alias("rating_id"))
+    lasting = in_order(lasting, ascending(*order))
     is_new = F.col("rating_id").isNull()
-    new_rows = number_in_order(derived.where(is_new).drop("rating_id"), "rating_id", last_key)
-    untouched = skew_join(fact, sources, SOURCE_MOVIE, "left_anti")
-    return union_all([untouched, derived.where(~is_new), new_rows]).select(fact.columns)
+    new_rows = number_in_order(lasting.where(is_new).drop("rating_id"), "rating_id", last_key)
+    return union_all([lasting.where(~is_new), new_rows]).select(fact.columns)
 
 
 def discarded_film_changes(movies: DataFrame, movie_updates: DataFrame) -> DataFrame:

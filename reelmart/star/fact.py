@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import key_set, skew_join, union_all
+from reelmart.operators.joins import skew_join, union_all
 from reelmart.operators.products import combinations, numbered_combinations
 from reelmart.sources.catalogue import Catalogue
-from reelmart.sources.schemas import NAMES, STAGING_TABLES
+from reelmart.sources.schemas import NAMES, STAGING_TABLES, TableSpec
+from reelmart.storage.scratch import lookup, write_scratch
 
 GENRE_KEY = "dim_genres_genre_id"
 MOVIE_KEY = "dim_movies_movie_id"
@@ -29,6 +30,9 @@ SOURCE_MOVIE = "source_movie_id"
 # What makes a fact row unique, in the order in which rows are numbered.
 FACT_IDENTITY = [SOURCE_MOVIE, "rating", *FOREIGN_KEYS]
 
+# Up to this share of all films, picking out their links beforehand saves more than that join costs.
+FEW_FILMS = 0.25
+
 
 def film_mentions(catalogue: Catalogue, alias: str = SOURCE_MOVIE) -> DataFrame:
     """The film of every staged row that has one, from which hot films are found without any lookup."""
@@ -36,20 +40,29 @@ def film_mentions(catalogue: Catalogue, alias: str = SOURCE_MOVIE) -> DataFrame:
     return union_all(catalogue[table].select(F.col(table.key[0]).alias(alias)) for table in about_films)
 
 
+def _unknown_people(catalogue: Catalogue) -> DataFrame:
+    """Each credited `name_id` that the catalogue lacks. Finding them shuffles ids, not the credits that hold them."""
+    credited = [credits.select("name_id", F.lit(True)) for credits in (catalogue.directing, catalogue.cast)]
+    sides = [*credited, catalogue.names.select("id", F.lit(False))]
+    people = union_all(side.toDF("name_id", "unknown") for side in sides)
+    unknown = people.groupBy("name_id").agg(F.bool_and("unknown").alias("unknown")).where("unknown")
+    return lookup(unknown.sparkSession, write_scratch(unknown, "unknown_people"))
+
+
 def _axes(catalogue: Catalogue, dim_genres: DataFrame) -> list[DataFrame]:
     """Each film's values for each column of the fact. A link that its dimension lacks gives a null.
 
     Date and person keys are the natural values, so their dimensions need not be read: a credited person
     is in the dimension exactly if the catalogue knows them.
     """
-    people = key_set(catalogue.names, "id", "name_id").withColumn("known_id", F.col("name_id"))
+    unknown, known_id = _unknown_people(catalogue), F.when(F.col("unknown").isNull(), F.col("name_id"))
     axes = {
         "rating": catalogue.ratings.select("movie_id", "avg_rating"),
         GENRE_KEY: skew_join(catalogue.genres, dim_genres, "genre", "left").select("movie_id", "genre_id"),
         MOVIE_KEY: catalogue.movies.select("id", "id"),
         DATE_KEY: catalogue.movies.select("id", "date_published"),
-        DIRECTOR_KEY: skew_join(catalogue.directing, people, "name_id", "left").select("movie_id", "known_id"),
-        ROLE_KEY: skew_join(catalogue.cast, people, "name_id", "left").select("movie_id", "known_id"),
+        DIRECTOR_KEY: skew_join(catalogue.directing, unknown, "name_id", "left").select("movie_id", known_id),
+        ROLE_KEY: skew_join(catalogue.cast, unknown, "name_id", "left").select("movie_id", known_id),
     }
     return [rows.toDF(SOURCE_MOVIE, name) for name, rows in axes.items()]
 
@@ -59,6 +72,22 @@ def fact_rows(catalogue: Catalogue, dim_genres: DataFrame) -> DataFrame:
     return combinations(SOURCE_MOVIE, _axes(catalogue, dim_genres), sources=film_mentions(catalogue))
 
 
+def fact_rows_of(films: DataFrame, catalogue: Catalogue, dim_genres: DataFrame) -> DataFrame:
+    """The `fact_rows` of some `films`, a stored table of distinct ids. They are an axis, and share its one shuffle."""
+
+    def of_these_films(table: TableSpec) -> DataFrame:
+        rows, film = catalogue[table], table.key[0]
+        return rows if table == NAMES else skew_join(rows, films.toDF(film), film, "left_semi")
+
+    are_few = films.count() <= FEW_FILMS * catalogue.movies.count()
+    wanted = films.toDF(SOURCE_MOVIE).withColumn("_wanted", F.lit(True))
+    axes = [wanted, *_axes(Catalogue(of_these_films) if are_few else catalogue, dim_genres)]
+    # Wrapping a rating tells a null one from none at all.
+    axes[1] = axes[1].withColumn("rating", F.struct("rating"))
+    rows = combinations(SOURCE_MOVIE, axes, sources=film_mentions(catalogue)).where(F.col("rating").isNotNull())
+    return rows.withColumn("rating", F.col("rating.rating")).select(FACT_IDENTITY)
+
+
 def ratings_fact(catalogue: Catalogue, dim_genres: DataFrame, with_source: bool = False) -> DataFrame:
     """The fact with its gap-free `rating_id`. A fact that will be refreshed needs `with_source`."""
     axes = _axes(catalogue, dim_genres)

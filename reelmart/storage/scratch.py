@@ -7,10 +7,14 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmart.storage.files import OwnFolder
 from reelmart.storage.parquet import Snapshot
 
+# The most rows of a table of keys that are sent to every executor. A longer one is joined by a shuffle.
+BROADCAST_ROWS = 2_000_000
+
 _application_roots: dict[tuple[str, str], str] = {}
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -71,6 +75,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_scratch(rows, label).read(rows.sparkSession)
 
 
+def lookup(spark: SparkSession, keys: Snapshot) -> DataFrame:
+    """A stored table of keys as the side of a join that, while it is short, spares the other side a shuffle."""
+    return F.broadcast(keys.read(spark)) if keys.row_count <= BROADCAST_ROWS else keys.read(spark)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """A reliable checkpoint. Unlike a written table, it keeps the partitions and the order of rows within them."""
     spark = rows.sparkSession
