@@ -31,7 +31,7 @@ from reelmart.session import side_by_side
 from reelmart.sources.catalogue import Catalogue, Deliveries
 from reelmart.sources.loading import OnBadLine
 from reelmart.sources.queries import restored_source
-from reelmart.sources.schemas import GENRES, NAMES, RATINGS, STAGING_TABLES, TableSpec
+from reelmart.sources.schemas import GENRES, MOVIES, NAMES, RATINGS, STAGING_TABLES, TableSpec
 from reelmart.star import changes, dimensions
 from reelmart.star.fact import ratings_fact
 from reelmart.storage import files
@@ -145,16 +145,20 @@ def refresh_fact_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     genres = dimensions.genre_lookup(catalogue.genres)
     store_fact = partial(warehouse.save, FACT, part_key=PART_KEYS[FACT])
+    delivered = changes.after_deliveries(catalogue, deliveries)
     prepared = side_by_side(
         spark,
         {
             FACT: lambda: store_fact(ratings_fact(catalogue, genres, with_source=True)),
             "genres": lambda: materialize(genres.union(changes.new_genres(genres, deliveries.links(GENRES))), "genres"),
             "touched": lambda: changes.touched_films(catalogue, deliveries),
+            # Merging films and ratings takes shuffles, and the refresh reads them several times.
+            MOVIES: lambda: materialize(delivered.movies.select("id", "date_published"), "films"),
+            RATINGS: lambda: materialize(delivered.ratings.select("movie_id", "avg_rating"), "ratings"),
         },
     )
     last_old_key = warehouse.tables[FACT].row_count
-    current = changes.after_deliveries(catalogue, deliveries)
+    current = Catalogue(lambda table: prepared[table] if table in prepared else delivered[table])
     warehouse.publish({FACT: refresh.write_fact(warehouse, current, prepared["genres"], prepared["touched"])})
     return warehouse.read(FACT).withColumn("is_new", F.col("rating_id") > last_old_key)
 
