@@ -7,6 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.grouping import summarise_by
 from reelmart.operators.joins import key_set, union_all
 from reelmart.sources.schemas import NULL_TOKENS
 
@@ -20,8 +21,15 @@ def key_groups(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     A `version_count` of 1 means that the key's rows are exact copies; more means that they conflict.
     """
-    versions = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
-    groups = versions.groupBy(*key).agg(F.sum("_copies").alias("row_count"), F.count("*").alias("version_count"))
+
+    def count_versions(part: DataFrame) -> DataFrame:
+        versions = part.groupBy(part.columns).agg(F.count("*").alias("_copies"))
+        if set(key) == set(part.columns):
+            only_one = F.lit(1).cast("long")
+            return versions.select(*key, F.col("_copies").alias("row_count"), only_one.alias("version_count"))
+        return versions.groupBy(*key).agg(F.sum("_copies").alias("row_count"), F.count("*").alias("version_count"))
+
+    groups = summarise_by(rows, key, count_versions)
     return groups.withColumns({"has_null": _any_null(key), "violates": _any_null(key) | (F.col("row_count") > 1)})
 
 
