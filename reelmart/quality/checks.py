@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.measures import release_year
 from reelmart.functions.money import takings_status, usd_amount
+from reelmart.operators.grouping import summarise_by
 from reelmart.operators.joins import key_set, union_all
 from reelmart.quality import rules
 from reelmart.sources.catalogue import DELIVERY_TABLES, Catalogue, Deliveries
@@ -43,16 +44,17 @@ def _children(column: str) -> list[TableSpec]:
 def _foreign_key_uses(catalogue: Catalogue, column: str) -> DataFrame:
     """Each value of a foreign key, whether it is an `orphan`, and its number of rows under each table's name.
 
-    The tables and their parent meet in one aggregation, so the parent is read once and nothing is joined.
+    The tables and their parent meet in one aggregation, so the parent is shuffled once and nothing is joined.
     """
     _, parent = STAGING_FOREIGN_KEYS[column]
     children = _children(column)
     sides = [catalogue[parent].select("id"), *[catalogue[table].select(column) for table in children]]
     values = union_all(rows.toDF("value").withColumn("side", F.lit(side)) for side, rows in enumerate(sides))
-    return values.groupBy("value").agg(
+    uses = [
         (F.col("value").isNotNull() & (F.min("side") > 0)).alias("orphan"),
         *[F.count_if(F.col("side") == side).alias(table.name) for side, table in enumerate(children, 1)],
-    )
+    ]
+    return summarise_by(values, ["value"], lambda part: part.groupBy("value").agg(*uses))
 
 
 def foreign_key_violations(catalogue: Catalogue) -> DataFrame:
