@@ -1,58 +1,111 @@
 """Accounting for every staged row in a stored star. Losses are reported; nothing fails and nothing is changed."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import flag_matches, key_set, null_safe_join, union_all
+from reelmart.operators.grouping import frequent_keys, join_by_hash
+from reelmart.operators.joins import flag_matches, key_set, null_safe_join, skew_join, union_all
+from reelmart.session import LEAST_ROWS_PER_TASK, side_by_side
 from reelmart.sources.catalogue import Catalogue
 from reelmart.sources.schemas import CAST, DIRECTING, GENRES, MOVIES, NAMES, RATINGS, TableSpec
 from reelmart.star.fact import DIRECTOR_KEY, GENRE_KEY, MOVIE_KEY, ROLE_KEY
+from reelmart.storage.scratch import materialize
 
 
-def _copies(catalogue: Catalogue, table: TableSpec) -> DataFrame:
-    """Each distinct row with its `count`, so that a heavily repeated row is looked up once."""
-    return catalogue[table].groupBy(table.columns).count()
+def _copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row with its `row_count`, so that a heavily repeated row is looked up once."""
+    return rows.groupBy(rows.columns).agg(F.count("*").alias("row_count"))
 
 
-def _tally(table: TableSpec, rows: DataFrame, reasons: dict[str, Column]) -> DataFrame:
+def _marked(shown: DataFrame) -> DataFrame:
+    return shown.distinct().withColumn("kept", F.lit(True))
+
+
+def _compared(staged: DataFrame, shown: DataFrame) -> DataFrame:
+    """Each distinct staged row with its `row_count`. It is `kept` if a row of `shown` equals it in all of its columns.
+
+    Nulls are equal where whole rows are compared. Otherwise `shown` must hold none.
+    """
+    keys = shown.columns
+    if keys == staged.columns:
+        counts = [F.count_if(F.col("kept").isNull()).alias("row_count"), F.bool_or("kept").alias("kept")]
+        both = union_all([staged, shown.withColumn("kept", F.lit(True))])
+        return both.groupBy(keys).agg(*counts).where(F.col("row_count") > 0)
+
+    # Ordinary keys are matched and counted in one shuffle. Frequent ones shrink first, and so take two.
+    hot = frequent_keys(staged, keys, LEAST_ROWS_PER_TASK)
+    ordinary = staged if hot is None else join_by_hash(staged, keys, hot, "left_anti")
+    compared = _copies(ordinary.join(_marked(shown), keys, "left"))
+    if hot is None:
+        return compared
+    hot_rows, hot_shown = (join_by_hash(rows, keys, hot, "left_semi") for rows in (staged, shown))
+    return compared.unionByName(null_safe_join(_copies(hot_rows), _marked(hot_shown), keys, "left"))
+
+
+def _totals(rows: DataFrame, *group_by: Column | str) -> DataFrame:
+    return rows.groupBy(*group_by).agg(*[F.sum(name).alias(name) for name in ("row_count", "distinct_rows")])
+
+
+def _of_table(table: TableSpec, rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"table_name": F.lit(table.name), "distinct_rows": F.lit(1)})
+
+
+def _tally(rows: DataFrame, reasons: dict[str, Column]) -> DataFrame:
     """Count the rows that are `kept`, and the others under the first of the `reasons` that applies."""
     named = [F.when(applies, name) for name, applies in {"kept": F.col("kept"), **reasons}.items()]
-    outcome = F.coalesce(*named, F.lit("unexplained"))
-    return rows.groupBy(F.lit(table.name).alias("table_name"), outcome.alias("outcome")).agg(
-        F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows")
-    )
+    return _totals(rows, "table_name", F.coalesce(*named, F.lit("unexplained")).alias("outcome"))
 
 
 def _film_outcomes(catalogue: Catalogue, dim_movies: DataFrame) -> DataFrame:
-    stored = dim_movies.toDF(*MOVIES.columns).distinct().withColumn("kept", F.lit(True))
-    rows = null_safe_join(_copies(catalogue, MOVIES), stored, MOVIES.columns, "left")
-    return _tally(MOVIES, rows, {"null_key": F.col("id").isNull()})
+    rows = _compared(catalogue.movies.select(MOVIES.columns), dim_movies.toDF(*MOVIES.columns))
+    return _tally(_of_table(MOVIES, rows), {"null_key": F.col("id").isNull()})
 
 
 def _person_outcomes(catalogue: Catalogue, dim_directors: DataFrame, dim_roles: DataFrame) -> DataFrame:
-    members = key_set(dim_directors.select("director_id").union(dim_roles.select("role_id")), "director_id", "id")
-    rows = flag_matches(_copies(catalogue, NAMES), members, "kept")
-    return _tally(NAMES, rows, {"null_key": F.col("id").isNull(), "uncredited": F.lit(True)})
+    members = dim_directors.select("director_id").union(dim_roles.select("role_id")).toDF("id").dropna()
+    rows = _compared(catalogue.names.select(NAMES.columns), members)
+    return _tally(_of_table(NAMES, rows), {"null_key": F.col("id").isNull(), "uncredited": F.lit(True)})
+
 
+def _losses(catalogue: Catalogue, table: TableSpec, shown: DataFrame) -> DataFrame:
+    """Stored totals of a table's lost rows per film and person, and a single one of the rows that are `kept`.
 
-def _fact_outcomes(catalogue: Catalogue, table: TableSpec, shown: DataFrame) -> DataFrame:
-    """Ratings or links are kept if the fact has `shown` their first two columns, the film and the value, together."""
-    pair = table.columns[:2]
+    Ratings or links are kept if the fact has `shown` their first two columns, the film and the value, together.
+    """
+    pair, staged = table.columns[:2], catalogue[table].select(table.columns)
     shown = shown.toDF(*pair).dropna(subset=[name for name in pair if name in table.key])
-    rows = null_safe_join(_copies(catalogue, table), shown.distinct().withColumn("kept", F.lit(True)), pair, "left")
-    rows = flag_matches(rows, key_set(catalogue.movies, "id", "movie_id"), "known_film")
-    rows = flag_matches(rows, key_set(catalogue.ratings, "movie_id"), "rated_film")
-    reasons = {
+    if pair[1] in table.key:
+        rows = _compared(staged, shown)
+    else:
+        rows = null_safe_join(_copies(staged), _marked(shown), pair, "left")
+    clues = {
         "null_key": F.col("movie_id").isNull() | F.col(pair[1]).isNull() & F.lit(pair[1] in table.key),
-        "unknown_film": ~F.col("known_film"),
-        "unrated_film": ~F.col("rated_film"),
+        "movie_id": F.col("movie_id"),
+        "name_id": F.col("name_id") if "name_id" in pair else F.lit(None).cast("string"),
+    }
+    if_lost = [F.when(F.col("kept").isNull(), clue).alias(name) for name, clue in clues.items()]
+    return materialize(_totals(_of_table(table, rows), "table_name", "kept", *if_lost), "losses")
+
+
+def _fact_outcomes(catalogue: Catalogue, shown: dict[TableSpec, DataFrame]) -> DataFrame:
+    """Only a lost row needs a reason, so only the `_losses` are looked up, those of all tables together."""
+    jobs = {table: partial(_losses, catalogue, table, pairs) for table, pairs in shown.items()}
+    rows = union_all(side_by_side(catalogue.movies.sparkSession, jobs).values())
+    listed = catalogue.movies.select(F.col("id").alias("movie_id"), F.lit(True).alias("known_film"))
+    rated = catalogue.ratings.select("movie_id", F.lit(True).alias("rated_film"))
+    flags = [F.bool_or(name).alias(name) for name in ("known_film", "rated_film")]
+    rows = skew_join(rows, union_all([listed, rated]).groupBy("movie_id").agg(*flags), "movie_id", "left")
+    rows = flag_matches(rows, key_set(catalogue.names, "id", "name_id"), "known_person")
+    reasons = {
+        "null_key": F.col("null_key"),
+        "unknown_film": F.col("known_film").isNull(),
+        "unrated_film": F.col("rated_film").isNull(),
+        "unknown_person": F.col("name_id").isNotNull() & ~F.col("known_person"),
     }
-    if "name_id" in pair:
-        rows = flag_matches(rows, key_set(catalogue.names, "id", "name_id"), "known_person")
-        reasons["unknown_person"] = ~F.col("known_person")
-    return _tally(table, rows, reasons)
+    return _tally(rows, reasons)
 
 
 def staged_row_outcomes(catalogue: Catalogue, star: Callable[[str], DataFrame]) -> DataFrame:
@@ -73,6 +126,6 @@ def staged_row_outcomes(catalogue: Catalogue, star: Callable[[str], DataFrame])
         [
             _film_outcomes(catalogue, star("dim_movies")),
             _person_outcomes(catalogue, star("dim_directors"), star("dim_roles")),
-            *[_fact_outcomes(catalogue, table, pairs) for table, pairs in shown.items()],
+            _fact_outcomes(catalogue, shown),
         ]
     )
