@@ -100,7 +100,7 @@ def _complete_tables(warehouse: Warehouse, state: BuildState, audit: Audit | Non
     spark = warehouse.spark
     staged = Catalogue(lambda table: warehouse.read(state.staged_name(table.name)))
     derive = {
-        "dim_movies": lambda: dimensions.movie_dimension(staged.movies),
+        "dim_movies": lambda: dimensions.movie_dimension_of_stored(staged.movies),
         "dim_directors": lambda: dimensions.director_dimension(staged.names, staged.directing),
         "dim_genres": lambda: dimensions.genre_dimension(staged.genres, Grain(state.grain)),
         "dim_roles": lambda: dimensions.role_dimension(staged.names, staged.cast),

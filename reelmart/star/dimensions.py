@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.measures import calendar_parts
+from reelmart.operators.grouping import without_copies
 from reelmart.operators.joins import key_set, skew_join
 from reelmart.operators.numbering import ascending, number_copies, number_rows
 from reelmart.sources.schemas import MOVIES
@@ -25,9 +26,18 @@ class Grain(str, Enum):
     """One row per genre link. Each film then meets every link of its genres, so the fact grows quadratically."""
 
 
+def _film_rows(movies: DataFrame) -> DataFrame:
+    return movies.select(F.col("id").alias("movie_id"), *FILM_ATTRIBUTES)
+
+
 def movie_dimension(movies: DataFrame) -> DataFrame:
     """Every distinct film row. Lists and money stay text."""
-    return movies.select(F.col("id").alias("movie_id"), *FILM_ATTRIBUTES).distinct()
+    return _film_rows(movies).distinct()
+
+
+def movie_dimension_of_stored(movies: DataFrame) -> DataFrame:
+    """The `movie_dimension` of a stored table, which is read three times so that only its copies are shuffled."""
+    return without_copies(_film_rows(movies))
 
 
 def director_dimension(names: DataFrame, directing: DataFrame) -> DataFrame:

@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from reelmart.storage import files
 
+# Ids and repeated keys take far less room with this codec than with Spark's default.
+COMPRESSION = "zstd"
+
 
 def counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, Callable[[], int]]:
     """The same rows, and a function that tells, once they are written, how many of them met a condition."""
@@ -40,13 +43,14 @@ class Snapshot:
     @classmethod
     def write(cls, rows: DataFrame, folder: str) -> "Snapshot":
         counted, row_count = counting(rows, F.lit(True))
-        counted.write.parquet(folder)
+        counted.write.parquet(folder, compression=COMPRESSION)
         return cls((folder,), rows.schema.toNullable(), row_count())
 
     @classmethod
     def write_parts(cls, rows: DataFrame, folder: str, part_key: str, parts: int) -> "Snapshot":
         counted, row_count = counting(rows, F.lit(True))
-        counted.withColumn("part", part_of(part_key, parts)).write.partitionBy("part").parquet(folder)
+        parted = counted.withColumn("part", part_of(part_key, parts))
+        parted.write.parquet(folder, partitionBy="part", compression=COMPRESSION)
         folders = tuple(files.make_folder(rows.sparkSession, f"{folder}/{part_name(part)}") for part in range(parts))
         return cls(folders, rows.schema.toNullable(), row_count(), part_key)
 
