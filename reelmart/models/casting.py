@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from reelmart.analytics import facts
 from reelmart.functions.measures import millionths
 from reelmart.models.traits import HOLDOUT_YEAR
+from reelmart.operators.grouping import summarise_by
 from reelmart.operators.joins import null_safe_join, skew_join, union_all
 from reelmart.operators.numbering import explode_ranges, number_rows, top_per_group
 from reelmart.operators.products import spread_join
+from reelmart.session import bounded_task_count
 from reelmart.sources.catalogue import Catalogue
 from reelmart.storage.scratch import materialize, write_scratch
 
@@ -32,12 +34,14 @@ def _past_pairs(catalogue: Catalogue, holdout_year: int) -> DataFrame:
     """Who directed whom before `holdout_year`, in how many `films`."""
     past = facts.films(catalogue.movies).where(F.col("year") < holdout_year)
     directed = skew_join(facts.credits(catalogue.directing), past, "movie_id", "left_semi")
-    performed = facts.credits(catalogue.cast).toDF("movie_id", "performer_id")
+    cast = catalogue.cast.select("movie_id", "name_id")
+    performed = summarise_by(cast, cast.columns, facts.credits).toDF("movie_id", "performer_id")
+    performed = materialize(performed, "performed")
     meetings = spread_join(performed, materialize(directed.toDF("movie_id", "director_id"), "directed"), "movie_id")
     return meetings.where(F.col("director_id") != F.col("performer_id")).groupBy(_PAIR).agg(F.count("*").alias("films"))
 
 
-def _circles(pairs: DataFrame, troupes: DataFrame, popularity: DataFrame) -> DataFrame:
+def _circles(pairs: DataFrame, troupes: DataFrame, popularity: DataFrame, tasks: int) -> DataFrame:
     """Each director's `circle`.
 
     A performer points each of their directors to the one other director whom they are closest to, and a
@@ -54,8 +58,10 @@ def _circles(pairs: DataFrame, troupes: DataFrame, popularity: DataFrame) -> Dat
     vote = F.when(other != F.col("director_id"), millionths(F.col("films") / F.sqrt("directors")))
     votes = (
         skew_join(pairs, homes.join(popularity, "performer_id"), "performer_id")
-        .groupBy("director_id", other.alias("peer"))
-        .agg(F.sum(vote).alias("votes"))
+        .select("director_id", other.alias("peer"), vote.alias("vote"))
+        .repartition(tasks, "director_id", "peer")
+        .groupBy("director_id", "peer")
+        .agg(F.sum("vote").alias("votes"))
     )
     peers = votes.groupBy("director_id").agg(F.max(F.struct("votes", "peer"))["peer"].alias("peer"))
     chains = skew_join(peers, peers.toDF("peer", "peer_of_peer"), "peer")
@@ -88,15 +94,20 @@ def _offers(directors: DataFrame, lists: DataFrame, k: int) -> DataFrame:
 
 
 def _recommend(pairs: DataFrame, k: int, popularity_weight: float) -> DataFrame:
+    spark, pair_count = pairs.sparkSession, pairs.count()
     troupes = pairs.groupBy("director_id").agg(F.count("*").alias("troupe"))
     popularity = materialize(pairs.groupBy("performer_id").agg(F.count("*").alias("directors")), "popularity")
-    stored = write_scratch(_circles(pairs, troupes, popularity).join(troupes, "director_id"), "circles")
-    directors = stored.read(pairs.sparkSession)
+    circles = _circles(pairs, troupes, popularity, bounded_task_count(spark, pair_count))
+    stored = write_scratch(circles.join(troupes, "director_id"), "circles")
+    directors = stored.read(spark)
 
     lists = _ranked_lists(pairs, directors, popularity, popularity_weight / max(stored.row_count, 1))
     offers = _offers(directors, lists, k)
+    # A pair comes three times at most, so aggregating before the shuffle would fill memory and shrink nothing.
+    most_offers = 2 * (pair_count + min(k + 1, popularity.count()) * stored.row_count)
     candidates = (
         union_all([offers, pairs])
+        .repartition(bounded_task_count(spark, most_offers + pair_count), *_PAIR)
         .groupBy(_PAIR)
         .agg(F.max("score").alias("score"), F.max("films").alias("films"))
         .where(F.col("films").isNull() & (F.col("director_id") != F.col("performer_id")))

@@ -88,3 +88,11 @@ def partition_sizes(table: DataFrame) -> list[int]:
     """The number of rows in each partition that has any, with every column really computed."""
     sizes = table.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.hash(*table.columns)))
     return [row[1] for row in sizes.collect()]
+
+
+def sizes_before_ranking(monkeypatch, module, query) -> list[int]:
+    """The `partition_sizes` of the last table that a query hands to its module's `top_per_group`."""
+    ranked, rank = [], module.top_per_group
+    monkeypatch.setattr(module, "top_per_group", lambda rows, *options: ranked.append(rows) or rank(rows, *options))
+    query()
+    return partition_sizes(ranked[-1])
