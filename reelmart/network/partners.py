@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 
 from reelmart.analytics import facts
 from reelmart.functions.measures import exact_mean, ratio
+from reelmart.operators.grouping import frequent_keys, join_by_hash
 from reelmart.operators.joins import key_set, skew_join
 from reelmart.operators.numbering import top_per_group
 from reelmart.operators.products import spread_join
+from reelmart.session import bounded_task_count, task_count
 from reelmart.sources.catalogue import Catalogue
 from reelmart.storage.scratch import materialize, write_scratch
 
 # A film is crowded with more partners than this. In any other, a credit forms at most this many pairs.
 CROWD = 64
+# The co-stars of someone with more credits than this are counted by several tasks.
+BUSY = 5_000
 
 _CREDIT = ["movie_id", "partner_id"]
 
@@ -62,10 +66,17 @@ def _outranked_credits(partners: DataFrame, k: int, crowd: int) -> DataFrame:
 
 def top_costars(cast: DataFrame, k: int = 3, crowd: int = CROWD) -> DataFrame:
     """The `k` people with whom each performer shares the most films, ties going to the smaller id."""
-    people = materialize(facts.credits(cast), "credits")
+    spark, credits = cast.sparkSession, write_scratch(facts.credits(cast), "credits")
+    people = credits.read(spark)
     partners = people.toDF(*_CREDIT)
-    meetings = _meetings(people, partners, _outranked_credits(partners, k, crowd))
-    pairs = meetings.groupBy("name_id", F.col("partner_id").alias("costar_id")).agg(F.count("*").alias("shared_films"))
+    meetings, group = _meetings(people, partners, _outranked_credits(partners, k, crowd)), ["name_id"]
+    busy = frequent_keys(people, group, BUSY, credits.row_count)
+    if busy is not None:
+        salt = F.pmod(F.xxhash64("partner_id"), F.ceil(F.col("_rows") / BUSY))
+        meetings, group = join_by_hash(meetings, group, busy, "left").withColumn("_salt", salt), ["name_id", "_salt"]
+    # A person's pairs are counted together, so all but the first `k` are dropped before they would move again.
+    together = meetings.repartition(max(task_count(spark), bounded_task_count(spark, 2 * credits.row_count)), *group)
+    pairs = together.groupBy(*group, F.col("partner_id").alias("costar_id")).agg(F.count("*").alias("shared_films"))
     leaders = top_per_group(pairs, ["name_id"], [F.desc("shared_films"), "costar_id"], k)
     return leaders.select("name_id", "place", "costar_id", "shared_films")
 
