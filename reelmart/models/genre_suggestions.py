@@ -7,12 +7,16 @@ from reelmart.analytics import facts
 from reelmart.functions.measures import millionths
 from reelmart.models.traits import HOLDOUT_YEAR, title_traits, trait
 from reelmart.operators.joins import flag_matches, key_set, skew_join
+from reelmart.session import bounded_task_count
 from reelmart.sources.catalogue import Catalogue
 from reelmart.storage.scratch import materialize
 
 # A trait's genres are smoothed as if this many films of the usual genres had it too.
 PRIOR_FILMS = 20.0
 
+# For sizing tasks only: however many genres there are, a film's traits seldom bring up more than this.
+_USUAL_CANDIDATES = 100
+
 
 def suggested_genres(catalogue: Catalogue, holdout_year: int = HOLDOUT_YEAR) -> DataFrame:
     """The likeliest genre of every film but those learnt from: the ones before `holdout_year` that have a genre.
@@ -34,12 +38,18 @@ def suggested_genres(catalogue: Catalogue, holdout_year: int = HOLDOUT_YEAR) ->
     traits = title_traits(films).unionByName(trait(facts.credits(catalogue.directing), "director", "name_id"))
     seen = skew_join(traits, labels, "movie_id").groupBy("kind", "value", "genre").count()
     weight = F.log1p(F.col("count") / (PRIOR_FILMS * F.col("genre_films") / label_count))
-    model = skew_join(seen, priors, "genre").withColumn("weight", millionths(weight))
+    effect = F.struct("genre", "genre_films", millionths(weight).alias("weight"))
+    model = skew_join(seen, priors, "genre").groupBy("kind", "value").agg(F.collect_list(effect).alias("effects"))
 
     evidence = skew_join(skew_join(traits, targets, "movie_id"), model, ["kind", "value"])
-    fallback = targets.withColumns({"genre": F.lit(commonest[1]), "genre_films": F.lit(-commonest[0])})
+    usual = {"genre": F.lit(commonest[1]), "genre_films": F.lit(-commonest[0]), "weight": F.lit(None)}
+    fallback = targets.withColumn("effects", F.array(F.struct(*[value.alias(name) for name, value in usual.items()])))
+    # A trait's genres are spelled out only in the task that scores its film, and a task gets only so many scores.
+    tasks = bounded_task_count(films.sparkSession, targets.count() * min(priors.count(), _USUAL_CANDIDATES))
     scores = (
         evidence.unionByName(fallback, allowMissingColumns=True)
+        .repartition(tasks, "movie_id")
+        .select("movie_id", "has_genre", F.inline("effects"))
         .groupBy("movie_id", "has_genre", "genre")
         .agg((millionths(F.log(F.max("genre_films"))) + F.zeroifnull(F.sum("weight"))).alias("score"))
     )
