@@ -69,12 +69,18 @@ def number_rows(rows: DataFrame, order_by: Order, name: str, after: int = 0) ->
     return number_in_order(in_order(rows, order_by), name, after)
 
 
-def number_ranges(rows: DataFrame, order_by: Order, length: Column, first: str, last: str) -> DataFrame:
-    """Give each row `length` consecutive numbers, from `first` to `last`, so that together they count from 1."""
-    sliced = checkpoint(rows.repartitionByRange(*order_by))
+def number_ranges(
+    rows: DataFrame, order_by: Order, length: Column, first: str, last: str, slices: int | None = None
+) -> DataFrame:
+    """Give each row `length` consecutive numbers, from `first` to `last`, so that together they count from 1.
+
+    Adaptive execution sizes slices by their compressed bytes, so very regular rows need a number of `slices`.
+    """
+    sliced = checkpoint(rows.repartitionByRange(slices, *order_by) if slices else rows.repartitionByRange(*order_by))
     so_far = Window.partitionBy("_slice").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     end = slice_offsets(sliced, length, 0)[F.col("_slice")] + F.sum(length).over(so_far)
-    ended = sliced.withColumn("_slice", F.spark_partition_id()).withColumn(last, end)
+    placed = sliced.withColumn("_slice", F.spark_partition_id())
+    ended = (placed.repartitionById(slices, F.col("_slice")) if slices else placed).withColumn(last, end)
     return ended.select((F.col(last) - length + 1).alias(first), last, *rows.columns)
 
 

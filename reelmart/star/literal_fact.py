@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelmart.operators.joins import skew_join
 from reelmart.operators.numbering import ascending, explode_ranges, number_ranges
 from reelmart.operators.products import combinations
+from reelmart.session import bounded_task_count
 from reelmart.sources.catalogue import Catalogue
 from reelmart.star.dimensions import PERSON_ATTRIBUTES
 from reelmart.star.fact import (
@@ -107,7 +108,8 @@ def fact_runs(catalogue: Catalogue) -> DataFrame:
     identity = runs.columns[:-1]
     length = F.col("copies") * F.coalesce(F.col("last_genre_id") - F.col("first_genre_id") + 1, F.lit(1))
     bounds = ["first_rating_id", "last_rating_id"]
-    return number_ranges(runs, ascending(*identity), length, *bounds).select(*runs.columns, *bounds)
+    slices = bounded_task_count(runs.sparkSession, runs.count())
+    return number_ranges(runs, ascending(*identity), length, *bounds, slices).select(*runs.columns, *bounds)
 
 
 def expand_runs(runs: DataFrame) -> DataFrame:
