@@ -1,26 +1,34 @@
 """Iterative algorithms on a graph given as distinct `group` and `member` pairs.
 
 Members of one group are neighbours, but those pairs are never formed: values travel from members to groups
-and back, so each step costs one row per membership however large a group is. Progress is written to the
+and back, so each step costs at most one row per membership however large a group is. Progress is written to the
 shared scratch folder, so a lost executor costs only the steps since the last write.
 """
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial, reduce
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.operators import graph_blocks
 from reelmart.operators.joins import skew_join
-from reelmart.session import side_by_side, task_count
-from reelmart.storage.parquet import Snapshot, counting
+from reelmart.session import bounded_task_count, side_by_side, task_count
+from reelmart.storage.parquet import Snapshot, counting, part_of
 from reelmart.storage.scratch import materialize, write_scratch
 
 # Steps of PageRank between two writes of the scores.
 STEPS_AT_ONCE = 4
-# About the most neighbours in one row of the adjacency lists. A busier node is salted over several.
+# About the most neighbours, or shares of scores, in one row. A longer list is spread over several.
 LIST_LENGTH = 1_000
+# About the most edges in one block of PageRank. A task holds them as arrays of numbers, not as rows.
+BLOCK_EDGES = 4_000_000
+
+# Tasks carry this module's functions with them, so the workers need not have the library installed.
+cloudpickle.register_pickle_by_value(graph_blocks)
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -63,7 +71,7 @@ class _Side:
         counts, hot_nodes = counting(counts, F.col("degree") > max(graph.row_count // tasks, list_length))
         degrees = write_scratch(counts, "degrees")
         self.node, self.neighbour = node, neighbour
-        self.size, self.degrees = degrees.row_count, degrees.read(spark)
+        self.degrees = degrees.read(spark)
         self.salts = F.ceil(F.col("degree") / list_length)
         # Without a hot node, scores are summed in the very partition that holds their lists.
         self.keys = [node, "salt"] if hot_nodes() else [node]
@@ -76,20 +84,13 @@ class _Side:
             .persist()
         )
 
-    def _along_edges(self, nodes: DataFrame, *carried: str) -> DataFrame:
-        """One row per edge of some distinct nodes, with the neighbour. Only the nodes are shuffled."""
+    def neighbours(self, nodes: DataFrame) -> DataFrame:
+        """The distinct neighbours of some distinct nodes. The nodes are shuffled to their lists."""
         if "salt" in self.keys:
-            nodes = nodes if "degree" in nodes.columns else nodes.join(self.degrees, self.node)
+            nodes = nodes.join(self.degrees, self.node)
             nodes = nodes.withColumn("salt", F.explode(F.sequence(F.lit(0), self.salts - 1)))
         met = self.lists.join(nodes.hint("shuffle_hash"), self.keys)
-        return met.select(F.explode("neighbours").alias(self.neighbour), *carried)
-
-    def neighbours(self, nodes: DataFrame) -> DataFrame:
-        return self._along_edges(nodes).distinct()
-
-    def send(self, scores: DataFrame) -> DataFrame:
-        """One row per edge, with the neighbour and the `share` of the node's score that it receives."""
-        return self._along_edges(scores.withColumn("share", F.col("score") / F.col("degree")), "share")
+        return met.select(F.explode("neighbours").alias(self.neighbour)).distinct()
 
 
 @contextmanager
@@ -122,22 +123,75 @@ def distances(memberships: DataFrame, sources: DataFrame, list_length: int = LIS
     return members.degrees.select("member").join(reduce(Snapshot.plus, layers).read(spark), "member", "left")
 
 
+def _block_count(spark: SparkSession, edges: int) -> int:
+    """Blocks per side. Fewer blocks exchange fewer numbers, so only as many as occupy the cores and fit a task."""
+    return max(min(task_count(spark, edges), spark.sparkContext.defaultParallelism), math.ceil(edges / BLOCK_EDGES))
+
+
+def _write_blocks(graph: Snapshot, spark: SparkSession, count: int) -> Snapshot:
+    """The graph as `count` blocks of members, numbered from 0, followed by as many blocks of groups."""
+    edges, tile = graph.read(spark), ["member_block", "group_block"]
+    id_types = dict(edges.dtypes)
+    blocks = (
+        edges.withColumn("member_block", part_of("member", count).cast("int"))
+        .withColumn("group_block", part_of("group", count).cast("int") + count)
+        .repartition(bounded_task_count(spark, graph.row_count), *tile)
+        .groupBy(*tile)
+        .applyInArrow(graph_blocks.link, graph_blocks.LINKS.format(**id_types))
+        .repartitionById(2 * count, F.col("block"))
+        .groupBy("block")
+        .applyInArrow(graph_blocks.assemble, graph_blocks.BLOCKS.format(**id_types))
+    )
+    return write_scratch(blocks, "blocks")
+
+
 def pagerank(
     memberships: DataFrame, iterations: int, damping: float = 0.85, list_length: int = LIST_LENGTH
 ) -> DataFrame:
     """Each `member` with its `degree` and its `score` after some iterations; members and groups together score 1.
 
     Members hear only from groups and groups only from members. The members' last scores therefore depend
-    on just one side per iteration, and the other half of the work is left out. Only scores are shuffled.
+    on just one side per iteration, and the other half of the work is left out. The edges stay put in their
+    blocks. A step shuffles lists of bare numbers: at most one per edge, and for a hot node one per block.
     """
-    with _both_sides(memberships, list_length) as (members, groups):
-        nodes = max(members.size + groups.size, 1)
-        score = ((1 - damping) / nodes + damping * F.sum("share")).alias("score")
-        sender, receiver = (groups, members) if iterations % 2 else (members, groups)
-        scores = sender.degrees.withColumn("score", F.lit(1 / nodes))
-        for step in range(1, iterations + 1):
-            scores = sender.send(scores).groupBy(receiver.node).agg(F.count("*").alias("degree"), score)
-            if step % STEPS_AT_ONCE == 0 or step == iterations:
-                scores = materialize(scores, "scores")
+    spark = memberships.sparkSession
+    graph = write_scratch(memberships, "graph")
+    count = _block_count(spark, graph.row_count)
+    blocks = _write_blocks(graph, spark, count)
+    nodes = blocks.read(spark).agg(F.sum(F.size("degree"))).first()[0] or 1
+
+    def send(block, scores):
+        return graph_blocks.send(block, scores, list_length)
+
+    def receive(block, parcels):
+        return graph_blocks.receive(block, parcels, (1 - damping) / nodes, damping)
+
+    def relay(block, parcels):
+        return send(block, receive(block, parcels))
+
+    def by_block(rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(count, F.col("block"))
+
+    def meet(side: DataFrame, rows: DataFrame):
+        return side.groupBy("block").cogroup(by_block(rows).groupBy("block"))
+
+    of_members = F.col("block") < count
+    sends_first = ~of_members if iterations % 2 else of_members
+    even = F.array_repeat(F.lit(1 / nodes), F.size("degree"))
+    scores = blocks.read(spark).where(sends_first).select("block", even.alias("score"))
+    sender, receiver = (
+        by_block(blocks.read(spark).where(side).drop("member")).persist() for side in (sends_first, ~sends_first)
+    )
+    try:
+        for done in range(0, iterations, STEPS_AT_ONCE):
+            parcels = meet(sender, scores).applyInArrow(send, graph_blocks.PARCELS)
+            for _ in range(min(STEPS_AT_ONCE, iterations - done) - 1):
+                parcels = meet(receiver, parcels).applyInArrow(relay, graph_blocks.PARCELS)
+                sender, receiver = receiver, sender
+            scores = materialize(meet(receiver, parcels).applyInArrow(receive, graph_blocks.SCORES), "scores")
             sender, receiver = receiver, sender
-    return scores
+    finally:
+        sender.unpersist()
+        receiver.unpersist()
+    scored = by_block(blocks.read(spark).where(of_members)).join(by_block(scores), "block")
+    return scored.select(F.inline(F.arrays_zip("member", "degree", "score")))
