@@ -5,15 +5,20 @@ from pyspark.sql import functions as F
 
 from reelmart.analytics import facts
 from reelmart.operators import graph
-from reelmart.operators.joins import skew_join
+from reelmart.operators.grouping import summarise_by
+from reelmart.operators.joins import skew_join, union_all
 from reelmart.sources.catalogue import Catalogue
 from reelmart.storage.scratch import materialize
 
 INFLUENCE_ITERATIONS = 20
+# Two ids take about this share of the memory of an ordinary row.
+_PAIR_WEIGHT = 1 / 3
 
 
 def _memberships(catalogue: Catalogue) -> DataFrame:
-    return facts.credits(catalogue.directing, catalogue.cast).toDF("group", "member")
+    """The distinct credits. Few repeat, so a task that hashed its whole input split would only spill it."""
+    pairs = union_all(mapping.select("movie_id", "name_id") for mapping in (catalogue.directing, catalogue.cast))
+    return summarise_by(pairs, pairs.columns, facts.credits, _PAIR_WEIGHT).toDF("group", "member")
 
 
 def circles(catalogue: Catalogue) -> DataFrame:

@@ -24,8 +24,10 @@ from reelmart.storage.scratch import materialize, write_scratch
 STEPS_AT_ONCE = 4
 # About the most neighbours, or shares of scores, in one row. A longer list is spread over several.
 LIST_LENGTH = 1_000
-# About the most edges in one block of PageRank. A task holds them as arrays of numbers, not as rows.
+# About the most edges in one block of PageRank. A task unpacks them into arrays of numbers, not into rows.
 BLOCK_EDGES = 4_000_000
+# The most blocks in one shard of PageRank, which a task holds packed.
+SHARD_BLOCKS = 6
 
 # Tasks carry this module's functions with them, so the workers need not have the library installed.
 cloudpickle.register_pickle_by_value(graph_blocks)
@@ -123,24 +125,33 @@ def distances(memberships: DataFrame, sources: DataFrame, list_length: int = LIS
     return members.degrees.select("member").join(reduce(Snapshot.plus, layers).read(spark), "member", "left")
 
 
-def _block_count(spark: SparkSession, edges: int) -> int:
-    """Blocks per side. Fewer blocks exchange fewer numbers, so only as many as occupy the cores and fit a task."""
-    return max(min(task_count(spark, edges), spark.sparkContext.defaultParallelism), math.ceil(edges / BLOCK_EDGES))
+def _layout(spark: SparkSession, edges: int) -> tuple[int, int]:
+    """Shards per side, and blocks per shard.
 
-
-def _write_blocks(graph: Snapshot, spark: SparkSession, count: int) -> Snapshot:
-    """The graph as `count` blocks of members, numbered from 0, followed by as many blocks of groups."""
-    edges, tile = graph.read(spark), ["member_block", "group_block"]
-    id_types = dict(edges.dtypes)
+    Fewer shards exchange fewer numbers per edge, so a larger graph first gets deeper shards. There are only as many
+    as occupy the cores, fit a task, and keep the tile between two of them within the size of a block.
+    """
+    blocks = max(math.ceil(edges / BLOCK_EDGES), 1)
+    busy = min(task_count(spark, edges), spark.sparkContext.defaultParallelism)
+    count = max(busy, math.ceil(blocks / SHARD_BLOCKS), math.ceil(math.sqrt(blocks)))
+    return count, math.ceil(blocks / count)
+
+
+def _write_blocks(graph: Snapshot, spark: SparkSession, count: int, depth: int) -> Snapshot:
+    """The graph as `count` shards of members, numbered from 0, followed by as many shards of groups."""
+    edges = graph.read(spark)
+    member_block = part_of("member", count * depth).cast("int")
+    group_block = part_of("group", count * depth).cast("int")
+    tile = F.floor(member_block / depth) * count + F.floor(group_block / depth)
     blocks = (
-        edges.withColumn("member_block", part_of("member", count).cast("int"))
-        .withColumn("group_block", part_of("group", count).cast("int") + count)
-        .repartition(bounded_task_count(spark, graph.row_count), *tile)
-        .groupBy(*tile)
-        .applyInArrow(graph_blocks.link, graph_blocks.LINKS.format(**id_types))
-        .repartitionById(2 * count, F.col("block"))
-        .groupBy("block")
-        .applyInArrow(graph_blocks.assemble, graph_blocks.BLOCKS.format(**id_types))
+        edges.withColumn("tile", tile.cast("int"))
+        .repartitionById(min(count**2, bounded_task_count(spark, graph.row_count)), F.col("tile"))
+        .withColumns({"member_block": member_block, "group_block": group_block + count * depth})
+        .groupBy("tile")
+        .applyInArrow(lambda rows: graph_blocks.link(rows, depth), graph_blocks.LINKS)
+        .repartitionById(2 * count, F.col("shard"))
+        .groupBy("shard")
+        .applyInArrow(lambda rows: graph_blocks.assemble(rows, depth), graph_blocks.BLOCKS.format(**dict(edges.dtypes)))
     )
     return write_scratch(blocks, "blocks")
 
@@ -152,35 +163,38 @@ def pagerank(
 
     Members hear only from groups and groups only from members. The members' last scores therefore depend
     on just one side per iteration, and the other half of the work is left out. The edges stay put in their
-    blocks. A step shuffles lists of bare numbers: at most one per edge, and for a hot node one per block.
+    shards. A step shuffles lists of bare numbers: at most one per edge, and for a hot node one per shard.
     """
     spark = memberships.sparkSession
     graph = write_scratch(memberships, "graph")
-    count = _block_count(spark, graph.row_count)
-    blocks = _write_blocks(graph, spark, count)
+    count, depth = _layout(spark, graph.row_count)
+    blocks = _write_blocks(graph, spark, count, depth)
     nodes = blocks.read(spark).agg(F.sum(F.size("degree"))).first()[0] or 1
 
-    def send(block, scores):
-        return graph_blocks.send(block, scores, list_length)
+    def send(shard, scores):
+        return graph_blocks.send(shard, scores, list_length)
+
+    def receive(shard, parcels):
+        return graph_blocks.receive(shard, parcels, (1 - damping) / nodes, damping)
 
-    def receive(block, parcels):
-        return graph_blocks.receive(block, parcels, (1 - damping) / nodes, damping)
+    def relay(shard, parcels):
+        return send(shard, receive(shard, parcels))
 
-    def relay(block, parcels):
-        return send(block, receive(block, parcels))
+    def by_shard(rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(count, F.col("shard"))
 
     def by_block(rows: DataFrame) -> DataFrame:
-        return rows.repartitionById(count, F.col("block"))
+        return rows.repartitionById(count * depth, F.col("block"))
 
     def meet(side: DataFrame, rows: DataFrame):
-        return side.groupBy("block").cogroup(by_block(rows).groupBy("block"))
+        return side.groupBy("shard").cogroup(by_shard(rows).groupBy("shard"))
 
-    of_members = F.col("block") < count
+    of_members = F.col("shard") < count
     sends_first = ~of_members if iterations % 2 else of_members
     even = F.array_repeat(F.lit(1 / nodes), F.size("degree"))
-    scores = blocks.read(spark).where(sends_first).select("block", even.alias("score"))
+    scores = blocks.read(spark).where(sends_first).select("shard", "block", even.alias("score"))
     sender, receiver = (
-        by_block(blocks.read(spark).where(side).drop("member")).persist() for side in (sends_first, ~sends_first)
+        by_shard(blocks.read(spark).where(side).drop("member")).persist() for side in (sends_first, ~sends_first)
     )
     try:
         for done in range(0, iterations, STEPS_AT_ONCE):

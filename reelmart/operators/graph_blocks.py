@@ -1,31 +1,43 @@
 """What one task does with its part of a graph whose members and groups are hashed into blocks.
 
-The edges between a block of members and a block of groups form a tile. In a tile, each edge belongs to its busier end,
+A task has a shard: a few successive blocks, which it unpacks one at a time but whose shares it sends together.
+
+The edges between a shard of members and a shard of groups form a tile. In a tile, each edge belongs to its busier end,
 and the edges of one such end share a slot. One number per slot serves them all: that end's share on the way out, and
-the sum of its neighbours' shares on the way back. Both blocks know the order of the slots, so no ids travel with them.
+the sum of its neighbours' shares on the way back. Both shards know the order of the slots, so no ids travel with them.
 """
 
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 
-# `slots` and `nodes` are equally long, and pair each slot with the places of the nodes that it serves.
-LINKS = "block int, partner int, member array<{member}>, group array<{group}>, edges binary, slots binary, nodes binary"
+# `nodes` lists the places of the nodes that each slot serves. `opens` has one bit for each, set where a slot starts.
+LINKS = "shard int, partner int, member array<binary>, group array<binary>, edges binary, opens binary, nodes binary"
 BLOCKS = (
-    "block int, member array<{member}>, degree array<long>, partners array<int>, bounds array<long>,"
-    " slots binary, nodes binary"
+    "shard int, block int, member array<{member}>, degree array<long>, partners array<int>, bounds array<long>,"
+    " opens binary, nodes binary"
 )
-SCORES = "block int, score array<double>"
-PARCELS = "block int, sender int, start int, shares binary"
+SCORES = "shard int, block int, score array<double>"
+PARCELS = "shard int, sender int, start int, shares binary"
 
 _SIDES = ("member", "group")
 
 
 def _pack(values: np.ndarray, kind: type = np.int32) -> bytes:
     """All first bytes, then all second bytes and so on. The high ones are much alike, and so compress well."""
-    return values.astype(kind).view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return values.astype(kind).view(np.uint8).reshape(-1, np.dtype(kind).itemsize).T.tobytes()
+
+
+def _pack_in_place(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The pieces between successive `cuts` as packed cells. They overwrite the values, to spare a copy."""
+    for first, end in pairwise(cuts):
+        values[first:end].view(np.uint8)[:] = np.frombuffer(_pack(values[first:end], values.dtype.type), np.uint8)
+    offsets = pa.array(cuts * values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, offsets, pa.py_buffer(values)])
 
 
 def _unpack(cell: pa.Scalar, kind: type = np.int32) -> np.ndarray:
@@ -33,77 +45,162 @@ def _unpack(cell: pa.Scalar, kind: type = np.int32) -> np.ndarray:
     return np.stack(planes, axis=1).ravel().view(kind)
 
 
-def _one_list(values: np.ndarray | pa.Array) -> pa.Array:
-    return pa.ListArray.from_arrays([0, len(values)], values)
+def _unpack_bits(cell: pa.Scalar, count: int) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(cell.as_buffer(), np.uint8), count=count).view(bool)
+
+
+def _pack_ids(ids: pa.Array) -> bytes:
+    """Sorted ids as a compressed column, which is several times shorter than an array of them in a shuffle."""
+    packed = pa.BufferOutputStream()
+    pq.write_table(pa.table({"id": ids}), packed, compression="zstd", use_dictionary=False, write_statistics=False)
+    return packed.getvalue().to_pybytes()
+
+
+def _unpack_ids(cell: pa.Scalar) -> pa.Array:
+    return pq.ParquetFile(cell.as_buffer()).read(use_threads=False)["id"].combine_chunks()
+
+
+def _concatenate(parts: Iterable[np.ndarray], length: int, kind: type) -> np.ndarray:
+    """Arrays of a known total `length` end to end, of which only one is held at a time."""
+    whole, filled = np.empty(length, kind), 0
+    for part in parts:
+        whole[filled : filled + len(part)] = part
+        filled += len(part)
+    return whole[:filled]
+
+
+def _in_order(rows: pa.Table, column: str, keys: tuple[str, ...] = ("block",)) -> list[pa.Scalar]:
+    """The cells of a column in the order of some keys, without the copy that sorting the rows would make."""
+    cells, order = rows[column], pc.sort_indices(rows, [(key, "ascending") for key in keys])
+    return [cells[row] for row in order.to_pylist()]
+
+
+def _joined(rows: pa.Table, column: str) -> np.ndarray:
+    return np.concatenate([cell.values.to_numpy() for cell in _in_order(rows, column)])
 
 
-def link(tile: pa.Table) -> pa.Table:
-    """The `LINKS` of a tile: one row for its block of members and one for its block of groups."""
+def _number(tile: pa.Table, side: str, depth: int) -> tuple[list[pa.Array], np.ndarray]:
+    """The distinct ids of one side of a tile, block by block, and the place among them of each edge's end."""
+    ends = tile[side].combine_chunks().dictionary_encode("encode")
+    found = ends.indices.to_numpy()
+    homes = np.empty(len(ends.dictionary), np.int32)
+    homes[found] = tile[f"{side}_block"].to_numpy() % depth
     # Ids are sorted so that a task that is run again numbers the slots as before.
-    ids = [pc.unique(tile[side]).sort() for side in _SIDES]
-    members, groups = ends = [pc.index_in(tile[side], known).to_numpy() for side, known in zip(_SIDES, ids)]
+    by_id = pc.sort_indices(ends.dictionary).to_numpy()
+    order = by_id[np.argsort(homes[by_id], kind="stable")]
+    ids, cuts = ends.dictionary.take(order), np.searchsorted(homes[order], range(depth + 1))
+    places = np.empty(len(order), np.int64)
+    places[order] = np.arange(len(order))
+    return [ids[first:end] for first, end in pairwise(cuts)], places[found]
+
+
+def link(tile: pa.Table, depth: int) -> pa.Table:
+    """The `LINKS` of a tile between shards of `depth` blocks: one row for its members and one for its groups."""
+    ids, ends = zip(*(_number(tile, side, depth) for side in _SIDES))
+    members, groups = ends
     edges = [np.bincount(end) for end in ends]
-    busier = np.where(edges[0][members] >= edges[1][groups], members, len(ids[0]) + groups)
-    _, slots = np.unique(busier, return_inverse=True)
-    served = [np.unique(slots << 32 | end, return_index=True)[1] for end in ends]
-    blocks = pa.array([tile[f"{side}_block"][0] for side in _SIDES])
+    busier = np.where(edges[0][members] >= edges[1][groups], members, len(edges[0]) + groups)
+    pairs = (np.sort(busier << 32 | end) for end in ends)
+    served = [both[np.diff(both, prepend=-1) > 0] for both in pairs]
+    shards = pa.array([tile[f"{side}_block"][0].as_py() // depth for side in _SIDES], pa.int32())
+    packed = [[_pack_ids(block) for block in blocks] for blocks in ids]
+    empty = [[_pack_ids(blocks[0][:0])] * depth for blocks in ids]
     return pa.table(
         {
-            "block": blocks,
-            "partner": blocks[::-1],
-            "member": pa.ListArray.from_arrays([0, len(ids[0]), len(ids[0])], ids[0]),
-            "group": pa.ListArray.from_arrays([0, 0, len(ids[1])], ids[1]),
+            "shard": shards,
+            "partner": shards[::-1],
+            "member": [packed[0], empty[0]],
+            "group": [empty[1], packed[1]],
             "edges": [_pack(counts) for counts in edges],
-            "slots": [_pack(slots[rows]) for rows in served],
-            "nodes": [_pack(end[rows]) for end, rows in zip(ends, served)],
+            "opens": [np.packbits(np.diff(both >> 32, prepend=-1) > 0).tobytes() for both in served],
+            "nodes": [_pack(both & 0xFFFFFFFF) for both in served],
         }
     )
 
 
-def assemble(links: pa.Table) -> pa.Table:
-    """The row of `BLOCKS` for one block's links. Each partner's slots lie between two successive `bounds`."""
-    links = links.sort_by("partner")
-    members, groups = (links[side].combine_chunks().flatten().dictionary_encode("encode") for side in _SIDES)
-    places = (members if len(members) else groups).indices.to_numpy()
-    edges, slots, nodes = ([_unpack(cell) for cell in links[name]] for name in ("edges", "slots", "nodes"))
-    firsts = np.cumsum([0, *map(len, edges)])
-    bounds = np.cumsum([0, *(part[-1] + 1 for part in slots)])
+def _merge_ids(links: pa.Table, depth: int) -> tuple[list[pa.Array], list[int], list[list[np.ndarray]]]:
+    """A shard's members by block, the places where its blocks start and end, and the places of each link's ids."""
+    cells = [_in_order(links, side, ("partner",)) for side in _SIDES]
+    names, cuts, places = [], [0], [[] for _ in range(len(links))]
+    for block in range(depth):
+        ids = [[_unpack_ids(cell[block]) for cell in side] for side in cells]
+        members, groups = (pa.concat_arrays(side).dictionary_encode("encode") for side in ids)
+        nodes, lists = (members, ids[0]) if len(members) else (groups, ids[1])
+        for known, more in zip(places, np.split(nodes.indices.to_numpy(), np.cumsum([*map(len, lists)]))):
+            known.append(more + cuts[-1])
+        names.append(members.dictionary)
+        cuts.append(cuts[-1] + len(nodes.dictionary))
+    return names, cuts, places
+
+
+def assemble(links: pa.Table, depth: int) -> pa.Table:
+    """The `BLOCKS` of one shard's links, each with its own nodes and an equal part of the shard's edges.
+
+    Each partner's slots lie between two successive `bounds`.
+    """
+    members, cuts, places = _merge_ids(links, depth)
+    # NumPy cannot reuse what Arrow keeps of the hash tables.
+    pa.default_memory_pool().release_unused()
+    edges, bits, served = (_in_order(links, name, ("partner",)) for name in ("edges", "opens", "nodes"))
+    degrees = np.zeros(cuts[-1], np.int64)
+    for known, counts in zip(places, edges):
+        degrees[np.concatenate(known)] += _unpack(counts)
+    sizes = [len(cell.as_buffer()) // np.dtype(np.int32).itemsize for cell in served]
+    placed = (np.concatenate(places.pop(0))[_unpack(cell)] for cell in served)
+    nodes = _concatenate(placed, sum(sizes), np.int32)
+    opens = _concatenate(map(_unpack_bits, bits, sizes), sum(sizes), bool)
+    bounds = np.cumsum([0, *map(np.count_nonzero, np.split(opens, np.cumsum(sizes[:-1], dtype=int)))])
+    parts = np.arange(depth + 1) * len(nodes) // depth
     return pa.table(
         {
-            "block": links["block"][:1],
-            "member": _one_list(members.dictionary),
-            "degree": _one_list(np.bincount(places, np.concatenate(edges)).astype(np.int64)),
-            "partners": _one_list(links["partner"].combine_chunks()),
-            "bounds": _one_list(bounds),
-            "slots": [_pack(np.concatenate([part + first for part, first in zip(slots, bounds)]))],
-            "nodes": [_pack(np.concatenate([places[part + first] for part, first in zip(nodes, firsts)]))],
+            "shard": pa.repeat(links["shard"][0], depth),
+            "block": pa.array(np.arange(depth) + links["shard"][0].as_py() * depth, pa.int32()),
+            "member": pa.chunked_array([pa.ListArray.from_arrays([0, len(ids)], ids) for ids in members]),
+            "degree": pa.ListArray.from_arrays(cuts, degrees),
+            "partners": [links["partner"].sort().to_numpy()] * depth,
+            "bounds": [bounds] * depth,
+            "opens": [np.packbits(opens[first:end]).tobytes() for first, end in pairwise(parts)],
+            "nodes": _pack_in_place(nodes, parts),
         }
     )
 
 
-def send(block: pa.Table, scores: pa.Table, list_length: int) -> pa.Table:
-    """The `PARCELS`, of at most `list_length` slots each, in which a block's nodes share out their scores."""
-    shares = scores["score"][0].values.to_numpy() / block["degree"][0].values.to_numpy()
-    sums = np.bincount(_unpack(block["slots"][0]), shares[_unpack(block["nodes"][0])])
-    parcels = [
-        (partner, start, _pack(sums[start : min(start + list_length, end)], np.float64))
-        for partner, (first, end) in zip(block["partners"][0].as_py(), pairwise(block["bounds"][0].as_py()))
-        for start in range(first, end, list_length)
-    ]
-    partners, starts, packed = zip(*parcels)
+def _served(shard: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A shard's slots and the places of the nodes that they serve, as equally long arrays, one block at a time."""
+    last = -1
+    for bits, places in zip(_in_order(shard, "opens"), _in_order(shard, "nodes")):
+        if len(nodes := _unpack(places)):
+            slots = np.cumsum(_unpack_bits(bits, len(nodes)), dtype=np.int32) + last
+            last = slots[-1]
+            yield slots, nodes
+
+
+def send(shard: pa.Table, scores: pa.Table, list_length: int) -> pa.Table:
+    """The `PARCELS`, of at most `list_length` slots each, in which a shard's nodes share out their scores."""
+    shares = _joined(scores, "score") / _joined(shard, "degree")
+    bounds = shard["bounds"][0].as_py()
+    sums = np.zeros(bounds[-1])
+    for slots, nodes in _served(shard):
+        np.add.at(sums, slots, shares[nodes])
+    by_partner = [np.arange(first, end, list_length) for first, end in pairwise(bounds)]
+    starts = np.concatenate(by_partner)
     return pa.table(
         {
-            "block": pa.array(partners, pa.int32()),
-            "sender": pa.repeat(block["block"][0], len(parcels)),
+            "shard": np.repeat(shard["partners"][0].values.to_numpy(), [*map(len, by_partner)]),
+            "sender": pa.repeat(shard["shard"][0], len(starts)),
             "start": pa.array(starts, pa.int32()),
-            "shares": pa.array(packed),
+            "shares": _pack_in_place(sums, np.append(starts, len(sums))),
         }
     )
 
 
-def receive(block: pa.Table, parcels: pa.Table, base: float, damping: float) -> pa.Table:
-    """A block's new `SCORES`, from all the parcels that were sent to it."""
-    ordered = parcels.sort_by([("sender", "ascending"), ("start", "ascending")])
-    shares = np.concatenate([_unpack(cell, np.float64) for cell in ordered["shares"]])
-    sums = np.bincount(_unpack(block["nodes"][0]), shares[_unpack(block["slots"][0])])
-    return pa.table({"block": block["block"], "score": _one_list(base + damping * sums)})
+def receive(shard: pa.Table, parcels: pa.Table, base: float, damping: float) -> pa.Table:
+    """The new `SCORES` of a shard's blocks, from all the parcels that were sent to it."""
+    unpacked = (_unpack(cell, np.float64) for cell in _in_order(parcels, "shares", ("sender", "start")))
+    shares = _concatenate(unpacked, shard["bounds"][0].as_py()[-1], np.float64)
+    cuts = np.cumsum([0, *map(len, _in_order(shard, "degree"))])
+    sums = np.zeros(cuts[-1])
+    for slots, nodes in _served(shard):
+        np.add.at(sums, nodes, shares[slots])
+    scores = pa.ListArray.from_arrays(cuts, base + damping * sums)
+    return pa.table({"shard": shard["shard"], "block": shard["block"].sort(), "score": scores})

@@ -43,13 +43,16 @@ def join_by_hash(rows: DataFrame, keys: Sequence[str], hashes: DataFrame, how: s
     return skew_join(rows, hashes, F.xxhash64(*keys) == F.col("_hash"), how).drop("_hash")
 
 
-def summarise_by(rows: DataFrame, keys: Sequence[str], summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def summarise_by(
+    rows: DataFrame, keys: Sequence[str], summarise: Callable[[DataFrame], DataFrame], row_weight: float = 1
+) -> DataFrame:
     """What `summarise`, which treats each key by itself, makes of the rows, in tasks that do not grow with the table.
 
     The rows are read several times, so a table that is costly to compute should be stored first.
+    A `row_weight` below 1 says that they are narrow, so that a task can take more of them.
     """
     row_count = rows.count()
-    tasks = bounded_task_count(rows.sparkSession, row_count)
+    tasks = bounded_task_count(rows.sparkSession, math.ceil(row_count * row_weight))
     hot = frequent_keys(rows, keys, LEAST_ROWS_PER_TASK, row_count)
     if hot is None:
         return summarise(rows.repartition(tasks, *keys))

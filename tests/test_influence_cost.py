@@ -5,9 +5,12 @@ from collections import Counter
 
 import pytest
 
+from reelmart import session
+from reelmart.network import reach
 from reelmart.operators import graph
+from reelmart.sources.catalogue import Catalogue
 from reelmart.storage.scratch import materialize, write_scratch
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, partition_sizes, rows_of, write_tables
 
 
 def _shuffled_bytes(plan) -> int:
@@ -74,3 +77,40 @@ def test_blocks_change_no_score(spark, monkeypatch, iterations, block_edges):
 @pytest.mark.parametrize(("pairs", "expected"), [([], []), ([("", "")], [("", 1, 0.5)])])
 def test_fewer_nodes_than_blocks(spark, pairs, expected):
     assert_rows(graph.pagerank(spark.createDataFrame(pairs, "group string, member string"), 3), expected)
+
+
+def test_a_larger_graph_shuffles_no_more_per_edge(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 6)
+    monkeypatch.setattr(session, "LEAST_ROWS_PER_TASK", 1)
+    monkeypatch.setattr(graph, "BLOCK_EDGES", 5_000)
+    shuffled = []
+
+    def recording(rows, label):
+        rows.collect()
+        shuffled.append(_shuffled_bytes(rows._jdf.queryExecution().executedPlan()))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(graph, "materialize", recording)
+    for edges in (30_000, 180_000):
+        credits = spark.range(edges).selectExpr("id div 7", f"pmod(xxhash64(id), {edges // 6})")
+        graph.pagerank(credits.toDF("group", "member").distinct(), 4)
+    small, large = shuffled
+    assert 0 < large <= 6 * small
+
+
+def test_deep_shards_with_empty_blocks_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr(graph, "BLOCK_EDGES", 1)
+    pairs = [(group, member) for group in ("", "a", "É") for member in ("", "a", "A", "é", None)][2:]
+    scores = graph.pagerank(spark.createDataFrame(pairs, "group string, member string"), 5, list_length=1)
+    assert_rows(scores, _plain_pagerank(pairs, 5, 0.85))
+
+
+def test_credits_lose_their_copies_in_bounded_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "MOST_ROWS_PER_TASK", 1_000)
+    pairs = [(f"m{number // 7}", f"p{number % 5_000}") for number in range(40_000)]
+    repeated = pairs[:1] * (session.LEAST_ROWS_PER_TASK + 1)
+    cast = [(*pair, "actor") for pair in [*pairs, *repeated, ("m1", None), (None, "p1")]]
+    data = write_tables(tmp_path, {"role_mapping_staging": cast, "director_mapping_staging": pairs[::9]})
+    memberships = reach._memberships(Catalogue.read(spark, data))
+    assert_rows(memberships, pairs)
+    assert max(partition_sizes(memberships)) <= 3_000
